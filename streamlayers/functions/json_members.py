@@ -1,0 +1,120 @@
+"""Read and rewrite open-ended JSON inside the JVM, on Spark's VARIANT type.
+
+A member that is missing, JSON null or below a non-object is *absent* and reads as null.
+
+VARIANT normalises numbers (``1.0`` becomes ``1``, long ones lose digits), which would change ids,
+flags and amounts. So every number but a plain integer travels as a string between two marks, and
+the marks come off again wherever text leaves this module.
+"""
+
+# Unicode sets these code points aside for a program's internal use.
+_MARK = "﷐﷑"
+
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?"
+_PLAIN_INTEGER = r"(?!-0)-?\d{1,38}+(?![\d.eE])"
+_UP_TO_FRAGILE_NUMBER = rf'\G((?:[^"\d-]++|{_STRING}|{_PLAIN_INTEGER})*+)((?>{_NUMBER}))(?!\s*:)'
+_MAY_HOLD_FRAGILE_NUMBER = r'[:,\[](?!")\s*+(?:-0|-?\d{39}|-?\d++[.eE])'
+
+
+def _get(document: str, path: str, spark_type: str) -> str:
+    return f"try_variant_get({document}, '{'$.' + path if path else '$'}', '{spark_type}')"
+
+
+def parse_guarded(value: str) -> str:
+    """Parse text into a guarded document, from which ``guarded_object`` takes the content.
+
+    Spark's parser ignores whatever follows the first JSON value. Parsing ``[value, checksum]``
+    instead shows whether the value really ended where the text did.
+    """
+    marked = (
+        f"IF({value} RLIKE r'{_MAY_HOLD_FRAGILE_NUMBER}', "
+        f"regexp_replace({value}, r'{_UP_TO_FRAGILE_NUMBER}', '$1\"{_MARK}$2{_MARK}\"'), {value})"
+    )
+    return f"try_parse_json(concat('[', {marked}, ',', xxhash64({value}), ']'))"
+
+
+def guarded_object(guarded: str, value: str) -> str:
+    """The object parsed from ``value``; null unless the text is exactly one JSON object."""
+    return (
+        f"CASE WHEN try_variant_get({guarded}, '$[1]', 'bigint') = xxhash64({value}) "
+        f"AND try_variant_get({guarded}, '$[0]', 'struct<>') IS NOT NULL "
+        f"THEN try_variant_get({guarded}, '$[0]') END"
+    )
+
+
+def mentions(*words: str) -> str:
+    """A cheap test on the raw ``value`` that spares parsing rows without any of these words.
+
+    Letters can only be spelled differently through a Unicode escape, so no match is lost.
+    """
+    return "(" + " OR ".join(f"contains(value, r'{word}')" for word in (*words, r"\u")) + ")"
+
+
+def as_written(marked: str) -> str:
+    """Text with its numbers restored to the way they were sent."""
+    return f"replace(replace(replace({marked}, '\"{_MARK}'), '{_MARK}\"'), '{_MARK}')"
+
+
+def text(document: str, path: str = "") -> str:
+    """A member as text: a string as it is, any other kind as its JSON."""
+    return as_written(_get(document, path, "string"))
+
+
+def to_integer(digits: str) -> str:
+    """Text as BIGINT; null unless it is 1 to 13 ASCII digits."""
+    return rf"try_cast(regexp_extract({digits}, r'\A[0-9]{{1,13}}\z', 0) AS BIGINT)"
+
+
+def integer(document: str, path: str) -> str:
+    """A member as BIGINT, whether it was sent as a number or as a string of digits."""
+    return to_integer(_get(document, path, "string"))
+
+
+def member(document: str, path: str) -> str:
+    return _get(document, path, "variant")
+
+
+def is_object(document: str, path: str = "") -> str:
+    return f"({_get(document, path, 'struct<>')} IS NOT NULL)"
+
+
+def members(document: str, path: str = "") -> str:
+    """An object as a map from name to value, JSON nulls included; null for other kinds."""
+    return _get(document, path, "map<string, variant>")
+
+
+def filled_members(document: str, path: str = "") -> str:
+    """An object as a map of its non-null members."""
+    return f"map_filter({members(document, path)}, (name, held) -> NOT is_variant_null(held))"
+
+
+def has_filled_member(document: str, path: str = "") -> str:
+    return f"(array_max(map_values({_get(document, path, 'map<string, string>')})) IS NOT NULL)"
+
+
+def objects(document: str, path: str, *names: str) -> str:
+    """An array as structs of the named members, each to be read through ``as_written``.
+
+    An element that is no object becomes null, and so does a member that is no array.
+    """
+    fields = ", ".join(f"`{name}`: string" for name in names)
+    return _get(document, path, f"array<struct<{fields}>>")
+
+
+def object_maps(document: str, path: str) -> str:
+    """An array of objects as maps from name to value."""
+    return _get(document, path, "array<map<string, variant>>")
+
+
+def with_member(member_map: str, name: str, value: str) -> str:
+    """A map of members with one of them replaced by ``value``, or removed if that is null."""
+    return (
+        f"map_concat(map_filter({member_map}, (name, held) -> name != '{name}'), "
+        f"map_filter(map('{name}', CAST({value} AS VARIANT)), (name, held) -> held IS NOT NULL))"
+    )
+
+
+def serialize(document: str) -> str:
+    """A parsed value, or a map of members, as JSON text."""
+    return as_written(f"to_json({document})")

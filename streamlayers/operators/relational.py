@@ -1,0 +1,53 @@
+"""General steps that keep plans cheap when parsing is dear and one key holds many of the rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from streamlayers.functions.json_members import guarded_object, parse_guarded
+
+# Stands for a message's whole text wherever only its identity has to cross a shuffle.
+VALUE_DIGEST = "unhex(sha2(value, 256))"
+
+
+def aggregate(rows: DataFrame, keys: Sequence[str], *measures: str) -> DataFrame:
+    """``groupBy(keys).agg(measures)``, with both given as SQL text."""
+    return rows.groupBy(*map(F.expr, keys)).agg(*map(F.expr, measures))
+
+
+def compute_once(rows: DataFrame, expression: str, name: str) -> DataFrame:
+    """Add a column that is evaluated once per row, however often later steps refer to it.
+
+    Catalyst copies an ordinary column's expression into every filter on it. A generator's output
+    it leaves alone, while filters on the other columns still reach the scan.
+    """
+    return rows.selectExpr("*", f"explode_outer(array({expression})) AS {name}")
+
+
+def with_parsed(rows: DataFrame, name: str, value: str = "value") -> DataFrame:
+    """Add the JSON object in ``value`` as a VARIANT column, null where the text is not one."""
+    guarded = compute_once(rows, parse_guarded(value), "_guarded")
+    return compute_once(guarded, guarded_object("_guarded", value), name).drop("_guarded")
+
+
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join ``rows``, whose keys may be very skewed, to a table with one row per key.
+
+    Spark broadcasts the table if it measures it as small, and otherwise splits the oversized
+    partitions of ``rows``. It only splits a join whose sides both come straight from a shuffle,
+    which is not so when the table was just aggregated by the same keys. Restating the keys
+    makes it shuffle the table for the join.
+    """
+    restated = {key: F.expr(f"CASE WHEN {key} IS NOT NULL THEN {key} END") for key in keys}
+    return rows.join(table.withColumns(restated), list(keys), how)
+
+
+def first_copies(rows: DataFrame, *columns: str) -> DataFrame:
+    """Keep, of rows with identical ``value``, the one with the lowest ``seq``.
+
+    Returns ``seq`` and ``columns``, which must follow from the value alone. Copies collapse before
+    the shuffle, and the raw text never enters it.
+    """
+    narrow = rows.selectExpr(f"{VALUE_DIGEST} AS _digest", *columns, "seq")
+    return aggregate(narrow, narrow.columns[:-1], "min(seq) AS seq").drop("_digest")
