@@ -1 +1 @@
-"""Scalar building blocks, as Spark SQL text that fits ``selectExpr``, ``where`` and ``expr``."""
+"""Column expressions for days, JSON text and names."""

@@ -1,35 +1,46 @@
 """Calendar days as ``yyyyMMdd`` text, independent of the machine's and the session's zone."""
 
-from zoneinfo import ZoneInfo
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 MINUTE_MS = 60_000
 HOUR_MS = 60 * MINUTE_MS
 DAY_MS = 24 * HOUR_MS
 
 
-def date_of(epoch_ms: str, zone: str = "UTC") -> str:
-    """The DATE on which an instant falls in an IANA time zone."""
+def date_of(epoch_ms: Column, zone: str = "UTC") -> Column:
+    """The date on which an instant falls in an IANA time zone."""
     if zone != "UTC":
-        shifted = f"from_utc_timestamp(timestamp_millis({epoch_ms}), '{ZoneInfo(zone).key}')"
-        epoch_ms = f"unix_millis({shifted})"
-    return f"date_from_unix_date(CAST(floor(({epoch_ms}) / {DAY_MS}) AS INT))"
+        epoch_ms = F.unix_millis(F.from_utc_timestamp(F.timestamp_millis(epoch_ms), zone))
+    return F.date_from_unix_date(F.floor(epoch_ms / DAY_MS).cast("int"))
 
 
-def format_day(date: str) -> str:
-    return f"replace(CAST({date} AS STRING), '-')"
+def start_of(date: Column) -> Column:
+    """The instant at which a UTC date begins."""
+    return F.timestamp_millis(F.unix_date(date).cast("bigint") * DAY_MS)
 
 
-def parse_day(day: str) -> str:
-    return f"make_date(left({day}, 4), substr({day}, 5, 2), right({day}, 2))"
+def format_day(date: Column) -> Column:
+    return F.replace(date.cast("string"), F.lit("-"))
 
 
-def day_of(epoch_ms: str, zone: str = "UTC") -> str:
+def parse_day(day: Column | str) -> Column:
+    return F.to_date(day, "yyyyMMdd")
+
+
+def day_of(epoch_ms: Column, zone: str = "UTC") -> Column:
     return format_day(date_of(epoch_ms, zone))
 
 
-def days_between(earlier_day: str, later_day: str) -> str:
-    return f"datediff({parse_day(later_day)}, {parse_day(earlier_day)})"
+def days_between(earlier_day: Column | str, later_day: Column | str) -> Column:
+    return F.datediff(parse_day(later_day), parse_day(earlier_day))
+
+
+def arrival_ms() -> Column:
+    """When the broker received a message, in epoch milliseconds."""
+    return F.unix_millis("arrived_at")
 
 
-ARRIVAL_MS = "unix_millis(arrived_at)"
-ARRIVAL_DAY = day_of(ARRIVAL_MS)
+def arrival_day() -> Column:
+    """The UTC day on which the broker received a message."""
+    return day_of(arrival_ms())

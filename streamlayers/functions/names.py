@@ -2,6 +2,9 @@
 
 import re
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 _UNSAFE = re.compile(r"[^a-z0-9_]|^_|_(?=_|[^a-z0-9])")
 _ESCAPE = re.compile(r"__([0-9a-f]*)_")
 
@@ -26,6 +29,17 @@ def listed_name(stored: str) -> str:
     return _ESCAPE.sub(lambda found: chr(int(found[1], 16)) if found[1] else "", stored)
 
 
+def partition_name(column: str) -> Column:
+    """A table name taken from the data, as a value to partition by.
+
+    Snake case stays as it is. An empty, overlong or otherwise odd name, which a folder could not
+    carry, is replaced by its hash.
+    """
+    name = F.col(column)
+    hashed = F.concat(F.lit("name-"), F.hex(F.xxhash64(name)))
+    return F.when(name.rlike(r"\A[a-z][a-z0-9_]{0,127}\z"), name).otherwise(hashed)
+
+
 def sql_string(value: str) -> str:
-    """Quote text as a Spark SQL literal."""
+    """Quote text as a literal for a DDL statement."""
     return "'" + re.sub(r"([\\'{])", r"\\\1", value) + "'"

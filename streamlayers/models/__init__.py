@@ -1 +1 @@
-"""Jobs that learn from the app log and score devices, displays and items."""
+"""Jobs that learn from the app log, save what they learnt, and report how well it does."""

@@ -1,95 +1,108 @@
 """Parse, validate and split raw app records. Every step works on tables and on streams.
 
 A valid record is a *start record* if its ``start`` object has any member, and a *page record*
-otherwise. Only page records have displays and actions.
+otherwise. Only page records have displays and actions. A page record with a page and no previous
+page is an *entry*, the first page of a visit.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from streamlayers.functions import json_members as js
-from streamlayers.functions.days import ARRIVAL_MS, HOUR_MS, day_of
-from streamlayers.operators.relational import with_parsed
+from streamlayers.functions import json_text
+from streamlayers.functions.days import HOUR_MS, arrival_ms, day_of
+from streamlayers.operators.parsing import with_body
 
 # The detail-layer topic of each route.
 TOPICS = {"start": "dwd_start_log", "page": "dwd_page_log", "display": "dwd_display_log"}
 
-TEXT_MEMBERS = {
-    "mid": "common.mid",
-    "claimed": "common.is_new",
-    "uid": "common.uid",
-    "area": "common.area",
-    "channel": "common.channel",
-    "version": "common.version",
-    "entry": "start.entry",
-    "page_id": "page.page_id",
-    "last_page_id": "page.last_page_id",
-    "page_item": "page.item",
-    "keyword": "page.keyword",
-    "error_code": "err.error_code",
-}
-INTEGER_MEMBERS = {"ts": "ts", "loading_ms": "start.loading_ms", "during_ms": "page.during_ms"}
-
 ITEM_PAGE = "goods_detail"
-IS_ITEM_VIEW = f"NOT is_start AND page_id = '{ITEM_PAGE}' AND page_item IS NOT NULL"
-IS_ENTRY = "NOT is_start AND page_id IS NOT NULL AND last_page_id IS NULL"
 
 # How far a client's clock may be from the broker's for a record to count as timely.
 CLOCK_TOLERANCE_MS = HOUR_MS
-TIMING = f"""CASE WHEN ts IS NULL THEN 'untimed'
-    WHEN ts < {ARRIVAL_MS} - {CLOCK_TOLERANCE_MS} THEN 'late'
-    WHEN ts > {ARRIVAL_MS} + {CLOCK_TOLERANCE_MS} THEN 'early'
-    ELSE 'timely' END"""
 
-_START = js.members("record", "start")
-_DISPLAY_SHAPES = js.objects("record", "displays")
+_MEMBERS = """
+    ts STRING,
+    common STRUCT<
+        mid STRING, is_new STRING, uid STRING, area STRING, channel STRING, version STRING>,
+    start MAP<STRING, STRING>,
+    page STRUCT<
+        page_id STRING, last_page_id STRING, item STRING, keyword STRING, during_ms STRING>,
+    err STRUCT<error_code STRING>"""
+_WITHOUT_ITEMS = f"{_MEMBERS}, displays ARRAY<STRUCT< >>"
+_WITH_ITEMS = f"""{_MEMBERS},
+    displays ARRAY<STRUCT<item STRING, display_type STRING, `order` STRING>>,
+    actions ARRAY<STRUCT<action_id STRING, item STRING>>"""
+
+_INTEGERS = {
+    "ts": "body.ts",
+    "loading_ms": "body.start.loading_ms",
+    "during_ms": "body.page.during_ms",
+}
 
-# Sorting puts a null, which stands for an element that is no object, first.
-_FAULT = f"""CASE
-    WHEN record IS NULL THEN 'not_json'
+# A member of the wrong kind reads as null, so only the raw text tells that it was sent.
+_FAULT = """CASE
+    WHEN body IS NULL THEN 'not_json'
     WHEN mid IS NULL THEN 'no_device'
-    WHEN ts IS NULL AND ({js.text("record", "ts")} IS NOT NULL OR claimed = '1') THEN 'bad_ts'
+    WHEN ts IS NULL AND (body.ts IS NOT NULL OR claimed = '1') THEN 'bad_ts'
     WHEN is_start THEN NULL
-    WHEN {_START} IS NULL AND {js.text("record", "start")} IS NOT NULL THEN 'bad_start'
-    WHEN ifnull(
-        array_size({_DISPLAY_SHAPES}) > 0, {js.text("record", "displays")} IS NOT NULL
-    ) AND (
-        get(sort_array({_DISPLAY_SHAPES}), 0) IS NULL OR NOT {js.is_object("record", "page")}
-    ) THEN 'bad_displays'
+    WHEN irregular AND body.start IS NULL
+        AND try_variant_get(try_parse_json(value), '$.start', 'string') IS NOT NULL
+        THEN 'bad_start'
+    WHEN irregular AND body.displays IS NULL
+        AND try_variant_get(try_parse_json(value), '$.displays', 'string') IS NOT NULL
+        THEN 'bad_displays'
+    WHEN array_size(body.displays) > 0
+        AND (body.page IS NULL OR exists(body.displays, shown -> shown IS NULL))
+        THEN 'bad_displays'
 END"""
 
-_DISPLAYS = f"""transform({js.objects("record", "displays", "item", "display_type", "order")},
-    shown -> struct(
-        {js.as_written("shown.item")} AS item,
-        {js.as_written("shown.display_type")} AS display_type,
-        shown.`order` AS `order`))"""
+# True of the raw text of every record flagged "1", so a filter on it runs before the parse.
+_MAY_CLAIM = r"""value RLIKE r'"is_new"\s*:\s*"?1' OR contains(value, r'\u00')"""
 
-_ACTIONS = f"""transform(
-    filter({js.objects("record", "actions", "action_id", "item")}, act -> act.item IS NOT NULL),
-    act -> struct(act.action_id AS action_id, {js.as_written("act.item")} AS item))"""
 
-
-def parse_records(messages: DataFrame, zone: str = "UTC") -> DataFrame:
+def parse_records(messages: DataFrame, zone: str = "UTC", items: bool = False) -> DataFrame:
     """Add typed columns and a ``fault`` (null for a valid record) to raw messages.
 
     ``claimed`` is the new-visitor flag as sent, and ``day`` is the day of ``ts`` in ``zone``.
-    Catalyst extracts only the members that a job goes on to use.
+    The arrays ``displays``, ``actions`` and ``clicked_items`` cost the most to read, so they are
+    added only with ``items``.
     """
-    typed = with_parsed(messages, "record").selectExpr(
-        "*",
-        *(f"{js.text('record', path)} AS {name}" for name, path in TEXT_MEMBERS.items()),
-        *(f"{js.integer('record', path)} AS {name}" for name, path in INTEGER_MEMBERS.items()),
-        f"ifnull(size({_START}) > 0, false) AS is_start",
-    )
-    return typed.selectExpr(
-        "*",
-        f"{_FAULT} AS fault",
-        f"{day_of('ts', zone)} AS day",
-        f"IF(is_start, 0, ifnull(array_size({_DISPLAY_SHAPES}), 0)) AS n_displays",
-        f"IF(is_start, array(), ifnull({_DISPLAYS}, array())) AS displays",
-        f"IF(is_start, array(), ifnull({_ACTIONS}, array())) AS actions",
-    ).selectExpr(
-        "*", "array_distinct(filter(actions, act -> act.action_id = 'click').item) AS clicked_items"
+    integers = {name: json_text.to_integer(F.col(path)) for name, path in _INTEGERS.items()}
+    records = (
+        with_body(messages, _WITH_ITEMS if items else _WITHOUT_ITEMS)
+        .withColumns(integers)
+        .withColumn("day", day_of(F.col("ts"), zone))
+        .selectExpr(
+            "*",
+            "body.common.mid",
+            "body.common.is_new AS claimed",
+            "body.common.uid",
+            "body.common.area",
+            "body.common.channel",
+            "body.common.version",
+            "body.start.entry AS entry",
+            "body.page.page_id",
+            "body.page.last_page_id",
+            "body.page.item AS page_item",
+            "body.page.keyword",
+            "body.err.error_code",
+            "(size(body.start) > 0) IS TRUE AS is_start",
+        )
+        .selectExpr(
+            "*",
+            f"{_FAULT} AS fault",
+            f"{_MAY_CLAIM} AS may_claim",
+            "NOT is_start AND page_id IS NOT NULL AND last_page_id IS NULL AS is_entry",
+            "IF(is_start, 0, ifnull(array_size(body.displays), 0)) AS n_displays",
+        )
     )
+    if items:
+        records = records.selectExpr(
+            "*",
+            "IF(is_start, array(), ifnull(body.displays, array())) AS displays",
+            "IF(is_start, array(), ifnull(body.actions, array())) AS actions",
+        ).withColumn("clicked_items", F.array_distinct(acted_items("click")))
+    return records.drop("body")
 
 
 def valid(records: DataFrame) -> DataFrame:
@@ -101,57 +114,94 @@ def faulty(records: DataFrame) -> DataFrame:
     return records.where("fault IS NOT NULL").withColumnRenamed("fault", "reason")
 
 
+def acted_items(action_id: str) -> Column:
+    """The item of each of a record's actions of one kind."""
+    of_kind = F.filter(
+        "actions", lambda action: (action["action_id"] == action_id) & action["item"].isNotNull()
+    )
+    return of_kind["item"]
+
+
+def is_item_view() -> Column:
+    return ~F.col("is_start") & (F.col("page_id") == ITEM_PAGE) & F.isnotnull("page_item")
+
+
+def timing() -> Column:
+    """How a record's own clock compares with its arrival: timely, late, early or untimed."""
+    lag = arrival_ms() - F.col("ts")
+    return (
+        F.when(lag.isNull(), "untimed")
+        .when(lag > CLOCK_TOLERANCE_MS, "late")
+        .when(lag < -CLOCK_TOLERANCE_MS, "early")
+        .otherwise("timely")
+    )
+
+
 def explode_displays(records: DataFrame) -> DataFrame:
     """One row per display, with ``pos``, ``item``, ``display_type`` and ``display_order``."""
-    return records.selectExpr("*", "posexplode(displays) AS (pos, shown)").selectExpr(
-        "* EXCEPT (displays, shown)",
-        "shown.item",
-        "shown.display_type",
-        f"{js.to_integer('shown.`order`')} AS display_order",
-    )
+    displays = records.selectExpr("*", "posexplode(displays) AS (pos, shown)")
+    order = json_text.to_integer(F.col("shown.order")).alias("display_order")
+    return displays.select("*", "shown.item", "shown.display_type", order).drop("displays", "shown")
 
 
 def shown_items(records: DataFrame) -> DataFrame:
     """The displays that name an item; ``clicked`` if their own record clicks that item."""
-    return (
-        explode_displays(records)
-        .where("item IS NOT NULL")
-        .selectExpr("*", "array_contains(clicked_items, item) AS clicked")
-    )
+    displays = explode_displays(records).where("item IS NOT NULL")
+    return displays.withColumn("clicked", F.array_contains("clicked_items", F.col("item")))
 
 
-def with_display_values(records: DataFrame) -> DataFrame:
-    """Add what the display topic needs: each element's item, and its JSON with the page id."""
-    stamped = js.serialize(js.with_member("shown", "page_id", "page_id"))
+def split_inputs(records: DataFrame, *position: str) -> DataFrame:
+    """Cut records, parsed with items, to what the flag repair and ``split_messages`` need."""
     return records.selectExpr(
-        "*",
+        *position,
+        "value",
+        "irregular",
+        "fault",
+        "mid",
+        "may_claim",
+        "claimed",
+        "ts",
+        "day",
+        "is_start",
+        "page_id",
         "displays.item AS display_items",
-        f"CASE WHEN NOT is_start THEN transform({js.object_maps('record', 'displays')}, "
-        f"shown -> {stamped}) END AS display_values",
     )
 
 
 def split_messages(records: DataFrame, *position: str) -> DataFrame:
     """Turn valid records into start, page and display messages, in one pass.
 
-    ``records`` come from ``with_display_values`` and carry the repaired ``is_new``. ``position``
-    names the columns that identify a record; ``pos`` is a display's index, or -1 for the record.
+    ``records`` come from ``split_inputs`` and carry the repaired ``is_new``. ``position`` names
+    the columns that identify a record; ``pos`` is a display's index, or -1 for the record itself.
+    A display message is the element alone, with the record's page id in place of its own.
     """
-    messages = records.selectExpr(
-        "*", "posexplode(concat(array(value), ifnull(display_values, array()))) AS (slot, message)"
+    value = F.col("value")
+    protected = F.when(F.col("irregular"), json_text.protect_numbers(value)).otherwise(value)
+    displays = F.when(
+        F.size("display_items") > 0, F.from_json(protected, "displays ARRAY<STRING>")["displays"]
+    ).otherwise(F.array())
+    stamp = F.to_json(F.struct("page_id"), {"ignoreNullFields": "true"})
+    parts = (
+        records.withColumns({"parts": F.concat(F.array(value), displays), "stamp": stamp})
+        .selectExpr("*", "posexplode_outer(parts) AS (slot, part)")
+        .selectExpr("*", "slot - 1 AS pos")
+    )
+
+    is_display = F.col("pos") >= 0
+    bare = F.when(is_display, json_text.without_member(F.col("part"), "page_id"))
+    stamped = json_text.restore_numbers(json_text.join_objects(F.col("stamp"), F.col("bare")))
+    topic = (
+        F.when(is_display, TOPICS["display"])
+        .when(F.col("is_start"), TOPICS["start"])
+        .otherwise(TOPICS["page"])
     )
-    return messages.selectExpr(
-        f"CASE WHEN slot > 0 THEN '{TOPICS['display']}' WHEN is_start THEN '{TOPICS['start']}' "
-        f"ELSE '{TOPICS['page']}' END AS topic",
+    return parts.withColumn("bare", bare).select(
+        topic.alias("topic"),
         *position,
-        "slot - 1 AS pos",
+        "pos",
         "mid",
         "is_new",
         "page_id",
-        "get(display_items, slot - 1) AS item",
-        "message AS value",
+        F.get("display_items", "pos").alias("item"),
+        F.when(is_display, stamped).otherwise(F.col("part")).alias("value"),
     )
-
-
-# What the flag repair and ``split_messages`` need of a record, besides its position.
-SPLIT_INPUTS = "value fault mid claimed ts day is_start page_id display_items display_values".split()

@@ -5,89 +5,104 @@ A *row change* is a clean change of a known type whose data has an ``id``. *Chan
 time, a missing one first, then arrival.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from streamlayers.functions import json_members as js
-from streamlayers.functions.names import sql_string
-from streamlayers.operators.relational import aggregate, with_parsed
+from streamlayers.functions.json_text import mentions, to_integer
+from streamlayers.operators.parsing import with_body
 
 ROW_CHANGE_TYPES = ("insert", "update", "delete", "bootstrap-insert")
-CHANGE_ORDER = "struct(ts, seq)"
-
-TEXT_MEMBERS = {
-    "database": "database",
-    "source_table": "table",
-    "operate_type": "type",
-    "xid": "xid",
-    "row_id": "data.id",
-}
-
-_FAULT = f"""CASE
-    WHEN change IS NULL THEN 'not_json'
+
+_MEMBERS = """
+    `database` STRING, `table` STRING, type STRING, ts STRING,
+    xid STRING, xoffset STRING, `commit` STRING,
+    data MAP<STRING, STRING>, old MAP<STRING, STRING>"""
+
+_FAULT = """CASE
+    WHEN body IS NULL THEN 'not_json'
     WHEN source_table IS NULL THEN 'no_table'
-    WHEN row_id IS NOT NULL THEN NULL
-    WHEN NOT {js.is_object("data")} THEN 'no_data'
-    WHEN NOT {js.has_filled_member("data")} THEN 'empty_data'
+    WHEN data IS NULL THEN 'no_data'
+    WHEN array_max(map_values(data)) IS NULL THEN 'empty_data'
 END"""
 
 
-def cell(column: str) -> str:
-    """A column of the changed row, as text."""
-    return js.text("change", f"data.{column}")
+def parse_changes(messages: DataFrame) -> DataFrame:
+    """Add the envelope's members and a ``fault`` (null for a clean change) to raw messages.
 
+    ``data``, the changed row, and ``old``, its earlier values, are maps from column name to text.
+    """
+    integers = {name: to_integer(F.col(f"body.{name}")) for name in ("ts", "xoffset")}
+    return (
+        with_body(messages, _MEMBERS)
+        .withColumns(integers)
+        .selectExpr(
+            "*",
+            "body.`database`",
+            "body.`table` AS source_table",
+            "body.type AS operate_type",
+            "body.xid",
+            "body.`commit` <=> 'true' AS is_commit",
+            "body.data.id AS row_id",
+            "body.data",
+            "body.old",
+        )
+        .withColumn("fault", F.expr(_FAULT))
+        .drop("body")
+    )
 
-def amount(column: str) -> str:
-    """A column of the changed row, as an integer."""
-    return js.integer("change", f"data.{column}")
 
+def clean(changes: DataFrame) -> DataFrame:
+    return changes.where("fault IS NULL")
 
-LINE_CENTS = f"try_multiply({amount('sku_num')}, {amount('price_cents')})"
 
+def change_order() -> Column:
+    return F.struct("ts", "seq")
 
-def parse_changes(messages: DataFrame) -> DataFrame:
-    """Add the envelope's members and a ``fault`` (null for a clean change) to raw messages."""
-    typed = with_parsed(messages, "change").selectExpr(
-        "*",
-        *(f"{js.text('change', path)} AS {name}" for name, path in TEXT_MEMBERS.items()),
-        f"{js.integer('change', 'ts')} AS ts",
-        f"{js.integer('change', 'xoffset')} AS xoffset",
-        f"{js.text('change', 'commit')} <=> 'true' AS is_commit",
-        f"{js.member('change', 'data')} AS data",
-        f"{js.member('change', 'old')} AS old",
-    )
-    return typed.selectExpr("*", f"{_FAULT} AS fault")
 
+def is_delete() -> Column:
+    return F.col("operate_type") == "delete"
+
+
+def cell(column: str) -> Column:
+    """A column of the changed row as text, under its own name."""
+    return F.col("data")[column].alias(column)
+
+
+def amount(column: str) -> Column:
+    """A column of the changed row as an integer, under its own name."""
+    return to_integer(F.col("data")[column]).alias(column)
 
-def clean(changes: DataFrame) -> DataFrame:
-    return changes.where("fault IS NULL")
+
+def line_cents() -> Column:
+    """The value of an order line; null if a factor is missing or the product overflows."""
+    return F.try_multiply(amount("sku_num"), amount("price_cents")).alias("amount_cents")
 
 
 def row_changes(changes: DataFrame, *tables: str) -> DataFrame:
     """The row changes of the named tables, or of all. Other tables' messages are not parsed."""
-    rows = changes.where(
-        f"source_table IS NOT NULL AND row_id IS NOT NULL AND operate_type IN {ROW_CHANGE_TYPES}"
+    rows = changes.where("source_table IS NOT NULL AND row_id IS NOT NULL").where(
+        F.col("operate_type").isin(*ROW_CHANGE_TYPES)
     )
-    if not tables:
-        return rows
-    names = ", ".join(map(sql_string, tables))
-    return rows.where(f"{js.mentions(*tables)} AND source_table IN ({names})")
+    return rows.where(mentions(*tables) & F.col("source_table").isin(*tables)) if tables else rows
+
+
+def of_type(changes: DataFrame, operate_type: str) -> DataFrame:
+    return changes.where(mentions(operate_type) & (F.col("operate_type") == operate_type))
 
 
 def inserts(changes: DataFrame, *tables: str) -> DataFrame:
-    return row_changes(changes, *tables).where(
-        f"{js.mentions('insert')} AND operate_type = 'insert'"
-    )
+    return of_type(row_changes(changes, *tables), "insert")
 
 
-def first_inserts(changes: DataFrame, *tables: str, **columns: str) -> DataFrame:
+def first_inserts(changes: DataFrame, tables: list[str], *columns: Column) -> DataFrame:
     """Each row's first insert to arrive, which resends and later changes do not alter.
 
-    Returns ``source_table``, ``row_id``, ``seq``, ``ts`` and the named expressions.
+    Returns ``source_table``, ``row_id``, ``seq``, ``ts`` and ``columns``.
     """
-    values = ", ".join(["seq", "ts", *(f"{value} AS {name}" for name, value in columns.items())])
-    firsts = aggregate(
-        inserts(changes, *tables),
-        ["source_table", "row_id"],
-        f"min_by(struct({values}), seq) AS earliest",
+    return (
+        inserts(changes, *tables)
+        .select("source_table", "row_id", F.struct("seq", "ts", *columns).alias("insert"))
+        .groupBy("source_table", "row_id")
+        .agg(F.min("insert").alias("insert"))
+        .select("source_table", "row_id", "insert.*")
     )
-    return firsts.select("source_table", "row_id", "earliest.*")

@@ -1,28 +1,36 @@
-"""Graph algorithms as joins and aggregations. Each iteration is saved to the shared folder."""
+"""Graph algorithms as joins and aggregations, with their lineage cut in the shared folder."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from streamlayers.operators.relational import aggregate, lookup
+from streamlayers.operators.skew import lookup
 from streamlayers.storage import materialize
 
+ITERATIONS_PER_CHECKPOINT = 5
+
+
+def _lowest_neighbours(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("high").agg(F.min("low").alias("lowest"))
+
 
 def _attach_higher_neighbours(edges: DataFrame) -> DataFrame:
     """Point each edge at the lowest neighbour of its lower end."""
-    lowest = aggregate(edges, ["high"], "min(low) AS lowest").withColumnRenamed("high", "low")
-    return lookup(edges, lowest, ["low"]).selectExpr("high", "ifnull(lowest, low) AS low")
+    lowest = _lowest_neighbours(edges).withColumnRenamed("high", "low")
+    return lookup(edges, lowest, "low").selectExpr("high", "ifnull(lowest, low) AS low")
 
 
 def _attach_lower_neighbours(edges: DataFrame) -> DataFrame:
     """Point each node, and all its lower neighbours, at the lowest of them."""
-    lowest = aggregate(edges, ["high"], "min(low) AS lowest")
-    return lookup(edges, lowest, ["high"]).selectExpr(
+    return lookup(edges, _lowest_neighbours(edges), "high").selectExpr(
         "IF(low = lowest, high, low) AS high", "lowest AS low"
     )
 
 
 def _only_stars(edges: DataFrame) -> bool:
     ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, points_down)")
-    degrees = aggregate(ends, ["node"], "count(*) AS degree", "any(points_down) AS is_leaf")
+    degrees = ends.groupBy("node").agg(
+        F.count("*").alias("degree"), F.bool_or("points_down").alias("is_leaf")
+    )
     return degrees.where("is_leaf AND degree > 1").isEmpty()
 
 
@@ -46,40 +54,59 @@ def ancestors(parents: DataFrame) -> DataFrame:
     ``parents`` holds at most one ``ancestor`` per ``node``. The reach doubles in each iteration.
     A node on a loop comes out as its own ancestor.
     """
-    reached, span = materialize(parents.selectExpr("node", "ancestor", "1L AS hops")), 1
-    while not (farthest := reached.where(f"hops = {span}")).isEmpty():
-        onward = reached.selectExpr("node AS via", "ancestor", f"hops + {span} AS hops")
+    hops, span = F.col("hops"), 1
+    reached = materialize(parents.selectExpr("node", "ancestor", "1L AS hops"))
+    while not (farthest := reached.where(hops == span)).isEmpty():
+        onward = reached.withColumnRenamed("node", "via").withColumn("hops", hops + span)
         further = farthest.selectExpr("node", "ancestor AS via").join(onward, "via").drop("via")
         both = reached.unionByName(further)
-        reached = materialize(aggregate(both, ["node", "ancestor"], "min(hops) AS hops"))
+        reached = materialize(both.groupBy("node", "ancestor").agg(F.min(hops).alias("hops")))
         span *= 2
     return reached.select("node", "ancestor")
 
 
+def _score_flows(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The ``share`` of a ``sender``'s score that each ``receiver`` gets; null is the pool.
+
+    Dead ends, the nodes without outgoing edges, spread their scores over all nodes. Rather than
+    an edge for each such pair, one extra node, the pool, receives a copy of all that the dead ends
+    receive, and has one edge to every node.
+    """
+    senders = nodes.selectExpr("node AS source", "out_weight")
+    along_edges = lookup(edges, senders, "source").selectExpr(
+        "source AS sender", "target AS node", "weight / out_weight AS share"
+    )
+    from_pool = nodes.select(F.lit(None), "node", F.lit(1 / max(nodes.count(), 1)))
+    receivers = "explode(IF(out_weight = 0, array(node, NULL), array(node))) AS receiver"
+    flows = lookup(along_edges.union(from_pool), nodes, "node")
+    return flows.selectExpr("sender", "share", receivers)
+
+
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """Weighted PageRank over edges of ``source``, ``target`` and ``weight``.
 
-    Returns ``node``, ``in_weight``, ``out_weight`` and ``score``. Scores add up to 1, because a
-    node without outgoing edges spreads its score over all nodes.
+    Returns ``node``, ``in_weight``, ``out_weight`` and ``score``. The scores add up to 1.
     """
     edges = materialize(edges)
     ends = edges.selectExpr("stack(2, source, 0L, weight, target, weight, 0L) AS (node, ins, outs)")
-    nodes = materialize(aggregate(ends, ["node"], "sum(ins) in_weight", "sum(outs) out_weight"))
-    n_nodes = max(nodes.count(), 1)
-
-    senders = nodes.selectExpr("node AS source", "out_weight")
-    shares = lookup(edges, senders, ["source"]).selectExpr(
-        "source AS node", "target", "weight / out_weight AS share"
+    weights = F.sum("ins").alias("in_weight"), F.sum("outs").alias("out_weight")
+    nodes = materialize(ends.groupBy("node").agg(*weights))
+    # Inside a struct, the pool's null joins like any other name.
+    flows = materialize(
+        _score_flows(edges, nodes).selectExpr(
+            "struct(sender AS node) AS holder",
+            "struct(receiver AS node) AS receiver",
+            "share",
+            "IF(sender IS NULL, share, 0) AS even_share",
+        )
     )
-    # A share of nothing to itself keeps a node that no edge points at in every iteration.
-    shares = materialize(shares.union(nodes.selectExpr("node", "node", "0D")))
 
-    scores = nodes.selectExpr("node", f"1D / {n_nodes} AS score")
-    for _ in range(iterations):
-        passed = lookup(shares, scores, ["node"], "inner").selectExpr(
-            "target AS node", f"{damping}D * share * score AS amount"
-        )
-        received = materialize(aggregate(passed, ["node"], "sum(amount) AS amount"))
-        along_edges = received.selectExpr("ifnull(sum(amount), 0D)").first()[0]
-        scores = received.selectExpr("node", f"amount + {(1 - along_edges) / n_nodes!r}D AS score")
-    return nodes.join(scores, "node")
+    receiver, even_share = F.col("receiver").alias("holder"), F.col("even_share")
+    passed = (1 - damping) * even_share + damping * F.col("share") * F.zeroifnull("score")
+    new_score = F.sum(passed).alias("score")
+    scores = flows.groupBy(receiver).agg(F.sum(even_share).alias("score"))
+    for iteration in range(1, iterations + 1):
+        scores = lookup(flows, scores, "holder").groupBy(receiver).agg(new_score)
+        if iteration % ITERATIONS_PER_CHECKPOINT == 0:
+            scores = materialize(scores)
+    return nodes.join(scores.select("holder.node", "score"), "node")

@@ -1,43 +1,58 @@
 """Route database changes to sinks by a table of rules.
 
 A rule sends the changes of one source table and operation to one sink table, cut to its listed
-columns. Of several rules for a pair, the one loaded last is in force.
+columns. Of several rules for such a pair, the one loaded last is in force.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamlayers.functions import json_members as js
-from streamlayers.operators.relational import aggregate
+from streamlayers.functions.json_text import pick_members
 
 # The values of sink_type: fact topic, dimension table and analytic table.
 FACT, DIMENSION, ANALYTIC = SINK_TYPES = ("kafka", "hbase", "clickhouse")
 OPERATIONS = ("insert", "update", "delete")
 DEFAULT_KEY_COLUMN = "id"
 
-HAS_PAIR = "source_table IS NOT NULL AND operate_type IS NOT NULL"
-NAMED_COLUMNS = "array_remove(split(sink_columns, ','), '')"
+PAIR = ["source_table", "operate_type"]
+
+# Rules are maintained by hand. More rows than this means that the wrong table is being read.
+MAX_RULES = 100_000
+
+
+class RulesError(ValueError):
+    """The routing rules are missing or cannot be what was meant."""
+
+
+def snapshot(rules: DataFrame) -> DataFrame:
+    """Fetch rules once, after checking that they are few enough to collect and to broadcast."""
+    fetched = rules.limit(MAX_RULES + 1).toArrow()
+    if fetched.num_rows > MAX_RULES:
+        raise RulesError(f"Found more than {MAX_RULES} routing rules")
+    return rules.sparkSession.createDataFrame(fetched, rules.schema)
+
+
+def named_columns() -> Column:
+    """The names in a rule's comma list: untrimmed, without empty ones, with repeats."""
+    return F.array_remove(F.split("sink_columns", ","), "")
 
 
 def interpret(rules: DataFrame) -> DataFrame:
-    """Add ``listed`` (untrimmed, no blanks or repeats), ``key_column`` and what follows of them."""
-    return rules.selectExpr(
-        "*",
-        f"ifnull(array_distinct({NAMED_COLUMNS}), array()) AS listed",
-        f"ifnull(sink_pk, '{DEFAULT_KEY_COLUMN}') AS key_column",
-        f"(sink_type IN {SINK_TYPES}) IS TRUE "
-        "AND sink_table IS NOT NULL AND sink_columns IS NOT NULL AS usable",
-    ).selectExpr("*", "array_contains(listed, key_column) AS key_listed")
+    """Add each rule's ``listed`` columns and ``key_column``, and ``key_listed`` and ``usable``."""
+    known_sink = F.col("sink_type").isin(*SINK_TYPES).eqNullSafe(True)
+    meaning = {
+        "listed": F.coalesce(F.array_distinct(named_columns()), F.array()),
+        "key_column": F.coalesce("sink_pk", F.lit(DEFAULT_KEY_COLUMN)),
+        "usable": known_sink & F.isnotnull("sink_table") & F.isnotnull("sink_columns"),
+    }
+    key_listed = F.array_contains("listed", F.col("key_column"))
+    return rules.withColumns(meaning).withColumn("key_listed", key_listed)
 
 
 def rules_in_force(rules: DataFrame) -> DataFrame:
     """The rule with the highest ``rule_no`` for each source table and operation."""
-    latest = aggregate(
-        rules.where(HAS_PAIR),
-        ["source_table", "operate_type"],
-        f"max_by(struct({', '.join(rules.columns)}), rule_no) AS rule",
-    )
-    return latest.select("rule.*")
+    latest = F.max_by(F.struct(*rules.columns), "rule_no").alias("rule")
+    return rules.dropna(subset=PAIR).groupBy(PAIR).agg(latest).select("rule.*")
 
 
 def rule_history(rules: DataFrame, edits: DataFrame) -> DataFrame:
@@ -45,66 +60,68 @@ def rule_history(rules: DataFrame, edits: DataFrame) -> DataFrame:
 
     The loaded rules have no start and the final ones no end.
     """
-    versions = rules_in_force(rules).unionByName(edits.where(HAS_PAIR), allowMissingColumns=True)
-    return versions.selectExpr(
-        "*",
-        "lead(edited_at) OVER (PARTITION BY source_table, operate_type "
-        "ORDER BY edited_at, edit_no) AS replaced_at",
-    ).where("(edited_at = replaced_at) IS NOT TRUE")
+    in_turn = Window.partitionBy(PAIR).orderBy("edited_at", "edit_no")
+    return (
+        rules_in_force(rules)
+        .unionByName(edits.dropna(subset=PAIR), allowMissingColumns=True)
+        .withColumn("replaced_at", F.lead("edited_at").over(in_turn))
+        .where("(edited_at = replaced_at) IS NOT TRUE")
+    )
 
 
 def with_rule(changes: DataFrame, rules: DataFrame, name: str = "rule") -> DataFrame:
     """Add each change's interpreted rule as a struct, null if it has none.
 
     ``rules`` are the rules in force or a ``rule_history``; from a history, a change gets the rule
-    that was in force when it arrived.
+    that was in force when it arrived. The changes are never shuffled.
     """
-    applies = f"source_table = {name}.source_table AND operate_type = {name}.operate_type"
+    rule, arrived_at = F.col(name), F.col("arrived_at")
+    applies = [F.col(column) == rule[column] for column in PAIR]
     if "replaced_at" in rules.columns:
-        applies += (
-            f" AND (arrived_at >= {name}.edited_at) IS NOT FALSE"
-            f" AND (arrived_at < {name}.replaced_at) IS NOT FALSE"
-        )
-    packed = interpret(rules).selectExpr(f"struct(*) AS {name}")
-    return changes.join(packed, F.expr(applies), "left")
+        applies.append(rule["edited_at"].isNull() | (arrived_at >= rule["edited_at"]))
+        applies.append(rule["replaced_at"].isNull() | (arrived_at < rule["replaced_at"]))
+    packed = interpret(snapshot(rules)).select(F.struct("*").alias(name))
+    return changes.join(F.broadcast(packed), applies, "left")
 
 
-def row_key(rule: str = "rule") -> str:
-    """The text of the rule's key column in the changed row, null if absent or unlisted."""
-    key = js.text(f"try_element_at({js.members('data')}, {rule}.key_column)")
-    return f"CASE WHEN {rule}.key_listed THEN {key} END"
+def _row_key(rule: Column) -> Column:
+    return F.when(rule["key_listed"], F.try_element_at("data", rule["key_column"]))
 
 
-def outcome(rule: str = "rule") -> str:
-    return f"""CASE WHEN fault IS NOT NULL THEN 'dirty'
-        WHEN {rule}.usable IS NOT TRUE THEN 'unrouted'
-        WHEN {rule}.sink_type = '{DIMENSION}' AND {row_key(rule)} IS NULL THEN 'no_key'
-        ELSE 'routed' END"""
+def outcome(rule: Column) -> Column:
+    """What a rule does with a parsed message: dirty, unrouted, no_key or routed."""
+    return (
+        F.when(F.isnotnull("fault"), "dirty")
+        .when(~rule["usable"].eqNullSafe(True), "unrouted")
+        .when((rule["sink_type"] == DIMENSION) & _row_key(rule).isNull(), "no_key")
+        .otherwise("routed")
+    )
 
 
 def route(changes: DataFrame, rules: DataFrame) -> DataFrame:
-    """Give every parsed message, clean or not, exactly one ``outcome``.
+    """Give every parsed message, clean or not, its ``rule`` and exactly one ``outcome``.
 
     A routed change gets ``sink_type``, ``sink_table``, ``row_key`` and its listed non-null
     columns: as names (``kept``), as a map to text (``cells``) and as JSON (``payload``). Any other
     row gets a ``reason``.
     """
-    decided = with_rule(changes, rules).selectExpr(
-        "*",
-        f"{outcome()} AS outcome",
-        f"map_filter({js.members('data')}, (name, held) -> "
-        "array_contains(rule.listed, name) AND NOT is_variant_null(held)) AS _listed",
+    rule = F.col("rule")
+    is_routed = F.col("outcome") == "routed"
+    cells = F.map_filter(
+        "data", lambda name, held: held.isNotNull() & F.array_contains(rule["listed"], name)
     )
+    kept = F.array_intersect(rule["listed"], F.map_keys("cells"))
     if_routed = {
-        "sink_type": "rule.sink_type",
-        "sink_table": "rule.sink_table",
-        "row_key": row_key(),
-        "kept": "array_join(array_intersect(rule.listed, map_keys(_listed)), ',')",
-        "cells": f"transform_values(_listed, (name, held) -> {js.text('held')})",
-        "payload": js.serialize("_listed"),
+        "sink_type": rule["sink_type"],
+        "sink_table": rule["sink_table"],
+        "row_key": _row_key(rule),
+        "kept": F.array_join(kept, ","),
+        "payload": pick_members(F.col("value"), "$.data", F.map_keys("cells")),
     }
-    return decided.selectExpr(
-        "* EXCEPT (_listed)",
-        *(f"IF(outcome = 'routed', {value}, NULL) AS {name}" for name, value in if_routed.items()),
-        "IF(outcome = 'routed', NULL, ifnull(fault, outcome)) AS reason",
+    return (
+        with_rule(changes, rules)
+        .withColumn("outcome", outcome(rule))
+        .withColumn("cells", F.when(is_routed, cells))
+        .withColumns({name: F.when(is_routed, value) for name, value in if_routed.items()})
+        .withColumn("reason", F.when(~is_routed, F.coalesce("fault", "outcome")))
     )

@@ -1,63 +1,87 @@
 """Window functions over a key's ordered rows that do not send the whole key to one task."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from streamlayers.operators.relational import aggregate
 from streamlayers.storage import materialize
 
-_EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+
+@dataclass(frozen=True)
+class Previous:
+    """The nearest non-null ``value`` on an earlier row."""
+
+    value: Column
+
+    def of_slice(self, order: Column) -> Column:
+        return F.max_by(self.value, F.when(self.value.isNotNull(), order))
+
+    def over(self, values: Column, group: WindowSpec, order: Column) -> Column:
+        earlier = group.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.last(values, ignorenulls=True).over(earlier)
+
+    def combine(self, inside: Column, carried: Column) -> Column:
+        return F.coalesce(inside, carried)
+
+
+class Following(Previous):
+    """The nearest non-null ``value`` on a later row."""
+
+    def of_slice(self, order: Column) -> Column:
+        return F.min_by(self.value, F.when(self.value.isNotNull(), order))
+
+    def over(self, values: Column, group: WindowSpec, order: Column) -> Column:
+        return super().over(values, group, order.desc())
+
+
+@dataclass(frozen=True)
+class RunningSum:
+    """The sum of ``value`` up to and including the row. Nulls count as zero."""
+
+    value: Column
+
+    def of_slice(self, order: Column) -> Column:
+        return F.sum(self.value)
+
+    def over(self, values: Column, group: WindowSpec, order: Column) -> Column:
+        return F.sum(values).over(group.orderBy(order).rowsBetween(Window.unboundedPreceding, -1))
+
+    def combine(self, inside: Column, carried: Column) -> Column:
+        return F.zeroifnull(carried) + F.zeroifnull(inside) + F.zeroifnull(self.value)
 
 
 def along(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    *,
-    previous: Mapping[str, str] | None = None,
-    following: Mapping[str, str] | None = None,
-    running_sum: Mapping[str, str] | None = None,
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Previous | RunningSum
 ) -> DataFrame:
-    """Add columns that depend on a row's neighbours among the rows with the same keys.
+    """Add ``columns`` that depend on a row's neighbours among the rows with the same keys.
 
-    Each mapping goes from a new column's name to a SQL expression. ``previous`` and ``following``
-    give its nearest non-null value on an earlier or a later row; ``running_sum`` gives its sum up
-    to and including the row. ``order`` must tell a key's rows apart; nulls come first.
-
-    The rows are cut into equal ranges of (keys, order), so a hot key spans many slices. Windows
-    run inside the slices, and one summary per slice carries values across the cuts.
+    ``order`` must tell a key's rows apart; nulls come first. The rows are cut into equal ranges of
+    (keys, order), so a hot key spans many slices. Windows run inside the slices, and one summary
+    per slice carries values across the cuts. Spark samples ``rows`` to find the ranges, so they
+    should come from a shuffle or from storage rather than straight from the parser.
     """
-    key = f"struct({', '.join(keys) or '0'})"
-    sliced = materialize(
-        rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
-    ).selectExpr("*", f"{key} AS _key", f"struct({', '.join(order)}) AS _order")
+    ranged = rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
+    sliced = materialize(ranged).withColumns({"_key": F.struct(*keys), "_order": F.struct(*order)})
+    in_slice, by_row = Window.partitionBy("_slice", *keys), F.col("_order")
+    in_key, by_slice = Window.partitionBy("_key"), F.col("_slice")
 
     summaries, carried, results = [], [], []
-    for columns, direction, edge in ((previous, "ASC", "max_by"), (following, "DESC", "min_by")):
-        inside = f"PARTITION BY _key, _slice ORDER BY _order {direction} {_EARLIER_ROWS}"
-        across = f"PARTITION BY _key ORDER BY _slice {direction} {_EARLIER_ROWS}"
-        for name, value in (columns or {}).items():
-            summaries.append(f"{edge}({value}, _order) FILTER (WHERE {value} IS NOT NULL) _{name}")
-            carried.append(f"last(_{name}, true) OVER ({across}) AS _{name}")
-            results.append(f"coalesce(last({value}, true) OVER ({inside}), _{name}) AS {name}")
-    for name, value in (running_sum or {}).items():
-        inside = "PARTITION BY _key, _slice ORDER BY _order ROWS UNBOUNDED PRECEDING"
-        across = f"PARTITION BY _key ORDER BY _slice {_EARLIER_ROWS}"
-        summaries.append(f"sum({value}) AS _{name}")
-        carried.append(f"sum(_{name}) OVER ({across}) AS _{name}")
-        results.append(f"ifnull(sum({value}) OVER ({inside}), 0) + ifnull(_{name}, 0) AS {name}")
+    for name, column in columns.items():
+        summary = F.col(f"_{name}")
+        summaries.append(column.of_slice(by_row).alias(f"_{name}"))
+        carried.append(column.over(summary, in_key, by_slice).alias(f"_{name}"))
+        inside = column.over(column.value, in_slice, by_row)
+        results.append(column.combine(inside, summary).alias(name))
 
     # Only the last key of a slice can run on into the next, so both broadcasts are bounded by the
     # number of slices: one key, and at most two summaries, for each.
-    cut_keys = aggregate(sliced, ["_slice"], "max(_key) AS _key").select("_key")
+    cut_keys = sliced.groupBy("_slice").agg(F.max("_key").alias("_key")).select("_key")
     at_cuts = sliced.join(F.broadcast(cut_keys), "_key", "left_semi")
-    carry = aggregate(at_cuts, ["_key", "_slice"], *summaries).selectExpr(
-        "_key", "_slice", *carried
-    )
+    carry = at_cuts.groupBy("_key", "_slice").agg(*summaries).select("_key", "_slice", *carried)
     joined = sliced.join(F.broadcast(carry), ["_key", "_slice"], "left")
-    return joined.selectExpr(*rows.columns, *results)
+    return joined.select(*rows.columns, *results)
 
 
 def as_of(
@@ -80,6 +104,6 @@ def as_of(
         events.select(*keys, time, value, F.lit(1 if forward else -1).alias("_side")),
         allowMissingColumns=True,
     )
-    direction = {"following" if forward else "previous": {"nearest": value}}
-    matched = along(merged, keys, [time, "_side", row_id], **direction)
-    return matched.where("_side = 0").selectExpr(*rows.columns, f"nearest AS {value}")
+    nearest = Following(F.col(value)) if forward else Previous(F.col(value))
+    matched = along(merged, keys, [time, "_side", row_id], nearest=nearest)
+    return matched.where("_side = 0").select(*rows.columns, F.col("nearest").alias(value))

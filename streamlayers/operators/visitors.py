@@ -1,65 +1,80 @@
 """The new-visitor repair.
 
-Apps claim to be new again after a reinstall or a cleared cache. A device's first record flagged
-"1", in arrival order, fixes its *first-visit day*; a "1" on any other day, even an earlier one,
-becomes "0". Other flags stay as they are and fix nothing.
+Apps claim to be new again after a reinstall or a cleared cache. A *claim* is a valid record flagged
+"1". A device's first claim, in arrival order, fixes its *first-visit day*; a claim on any other
+day, even an earlier one, becomes "0". Other flags stay as they are and fix nothing.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamlayers.functions import json_members as js
 from streamlayers.functions.days import day_of
-from streamlayers.operators.relational import aggregate, lookup, with_parsed
+from streamlayers.functions.json_text import replace_member
+from streamlayers.operators.skew import lookup
 
-# True of the raw text of every record flagged "1", so the rest need not be parsed.
-_MAY_CLAIM = r"""value RLIKE r'"is_new"\s*:\s*"?1' OR contains(value, r'\u')"""
 
+def if_claim(value: Column) -> Column:
+    """``value`` on a claim and null on other records, for aggregates that look only at claims."""
+    return F.when(F.col("claimed") == "1", value)
 
-def repaired_flag(day: str = "day", first_day: str = "first_day") -> str:
-    return f"IF(claimed = '1' AND {day} != {first_day}, '0', claimed)"
+
+def repaired_flag(day: Column, first_day: Column) -> Column:
+    return F.when(if_claim(day != first_day), "0").otherwise(F.col("claimed"))
 
 
 def claims(records: DataFrame) -> DataFrame:
-    """The valid records that claim a new visitor."""
-    return records.where(_MAY_CLAIM).where("claimed = '1' AND fault IS NULL")
+    """The claims among parsed records. Records that cannot be one are not parsed."""
+    return records.where("may_claim AND claimed = '1' AND fault IS NULL")
 
 
-def first_visits(records: DataFrame, arrival: str = "seq", zone: str = "UTC") -> DataFrame:
+def first_visits(records: DataFrame, arrival: Column | str = "seq", zone: str = "UTC") -> DataFrame:
     """One row per device that ever claimed: ``first_seq``, ``first_ts`` and ``first_day``."""
-    firsts = aggregate(
-        claims(records), ["mid"], f"min({arrival}) AS first_seq", f"min_by(ts, {arrival}) first_ts"
+    return (
+        claims(records)
+        .groupBy("mid")
+        .agg(F.min(arrival).alias("first_seq"), F.min_by("ts", arrival).alias("first_ts"))
+        .withColumn("first_day", day_of(F.col("first_ts"), zone))
     )
-    return firsts.selectExpr("*", f"{day_of('first_ts', zone)} AS first_day")
+
+
+def with_visit(records: DataFrame, visits: DataFrame) -> DataFrame:
+    """Add a device's row of ``visits`` to its claims. Other records skip the join's shuffle."""
+    joined = lookup(records.where("may_claim"), visits, "mid")
+    return joined.unionByName(records.where("NOT may_claim"), allowMissingColumns=True)
 
 
 def repair_flags(records: DataFrame, visits: DataFrame) -> DataFrame:
-    """Add ``is_new``, the repaired flag, given each device's ``first_day``."""
-    joined = lookup(records, visits.select("mid", "first_day"), ["mid"])
-    return joined.selectExpr("* EXCEPT (first_day)", f"{repaired_flag()} AS is_new")
+    """Add ``is_new``, the repaired flag, to valid records, given each device's ``first_day``."""
+    return (
+        with_visit(records, visits.select("mid", "first_day"))
+        .withColumn("is_new", repaired_flag(F.col("day"), F.col("first_day")))
+        .drop("first_day")
+    )
 
 
 def write_flag_back(records: DataFrame) -> DataFrame:
     """Put a changed flag into the record's ``value``. Unchanged records keep their exact text."""
-    changed = with_parsed(records, "_changed", "IF(is_new != claimed, value, NULL)")
-    common = js.with_member(js.members("_changed", "common"), "is_new", "is_new")
-    record = js.with_member(js.members("_changed"), "common", f"to_variant_object({common})")
-    rewritten = F.expr(f"IF(_changed IS NULL, value, {js.serialize(record)})")
-    return changed.withColumn("value", rewritten).drop("_changed")
+    value, is_new = F.col("value"), F.col("is_new")
+    rewritten = replace_member(value, ["common", "is_new"], is_new)
+    changed = is_new != F.col("claimed")
+    return records.withColumn("value", F.when(changed, rewritten).otherwise(value))
 
 
-CLAIM_SEQ = "min(seq) FILTER (WHERE claimed = '1') AS claim_seq"
+def claim_seq() -> Column:
+    """An aggregate: where in arrival order a group's first claim stands."""
+    return F.min(if_claim(F.col("seq"))).alias("claim_seq")
 
 
-def with_first_day(days: DataFrame, device: str = "mid") -> DataFrame:
-    """Add ``first_day`` to rows of one device and day each that carry ``CLAIM_SEQ``.
+def with_first_day(days: DataFrame, *device: str) -> DataFrame:
+    """Add ``first_day`` to rows of one device and day each that carry ``claim_seq``.
 
     The window holds one row per calendar day, however many records the device sends.
     """
-    return days.selectExpr("*", f"min_by(day, claim_seq) OVER (PARTITION BY {device}) first_day")
+    per_device = Window.partitionBy(*device)
+    return days.withColumn("first_day", F.min_by("day", "claim_seq").over(per_device))
 
 
-def device_days(records: DataFrame, *measures: str) -> DataFrame:
+def device_days(records: DataFrame, *measures: Column) -> DataFrame:
     """One row per device and day with ``measures`` and the device's ``first_day``, in one scan."""
-    dated = records.where("ts IS NOT NULL")
-    return with_first_day(aggregate(dated, ["mid", "day"], CLAIM_SEQ, *measures))
+    days = records.where("ts IS NOT NULL").groupBy("mid", "day").agg(claim_seq(), *measures)
+    return with_first_day(days, "mid")

@@ -1,11 +1,20 @@
 """Batch jobs that turn the change feed into current rows, histories and audit trails."""
 
-from pyspark.sql import DataFrame, SparkSession
-
-from streamlayers.functions import json_members as js
-from streamlayers.operators.changes import CHANGE_ORDER, cell, clean, row_changes
-from streamlayers.operators.relational import aggregate, first_copies
-from streamlayers.operators.sequences import along
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from streamlayers.functions.json_text import pick_members
+from streamlayers.functions.names import partition_name
+from streamlayers.operators.changes import (
+    cell,
+    change_order,
+    clean,
+    is_delete,
+    of_type,
+    row_changes,
+)
+from streamlayers.operators.sequences import Following, Previous, RunningSum, along
+from streamlayers.operators.skew import first_copies
 from streamlayers.sinks.tables import publish
 from streamlayers.sources.feeds import all_changes
 from streamlayers.sources.tables import DIMENSION_COLUMNS, read_table
@@ -14,28 +23,32 @@ USER_COLUMNS = [name for name in DIMENSION_COLUMNS["dim_user_info"] if name != "
 TRACKED_USER_COLUMNS = ("user_level", "nick_name", "gender")
 
 
+def _last_write(column: str) -> Column:
+    """An aggregate: the last change that sets a column, with the ``content`` that it leaves."""
+    sets_it = (F.col("operate_type") != "update") | F.map_contains_key("data", column)
+    content = F.when(~is_delete(), cell(column)).alias("content")
+    return F.max(F.when(sets_it, F.struct("ts", "seq", content)))
+
+
 def dim_patch_merge(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Merge changes into the user dimension by column, so partial updates keep the other cells.
 
     An update writes the columns that it names; an insert writes all of them, and a delete clears
     all of them. Each cell is therefore its last write, which one aggregation finds.
     """
+    writes = F.struct(*(_last_write(column).alias(column) for column in USER_COLUMNS))
+    patches = (
+        row_changes(all_changes(spark, source), "user_info")
+        .groupBy(F.col("row_id").alias("id"))
+        .agg(F.max_by(is_delete(), change_order()).alias("deleted"), writes.alias("writes"))
+    )
 
-    def write_of(column: str) -> str:
-        is_named = f"{js.member('change', f'data.{column}')} IS NOT NULL"
-        content = f"IF(operate_type = 'delete', NULL, {cell(column)}) AS content"
-        return f"IF(operate_type != 'update' OR {is_named}, struct(ts, seq, {content}), NULL)"
+    def patched(column: str) -> Column:
+        write = F.col("writes")[column]
+        return F.when(write.isNull(), F.col(column)).otherwise(write["content"]).alias(column)
 
-    patches = aggregate(
-        row_changes(all_changes(spark, source), "user_info"),
-        ["row_id AS id"],
-        f"max_by(operate_type, {CHANGE_ORDER}) AS last_type",
-        *(f"max({write_of(column)}) AS new_{column}" for column in USER_COLUMNS),
-    )
     users = read_table(spark, source, "dim_user_info").join(patches, "id", "full")
-    merged = users.where("NOT last_type <=> 'delete'").selectExpr(
-        "id", *(f"IF(new_{c} IS NULL, {c}, new_{c}.content) AS {c}" for c in USER_COLUMNS)
-    )
+    merged = users.where("deleted IS NOT TRUE").select("id", *map(patched, USER_COLUMNS))
     return publish(merged, output, "dim_user_info")
 
 
@@ -44,21 +57,28 @@ def dim_full_load_merge(spark: SparkSession, source: str, output: str | None = N
 
     A load may stop early, so a row that it lacks is kept.
     """
-    loads = row_changes(all_changes(spark, source), "user_info").where(
-        f"{js.mentions('bootstrap')} AND operate_type = 'bootstrap-insert'"
+    loaded_rows = (
+        of_type(row_changes(all_changes(spark, source), "user_info"), "bootstrap-insert")
+        .groupBy(F.col("row_id").alias("id"))
+        .agg(F.max_by(F.struct(*map(cell, USER_COLUMNS)), change_order()).alias("loaded"))
     )
-    cells = ", ".join(f"{cell(column)} AS {column}" for column in USER_COLUMNS)
-    loaded = aggregate(loads, ["row_id AS id"], f"max_by(struct({cells}), {CHANGE_ORDER}) loaded")
-    stored = read_table(spark, source, "dim_user_info").selectExpr(
-        "id", f"struct({', '.join(USER_COLUMNS)}) AS stored"
+    stored_rows = read_table(spark, source, "dim_user_info").select(
+        "id", F.struct(*USER_COLUMNS).alias("stored")
+    )
+
+    loaded, stored = F.col("loaded"), F.col("stored")
+    action = (
+        F.when(loaded.isNull(), "untouched")
+        .when(stored.isNull(), "added")
+        .when(loaded.eqNullSafe(stored), "confirmed")
+        .otherwise("corrected")
     )
-    merged = stored.join(loaded, "id", "full").selectExpr(
-        "id",
-        "ifnull(loaded, stored) AS merged",
-        """CASE WHEN loaded IS NULL THEN 'untouched' WHEN stored IS NULL THEN 'added'
-            WHEN loaded <=> stored THEN 'confirmed' ELSE 'corrected' END AS action""",
+    merged = (
+        stored_rows.join(loaded_rows, "id", "full")
+        .withColumn("merged", F.coalesce(loaded, stored))
+        .select("id", "merged.*", action.alias("action"))
     )
-    return publish(merged.select("id", "merged.*", "action"), output, "dim_user_info")
+    return publish(merged, output, "dim_user_info")
 
 
 def dim_user_history(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -67,54 +87,68 @@ def dim_user_history(spark: SparkSession, source: str, output: str | None = None
     A version starts when level, nickname or gender changes and ends with the next one or with a
     delete. A stored row is the first version and has no start.
     """
-    timed = row_changes(all_changes(spark, source), "user_info").where("ts IS NOT NULL")
-    cells = ", ".join(f"{cell(column)} AS {column}" for column in TRACKED_USER_COLUMNS)
-    state = f"struct(IF(operate_type = 'delete', NULL, struct({cells})) AS tracked)"
-    changed = aggregate(timed, ["row_id AS user_id", "ts"], f"max_by({state}, seq) AS state")
-    stored = read_table(spark, source, "dim_user_info").selectExpr(
-        "id AS user_id", f"struct(struct({', '.join(TRACKED_USER_COLUMNS)}) AS tracked) AS state"
+    # The outer struct tells a deleted user, whose tracked values are null, from no earlier row.
+    tracked = F.when(~is_delete(), F.struct(*map(cell, TRACKED_USER_COLUMNS)))
+    changed = (
+        row_changes(all_changes(spark, source), "user_info")
+        .where("ts IS NOT NULL")
+        .groupBy(F.col("row_id").alias("user_id"), "ts")
+        .agg(F.max_by(F.struct(tracked.alias("tracked")), "seq").alias("state"))
+    )
+    stored = read_table(spark, source, "dim_user_info").select(
+        F.col("id").alias("user_id"),
+        F.struct(F.struct(*TRACKED_USER_COLUMNS).alias("tracked")).alias("state"),
     )
     states = changed.unionByName(stored, allowMissingColumns=True)
 
-    compared = along(states, ["user_id"], ["ts"], previous={"earlier": "state"})
-    turns = compared.where("NOT state.tracked <=> earlier.tracked")
-    versions = along(
-        turns.select("user_id", "ts", "state.tracked"),
+    turns = (
+        along(states, ["user_id"], ["ts"], earlier=Previous(F.col("state")))
+        .where("NOT state.tracked <=> earlier.tracked")
+        .select("user_id", "ts", "state.tracked")
+    )
+    opens = F.isnotnull("tracked")
+    numbered = along(
+        turns,
         ["user_id"],
         ["ts"],
-        following={"valid_to": "ts"},
-        running_sum={"version": "IF(tracked IS NULL, 0, 1)"},
+        valid_to=Following(F.col("ts")),
+        version=RunningSum(opens.cast("int")),
     )
-    history = versions.where("tracked IS NOT NULL").selectExpr(
+    history = numbered.where(opens).selectExpr(
         "user_id", "CAST(version AS INT)", "tracked.*", "ts AS valid_from", "valid_to"
     )
     return publish(history, output, "dim_user_history")
 
 
 def source_table_mirror(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Rebuild the current rows of every source table as JSON, whatever their columns."""
-    last_change = f"struct(seq, ts, operate_type, {js.serialize('data')} AS payload)"
-    rows = aggregate(
-        row_changes(all_changes(spark, source)),
-        ["source_table", "row_id"],
-        f"max_by({last_change}, {CHANGE_ORDER}) AS last",
-        "count(*) AS n_changes",
-    )
-    current = rows.where("last.operate_type != 'delete'").select(
-        *"source_table row_id last.seq last.ts last.operate_type n_changes last.payload".split()
+    """Rebuild the current rows of every source table as JSON, whatever their columns.
+
+    A row is its last change in change order, unless that is a delete.
+    """
+    payload = pick_members(F.col("value"), "$.data", F.map_keys("data")).alias("payload")
+    current = (
+        row_changes(all_changes(spark, source))
+        .withColumn("change", F.struct("ts", "seq", "operate_type", payload))
+        .groupBy("source_table", "row_id")
+        .agg(F.max("change").alias("last"), F.count("*").alias("n_changes"))
+        .select("source_table", "row_id", "last.*", "n_changes")
+        .where(~is_delete())
+        .select("source_table", "row_id", "seq", "ts", "operate_type", "n_changes", "payload")
     )
-    written = publish(current, output, "source_table_mirror", ["source_table"])
-    # A folder name cannot tell an empty table name from a missing one.
-    return written.fillna({"source_table": ""})
+    by_table = current.withColumn("source", partition_name("source_table"))
+    return publish(by_table, output, "source_table_mirror", ["source"]).drop("source")
 
 
 def db_column_audit(spark: SparkSession, source: str) -> DataFrame:
-    """Turn updates into an audit trail: one row per changed column, with both of its values."""
-    updates = clean(all_changes(spark, source)).where(
-        f"{js.mentions('update')} AND operate_type = 'update'"
+    """Turn updates into an audit trail: one row per changed column, with both of its values.
+
+    Only the columns that an update names among its earlier values count, and resends count once.
+    """
+    changed_columns = (
+        of_type(clean(all_changes(spark, source)), "update")
+        .select("*", F.explode("old").alias("column_name", "old_value"))
+        .withColumn("new_value", F.try_element_at("data", "column_name"))
+        .where("NOT old_value <=> new_value")
     )
-    named = updates.selectExpr("*", f"explode({js.members('old')}) AS (column_name, earlier)")
-    new_value = js.text(f"try_element_at({js.members('data')}, column_name)")
-    columns = named.selectExpr("*", f"{js.text('earlier')} AS old_value", f"{new_value} new_value")
-    trail = "source_table row_id ts column_name old_value new_value".split()
-    return first_copies(columns.where("NOT old_value <=> new_value"), *trail).select("seq", *trail)
+    trail = ("source_table", "row_id", "ts", "column_name", "old_value", "new_value")
+    return first_copies(changed_columns, *trail).select("seq", *trail)

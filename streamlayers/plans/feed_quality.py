@@ -1,48 +1,37 @@
-"""Checks on the two feeds: lateness, shape, completeness and consistency."""
+"""Reports on how the two feeds arrive: their lateness, their shape and their losses."""
 
-import json
-from collections import Counter
-from collections.abc import Iterator
 from functools import reduce
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-
-from streamlayers.functions import json_members as js
-from streamlayers.functions.days import ARRIVAL_DAY, ARRIVAL_MS, format_day
-from streamlayers.operators.changes import cell, clean, row_changes
-from streamlayers.operators.relational import aggregate, first_copies, lookup
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from streamlayers.functions.days import (
+    HOUR_MS,
+    MINUTE_MS,
+    arrival_day,
+    arrival_ms,
+    date_of,
+    format_day,
+    start_of,
+)
+from streamlayers.functions.json_text import kind_of, shape_of
+from streamlayers.operators.changes import clean
+from streamlayers.operators.parsing import with_body
 from streamlayers.operators.routing import interpret, rules_in_force
-from streamlayers.operators.sequences import along
-from streamlayers.sinks.tables import publish
+from streamlayers.operators.sequences import RunningSum, along
+from streamlayers.operators.skew import lookup
 from streamlayers.sources.feeds import all_changes, valid_records
 from streamlayers.sources.rules import read_rules
-from streamlayers.sources.tables import (
-    CHANGE_TOPIC,
-    DIMENSION_COLUMNS,
-    LOG_TOPIC,
-    read_messages,
-    read_table,
-)
+from streamlayers.sources.tables import CHANGE_TOPIC, LOG_TOPIC, read_messages, read_table
 from streamlayers.storage import materialize
 
-# The foreign keys of the facts: source table, column, parent table.
-FOREIGN_KEYS = (
-    ("order_detail", "order_id", "order_info"),
-    ("order_detail", "sku_id", "sku_info"),
-    ("order_info", "user_id", "user_info"),
-    ("order_info", "province_id", "base_province"),
-    ("payment_info", "order_id", "order_info"),
-)
 
-_JSON_KINDS = {
-    dict: "object",
-    list: "array",
-    str: "string",
-    float: "number",
-    bool: "boolean",
-    type(None): "null",
-}
+def _lag_counts(topic: str, rows: DataFrame, sent_ms: Column) -> DataFrame:
+    return rows.groupBy(
+        F.lit(topic).alias("topic"),
+        arrival_day().alias("arrival_day"),
+        (arrival_ms() - sent_ms).alias("lag"),
+    ).agg(F.count("*").alias("n"), F.count("ts").alias("n_timed"))
 
 
 def arrival_lag_report(spark: SparkSession, source: str) -> DataFrame:
@@ -52,232 +41,138 @@ def arrival_lag_report(spark: SparkSession, source: str) -> DataFrame:
     task has to hold a whole day.
     """
     keys = ["topic", "arrival_day"]
-
-    def lags(topic: str, rows: DataFrame, sent_ms: str) -> DataFrame:
-        lag = f"{ARRIVAL_MS} - {sent_ms} AS lag"
-        return rows.selectExpr(f"'{topic}' AS topic", f"{ARRIVAL_DAY} AS arrival_day", lag)
-
-    both = lags(LOG_TOPIC, valid_records(spark, source), "ts").union(
-        lags(CHANGE_TOPIC, clean(all_changes(spark, source)), "ts * 1000")
-    )
-    counts = materialize(aggregate(both, [*keys, "lag"], "count(*) AS n", "count(lag) AS n_timed"))
-    ranked = along(counts, keys, ["lag"], running_sum={"rank": "n_timed"})
-    totals = aggregate(counts, keys, "sum(n_timed) AS total")
-    return aggregate(
-        lookup(ranked, totals, keys),
-        keys,
-        "sum(n) AS n_rows",
-        "sum(n - n_timed) AS n_untimed",
-        "sum(IF(lag < 0, n, 0)) AS n_ahead",
-        "sum(IF(lag > 60000, n, 0)) AS n_over_minute",
-        "sum(IF(lag > 3600000, n, 0)) AS n_over_hour",
-        "min(IF(rank * 100 >= total * 50, lag, NULL)) AS p50_ms",
-        "min(IF(rank * 100 >= total * 99, lag, NULL)) AS p99_ms",
-        "max(lag) AS max_ms",
+    of_records = _lag_counts(LOG_TOPIC, valid_records(spark, source), F.col("ts"))
+    of_changes = _lag_counts(CHANGE_TOPIC, clean(all_changes(spark, source)), F.col("ts") * 1000)
+    counts = materialize(of_records.union(of_changes))
+    ranked = along(counts, keys, ["lag"], rank=RunningSum(F.col("n_timed")))
+    totals = counts.groupBy(keys).agg(F.sum("n_timed").alias("total"))
+
+    lag = F.col("lag")
+
+    def rows_with(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("n")).otherwise(0))
+
+    def percentile(percent: int) -> Column:
+        return F.min(F.when(F.col("rank") * 100 >= F.col("total") * percent, lag))
+
+    return (
+        lookup(ranked, totals, *keys)
+        .groupBy(keys)
+        .agg(
+            F.sum("n").alias("n_rows"),
+            rows_with(lag.isNull()).alias("n_untimed"),
+            rows_with(lag < 0).alias("n_ahead"),
+            rows_with(lag > MINUTE_MS).alias("n_over_minute"),
+            rows_with(lag > HOUR_MS).alias("n_over_hour"),
+            percentile(50).alias("p50_ms"),
+            percentile(99).alias("p99_ms"),
+            F.max(lag).alias("max_ms"),
+        )
     )
 
 
-def _reject_constant(name: str):
-    raise ValueError(f"{name} is not standard JSON")
-
-
-def _member_paths(decoder: json.JSONDecoder, value: str) -> list[tuple[str, str]]:
-    """The path and kind of everything inside a JSON object; nothing for any other text."""
-    try:
-        root = decoder.decode(value)
-    except (ValueError, RecursionError):
-        return []
-    nodes = [("$", root)] if isinstance(root, dict) else []
-    for path, node in nodes:
-        if isinstance(node, dict):
-            nodes.extend([(f"{path}.{name}", child) for name, child in node.items()])
-        elif isinstance(node, list):
-            nodes.extend([(f"{path}[]", child) for child in node])
-    return [(path, _JSON_KINDS[type(node)]) for path, node in nodes[1:]]
-
-
-def _profile_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    decoder = json.JSONDecoder(parse_int=float, parse_constant=_reject_constant)
-    for batch in batches:
-        n_values, n_records, first_seq = Counter(), Counter(), {}
-        newest_first = batch.sort_by([("seq", "descending")]).to_pydict()
-        for seq, value in zip(newest_first["seq"], newest_first["value"]):
-            found = _member_paths(decoder, value)
-            distinct = dict.fromkeys(found, seq)
-            n_values.update(found)
-            n_records.update(distinct.keys())
-            first_seq.update(distinct)
-        if first_seq:
-            yield pa.record_batch(
-                {
-                    "path": [path.encode(errors="replace").decode() for path, _ in first_seq],
-                    "kind": [kind for _, kind in first_seq],
-                    "n_values": [n_values[field] for field in first_seq],
-                    "n_records": [n_records[field] for field in first_seq],
-                    "first_seq": list(first_seq.values()),
-                }
-            )
+def _children(nodes: DataFrame) -> DataFrame:
+    """Replace each JSON ``node`` and its ``path`` by those of its members or elements."""
+    inside = nodes.sparkSession.tvf.variant_explode(F.col("node").outer())
+    step = F.coalesce(F.concat(F.lit("."), "key"), F.lit("[]"))
+    descended = {"node": F.col("value"), "path": F.concat("path", step)}
+    return nodes.lateralJoin(inside).withColumns(descended).select(*nodes.columns)
 
 
 def log_field_profile(spark: SparkSession, source: str) -> DataFrame:
     """Discover the raw log's actual schema: every member path, its JSON kinds and their counts.
 
-    Spark has no function that descends to unknown depth, so each task walks its own records and
-    hands on only their counts.
+    Records are first counted by shape, which is their text with all values blanked out. Only the
+    distinct shapes are parsed and then taken apart, one level of nesting at a time.
     """
-    messages = read_messages(spark, source, LOG_TOPIC).where("value IS NOT NULL")
-    partial_counts = messages.select("seq", "value").mapInArrow(
-        _profile_batches,
-        "path STRING, kind STRING, n_values BIGINT, n_records BIGINT, first_seq BIGINT",
+    shapes = (
+        read_messages(spark, source, LOG_TOPIC)
+        .groupBy(shape_of(F.col("value")).alias("value"))
+        .agg(F.count("*").alias("records"), F.min("seq").alias("first_seq"))
     )
-    return aggregate(
-        partial_counts,
-        ["path", "kind"],
-        "sum(n_values) AS n_values",
-        "sum(n_records) AS n_records",
-        "min(first_seq) AS first_seq",
+    roots = (
+        with_body(shapes, "ts STRING")
+        .where("body IS NOT NULL")
+        .selectExpr("first_seq", "records", "'$' AS path", "try_parse_json(value) AS node")
     )
+    levels = [materialize(_children(roots))]
+    while not levels[-1].isEmpty():
+        levels.append(materialize(_children(levels[-1])))
 
-
-def landing_topic_reconcile(spark: SparkSession, source: str) -> DataFrame:
-    """Find lines lost or doubled between the collectors' files and the topic, on days both cover."""
-    files = read_table(spark, source, "app_log_files").selectExpr(
-        "collector", "line_no", f"{format_day('file_day')} AS day", "value"
-    )
-    topic = read_table(spark, source, LOG_TOPIC).selectExpr(f"{ARRIVAL_DAY} AS day", "value")
-    # As a written table the days have a known size, so neither side is shuffled to meet them.
-    days = publish(
-        files.select("day").distinct().intersect(topic.select("day").distinct()), None, "days"
+    # A shape is known by its first record.
+    per_shape = (
+        reduce(DataFrame.union, levels)
+        .groupBy("path", kind_of(F.col("node")).alias("kind"), "first_seq", "records")
+        .agg(F.sum("records").alias("n_values"))
     )
-    landed = files.join(days, "day", "left_semi").distinct()
-    sent = topic.join(days, "day", "left_semi")
-    lines = landed.selectExpr("day", "value AS line", "true AS in_file").union(
-        sent.selectExpr("day", r"explode(split(value, '\n'))", "false")
+    return per_shape.groupBy("path", "kind").agg(
+        F.sum("n_values").alias("n_values"),
+        F.sum("records").alias("n_records"),
+        F.min("first_seq").alias("first_seq"),
     )
-    counts = aggregate(
-        lines,
-        ["day", "line"],
-        "count_if(in_file) AS file_copies",
-        "count_if(NOT in_file) AS topic_copies",
-    )
-    return counts.where("file_copies != topic_copies")
 
 
-def db_schema_drift(spark: SparkSession, source: str) -> DataFrame:
-    """Compare the columns that source tables send with those that the rules list."""
-    keys = ["source_table", "column_name"]
-    named = clean(all_changes(spark, source)).selectExpr(
-        "seq", "source_table", f"explode({js.members('data')}) AS (column_name, held)"
-    )
-    seen = aggregate(
-        named,
-        keys,
-        "count(*) AS n_named",
-        "count_if(NOT is_variant_null(held)) AS n_filled",
-        "min(seq) AS first_seq",
-    )
-    rules = interpret(rules_in_force(read_rules(spark, source))).where("usable")
-    listed = rules.selectExpr("source_table", "explode(listed) AS column_name", "true AS is_listed")
-    return seen.join(listed.distinct(), keys, "full").selectExpr(
-        *keys,
-        """CASE WHEN n_named IS NULL THEN 'never_seen' WHEN is_listed THEN 'listed'
-            ELSE 'dropped' END AS status""",
-        "ifnull(n_named, 0) AS n_named",
-        "ifnull(n_filled, 0) AS n_filled",
-        "first_seq",
-    )
-
+def landing_topic_reconcile(spark: SparkSession, source: str) -> DataFrame:
+    """Find lines lost or doubled between the collectors' files and the topic, on days both cover.
 
-def db_transaction_check(spark: SparkSession, source: str) -> DataFrame:
-    """Find transactions that arrived without their commit, or with changes missing before it."""
-    placed = clean(all_changes(spark, source)).where("xid IS NOT NULL AND xoffset IS NOT NULL")
-    places = materialize(
-        aggregate(placed, ["xid", "xoffset"], "any(is_commit) AS is_commit", "min(seq) AS seq")
+    A topic value with line feeds counts as several lines, as it does in the files.
+    """
+    files = read_table(spark, source, "app_log_files").withColumnRenamed("file_day", "date")
+    # The files' range of days reaches the topic's scan, which skips everything outside it.
+    since = files.select(start_of(F.min("date"))).scalar()
+    until = files.select(start_of(F.date_add(F.max("date"), 1))).scalar()
+    topic = (
+        read_table(spark, source, LOG_TOPIC)
+        .where((F.col("arrived_at") >= since) & (F.col("arrived_at") < until))
+        .withColumn("date", date_of(arrival_ms()))
     )
-    sizes = aggregate(places.where("is_commit"), ["xid"], "max(xoffset) + 1 AS n_expected")
-    transactions = aggregate(
-        lookup(places, sizes, ["xid"]),
-        ["xid", "n_expected"],
-        "count(*) AS n_seen",
-        "n_expected - count_if(xoffset < n_expected) AS n_missing",
-        "min(seq) AS first_seq",
+    # At most one row per calendar day.
+    covered = files.select("date").distinct().join(topic.select("date").distinct(), "date")
+    covered = F.broadcast(covered)
+
+    landed = files.join(covered, "date", "left_semi").distinct()
+    sent = topic.join(covered, "date", "left_semi")
+    lines = landed.selectExpr("date", "value AS line", "true AS in_file").union(
+        sent.select("date", F.explode(F.split("value", "\n")), F.lit(False))
     )
-    return transactions.where("NOT n_missing <=> 0").selectExpr(
-        "xid",
-        "IF(n_expected IS NULL, 'no_commit', 'gap') AS problem",
-        *"n_seen n_expected n_missing first_seq".split(),
+    in_file = F.col("in_file")
+    return (
+        lines.groupBy(format_day(F.col("date")).alias("day"), "line")
+        .agg(F.count_if(in_file).alias("file_copies"), F.count_if(~in_file).alias("topic_copies"))
+        .where("file_copies != topic_copies")
     )
 
 
-def dim_missed_change_check(spark: SparkSession, source: str) -> DataFrame:
-    """Find stale user and item rows: updates whose earlier values are not what was last known."""
-    changes = all_changes(spark, source)
-
-    def versions_of(table: str) -> DataFrame:
-        columns = DIMENSION_COLUMNS[f"dim_{table}"]
-        reports = ", ".join(
-            f"IF(operate_type = 'update' AND {js.member('change', f'old.{name}')} IS NOT NULL, "
-            f"struct({place} AS place, '{name}' AS column_name, "
-            f"{js.text('change', f'old.{name}')} AS reported), NULL)"
-            for place, name in enumerate(columns)
-        )
-        changed = first_copies(
-            row_changes(changes, table),
-            *"source_table row_id ts".split(),
-            f"array({', '.join(map(cell, columns))}) AS cells",
-            f"array_compact(array({reports})) AS reports",
-        )
-        stored = read_table(spark, source, f"dim_{table}").selectExpr(
-            f"'{table}' AS source_table", "id AS row_id", f"array({', '.join(columns)}) AS cells"
-        )
-        return changed.unionByName(stored, allowMissingColumns=True)
-
-    versions = versions_of("user_info").unionByName(versions_of("sku_info"))
-    chained = along(versions, ["source_table", "row_id"], ["ts", "seq"], previous={"known": "cells"})
-    checks = chained.selectExpr("*", "inline(reports)").selectExpr(
-        "seq", "source_table", "row_id", "column_name", "get(known, place) AS expected", "reported"
-    )
-    return checks.where("NOT expected <=> reported")
-
+def db_schema_drift(spark: SparkSession, source: str) -> DataFrame:
+    """Compare the columns that source tables send with those that the rules list.
 
-def fact_orphan_check(spark: SparkSession, source: str) -> DataFrame:
-    """Find facts that arrive before the order or dimension row they point at, or without one."""
-    parent_tables = sorted({parent for _, _, parent in FOREIGN_KEYS})
-    tables = sorted({child for child, _, _ in FOREIGN_KEYS}.union(parent_tables))
-    pointers = ", ".join(
-        f"IF(source_table = '{child}', struct('{column}' AS column_name, "
-        f"'{parent}' AS parent_table, {cell(column)} AS parent_id), NULL)"
-        for child, column, parent in FOREIGN_KEYS
-    )
-    changes = row_changes(all_changes(spark, source), *tables).selectExpr(
-        *"source_table row_id seq".split(),
-        "IF(operate_type = 'insert', seq, NULL) AS insert_seq",
-        f"array_compact(array({pointers})) AS pointers",
-    )
-    rows = materialize(
-        aggregate(
-            changes,
-            ["source_table", "row_id"],
-            "min(seq) AS first_seq",
-            "min(insert_seq) AS insert_seq",
-            "min_by(pointers, insert_seq) AS pointers",
+    A column is ``listed`` if it is both, ``dropped`` if no rule keeps it, and ``never_seen`` if
+    only a rule knows it.
+    """
+    keys = ["source_table", "column_name"]
+    seen = (
+        clean(all_changes(spark, source))
+        .select("seq", "source_table", F.explode("data").alias("column_name", "held"))
+        .groupBy(keys)
+        .agg(
+            F.count("*").alias("n_named"),
+            F.count("held").alias("n_filled"),
+            F.min("seq").alias("first_seq"),
         )
     )
-
-    keys = ["parent_table", "parent_id"]
-    known = [rows.select("source_table", "row_id", "first_seq").toDF(*keys, "seq")] + [
-        read_table(spark, source, f"dim_{table}").selectExpr(f"'{table}'", "id", "NULL")
-        for table in parent_tables
-        if f"dim_{table}" in DIMENSION_COLUMNS
-    ]
-    parents = aggregate(
-        reduce(DataFrame.union, known), keys, "any(seq IS NULL) AS stored", "min(seq) parent_seq"
-    )
-    children = rows.selectExpr("source_table", "row_id", "insert_seq", "inline(pointers)")
-    orphans = lookup(children, parents, keys).where("(stored OR parent_seq < insert_seq) IS NOT TRUE")
-    return orphans.selectExpr(
-        *"source_table row_id column_name parent_id".split(),
-        """CASE WHEN parent_id IS NULL THEN 'null_key' WHEN parent_seq IS NULL THEN 'missing'
-            ELSE 'late' END AS status""",
-        "parent_seq",
+    listed = (
+        interpret(rules_in_force(read_rules(spark, source)))
+        .where("usable")
+        .selectExpr("source_table", "explode(listed) AS column_name", "true AS is_listed")
+        .distinct()
+    )
+    status = (
+        F.when(F.isnull("n_named"), "never_seen")
+        .when(F.col("is_listed"), "listed")
+        .otherwise("dropped")
+    )
+    return (
+        seen.join(listed, keys, "full")
+        .select(*keys, status.alias("status"), "n_named", "n_filled", "first_seq")
+        .fillna(0, ["n_named", "n_filled"])
     )

@@ -3,25 +3,25 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from streamlayers.functions.days import ARRIVAL_DAY
-from streamlayers.functions.json_members import mentions
+from streamlayers.functions.days import arrival_day
+from streamlayers.functions.json_text import mentions
 from streamlayers.operators.app_log import (
-    SPLIT_INPUTS,
     explode_displays,
     faulty,
     parse_records,
+    split_inputs,
     split_messages,
     valid,
-    with_display_values,
 )
 from streamlayers.operators.visitors import first_visits, repair_flags, write_flag_back
-from streamlayers.sinks.tables import publish
+from streamlayers.sinks.tables import output_folder, publish
 from streamlayers.sources.feeds import valid_records
 from streamlayers.sources.tables import LOG_TOPIC, read_messages, read_table
 from streamlayers.storage import cached, run_together
 
-VISITOR_COLUMNS = "seq ts day mid uid area channel version is_new".split()
+VISITOR_COLUMNS = ("seq", "ts", "day", "mid", "uid", "area", "channel", "version", "is_new")
 
 
 class FaultyRecordError(ValueError):
@@ -31,12 +31,13 @@ class FaultyRecordError(ValueError):
 def log_quarantine(
     spark: SparkSession, source: str, output: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Set aside every faulty app record, with its reason, by arrival day.
+    """Set aside every faulty app record, by arrival day and reason.
 
-    With ``strict`` the job fails if there is any, after writing them for inspection.
+    The reason is the first that applies: ``not_json``, ``no_device``, ``bad_ts``, ``bad_start`` or
+    ``bad_displays``. With ``strict`` the job fails if there is any, after writing them.
     """
     rows = faulty(parse_records(read_messages(spark, source, LOG_TOPIC)))
-    dated = rows.selectExpr("seq", f"{ARRIVAL_DAY} AS arrival_day", "reason", "value")
+    dated = rows.select("seq", arrival_day().alias("arrival_day"), "reason", "value")
     quarantine = publish(dated, output, "log_quarantine", ["arrival_day", "reason"])
     if strict and (first := quarantine.select("seq", "reason").orderBy("seq").first()):
         raise FaultyRecordError(f"Record {first.seq} is faulty: {first.reason}")
@@ -49,27 +50,30 @@ def log_split_backfill(
     """Rebuild start, page and display messages from the collectors' daily files.
 
     This recovers history that the raw topic no longer holds. A line that was shipped twice counts
-    once, and arrival order is file day, collector, line.
+    once, arrival order is file day, collector, line, and faulty lines go to a quarantine.
     """
+    output = output_folder(spark, output)
     position = ["collector", "file_day", "line_no"]
     lines = read_table(spark, source, "app_log_files").distinct()
-    parsed = with_display_values(parse_records(lines, zone)).select(*position, *SPLIT_INPUTS)
-    with cached(parsed):
-        visits = first_visits(parsed, "struct(file_day, collector, line_no)", zone)
-        messages = split_messages(write_flag_back(repair_flags(valid(parsed), visits)), *position)
-        quarantine = faulty(parsed).select(*position, "reason", "value")
-        outputs = [
+    with cached(split_inputs(parse_records(lines, zone, items=True), *position)) as records:
+        visits = first_visits(records, F.struct("file_day", "collector", "line_no"), zone)
+        messages = split_messages(write_flag_back(repair_flags(valid(records), visits)), *position)
+        quarantine = faulty(records).select(*position, "reason", "value")
+        writes = [
             partial(publish, messages, output, "messages", ["topic", "file_day"]),
             partial(publish, quarantine, output, "quarantine", ["file_day"]),
         ]
-        return run_together(spark, outputs)[0]
+        written_messages, _ = run_together(spark, writes)
+    return written_messages
 
 
 def start_log_detail(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Build the typed table of app launches, by day, with the repaired new-visitor flag."""
     records = valid_records(spark, source)
-    starts = repair_flags(records.where(f"{mentions('start')} AND is_start"), first_visits(records))
-    table = starts.select(*VISITOR_COLUMNS, "entry", "loading_ms", "error_code")
+    starts = records.where(mentions("start")).where("is_start")
+    table = repair_flags(starts, first_visits(records)).select(
+        *VISITOR_COLUMNS, "entry", "loading_ms", "error_code"
+    )
     return publish(table, output, "start_log_detail", ["day"])
 
 
@@ -90,7 +94,8 @@ def page_log_detail(spark: SparkSession, source: str, output: str | None = None)
 
 def display_log_detail(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Build the typed table of displays, by day, each with the page and device that showed it."""
-    table = explode_displays(valid_records(spark, source, mentioning="displays")).select(
-        *"seq pos ts day mid uid page_id item display_type display_order".split()
+    records = valid_records(spark, source, items=True).where(mentions("displays"))
+    table = explode_displays(records).select(
+        "seq", "pos", "ts", "day", "mid", "uid", "page_id", "item", "display_type", "display_order"
     )
     return publish(table, output, "display_log_detail", ["day"])

@@ -3,87 +3,108 @@
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from streamlayers.functions.days import MINUTE_MS, day_of
-from streamlayers.operators.app_log import IS_ITEM_VIEW, ITEM_PAGE, shown_items
-from streamlayers.operators.changes import LINE_CENTS, amount, cell, first_inserts
+from streamlayers.functions.json_text import mentions
+from streamlayers.operators.app_log import ITEM_PAGE, acted_items, is_item_view, shown_items
+from streamlayers.operators.changes import amount, cell, first_inserts, line_cents
 from streamlayers.operators.graphs import ancestors, page_rank
-from streamlayers.operators.relational import aggregate, first_copies
-from streamlayers.operators.sequences import along
+from streamlayers.operators.sequences import Previous, along
+from streamlayers.operators.skew import first_copies
 from streamlayers.sources.feeds import all_changes, valid_records
 from streamlayers.sources.tables import read_table
 from streamlayers.storage import materialize
 
 
 def display_click_through(spark: SparkSession, source: str) -> DataFrame:
-    """Compute click-through rates by page, display type and position. Resends count once."""
-    records = valid_records(spark, source, mentioning="displays")
-    rates = aggregate(
-        shown_items(first_copies(records, "page_id", "displays", "clicked_items")),
-        ["page_id", "display_type", "pos"],
-        "count(*) AS n_displays",
-        "count_if(clicked) AS n_clicked",
+    """Compute click-through rates by page, display type and position.
+
+    A display is clicked if its own record clicks its item. Resent records count once.
+    """
+    records = valid_records(spark, source, items=True).where(mentions("displays"))
+    return (
+        shown_items(first_copies(records, "page_id", "displays", "clicked_items"))
+        .groupBy("page_id", "display_type", "pos")
+        .agg(F.count("*").alias("n_displays"), F.count_if("clicked").alias("n_clicked"))
+        .withColumn("click_rate", F.col("n_clicked") / F.col("n_displays"))
     )
-    return rates.selectExpr("*", "n_clicked / n_displays AS click_rate")
 
 
 def search_keyword_stats(spark: SparkSession, source: str) -> DataFrame:
     """Count the words searched for each day, and the searches among them that led to a click.
 
-    Words end at white space, and only the letters A to Z are folded to lower case.
+    Words end at white space, only the letters A to Z are folded to lower case, and a word counts
+    once per search.
     """
-    searches = valid_records(spark, source, mentioning="keyword").where(
-        "NOT is_start AND ts IS NOT NULL"
-    )
-    folded = f"translate(keyword, '{ascii_uppercase}', '{ascii_lowercase}')"
-    words = searches.selectExpr(
-        "day",
-        "mid",
-        "size(clicked_items) > 0 AS clicked",
-        rf"explode(array_distinct(array_remove(split({folded}, r'[ \t\r\n]+'), ''))) AS word",
-    )
-    return aggregate(
-        words,
-        ["day", "word"],
-        "count(*) AS searches",
-        "count(DISTINCT mid) AS devices",
-        "count_if(clicked) AS searches_clicked",
+    folded = F.translate("keyword", ascii_uppercase, ascii_lowercase)
+    words = F.array_distinct(F.array_remove(F.split(folded, r"[ \t\r\n]+"), ""))
+    return (
+        valid_records(spark, source, items=True)
+        .where(mentions("keyword"))
+        .where("NOT is_start AND ts IS NOT NULL")
+        .withColumn("word", F.explode(words))
+        .groupBy("day", "word")
+        .agg(
+            F.count("*").alias("searches"),
+            F.count_distinct("mid").alias("devices"),
+            F.count_if(F.size("clicked_items") > 0).alias("searches_clicked"),
+        )
     )
 
 
 def item_daily_stats(spark: SparkSession, source: str) -> DataFrame:
-    """Combine both feeds into daily figures per item, from displays down to refunds."""
+    """Combine both feeds into daily figures per item, from displays down to refunds.
+
+    The two feeds are stacked and summed in one aggregation, so hot items need no join.
+    """
     touches = {
-        "n_displays": "displays.item",
-        "n_clicks": "filter(actions, act -> act.action_id = 'click').item",
-        "n_cart_adds": "filter(actions, act -> act.action_id = 'cart_add').item",
-        "n_views": f"IF({IS_ITEM_VIEW}, array(page_item), NULL)",
+        "n_displays": F.col("displays.item"),
+        "n_clicks": acted_items("click"),
+        "n_cart_adds": acted_items("cart_add"),
+        "n_views": F.when(is_item_view(), F.array("page_item")),
     }
     browsing = (
-        valid_records(spark, source, mentioning="item")
-        .selectExpr("day", f"posexplode(array({', '.join(touches.values())})) AS (kind, items)")
-        .selectExpr("day", "kind", "explode(items) AS item")
+        valid_records(spark, source, items=True)
+        .where(mentions("item"))
+        .select("day", F.posexplode(F.array(*touches.values())).alias("kind", "items"))
+        .select("day", "kind", F.explode("items").alias("item"))
     )
-    is_line = "source_table = 'order_detail'"
+
+    is_line = F.col("source_table") == "order_detail"
     figures = {
-        "units": f"IF({is_line}, {amount('sku_num')}, NULL)",
-        "order_cents": f"IF({is_line}, {LINE_CENTS}, NULL)",
-        "refund_cents": f"IF({is_line}, NULL, {amount('refund_cents')})",
+        "units": F.when(is_line, amount("sku_num")),
+        "order_cents": F.when(is_line, line_cents()),
+        "refund_cents": F.when(~is_line, amount("refund_cents")),
     }
     sales = first_inserts(
         all_changes(spark, source),
-        "order_detail",
-        "order_refund_info",
-        day=day_of("ts * 1000"),
-        item=cell("sku_id"),
-        **figures,
+        ["order_detail", "order_refund_info"],
+        cell("sku_id").alias("item"),
+        *(figure.alias(name) for name, figure in figures.items()),
+    ).select(day_of(F.col("ts") * 1000).alias("day"), "item", *figures)
+
+    return (
+        browsing.unionByName(sales, allowMissingColumns=True)
+        .dropna(subset=["day", "item"])
+        .groupBy("day", "item")
+        .agg(
+            *(F.count_if(F.col("kind") == kind).alias(name) for kind, name in enumerate(touches)),
+            *(F.zeroifnull(F.sum(name)).alias(name) for name in figures),
+        )
     )
-    both = browsing.unionByName(sales.select("day", "item", *figures), allowMissingColumns=True)
-    return aggregate(
-        both.where("day IS NOT NULL AND item IS NOT NULL"),
-        ["day", "item"],
-        *(f"count_if(kind = {kind}) AS {name}" for kind, name in enumerate(touches)),
-        *(f"ifnull(sum({name}), 0) AS {name}" for name in figures),
+
+
+def _sales_by_category(spark: SparkSession, source: str) -> DataFrame:
+    lines = first_inserts(
+        all_changes(spark, source), ["order_detail"], cell("sku_id").alias("id"), line_cents()
+    )
+    return (
+        lines.groupBy("id")
+        .agg(F.count("*").alias("n_lines"), F.sum("amount_cents").alias("amount_cents"))
+        .join(read_table(spark, source, "dim_sku_info"), "id")
+        .groupBy(F.col("category_id").alias("node"))
+        .agg(F.sum("n_lines").alias("n_lines"), F.sum("amount_cents").alias("amount_cents"))
     )
 
 
@@ -97,34 +118,24 @@ def category_sales_rollup(spark: SparkSession, source: str) -> DataFrame:
     known = categories.selectExpr("id AS ancestor")
     parents = categories.selectExpr("id AS node", "parent_id AS ancestor")
     above = ancestors(parents.join(known, "ancestor", "left_semi"))
-    shape = aggregate(
-        above,
-        ["node AS id"],
-        "count_if(ancestor != node) AS n_ancestors",
-        "any(ancestor = node) AS in_loop",
-    )
 
-    lines = first_inserts(
-        all_changes(spark, source), "order_detail", id=cell("sku_id"), cents=LINE_CENTS
+    is_itself = F.col("ancestor") == F.col("node")
+    shape = above.groupBy(F.col("node").alias("id")).agg(
+        F.count_if(~is_itself).cast("int").alias("n_ancestors"), F.some(is_itself).alias("in_loop")
+    )
+    totals = (
+        above.where(~is_itself)
+        .union(categories.select("id", "id"))
+        .join(_sales_by_category(spark, source), "node")
+        .groupBy(F.col("ancestor").alias("id"))
+        .agg(F.sum("n_lines").alias("n_lines"), F.sum("amount_cents").alias("amount_cents"))
     )
-    sums = ("sum(n_lines) AS n_lines", "sum(cents) AS cents")
-    per_item = aggregate(lines, ["id"], "count(*) AS n_lines", "sum(cents) AS cents")
-    items = read_table(spark, source, "dim_sku_info")
-    own = aggregate(per_item.join(items, "id"), ["category_id AS node"], *sums)
-    credited = above.where("ancestor != node").union(categories.select("id", "id"))
-    totals = aggregate(credited.join(own, "node"), ["ancestor AS id"], *sums)
-
     return (
-        categories.join(shape, "id", "left")
+        categories.select("id", "name")
+        .join(shape, "id", "left")
         .join(totals, "id", "left")
-        .selectExpr(
-            "id AS category_id",
-            "name",
-            "CAST(ifnull(n_ancestors, 0) AS INT) AS n_ancestors",
-            "in_loop IS TRUE AS in_loop",
-            "ifnull(n_lines, 0) AS n_lines",
-            "ifnull(cents, 0) AS amount_cents",
-        )
+        .fillna({"n_ancestors": 0, "in_loop": False, "n_lines": 0, "amount_cents": 0})
+        .withColumnRenamed("id", "category_id")
     )
 
 
@@ -135,17 +146,18 @@ def item_browse_rank(
     iterations: int = 20,
     damping: float = 0.85,
 ) -> DataFrame:
-    """Rank items by PageRank over visitors' steps from one item page to the next."""
-    views = valid_records(spark, source, mentioning=ITEM_PAGE).where(
-        f"{IS_ITEM_VIEW} AND ts IS NOT NULL"
-    )
-    steps = along(
-        materialize(views.select("mid", "ts", "seq", "page_item")),
-        ["mid"],
-        ["ts", "seq"],
-        previous={"earlier": "struct(ts, page_item)"},
-    ).where(f"earlier.page_item != page_item AND ts - earlier.ts <= {gap_minutes * MINUTE_MS}")
-    edges = aggregate(
-        steps, ["earlier.page_item AS source", "page_item AS target"], "count(*) AS weight"
+    """Rank items by PageRank over visitors' steps from one item page to the next.
+
+    A step is two consecutive views of different items on one device, within the gap.
+    """
+    views = valid_records(spark, source).where(mentions(ITEM_PAGE) & is_item_view())
+    timed = materialize(views.where("ts IS NOT NULL").select("mid", "ts", "seq", "page_item"))
+    edges = (
+        along(timed, ["mid"], ["ts", "seq"], earlier=Previous(F.struct("ts", "page_item")))
+        .where(F.col("ts") - F.col("earlier.ts") <= gap_minutes * MINUTE_MS)
+        .selectExpr("earlier.page_item AS source", "page_item AS target")
+        .where("source != target")
+        .groupBy("source", "target")
+        .agg(F.count("*").alias("weight"))
     )
     return page_rank(edges, iterations, damping).withColumnRenamed("node", "item")

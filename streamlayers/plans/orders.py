@@ -1,12 +1,21 @@
 """Batch views of orders: their life cycle, prices at the time, and what led to them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from streamlayers.functions.days import DAY_MS, HOUR_MS
-from streamlayers.functions.json_members import to_integer
-from streamlayers.operators.changes import CHANGE_ORDER, amount, cell, first_inserts, row_changes
-from streamlayers.operators.relational import aggregate, lookup
+from streamlayers.functions.json_text import mentions, to_integer
+from streamlayers.operators.changes import (
+    amount,
+    cell,
+    change_order,
+    first_inserts,
+    is_delete,
+    row_changes,
+)
 from streamlayers.operators.sequences import as_of
+from streamlayers.operators.skew import lookup
+from streamlayers.operators.visitors import if_claim
 from streamlayers.sinks.tables import publish
 from streamlayers.sources.feeds import all_changes, valid_records
 from streamlayers.sources.tables import read_table
@@ -21,74 +30,87 @@ STAGES = {
 }
 
 
+def _money_per_order(changes: DataFrame) -> DataFrame:
+    is_payment = F.col("source_table") == "payment_info"
+    transfers = first_inserts(
+        changes,
+        ["payment_info", "order_refund_info"],
+        cell("order_id"),
+        F.when(is_payment, amount("amount_cents")).alias("paid"),
+        F.when(~is_payment, amount("refund_cents")).alias("refunded"),
+    )
+    return transfers.groupBy("order_id").agg(
+        F.sum("paid").alias("paid_cents"), F.sum("refunded").alias("refund_cents")
+    )
+
+
 def order_lifecycle(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Build one row per order: its status, when it reached each stage, what was paid and refunded."""
+    """Build one row per order: its status, when it reached each stage, what was paid and refunded.
+
+    An order whose last change is a delete is left out; one whose insert was lost is kept.
+    """
     changes = all_changes(spark, source)
-    steps = row_changes(changes, "order_info").selectExpr(
-        "row_id AS order_id",
+    steps = row_changes(changes, "order_info").select(
+        F.col("row_id").alias("order_id"),
         "ts",
         "seq",
-        "operate_type = 'delete' AS deleted",
-        f"{cell('order_status')} AS status",
-        f"{amount('total_cents')} AS total_cents",
-    )
-    orders = aggregate(
-        steps,
-        ["order_id"],
-        f"max_by(struct(deleted, status, total_cents), {CHANGE_ORDER}) AS last",
-        *(
-            f"min(ts) FILTER (WHERE status = '{status}' AND NOT deleted) AS {stage}"
-            for stage, status in STAGES.items()
-        ),
+        is_delete().alias("deleted"),
+        cell("order_status").alias("status"),
+        amount("total_cents"),
     )
-    transfers = first_inserts(
-        changes,
-        "payment_info",
-        "order_refund_info",
-        order_id=cell("order_id"),
-        paid=f"IF(source_table = 'payment_info', {amount('amount_cents')}, NULL)",
-        refunded=f"IF(source_table = 'payment_info', NULL, {amount('refund_cents')})",
+
+    def reached(status: str) -> Column:
+        return F.min(F.when((F.col("status") == status) & ~F.col("deleted"), F.col("ts")))
+
+    orders = steps.groupBy("order_id").agg(
+        F.max_by(F.struct("deleted", "status", "total_cents"), change_order()).alias("last"),
+        *(reached(status).alias(stage) for stage, status in STAGES.items()),
     )
-    money = aggregate(transfers, ["order_id"], "sum(paid) AS paid", "sum(refunded) AS refunded")
     table = (
         orders.where("NOT last.deleted")
-        .join(money, "order_id", "left")
-        .selectExpr(
-            "order_id",
-            "last.status",
-            "last.total_cents",
-            *STAGES,
-            "ifnull(paid, 0) AS paid_cents",
-            "ifnull(refunded, 0) AS refund_cents",
-        )
+        .select("order_id", "last.status", "last.total_cents", *STAGES)
+        .join(_money_per_order(changes), "order_id", "left")
+        .fillna(0, ["paid_cents", "refund_cents"])
     )
     return publish(table, output, "order_lifecycle")
 
 
-def order_line_as_of(spark: SparkSession, source: str) -> DataFrame:
-    """Give each order line the list price and category that its item had at the time."""
-    changes = all_changes(spark, source)
-    lines = first_inserts(
-        changes, "order_detail", sku_id=cell("sku_id"), price_cents=amount("price_cents")
-    ).where("ts IS NOT NULL")
+def _item_versions(changes: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each item's ``version`` from ``ts`` on. A stored row has no time, and so comes first."""
 
-    def version(origin: str, list_cents: str, category_id: str) -> str:
-        return f"struct('{origin}' AS origin, {list_cents} list_cents, {category_id} category_id)"
+    def version(origin: Column, list_cents: Column, category_id: Column) -> Column:
+        return F.struct(
+            origin.alias("origin"), list_cents.alias("list_cents"), category_id.alias("category_id")
+        )
 
-    deleted = version("deleted", "NULL", "NULL")
-    changed = version("change", amount("price_cents"), cell("category_id"))
-    updates = row_changes(changes, "sku_info").where("ts IS NOT NULL")
-    versions = aggregate(
-        updates,
-        ["row_id AS sku_id", "ts"],
-        f"max_by(IF(operate_type = 'delete', {deleted}, {changed}), seq) AS version",
-    )
-    stored = read_table(spark, source, "dim_sku_info").selectExpr(
-        "id AS sku_id", f"{version('stored', to_integer('price_cents'), 'category_id')} AS version"
-    )
+    after_change = version(
+        F.when(is_delete(), "deleted").otherwise("change"),
+        F.when(~is_delete(), amount("price_cents")),
+        F.when(~is_delete(), cell("category_id")),
+    )
+    changed = (
+        row_changes(changes, "sku_info")
+        .where("ts IS NOT NULL")
+        .withColumn("version", after_change)
+        .groupBy(F.col("row_id").alias("sku_id"), "ts")
+        .agg(F.max_by("version", "seq").alias("version"))
+    )
+    as_stored = version(F.lit("stored"), to_integer(F.col("price_cents")), F.col("category_id"))
+    initial = stored.select(F.col("id").alias("sku_id"), as_stored.alias("version"))
+    return changed.unionByName(initial, allowMissingColumns=True)
+
+
+def order_line_as_of(spark: SparkSession, source: str) -> DataFrame:
+    """Give each order line the list price and category that its item had at the time.
+
+    ``origin`` tells whether they come from a ``change`` or the ``stored`` row, or whether the item
+    was ``deleted`` or ``unknown``.
+    """
+    changes = all_changes(spark, source)
+    lines = first_inserts(changes, ["order_detail"], cell("sku_id"), amount("price_cents"))
     priced = as_of(
-        lines.select("row_id", "sku_id", "ts", "price_cents"),
-        versions.unionByName(stored, allowMissingColumns=True),
+        lines.where("ts IS NOT NULL").select("row_id", "sku_id", "ts", "price_cents"),
+        _item_versions(changes, read_table(spark, source, "dim_sku_info")),
         keys=["sku_id"],
         time="ts",
         row_id="row_id",
@@ -105,75 +127,86 @@ def order_line_as_of(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def _user_clicks(records: DataFrame) -> DataFrame:
+    """The last ``click`` of each user on each item in each millisecond."""
+    showing = F.filter("displays", lambda shown: shown["item"] == F.col("sku_id"))
+    display_type = F.get(showing, 0)["display_type"].alias("display_type")
+    return (
+        records.where(mentions("click"))
+        .dropna(subset=["uid", "ts"])
+        .withColumn("sku_id", F.explode("clicked_items"))
+        .withColumn("click", F.struct("ts", "seq", "page_id", display_type))
+        .groupBy(F.col("uid").alias("user_id"), "sku_id", "ts")
+        .agg(F.max("click").alias("click"))
+    )
+
+
 def order_click_attribution(spark: SparkSession, source: str, hours: int = 24) -> DataFrame:
     """Credit each order line to the buyer's last click on its item in the hours before."""
     changes = all_changes(spark, source)
-    buyers = first_inserts(changes, "order_info", user_id=cell("user_id"))
-    lines = first_inserts(changes, "order_detail", order_id=cell("order_id"), sku_id=cell("sku_id"))
-    bought = lookup(
-        lines.where("ts IS NOT NULL"), buyers.selectExpr("row_id order_id", "user_id"), ["order_id"]
-    ).selectExpr("row_id AS detail_id", "user_id", "sku_id", "ts * 1000 AS ts")
+    orders = first_inserts(changes, ["order_info"], cell("user_id"))
+    lines = first_inserts(changes, ["order_detail"], cell("order_id"), cell("sku_id"))
+    buyers = orders.selectExpr("row_id AS order_id", "user_id")
+    bought = lookup(lines.where("ts IS NOT NULL"), buyers, "order_id")
 
-    signed_in = valid_records(spark, source, mentioning="click").where(
-        "uid IS NOT NULL AND ts IS NOT NULL"
-    )
-    display_type = "get(filter(displays, shown -> shown.item = sku_id), 0).display_type"
-    clicks = aggregate(
-        signed_in.selectExpr("*", "explode(clicked_items) AS sku_id"),
-        ["uid AS user_id", "sku_id", "ts"],
-        f"max_by(struct(ts, seq, page_id, {display_type} AS display_type), seq) AS click",
-    )
     matched = as_of(
-        bought, clicks, keys=["user_id", "sku_id"], time="ts", row_id="detail_id", value="click"
+        bought.selectExpr("row_id AS detail_id", "user_id", "sku_id", "ts * 1000 AS ts"),
+        _user_clicks(valid_records(spark, source, items=True)),
+        keys=["user_id", "sku_id"],
+        time="ts",
+        row_id="detail_id",
+        value="click",
     )
-    credited = matched.selectExpr("*", f"IF(ts - click.ts <= {hours * HOUR_MS}, click, NULL) credit")
-    return credited.selectExpr(
-        *"detail_id user_id sku_id".split(),
+    is_recent = F.col("ts") - F.col("click.ts") <= hours * HOUR_MS
+    return matched.withColumn("credit", F.when(is_recent, F.col("click"))).selectExpr(
+        "detail_id",
+        "user_id",
+        "sku_id",
         "credit.seq AS click_seq",
         "credit.page_id",
         "credit.display_type",
     )
 
 
+def _users_of_new_devices(records: DataFrame) -> DataFrame:
+    """A row per new device and ``uid``, null included, with the details of its first claim."""
+    links = materialize(
+        records.withColumn("claim", if_claim(F.struct("seq", "ts", "day", "channel")))
+        .groupBy("mid", "uid")
+        .agg(F.min("claim").alias("claim"))
+    )
+    installs = links.where("claim IS NOT NULL").groupBy("mid").agg(F.min("claim").alias("claim"))
+    return lookup(links.drop("claim"), installs, "mid", how="inner").selectExpr(
+        "mid", "uid", "claim.ts", "claim.day AS first_day", "claim.channel"
+    )
+
+
 def channel_conversion(spark: SparkSession, source: str, days: int = 7) -> DataFrame:
     """Show per install channel how many new devices sign in, and how many order within a week.
 
     Each device and user is matched only with that user's next order, never with all of them.
     """
-    links = materialize(
-        aggregate(
-            valid_records(spark, source),
-            ["mid", "uid"],
-            "min(struct(seq, ts, day, channel)) FILTER (WHERE claimed = '1') AS claim",
-        )
-    )
-    installs = aggregate(links.where("claim IS NOT NULL"), ["mid"], "min(claim) AS claim")
-    users = lookup(links.drop("claim"), installs, ["mid"], "inner").selectExpr(
-        "mid", "uid", "claim.ts", "claim.day AS first_day", "claim.channel"
-    )
-    orders = first_inserts(all_changes(spark, source), "order_info", uid=cell("user_id"))
-    order_times = orders.where("uid IS NOT NULL AND ts IS NOT NULL").selectExpr(
-        "uid", "ts * 1000 AS ts", "ts * 1000 AS order_ms"
-    )
-    matched = as_of(
-        users,
-        order_times.distinct(),
+    order_times = (
+        first_inserts(all_changes(spark, source), ["order_info"], cell("user_id"))
+        .selectExpr("user_id AS uid", "ts * 1000 AS ts", "ts * 1000 AS order_ms")
+        .dropna()
+        .distinct()
+    )
+    with_next_order = as_of(
+        _users_of_new_devices(valid_records(spark, source)),
+        order_times,
         keys=["uid"],
         time="ts",
         row_id="mid",
         value="order_ms",
         forward=True,
     )
-    devices = aggregate(
-        matched,
-        ["mid", "first_day", "channel"],
-        "count(uid) > 0 AS signed_in",
-        f"any(order_ms - ts <= {days * DAY_MS}) AS converted",
-    )
-    return aggregate(
-        devices,
-        ["first_day", "channel"],
-        "count(*) AS new_devices",
-        "count_if(signed_in) AS signed_in_devices",
-        "count_if(converted) AS converted_devices",
+    devices = with_next_order.groupBy("mid", "first_day", "channel").agg(
+        F.some(F.isnotnull("uid")).alias("signed_in"),
+        F.some(F.col("order_ms") - F.col("ts") <= days * DAY_MS).alias("converted"),
+    )
+    return devices.groupBy("first_day", "channel").agg(
+        F.count("*").alias("new_devices"),
+        F.count_if("signed_in").alias("signed_in_devices"),
+        F.count_if("converted").alias("converted_devices"),
     )

@@ -3,49 +3,37 @@
 import logging
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from streamlayers.functions.days import ARRIVAL_DAY
-from streamlayers.functions.names import camel_case
-from streamlayers.operators.changes import clean
-from streamlayers.operators.relational import aggregate
+from streamlayers.functions.days import arrival_day
+from streamlayers.functions.names import camel_case, partition_name
 from streamlayers.operators.routing import (
     ANALYTIC,
     DIMENSION,
     FACT,
-    HAS_PAIR,
-    NAMED_COLUMNS,
     OPERATIONS,
+    PAIR,
     SINK_TYPES,
     interpret,
+    named_columns,
     outcome,
     route,
     rule_history,
     rules_in_force,
+    snapshot,
     with_rule,
 )
 from streamlayers.sinks.dimension_store import COLUMN_FAMILY, COLUMN_TYPE, DimensionStore
 from streamlayers.sinks.sink_tables import SinkTable, sink_tables
-from streamlayers.sinks.tables import publish
+from streamlayers.sinks.tables import output_folder, publish
 from streamlayers.sources.feeds import all_changes
-from streamlayers.sources.rules import collect_rules, read_edits, read_rules, require_rules
+from streamlayers.sources.rules import read_edits, read_rules, require_rules
 from streamlayers.sources.tables import RULE_COLUMNS
-from streamlayers.storage import run_together, scratch_folder
+from streamlayers.storage import run_together
 
 log = logging.getLogger(__name__)
 
-RULE_PROBLEMS = {
-    "no_source": "source_table IS NULL",
-    "bad_operation": f"(operate_type IN {OPERATIONS}) IS NOT TRUE",
-    "bad_sink_type": f"(sink_type IN {SINK_TYPES}) IS NOT TRUE",
-    "no_sink_table": "sink_table IS NULL",
-    "no_columns": "size(listed) = 0",
-    "padded_column": "exists(listed, name -> startswith(name, ' ') OR endswith(name, ' '))",
-    "repeated_column": f"array_size({NAMED_COLUMNS}) > size(listed)",
-    "key_not_listed": f"sink_type = '{DIMENSION}' AND NOT key_listed",
-    "superseded": f"{HAS_PAIR} AND rule_no < last_rule_no",
-}
-
 
 def route_config_load(spark: SparkSession, source: str, camel: bool = True) -> DataFrame:
     """Load the rule in force for each source table and operation, with camel-case names."""
@@ -53,14 +41,32 @@ def route_config_load(spark: SparkSession, source: str, camel: bool = True) -> D
     return rules.toDF(*map(camel_case, rules.columns)) if camel else rules
 
 
+def _rule_problems() -> dict[str, Column]:
+    has_pair = F.isnotnull("source_table") & F.isnotnull("operate_type")
+    last_of_pair = F.max("rule_no").over(Window.partitionBy(PAIR))
+    return {
+        "no_source": F.isnull("source_table"),
+        "bad_operation": F.isnull("operate_type") | ~F.col("operate_type").isin(*OPERATIONS),
+        "bad_sink_type": F.isnull("sink_type") | ~F.col("sink_type").isin(*SINK_TYPES),
+        "no_sink_table": F.isnull("sink_table"),
+        "no_columns": F.size("listed") == 0,
+        "padded_column": F.exists("listed", lambda name: name != F.trim(name)),
+        "repeated_column": F.array_size(named_columns()) > F.size("listed"),
+        "key_not_listed": (F.col("sink_type") == DIMENSION) & ~F.col("key_listed"),
+        "superseded": has_pair & (F.col("rule_no") < last_of_pair),
+    }
+
+
 def route_config_check(spark: SparkSession, source: str) -> DataFrame:
     """List every mistake in the routing rules that would lose or misroute changes."""
-    rules = interpret(read_rules(spark, source)).selectExpr(
-        "*", "max(rule_no) OVER (PARTITION BY source_table, operate_type) AS last_rule_no"
+    problems = _rule_problems()
+    return (
+        interpret(read_rules(spark, source))
+        .withColumns(problems)
+        .unpivot(["rule_no", *PAIR], list(problems), "problem", "applies")
+        .where("applies")
+        .select("rule_no", "problem", *PAIR)
     )
-    checks = ", ".join(f"'{problem}', {applies}" for problem, applies in RULE_PROBLEMS.items())
-    checked = rules.selectExpr("*", f"explode(map({checks})) AS (problem, applies)")
-    return checked.where("applies").select("rule_no", "problem", "source_table", "operate_type")
 
 
 def dim_table_setup(
@@ -71,30 +77,37 @@ def dim_table_setup(
     The earliest insert rule of a table defines it. A table whose key is not among its columns is
     skipped with a warning, and tables that exist are left as they are.
     """
-    candidates = interpret(require_rules(spark, source)).where(
-        f"usable AND operate_type = 'insert' AND sink_type = '{DIMENSION}'"
+    definition = F.struct("listed", "key_column", "key_listed", "sink_extend")
+    defining = (
+        interpret(require_rules(spark, source))
+        .where("usable AND operate_type = 'insert'")
+        .where(F.col("sink_type") == DIMENSION)
+        .groupBy("sink_table")
+        .agg(F.min_by(definition, "rule_no").alias("rule"))
+        .select("sink_table", "rule.*")
     )
-    earliest = "min_by(struct(listed, key_column, key_listed, sink_extend), rule_no) AS rule"
-    defining = aggregate(candidates, ["sink_table"], earliest).select("sink_table", "rule.*")
 
-    rules = collect_rules(defining)
+    rules = defining.collect()
     for rule in rules:
         if not rule.key_listed:
             log.warning("Skipped %r: key %r is not listed", rule.sink_table, rule.key_column)
-    path = f"{output or scratch_folder(spark, 'output')}/dimensions"
-    store = DimensionStore(spark, path, dimension_schema)
+    store = DimensionStore(spark, f"{output_folder(spark, output)}/dimensions", dimension_schema)
     created = store.create_missing(sink_tables(rule for rule in rules if rule.key_listed))
     log.info("Created in schema %s: %s", store.schema, created)
 
-    columns = defining.where("key_listed").selectExpr("*", "posexplode(listed) AS (pos, name)")
-    return columns.selectExpr(
-        "sink_table",
-        "pos",
-        "name AS column_name",
-        f"'{COLUMN_TYPE}' AS column_type",
-        "name = key_column AS is_key",
-        f"IF(name = key_column, NULL, '{COLUMN_FAMILY}') AS family",
-        "ifnull(sink_extend, '') AS table_options",
+    is_key = F.col("column_name") == F.col("key_column")
+    return (
+        defining.where("key_listed")
+        .select("*", F.posexplode("listed").alias("pos", "column_name"))
+        .select(
+            "sink_table",
+            "pos",
+            "column_name",
+            F.lit(COLUMN_TYPE).alias("column_type"),
+            is_key.alias("is_key"),
+            F.when(~is_key, COLUMN_FAMILY).alias("family"),
+            F.coalesce("sink_extend", F.lit("")).alias("table_options"),
+        )
     )
 
 
@@ -104,47 +117,56 @@ def fact_tables_backfill(spark: SparkSession, source: str, output: str | None =
     The changes are parsed and routed once, into a staging table divided by rule, so each sink
     table reads only its own rows. Returns the written tables cell by cell.
     """
-    rules = rules_in_force(require_rules(spark, source))
-    fact_rules = interpret(rules).where(f"usable AND sink_type != '{DIMENSION}'")
-    routed = route(clean(all_changes(spark, source)), rules).where(
-        f"rule.usable AND rule.sink_type != '{DIMENSION}'"
-    )
+    output = output_folder(spark, output)
+    in_force = interpret(rules_in_force(require_rules(spark, source)))
+    rules = snapshot(in_force.where(F.col("usable") & (F.col("sink_type") != DIMENSION)))
+    rule_rows = sorted(rules.collect(), key=lambda rule: rule.rule_no)
+
     bookkeeping = ["_seq", "_arrival_day", "_rule_no"]
-    rows = routed.selectExpr("seq", ARRIVAL_DAY, "rule.rule_no", "cells").toDF(*bookkeeping, "cells")
-    staged = publish(rows, None, "routed", ["_rule_no"])
-    usable = collect_rules(fact_rules.orderBy("rule_no"))
+    routed = (
+        route(all_changes(spark, source), rules)
+        .where("outcome = 'routed'")
+        .select("seq", arrival_day(), "rule.rule_no", "cells")
+        .toDF(*bookkeeping, "cells")
+    )
+    staged = publish(routed, None, "routed", ["_rule_no"])
 
     def rebuild(sink_type: str, table: SinkTable) -> DataFrame:
-        own = [r.rule_no for r in usable if (r.sink_type, r.sink_table) == (sink_type, table.name)]
-        content = staged.where(staged["_rule_no"].isin(own)).selectExpr(
-            *bookkeeping, *table.cells_to_columns()
-        )
+        sink = (sink_type, table.name)
+        own = [rule.rule_no for rule in rule_rows if (rule.sink_type, rule.sink_table) == sink]
+        content = staged.where(F.col("_rule_no").isin(own))
+        content = content.select(*bookkeeping, *table.cells_to_columns())
         written = publish(content, output, f"{sink_type}/{table.folder}", ["_arrival_day"])
-        return written.selectExpr(*bookkeeping, f"{table.columns_to_cells()} AS cells")
+        return written.select(*bookkeeping, table.columns_to_cells().alias("cells"))
 
     rebuilds = [
         partial(rebuild, sink_type, table)
         for sink_type in (FACT, ANALYTIC)
-        for table in sink_tables(rule for rule in usable if rule.sink_type == sink_type)
+        for table in sink_tables(rule for rule in rule_rows if rule.sink_type == sink_type)
     ]
     tables = reduce(DataFrame.union, run_together(spark, rebuilds) or [staged])
-    cells = tables.join(fact_rules.withColumnRenamed("rule_no", "_rule_no"), "_rule_no")
-    return cells.selectExpr("*", "explode(listed) AS column_name").selectExpr(
-        "_seq AS seq",
-        "sink_type",
-        "sink_table",
-        "_arrival_day AS arrival_day",
-        "column_name",
-        "cells[column_name] AS cell",
+    return (
+        tables.join(F.broadcast(rules), F.col("_rule_no") == F.col("rule_no"))
+        .withColumn("column_name", F.explode("listed"))
+        .selectExpr(
+            "_seq AS seq",
+            "sink_type",
+            "sink_table",
+            "_arrival_day AS arrival_day",
+            "column_name",
+            "cells[column_name] AS cell",
+        )
     )
 
 
 def db_change_quarantine(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Collect every change that reaches no sink, by reason, so that it can be fixed and replayed."""
+    """Collect every change that reaches no sink, by reason, so that it can be fixed and replayed.
+
+    The reason is the first that applies: ``not_json``, ``no_table``, ``no_data``, ``empty_data``,
+    ``unrouted`` or ``no_key``.
+    """
     decided = route(all_changes(spark, source), rules_in_force(read_rules(spark, source)))
-    lost = decided.where("outcome != 'routed'").select(
-        "seq", "reason", "source_table", "operate_type", "value"
-    )
+    lost = decided.where("outcome != 'routed'").select("seq", "reason", *PAIR, "value")
     return publish(lost, output, "db_change_quarantine", ["reason"])
 
 
@@ -154,18 +176,23 @@ def route_edit_backfill(spark: SparkSession, source: str, output: str | None = N
     A change is due if the final rule routes it and its rule on arrival did not, or sent it
     elsewhere, or listed other columns.
     """
-    history = rule_history(read_rules(spark, source), read_edits(spark, source))
+    history = snapshot(rule_history(read_rules(spark, source), read_edits(spark, source)))
     edited = history.where("replaced_at IS NULL AND edit_no IS NOT NULL").select(*RULE_COLUMNS)
-    routed = route(clean(all_changes(spark, source)), edited).where("outcome = 'routed'")
-    due = with_rule(routed, history, "was").selectExpr(
-        "seq",
-        f"""CASE WHEN {outcome("was")} != 'routed' THEN 'newly_routed'
-            WHEN was.sink_type != sink_type OR was.sink_table != sink_table THEN 'new_sink'
-            WHEN sort_array(was.listed) != sort_array(rule.listed) THEN 'new_columns'
-        END AS reason""",
-        *"sink_type sink_table kept operate_type ts row_key payload".split(),
+    routed = route(all_changes(spark, source), edited).where("outcome = 'routed'")
+
+    was, now = F.col("was"), F.col("rule")
+    moved = (was["sink_type"] != now["sink_type"]) | (was["sink_table"] != now["sink_table"])
+    reason = (
+        F.when(outcome(was) != "routed", "newly_routed")
+        .when(moved, "new_sink")
+        .when(F.sort_array(was["listed"]) != F.sort_array(now["listed"]), "new_columns")
+    )
+    summary = ["seq", "reason", "sink_type", "sink_table", "kept"]
+    due = (
+        with_rule(routed, history, "was")
+        .withColumn("reason", reason)
+        .where("reason IS NOT NULL")
+        .select(*summary, "operate_type", "ts", "row_key", "payload")
+        .withColumn("sink", partition_name("sink_table"))
     )
-    sinks = ["sink_type", "sink_table"]
-    written = publish(due.where("reason IS NOT NULL"), output, "route_edit_backfill", sinks)
-    # A folder name cannot tell an empty table name from a missing one.
-    return written.fillna({"sink_table": ""}).select("seq", "reason", *sinks, "kept")
+    return publish(due, output, "route_edit_backfill", ["sink_type", "sink"]).select(summary)

@@ -1,60 +1,74 @@
 """Estimates and outliers that stay cheap however many devices there are."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from streamlayers.functions.days import format_day, parse_day
-from streamlayers.operators.relational import aggregate
+from streamlayers.functions.json_text import mentions
 from streamlayers.sinks.tables import publish
 from streamlayers.sources.feeds import valid_records
+from streamlayers.storage import materialize
 
 # 2^14 registers: at most 16 KiB per summary, for a standard error of about 0.8%.
 DEVICE_SKETCH_BITS = 14
 # A quantile's rank is off by at most the number of values divided by this.
 QUANTILE_ACCURACY = 2000
+DWELL_QUANTILES = {"p50_ms": 0.5, "p90_ms": 0.9, "p99_ms": 0.99}
 
 
 def devices_between(summaries: DataFrame, first_day: str, last_day: str) -> DataFrame:
     """Estimate each channel's devices over any range of days, from the stored summaries alone."""
-    in_range = summaries.where(summaries["day"].between(first_day, last_day))
-    return aggregate(in_range, ["channel"], "hll_sketch_estimate(hll_union_agg(sketch)) AS devices")
+    return (
+        summaries.where(F.col("day").between(first_day, last_day))
+        .groupBy("channel")
+        .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("devices"))
+    )
+
 
+def rolling_devices_approx(
+    spark: SparkSession, source: str, output: str | None = None
+) -> DataFrame:
+    """Estimate each channel's daily and seven-day devices from stored HyperLogLog sketches.
 
-def rolling_devices_approx(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Store a HyperLogLog sketch per day and channel, and estimate daily and weekly devices."""
+    The sketches go to ``device_summaries``, from which ``devices_between`` answers other ranges.
+    """
     # The sketch would skip an empty id, which is a device too; its hash it counts.
-    sketches = aggregate(
-        valid_records(spark, source).where("ts IS NOT NULL"),
-        ["day", "channel"],
-        "count(*) AS n_records",
-        f"hll_sketch_agg(xxhash64(mid), {DEVICE_SKETCH_BITS}) AS sketch",
+    sketch = F.hll_sketch_agg(F.xxhash64("mid"), DEVICE_SKETCH_BITS)
+    sketches = (
+        valid_records(spark, source)
+        .where("ts IS NOT NULL")
+        .groupBy("day", "channel")
+        .agg(F.count("*").alias("n_records"), sketch.alias("sketch"))
     )
     summaries = publish(sketches, output, "device_summaries")
-    in_weeks = summaries.selectExpr("*", "explode(sequence(0, 6)) AS age").selectExpr(
-        f"{format_day(f'date_add({parse_day("day")}, age)')} AS day", "* EXCEPT (day)"
-    )
-    weeks = aggregate(
-        in_weeks,
-        ["day", "channel"],
-        "max(IF(age = 0, n_records, NULL)) AS n_records",
-        "max(IF(age = 0, hll_sketch_estimate(sketch), NULL)) AS devices_1d",
-        "hll_sketch_estimate(hll_union_agg(sketch)) AS devices_7d",
+
+    week_ending = format_day(F.date_add(parse_day("day"), "age"))
+    own_day = F.col("age") == 0
+    return (
+        summaries.selectExpr("*", "explode(sequence(0, 6)) AS age")
+        .groupBy(week_ending.alias("day"), "channel")
+        .agg(
+            F.max(F.when(own_day, F.col("n_records"))).alias("n_records"),
+            F.max(F.when(own_day, F.hll_sketch_estimate("sketch"))).alias("devices_1d"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("devices_7d"),
+        )
+        .where("n_records IS NOT NULL")
     )
-    return weeks.where("n_records IS NOT NULL")
 
 
 def page_dwell_quantiles_approx(spark: SparkSession, source: str) -> DataFrame:
     """Estimate the median and the tail of the time spent on each page, per day."""
-    views = valid_records(spark, source, mentioning="during_ms").where(
-        "NOT is_start AND ts IS NOT NULL AND page_id IS NOT NULL AND during_ms IS NOT NULL"
-    )
-    pages = aggregate(
-        views,
-        ["day", "page_id"],
-        "count(*) AS n_views",
-        "max(during_ms) AS max_ms",
-        f"percentile_approx(during_ms, array(0.5, 0.9, 0.99), {QUANTILE_ACCURACY}) AS cuts",
+    views = valid_records(spark, source).where(mentions("during_ms")).where("NOT is_start")
+    cuts = F.percentile_approx("during_ms", list(DWELL_QUANTILES.values()), QUANTILE_ACCURACY)
+    return (
+        views.dropna(subset=["ts", "page_id", "during_ms"])
+        .groupBy("day", "page_id")
+        .agg(
+            F.count("*").alias("n_views"),
+            F.max("during_ms").alias("max_ms"),
+            *(cuts[place].alias(name) for place, name in enumerate(DWELL_QUANTILES)),
+        )
     )
-    return pages.selectExpr("* EXCEPT (cuts)", "cuts[0] p50_ms", "cuts[1] p90_ms", "cuts[2] p99_ms")
 
 
 def hot_devices_approx(spark: SparkSession, source: str, percent: float = 1.0) -> DataFrame:
@@ -63,6 +77,7 @@ def hot_devices_approx(spark: SparkSession, source: str, percent: float = 1.0) -
     Each task counts its own rows first, so only one number per device and task is shuffled. That
     is cheap enough to need no sketch, and the counts come out exact.
     """
-    counts = aggregate(valid_records(spark, source), ["mid"], "count(*) AS n_records")
-    total = counts.selectExpr("sum(n_records)").scalar()
-    return counts.withColumn("n_total", total).where(f"n_records * 100 >= n_total * {percent}")
+    records = valid_records(spark, source)
+    counts = materialize(records.groupBy("mid").agg(F.count("*").alias("n_records")))
+    with_total = counts.withColumn("n_total", counts.select(F.sum("n_records")).scalar())
+    return with_total.where(F.col("n_records") * 100 >= F.col("n_total") * percent)

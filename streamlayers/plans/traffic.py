@@ -1,40 +1,65 @@
 """Reports on visitors and how they move through the app."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamlayers.functions.days import MINUTE_MS, days_between
+from streamlayers.functions.json_text import mentions
 from streamlayers.operators.app_log import ITEM_PAGE
 from streamlayers.operators.graphs import connected_components
-from streamlayers.operators.relational import aggregate, first_copies, lookup
-from streamlayers.operators.visitors import CLAIM_SEQ, device_days, with_first_day
+from streamlayers.operators.skew import first_copies, lookup
+from streamlayers.operators.visitors import claim_seq, device_days, with_first_day
 from streamlayers.sinks.tables import publish
 from streamlayers.sources.feeds import last_arrival_day, valid_records
 from streamlayers.storage import materialize
 
-# The funnel's steps in order, each with the page that marks it.
-FUNNEL_PAGES = {"viewed": ITEM_PAGE, "carted": "cart", "checked_out": "checkout", "paid": "payment"}
+FUNNEL_PAGES = (ITEM_PAGE, "cart", "checkout", "payment")
 
 
 def daily_visitors(spark: SparkSession, source: str) -> DataFrame:
-    """Report each day's active, new and returning devices, with users, launches and page views."""
-    dated = valid_records(spark, source).where("ts IS NOT NULL")
+    """Report each day's active, new and returning devices, with users, launches and page views.
+
+    New goes by the repaired flag; ``claimed_new_devices`` shows what the apps themselves said.
+    """
     # One scan yields a row per device and day, and a row per user and day.
-    actors = dated.groupingSets([("day", "mid"), ("day", "uid")], "day", "mid", "uid").agg(
-        F.expr(CLAIM_SEQ),
-        F.expr("count_if(is_start) AS launches"),
-        F.expr("count_if(NOT is_start) AS page_views"),
+    actors = (
+        valid_records(spark, source)
+        .where("ts IS NOT NULL")
+        .groupingSets([("day", "mid"), ("day", "uid")], "day", "mid", "uid")
+        .agg(
+            claim_seq(),
+            F.count_if("is_start").alias("launches"),
+            F.count_if(~F.col("is_start")).alias("page_views"),
+        )
     )
-    return aggregate(
-        with_first_day(actors, "mid, uid").selectExpr("*", "mid IS NOT NULL AS is_device"),
-        ["day"],
-        "count(mid) AS devices",
-        "count_if(is_device AND day = first_day) AS new_devices",
-        "count_if(is_device AND NOT day <=> first_day) AS returning_devices",
-        "count_if(is_device AND claim_seq IS NOT NULL) AS claimed_new_devices",
-        "count(uid) AS users",
-        "sum(launches) FILTER (WHERE is_device) AS launches",
-        "sum(page_views) FILTER (WHERE is_device) AS page_views",
+    is_device = F.isnotnull("mid")
+    is_new = F.col("day").eqNullSafe(F.col("first_day"))
+    return (
+        with_first_day(actors, "mid", "uid")
+        .groupBy("day")
+        .agg(
+            F.count("mid").alias("devices"),
+            F.count_if(is_device & is_new).alias("new_devices"),
+            F.count_if(is_device & ~is_new).alias("returning_devices"),
+            F.count_if(is_device & F.isnotnull("claim_seq")).alias("claimed_new_devices"),
+            F.count("uid").alias("users"),
+            F.sum(F.when(is_device, F.col("launches"))).alias("launches"),
+            F.sum(F.when(is_device, F.col("page_views"))).alias("page_views"),
+        )
+    )
+
+
+def _sum_up(parts: DataFrame, *keys: Column | str) -> DataFrame:
+    """Merge summaries of parts of a visit into summaries of larger parts."""
+    return parts.groupBy(*keys).agg(
+        F.min("start_ts").alias("start_ts"),
+        F.max("end_ts").alias("end_ts"),
+        F.sum("launches").alias("launches"),
+        F.sum("page_views").alias("page_views"),
+        F.sum("n_displays").alias("n_displays"),
+        F.min("entry_page").alias("entry_page"),
+        F.max("exit_page").alias("exit_page"),
+        F.sum("dwell_ms").alias("dwell_ms"),
     )
 
 
@@ -42,81 +67,97 @@ def visit_sessions(spark: SparkSession, source: str, gap_minutes: int = 30) -> D
     """Cut each device's records into visits at pauses longer than the gap, and sum up each visit.
 
     Records are first reduced to slots as long as the gap, inside which no visit can end. Only the
-    slots are then put in order: 48 a day at the default gap, however busy the device is.
+    slots are then put in order: 48 a day at the default gap, however busy the device is. Resent
+    records count once.
     """
     gap_ms = gap_minutes * MINUTE_MS
-    records = first_copies(
-        valid_records(spark, source).where("ts IS NOT NULL"),
-        *"mid ts is_start n_displays page_id during_ms".split(),
-    )
-    page = "IF(is_start OR page_id IS NULL, NULL, struct(ts, seq, page_id))"
-    measures = {
-        "start_ts": ("min", "ts"),
-        "end_ts": ("max", "ts"),
-        "launches": ("sum", "IF(is_start, 1, 0)"),
-        "page_views": ("sum", "IF(is_start, 0, 1)"),
-        "n_displays": ("sum", "n_displays"),
-        "entry_page": ("min", page),
-        "exit_page": ("max", page),
-        "dwell_ms": ("sum", "IF(is_start, 0, ifnull(during_ms, 0))"),
+    timed = valid_records(spark, source).where("ts IS NOT NULL")
+    records = first_copies(timed, "mid", "ts", "is_start", "n_displays", "page_id", "during_ms")
+
+    ts, is_page = F.col("ts"), ~F.col("is_start")
+    page = F.when(is_page & F.isnotnull("page_id"), F.struct("ts", "seq", "page_id"))
+    own_summary = {
+        "start_ts": ts,
+        "end_ts": ts,
+        "launches": F.col("is_start").cast("int"),
+        "page_views": is_page.cast("int"),
+        "entry_page": page,
+        "exit_page": page,
+        "dwell_ms": F.zeroifnull(F.when(is_page, F.col("during_ms"))),
     }
-    slots = aggregate(
-        records,
-        ["mid", f"ts DIV {gap_ms} AS slot"],
-        *(f"{how}({value}) AS {name}" for name, (how, value) in measures.items()),
-    )
-    in_order = "PARTITION BY mid ORDER BY slot"
-    numbered = slots.selectExpr(
-        "*", f"start_ts - lag(end_ts) OVER ({in_order}) > {gap_ms} AS after_pause"
-    ).selectExpr("*", f"count_if(after_pause) OVER ({in_order}) AS visit")
-    visits = aggregate(
-        numbered,
-        ["mid", "visit"],
-        *(f"{how}({name}) AS {name}" for name, (how, _) in measures.items()),
+    slots = _sum_up(records.withColumns(own_summary), "mid", F.floor(ts / gap_ms).alias("slot"))
+
+    in_order = Window.partitionBy("mid").orderBy("slot")
+    pause_ms = F.col("start_ts") - F.lag("end_ts").over(in_order)
+    numbered = slots.withColumn("pause_ms", pause_ms).withColumn(
+        "visit", F.count_if(F.col("pause_ms") > gap_ms).over(in_order)
     )
-    pages = {end: F.col(f"{end}.page_id") for end in ("entry_page", "exit_page")}
-    return visits.withColumns(pages).drop("visit")
+    pages = {end: F.col(end)["page_id"] for end in ("entry_page", "exit_page")}
+    return _sum_up(numbered, "mid", "visit").withColumns(pages).drop("visit")
 
 
 def page_transitions(spark: SparkSession, source: str) -> DataFrame:
-    """Count moves from page to page for a flow chart. A null ``from_page`` is entering the app."""
-    views = valid_records(spark, source).where("NOT is_start AND page_id IS NOT NULL")
-    moves = aggregate(
-        first_copies(views, "mid", "last_page_id AS from_page", "page_id AS to_page"),
-        ["from_page", "to_page"],
-        "count(*) AS n_moves",
-        "count(DISTINCT mid) AS devices",
+    """Count moves from page to page for a flow chart. A null ``from_page`` is entering the app.
+
+    ``share`` is a move's part of all moves from its page. Resent records count once.
+    """
+    views = valid_records(spark, source).where(mentions("page_id"))
+    named = views.where("NOT is_start AND page_id IS NOT NULL")
+    # Inside a struct, the null of an entry joins like any other page.
+    moves = materialize(
+        first_copies(named, "mid", "last_page_id", "page_id")
+        .groupBy("last_page_id", "page_id")
+        .agg(F.count("*").alias("n_moves"), F.count_distinct("mid").alias("devices"))
+        .withColumn("origin", F.struct("last_page_id"))
+    )
+    totals = moves.groupBy("origin").agg(F.sum("n_moves").alias("n_leaving"))
+    return lookup(moves, totals, "origin").selectExpr(
+        "last_page_id AS from_page",
+        "page_id AS to_page",
+        "n_moves",
+        "devices",
+        "n_moves / n_leaving AS share",
     )
-    return moves.selectExpr("*", "n_moves / sum(n_moves) OVER (PARTITION BY from_page) AS share")
 
 
 def purchase_funnel(spark: SparkSession, source: str) -> DataFrame:
     """Count new and returning devices through item page, cart, checkout and payment, by day.
 
-    A step counts only strictly after the one before. Taking each step at its earliest chance
-    never rules out a later one, so one time per step and device is all that is carried along.
+    A step counts only strictly after the one before. The day's first item view and last payment
+    leave the most room between them, so a single join of the records to these two times decides
+    all four steps, without putting any device's records in order.
     """
     keys = ["mid", "day"]
-    in_funnel = f"NOT is_start AND page_id IN {tuple(FUNNEL_PAGES.values())}"
-    relevant = valid_records(spark, source).where(
-        f"ts IS NOT NULL AND (claimed = '1' OR {in_funnel})"
-    )
+    ts = F.col("ts")
     events = materialize(
-        relevant.selectExpr(*keys, "seq", "ts", "claimed", f"IF({in_funnel}, page_id, NULL) step")
+        valid_records(spark, source)
+        .where(F.col("may_claim") | mentions(*FUNNEL_PAGES))
+        .where("ts IS NOT NULL")
+        .selectExpr(*keys, "seq", "ts", "claimed", "IF(is_start, NULL, page_id) AS page")
     )
+    view, cart, checkout, payment = (F.when(F.col("page") == page, ts) for page in FUNNEL_PAGES)
 
-    (first_step, first_page), *later_steps = FUNNEL_PAGES.items()
-    days = aggregate(events, keys, CLAIM_SEQ, f"min(IF(step = '{first_page}', ts, NULL)) reached_ts")
-    reached = with_first_day(days).where("reached_ts IS NOT NULL")
-    reached = reached.selectExpr(*keys, "day <=> first_day AS is_new_device", "reached_ts")
-    progress = reached.selectExpr("*", f"'{first_step}' AS step")
-    for step, page in later_steps:
-        views = events.where(f"step = '{page}'").select(*keys, "ts")
-        after = lookup(views, reached, keys, "inner").where("ts > reached_ts")
-        reached = aggregate(after, [*keys, "is_new_device"], "min(ts) AS reached_ts")
-        progress = progress.unionByName(reached.selectExpr("*", f"'{step}' AS step"))
-    counts = (f"count_if(step = '{step}') AS {step}" for step in FUNNEL_PAGES)
-    return aggregate(progress, ["day", "is_new_device"], *counts)
+    days = events.groupBy(keys).agg(
+        claim_seq(), F.min(view).alias("first_view"), F.max(payment).alias("last_payment")
+    )
+    viewing = with_first_day(days, "mid").where("first_view IS NOT NULL")
+    is_new_device = F.col("day").eqNullSafe(F.col("first_day")).alias("is_new_device")
+    devices = (
+        lookup(events, viewing, *keys, how="inner")
+        .groupBy(*keys, is_new_device)
+        .agg(
+            F.min(F.when(ts > F.col("first_view"), cart)).alias("first_cart"),
+            F.max(checkout).alias("last_checkout"),
+            F.max(F.when(ts < F.col("last_payment"), checkout)).alias("last_paid_checkout"),
+        )
+    )
+    first_cart = F.col("first_cart")
+    return devices.groupBy("day", "is_new_device").agg(
+        F.count("*").alias("viewed"),
+        F.count(first_cart).alias("carted"),
+        F.count_if(F.col("last_checkout") > first_cart).alias("checked_out"),
+        F.count_if(F.col("last_paid_checkout") > first_cart).alias("paid"),
+    )
 
 
 def new_visitor_retention(spark: SparkSession, source: str, days: int = 7) -> DataFrame:
@@ -124,43 +165,60 @@ def new_visitor_retention(spark: SparkSession, source: str, days: int = 7) -> Da
 
     Days after the end of the log are left out rather than shown as zero.
     """
-    active = device_days(valid_records(spark, source)).where("first_day IS NOT NULL")
-    aged = active.selectExpr("first_day AS cohort_day", f"{days_between('first_day', 'day')} AS age")
-    by_age = ", ".join(f"{age}, count_if(age = {age})" for age in range(1, days + 1))
-    cohorts = aggregate(aged, ["cohort_day"], "count_if(age = 0) cohort_size", f"map({by_age}) back")
-    rows = cohorts.selectExpr("*", "explode(back) AS (days_after, retained)")
-    observed = f"days_after <= {days_between('cohort_day', last_arrival_day(spark, source))}"
-    return rows.where(observed).selectExpr(
-        "cohort_day", "days_after", "cohort_size", "retained", "retained / cohort_size AS retention"
+    active_by_age = F.array(*(F.count_if(F.col("age") == age) for age in range(days + 1)))
+    cohorts = (
+        device_days(valid_records(spark, source))
+        .where("first_day IS NOT NULL")
+        .withColumn("age", days_between("first_day", "day"))
+        .groupBy(F.col("first_day").alias("cohort_day"))
+        .agg(active_by_age.alias("active"))
+    )
+    observed = days_between("cohort_day", last_arrival_day(spark, source))
+    return (
+        cohorts.select("*", F.posexplode("active").alias("days_after", "retained"))
+        .where(F.col("days_after").between(1, observed))
+        .selectExpr(
+            "cohort_day",
+            "days_after",
+            "active[0] AS cohort_size",
+            "retained",
+            "retained / active[0] AS retention",
+        )
     )
 
 
 def app_release_health(spark: SparkSession, source: str) -> DataFrame:
-    """Compare app versions day by day on launch time and errors."""
+    """Compare app versions day by day on launch time and errors.
+
+    Of equally frequent error codes, the lowest as text is reported as the top one.
+    """
     keys = ["day", "version"]
-    dated = valid_records(spark, source).where("ts IS NOT NULL")
-    records = dated.selectExpr("*", "error_code IS NOT NULL AS failed")
     # One scan yields a row per device and a row per error code, for each day and version.
-    groups = records.groupingSets(
-        [(*keys, "mid"), (*keys, "error_code")], *keys, "mid", "error_code"
-    ).agg(
-        F.expr("count_if(is_start) AS launches"),
-        F.expr("sum(loading_ms) AS loading_ms"),
-        F.expr("count(loading_ms) AS timed_launches"),
-        F.expr("count_if(failed) AS n_errors"),
-    )
-    of_devices = "FILTER (WHERE mid IS NOT NULL)"
-    return aggregate(
-        groups,
-        keys,
-        "count(mid) AS devices",
-        f"sum(launches) {of_devices} AS launches",
-        f"try_divide(sum(loading_ms) {of_devices}, sum(timed_launches) {of_devices}) "
-        "AS mean_loading_ms",
-        f"sum(n_errors) {of_devices} AS n_errors",
-        "count_if(mid IS NOT NULL AND n_errors > 0) AS devices_with_error",
-        "min_by(error_code, struct(-n_errors, error_code)) FILTER (WHERE error_code IS NOT NULL) "
-        "AS top_error_code",
+    groups = (
+        valid_records(spark, source)
+        .where("ts IS NOT NULL")
+        .withColumn("failed", F.isnotnull("error_code"))
+        .groupingSets([(*keys, "mid"), (*keys, "error_code")], *keys, "mid", "error_code")
+        .agg(
+            F.count_if("is_start").alias("launches"),
+            F.sum("loading_ms").alias("loading_ms"),
+            F.count("loading_ms").alias("timed_launches"),
+            F.count_if("failed").alias("n_errors"),
+        )
+    )
+    is_device = F.isnotnull("mid")
+
+    def total(column: str) -> Column:
+        return F.sum(F.when(is_device, F.col(column)))
+
+    code_rank = F.when(F.isnotnull("error_code"), F.struct(-F.col("n_errors"), "error_code"))
+    return groups.groupBy(keys).agg(
+        F.count("mid").alias("devices"),
+        total("launches").alias("launches"),
+        F.try_divide(total("loading_ms"), total("timed_launches")).alias("mean_loading_ms"),
+        total("n_errors").alias("n_errors"),
+        F.count_if(is_device & (F.col("n_errors") > 0)).alias("devices_with_error"),
+        F.min_by("error_code", code_rank).alias("top_error_code"),
     )
 
 
@@ -172,17 +230,21 @@ def device_user_identity(spark: SparkSession, source: str, output: str | None =
     """
     links = materialize(valid_records(spark, source).select("mid", "uid").distinct())
     signed_in = links.where("uid IS NOT NULL")
-    users = aggregate(signed_in, ["uid"], "min(mid) AS low")
-    ties = lookup(signed_in, users, ["uid"]).where("mid != low").selectExpr("mid AS high", "low")
+    users = signed_in.groupBy("uid").agg(F.min("mid").alias("low"))
+    ties = lookup(signed_in, users, "uid").where("mid != low").selectExpr("mid AS high", "low")
     lowest = connected_components(ties).withColumnRenamed("high", "mid")
 
-    users_per_device = aggregate(users, ["low AS mid"], "count(*) AS n_users")
-    devices = links.select("mid").distinct().join(lowest, "mid", "left")
+    # Counting each user at its lowest device counts it once per visitor.
+    own_users = users.groupBy(F.col("low").alias("mid")).agg(F.count("*").alias("own_users"))
     devices = materialize(
-        devices.join(users_per_device, "mid", "left").selectExpr(
-            "mid", "ifnull(low, mid) AS visitor_id", "ifnull(n_users, 0) AS own_users"
-        )
+        links.select("mid")
+        .distinct()
+        .join(lowest, "mid", "left")
+        .join(own_users, "mid", "left")
+        .select("mid", F.coalesce("low", "mid").alias("visitor_id"), "own_users")
+    )
+    sizes = devices.groupBy("visitor_id").agg(
+        F.count("*").alias("n_devices"), F.zeroifnull(F.sum("own_users")).alias("n_users")
     )
-    sizes = aggregate(devices, ["visitor_id"], "count(*) AS n_devices", "sum(own_users) AS n_users")
-    table = lookup(devices, sizes, ["visitor_id"]).select("mid", "visitor_id", "n_devices", "n_users")
+    table = lookup(devices, sizes, "visitor_id").select("mid", "visitor_id", "n_devices", "n_users")
     return publish(table, output, "device_user_identity")

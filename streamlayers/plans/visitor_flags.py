@@ -1,20 +1,22 @@
 """The new-visitor repair in batch, its variants, and the lasting table of first-visit days."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from streamlayers.functions.days import day_of
-from streamlayers.operators.relational import aggregate, lookup
+from streamlayers.operators.skew import lookup
 from streamlayers.operators.visitors import (
-    CLAIM_SEQ,
+    claim_seq,
     claims,
     first_visits,
+    if_claim,
     repair_flags,
     repaired_flag,
+    with_visit,
     write_flag_back,
 )
 from streamlayers.sinks.tables import publish
-from streamlayers.sources.feeds import valid_records
-from streamlayers.sources.tables import read_table
+from streamlayers.sources.feeds import saved_first_days, valid_records
 from streamlayers.storage import materialize
 
 
@@ -26,35 +28,41 @@ def visitor_flag_repair(spark: SparkSession, source: str) -> DataFrame:
 
 
 def visitor_first_day_merge(
-    spark: SparkSession, source: str, output: str | None = None
+    spark: SparkSession, source: str, output: str | None = None, saved_days: str | None = None
 ) -> DataFrame:
     """Add devices first seen in the log to the saved first-visit days, which never change.
 
-    The table it writes can serve as the ``visitor_state`` of a later run.
+    The table that it writes can be given as ``saved_days`` to a later run, or to the resumed
+    repair stream, in place of the source's ``visitor_state``.
     """
-    saved = read_table(spark, source, "visitor_state").where("first_day != ''")
+    saved = saved_first_days(spark, source, saved_days).withColumnRenamed("first_day", "saved_day")
     seen = first_visits(valid_records(spark, source))
-    merged = seen.join(saved.withColumnRenamed("first_day", "saved_day"), "mid", "full").selectExpr(
+    is_unsaved = F.isnull("saved_day")
+    merged = seen.join(saved, "mid", "full").select(
         "mid",
-        "ifnull(saved_day, first_day) AS first_day",
-        "IF(saved_day IS NULL, 'log', 'saved') AS origin",
-        "IF(saved_day IS NULL, first_seq, NULL) AS first_seq",
+        F.coalesce("saved_day", "first_day").alias("first_day"),
+        F.when(is_unsaved, "log").otherwise("saved").alias("origin"),
+        F.when(is_unsaved, F.col("first_seq")).alias("first_seq"),
     )
     return publish(merged, output, "visitor_state")
 
 
 def visitor_flag_repair_event_time(spark: SparkSession, source: str) -> DataFrame:
-    """Judge each claim by the device's earliest day, and show where arrival order misled the job."""
+    """Judge each claim by its device's earliest day, and show where late uploads misled the job."""
     claimed = materialize(claims(valid_records(spark, source)).select("seq", "mid", "day"))
-    days = aggregate(claimed, ["mid"], "min(day) AS earliest_day", "min_by(day, seq) AS first_day")
-    return lookup(claimed, days, ["mid"]).selectExpr(
+    days = claimed.groupBy("mid").agg(
+        F.min("day").alias("earliest_day"), F.min_by("day", "seq").alias("first_day")
+    )
+    on_earliest_day = F.col("day") == F.col("earliest_day")
+    on_first_day = F.col("day") == F.col("first_day")
+    return lookup(claimed, days, "mid").select(
         "seq",
         "mid",
         "day",
         "earliest_day",
-        "IF(day = earliest_day, '1', '0') AS is_new",
-        "IF(day = first_day, '1', '0') AS is_new_live",
-        "(day = earliest_day) != (day = first_day) AS needs_correction",
+        F.when(on_earliest_day, "1").otherwise("0").alias("is_new"),
+        F.when(on_first_day, "1").otherwise("0").alias("is_new_live"),
+        (on_earliest_day != on_first_day).alias("needs_correction"),
     )
 
 
@@ -63,35 +71,39 @@ def visitor_flag_repair_local_day(
 ) -> DataFrame:
     """Repair the flag with days cut in the business time zone, next to the UTC result."""
     records = valid_records(spark, source)
-    local_day = day_of("ts", zone)
-    return lookup(records, first_visits(records), ["mid"]).selectExpr(
+    local_day = day_of(F.col("ts"), zone)
+    return with_visit(records, first_visits(records)).select(
         "seq",
         "mid",
-        f"{local_day} AS local_day",
-        f"{repaired_flag(local_day, day_of('first_ts', zone))} AS is_new_local",
-        f"{repaired_flag()} AS is_new_utc",
+        local_day.alias("local_day"),
+        repaired_flag(local_day, day_of(F.col("first_ts"), zone)).alias("is_new_local"),
+        repaired_flag(F.col("day"), F.col("first_day")).alias("is_new_utc"),
     )
 
 
 def visitor_flag_audit(spark: SparkSession, source: str) -> DataFrame:
-    """Measure how often each app version and channel wrongly claims a new visitor."""
+    """Measure how often each app version and channel wrongly claims a new visitor.
+
+    ``n_odd`` counts the flags that are missing or neither "0" nor "1".
+    """
+    is_odd = F.isnull("claimed") | ~F.col("claimed").isin("0", "1")
     groups = materialize(
-        aggregate(
-            valid_records(spark, source),
-            ["mid", "version", "channel", "IF(claimed = '1', day, NULL) AS claim_day"],
-            CLAIM_SEQ,
-            "count(*) AS n",
-            "count_if((claimed IN ('0', '1')) IS NOT TRUE) AS n_odd",
-        )
+        valid_records(spark, source)
+        .groupBy("mid", "version", "channel", if_claim(F.col("day")).alias("claim_day"))
+        .agg(claim_seq(), F.count("*").alias("n"), F.count_if(is_odd).alias("n_odd"))
     )
-    visits = aggregate(groups, ["mid"], "min_by(claim_day, claim_seq) AS first_day")
-    totals = aggregate(
-        lookup(groups, visits, ["mid"]),
-        ["version", "channel"],
-        "sum(n) AS n_records",
-        "sum(IF(claim_day IS NULL, 0, n)) AS n_claimed",
-        "sum(IF(claim_day != first_day, n, 0)) AS n_repaired",
-        "sum(n_odd) AS n_odd",
-        "count(DISTINCT IF(claim_day != first_day, mid, NULL)) AS devices_repaired",
+    visits = groups.groupBy("mid").agg(F.min_by("claim_day", "claim_seq").alias("first_day"))
+
+    n, is_repaired = F.col("n"), F.col("claim_day") != F.col("first_day")
+    return (
+        lookup(groups, visits, "mid")
+        .groupBy("version", "channel")
+        .agg(
+            F.sum(n).alias("n_records"),
+            F.sum(F.when(F.isnotnull("claim_day"), n).otherwise(0)).alias("n_claimed"),
+            F.sum(F.when(is_repaired, n).otherwise(0)).alias("n_repaired"),
+            F.sum("n_odd").alias("n_odd"),
+            F.count_distinct(F.when(is_repaired, F.col("mid"))).alias("devices_repaired"),
+        )
+        .withColumn("repaired_share", F.try_divide("n_repaired", "n_claimed"))
     )
-    return totals.selectExpr("*", "try_divide(n_repaired, n_claimed) AS repaired_share")

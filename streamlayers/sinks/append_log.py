@@ -4,53 +4,41 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from streamlayers.sinks.tables import COMPLETE, write_marked
 from streamlayers.storage import Folder
 
 
 class AppendLog:
-    """Rows under ``<path>/[<column>=<value>/]batch=<id>``, readable as a plain Parquet table.
+    """Rows under ``<path>/batch=<id>``, readable as a plain partitioned Parquet table.
 
     Spark's own file sink serves one output per query. This one lets a single query, with a single
-    checkpoint, feed several. A batch is written to a hidden folder and then moved into place, so
-    that a replay finishes the move rather than writing the rows again.
+    checkpoint, feed several. A batch is written to a hidden folder and then renamed, so readers
+    see it whole or not at all, and a replay finds it already there.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = ()
+        self, spark: SparkSession, path: str, columns: str, partition_by: Sequence[str] = ()
     ):
         self._spark = spark
-        self._schema = schema
-        self._partition_by = [*partition_by, "batch"]
+        self._schema = StructType.fromDDL(columns)
+        self._partition_by = partition_by
         self._folder = Folder(spark, path)
         self._folder.create()
-        self._own_staging: dict[int, str] = {}
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        staged = self._stage(rows, batch_id)
-        for leaf in self._folder.find(staged + "/*=*" * len(self._partition_by)):
-            self._folder.move(leaf, leaf.removeprefix(f"{staged}/"))
-        # Spark never goes back to a batch once it has begun the next.
-        for finished in [batch for batch in self._own_staging if batch < batch_id]:
-            self._folder.remove(self._own_staging.pop(finished))
-
-    def _stage(self, rows: DataFrame, batch_id: int) -> str:
-        if markers := self._folder.find(f"_staging/{batch_id}-*/{COMPLETE}"):
-            return markers[0].removesuffix(f"/{COMPLETE}")
-        staged = f"_staging/{batch_id}-{uuid.uuid4().hex}"
-        numbered = rows.select(*self._schema.names, F.lit(batch_id).alias("batch"))
-        write_marked(numbered, f"{self._folder.path}/{staged}", self._partition_by)
-        self._own_staging[batch_id] = staged
-        return staged
+        """Add the log's columns of ``rows``, unless this batch has been added before."""
+        draft, final = f"_draft-{uuid.uuid4().hex}", f"batch={batch_id}"
+        if not self._folder.holds(final):
+            writer = rows.select(*self._schema.names).write.partitionBy(*self._partition_by)
+            writer.parquet(f"{self._folder.path}/{draft}")
+            self._folder.rename(draft, final)
 
     def read(self) -> DataFrame:
         rows = self._spark.read.schema(self._schema).parquet(self._folder.path)
         return rows.select(*self._schema.names)
 
-    def follow(self) -> DataFrame:
-        """Read an unpartitioned log as a stream, for the next stage of a job."""
+    def read_stream(self) -> DataFrame:
+        """Follow a log that has no partition columns."""
         reader = self._spark.readStream.schema(self._schema).option("recursiveFileLookup", "true")
         return reader.parquet(self._folder.path)

@@ -5,14 +5,11 @@ from functools import partial, reduce
 from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
 
 from streamlayers.functions.names import listed_name, sql_string, storage_name
-from streamlayers.operators.relational import aggregate
 from streamlayers.sinks.keyed_table import BEFORE_FIRST_BATCH, KeyedTable
 from streamlayers.sinks.sink_tables import SinkTable
-from streamlayers.sinks.tables import COMPLETE
-from streamlayers.sources.rules import collect_rules
 from streamlayers.storage import Folder, cached, run_together
 
 # The declared type of every dimension column, and the family of all but the key.
@@ -44,64 +41,62 @@ class DimensionStore:
         self._tables: dict[str, SinkTable] = {}
         self._versions: dict[str, KeyedTable] = {}
         # A schema belongs to one folder, so the default name follows from the folder.
-        self.schema = storage_name(
-            schema.lower() if schema else f"dim_{sha256(path.encode()).hexdigest()[:12]}"
-        )
+        default = f"dim_{sha256(self._folder.path.encode()).hexdigest()[:12]}"
+        self.schema = storage_name((schema or default).lower())
         spark.sql(
             f"CREATE SCHEMA IF NOT EXISTS `{self.schema}` LOCATION {sql_string(self._folder.path)}"
         )
 
     def create_missing(self, tables: Iterable[SinkTable]) -> list[str]:
         """Create the tables that do not exist, leave the rest alone, and name the new ones."""
-        missing = [table for table in tables if not self._exists(self._view(table))]
+        missing = [table for table in tables if not self._exists(table)]
         run_together(self._spark, [partial(self._create, table) for table in missing])
         return [table.name for table in missing]
 
     def open(self, tables: Iterable[SinkTable]) -> None:
         """Get tables ready for changes: create them, or add the columns that they lack."""
-        for table in tables:
-            known = self._tables.get(table.name)
-            if known is None or not set(table.columns) <= set(known.columns):
-                exists = self._exists(self._view(table))
-                table = self._widen(table) if exists else self._create(table)
-                self._tables[table.name] = table
-                self._versions[table.name] = KeyedTable(
-                    self._spark,
-                    self._location(table),
-                    StructType.fromDDL(", ".join(table.column_definitions() + _BOOKKEEPING)),
-                    ["_key"],
-                    version="_version",
-                    fold_every=self._fold_every,
-                )
+        run_together(self._spark, [partial(self._open, table) for table in tables])
 
     def load(self, name: str, rows: DataFrame, key_column: str) -> None:
         """Give an open table its first rows, unless it has content. Any change outranks them."""
-        cells = [
-            f"`{column}`" if column in rows.columns else f"CAST(NULL AS STRING) AS `{column}`"
-            for column in map(storage_name, self._tables[name].columns)
-        ]
-        first = rows.selectExpr(*cells, f"`{key_column}` _key", "'' _version", "false _deleted")
+        lacking = set(map(storage_name, self._tables[name].columns)) - set(rows.columns)
+        first = rows.withColumns(
+            {
+                **dict.fromkeys(lacking, F.lit(None).cast("string")),
+                "_key": F.col(key_column),
+                "_version": F.lit(""),
+                "_deleted": F.lit(False),
+            }
+        )
         self._versions[name].replace(first, BEFORE_FIRST_BATCH)
+        self._spark.catalog.refreshTable(self._table(self._tables[name]))
 
     def merge(self, changes: DataFrame, batch_id: int) -> None:
         """Apply a batch of routed changes: per key, the last one replaces or deletes the row."""
-        latest = aggregate(
-            changes.selectExpr("*", f"{_VERSION} AS _version"),
-            ["sink_table", "row_key AS _key"],
-            "max_by(struct(_version, operate_type = 'delete' AS _deleted, cells), _version) AS row",
-        ).select("sink_table", "_key", "row.*")
-
-        def merge_into(name: str) -> None:
-            table = self._tables[name]
-            rows = latest.where(f"sink_table = {sql_string(name)}").selectExpr(
-                *table.cells_to_columns(), "_key", "_version", "_deleted"
-            )
-            self._versions[name].upsert(rows.hint("rebalance"), batch_id)
+        versions = changes.selectExpr(
+            "sink_table",
+            "row_key AS _key",
+            f"{_VERSION} AS _version",
+            "operate_type = 'delete' AS _deleted",
+            "cells",
+        )
+        latest = (
+            versions.groupBy("sink_table", "_key")
+            .agg(F.max_by(F.struct("_version", "_deleted", "cells"), "_version").alias("last"))
+            .select("sink_table", "_key", "last.*")
+        )
+
+        def merge_into(table: SinkTable) -> None:
+            own = latest.where(F.col("sink_table") == table.name)
+            rows = own.select(*table.cells_to_columns(), "_key", "_version", "_deleted")
+            self._versions[table.name].upsert(rows.hint("rebalance"), batch_id)
             self._spark.catalog.refreshTable(self._table(table))
 
         with cached(latest):
-            touched = collect_rules(latest.select("sink_table").distinct())
-            run_together(self._spark, [partial(merge_into, row.sink_table) for row in touched])
+            # At most one row per rule.
+            touched = latest.select("sink_table").distinct().collect()
+            tables = [self._tables[row.sink_table] for row in touched]
+            run_together(self._spark, [partial(merge_into, table) for table in tables])
 
     def cells(self) -> DataFrame:
         """The current content of the open tables, one row per non-null cell."""
@@ -109,10 +104,10 @@ class DimensionStore:
             self._versions[name]
             .read()
             .where("NOT _deleted")
-            .selectExpr(
-                f"{sql_string(name)} AS sink_table",
-                "_key AS row_key",
-                f"explode({table.columns_to_cells()}) AS (column_name, cell)",
+            .select(
+                F.lit(name).alias("sink_table"),
+                F.col("_key").alias("row_key"),
+                F.explode(table.columns_to_cells()).alias("column_name", "cell"),
             )
             for name, table in self._tables.items()
         ]
@@ -127,19 +122,33 @@ class DimensionStore:
     def _location(self, table: SinkTable) -> str:
         return f"{self._folder.path}/{table.folder}"
 
-    def _exists(self, name: str) -> bool:
-        return self._spark.catalog.tableExists(name)
+    def _exists(self, table: SinkTable) -> bool:
+        return self._spark.catalog.tableExists(self._view(table))
+
+    def _open(self, table: SinkTable) -> None:
+        known = self._tables.get(table.name)
+        if known is not None and set(table.columns) <= set(known.columns):
+            return
+        table = self._widen(table) if self._exists(table) else self._create(table)
+        self._tables[table.name] = table
+        self._versions[table.name] = KeyedTable(
+            self._spark,
+            self._location(table),
+            _stored_columns(table),
+            ["_key"],
+            version="_version",
+            fold_every=self._fold_every,
+        )
 
     def _create(self, table: SinkTable) -> SinkTable:
         location = self._location(table)
         # Files can outlive their catalog; such a table comes back with all the columns it had.
-        if self._folder.find(f"{table.folder}/*/{COMPLETE}"):
+        if self._folder.find(f"{table.folder}/*/*.parquet"):
             files = self._spark.read.options(mergeSchema=True, recursiveFileLookup=True)
             table = table.with_columns(_listed_columns(files.parquet(location)))
         Folder(self._spark, location).create()
         self._spark.sql(
-            f"""CREATE TABLE IF NOT EXISTS {self._table(table)}
-            ({", ".join(table.column_definitions() + _BOOKKEEPING)})
+            f"""CREATE TABLE IF NOT EXISTS {self._table(table)} ({_stored_columns(table)})
             USING parquet OPTIONS (recursiveFileLookup 'true') LOCATION {sql_string(location)}
             TBLPROPERTIES (
                 primary_key = {sql_string(table.key_column)},
@@ -165,6 +174,10 @@ class DimensionStore:
             WHERE NOT _row._deleted"""
 
 
+def _stored_columns(table: SinkTable) -> str:
+    return ", ".join(table.column_definitions() + _BOOKKEEPING)
+
+
 def _listed_columns(stored: DataFrame) -> tuple[str, ...]:
     own = (name for name in stored.columns if name.startswith("__") or not name.startswith("_"))
     return tuple(map(listed_name, own))

@@ -1,18 +1,21 @@
-"""A table with one row per key that a stream keeps up to date."""
+"""A Parquet table with one row per key that a stream keeps up to date."""
 
+import json
 import uuid
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from streamlayers.sinks.tables import COMPLETE, write_marked
 from streamlayers.storage import Folder
 
 BEFORE_FIRST_BATCH = -1
 
+_COMPLETE = "_SUCCESS"
+_DEFINITION = "_table.json"
+
 
 class _Part(NamedTuple):
     batch_id: int
@@ -21,21 +24,21 @@ class _Part(NamedTuple):
 
 
 class KeyedTable:
-    """A snapshot plus the rows of later micro-batches, merged by key when read.
+    """A snapshot plus the rows of later micro-batches, grouped by key when read.
 
     An update costs as much as its batch, whatever the size of the table. After ``fold_every``
     updates they are folded into a new snapshot. A batch that is already there is not written
     again, so a replay changes nothing.
 
     By default the row of the latest batch wins. With ``version``, the row with the highest value
-    in that column wins. With ``combine``, each column is merged by the named SQL aggregate.
+    in that column wins. With ``combine``, each column is merged by its own SQL aggregate.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
-        schema: StructType,
+        columns: str,
         keys: Sequence[str],
         *,
         version: str = "_batch",
@@ -43,7 +46,8 @@ class KeyedTable:
         fold_every: int = 30,
     ):
         self._spark = spark
-        self._schema = schema
+        self._columns = columns
+        self._names = StructType.fromDDL(columns).names
         self._keys = list(keys)
         self._version = version
         self._combine = combine
@@ -51,37 +55,52 @@ class KeyedTable:
         self._folder = Folder(spark, path)
         self._own_parts: set[str] = set()
 
+    def share(self) -> None:
+        """Save the table's definition beside its rows, for ``read_result_table``."""
+        definition = {
+            "columns": self._columns,
+            "keys": self._keys,
+            "version": self._version,
+            "combine": self._combine,
+        }
+        if not self._folder.holds(_DEFINITION):
+            self._folder.write_text(_DEFINITION, json.dumps(definition))
+
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """Return one row per key.
 
         ``before`` gives the table as it stood before that batch, which is what a replayed batch
-        must see. ``matching`` holds key columns and narrows the read to its rows before merging.
+        must see. ``matching`` holds key columns and narrows the read to its rows before grouping.
         """
         rows = self._scan(self._live_parts(before))
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi")
         return self._merge(rows)
 
-    def upsert(self, rows: DataFrame, batch_id: int, keep: str = "true") -> None:
+    def includes(self, batch_id: int) -> bool:
+        """Whether this batch, or a later one, has been written."""
+        return any(part.batch_id >= batch_id for part in self._live_parts())
+
+    def upsert(self, rows: DataFrame, batch_id: int, keep: Column | None = None) -> None:
         """Merge a batch's rows in. Keys that fail ``keep`` are released at the next fold."""
-        parts = self._live_parts()
-        if parts and parts[-1].batch_id >= batch_id:
+        if self.includes(batch_id):
             return
+        parts = self._live_parts()
         if len(parts) < self._fold_every:
-            self._write(rows, "update", batch_id, parts)
+            self._write(rows, "update", batch_id)
         else:
             merged = self._merge(self._scan(parts).unionByName(self._numbered(rows, batch_id)))
-            self._write(merged.where(keep), "snapshot", batch_id, parts)
+            self._write(merged if keep is None else merged.where(keep), "snapshot", batch_id)
 
     def replace(self, rows: DataFrame, batch_id: int) -> None:
         """Make ``rows`` the whole content of the table as of a batch."""
-        parts = self._live_parts()
-        if not parts or parts[-1].batch_id < batch_id:
-            self._write(rows, "snapshot", batch_id, parts)
+        if not self.includes(batch_id):
+            self._write(rows, "snapshot", batch_id)
 
     def _live_parts(self, before: int | None = None) -> list[_Part]:
+        """The last complete snapshot and the complete updates after it."""
         parts = []
-        for marker in self._folder.find(f"*/{COMPLETE}"):
+        for marker in self._folder.find(f"*/{_COMPLETE}"):
             name = marker.split("/")[0]
             kind, batch_id, _ = name.split("_")
             if before is None or int(batch_id) < before:
@@ -89,29 +108,38 @@ class KeyedTable:
         parts.sort()
         return parts[max((i for i, part in enumerate(parts) if part.is_snapshot), default=0) :]
 
-    def _write(self, rows: DataFrame, kind: str, batch_id: int, previous: list[_Part]) -> None:
-        name = f"{kind}_{batch_id}_{uuid.uuid4().hex}"
-        write_marked(self._numbered(rows, batch_id), f"{self._folder.path}/{name}")
+    def _write(self, rows: DataFrame, kind: str, batch_id: int) -> None:
         # A replay of this batch still needs the parts that were live before it.
-        needed = {part.name for part in previous}
+        needed = {part.name for part in self._live_parts()}
+        name = f"{kind}_{batch_id}_{uuid.uuid4().hex}"
+        writer = self._numbered(rows, batch_id).write
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(f"{self._folder.path}/{name}")
         for superseded in self._own_parts - needed:
             self._folder.remove(superseded)
         self._own_parts = (self._own_parts & needed) | {name}
 
     def _numbered(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        return rows.selectExpr(*(f"`{c}`" for c in self._schema.names), f"{batch_id}L AS _batch")
+        return rows.select(*self._names, F.lit(batch_id).cast("bigint").alias("_batch"))
 
     def _scan(self, parts: list[_Part]) -> DataFrame:
-        stored = StructType([*self._schema, StructField("_batch", LongType())])
         paths = [f"{self._folder.path}/{part.name}" for part in parts]
-        return self._spark.read.schema(stored).parquet(*paths)
+        rows = self._spark.read.schema(f"{self._columns}, _batch BIGINT").parquet(*paths)
+        # Knowing that there is nothing to read, Catalyst drops the joins that would read it.
+        return rows if parts else rows.where("false")
 
     def _merge(self, rows: DataFrame) -> DataFrame:
         by_key = rows.groupBy(*self._keys)
         if self._combine:
-            merged = by_key.agg(*(F.expr(f"{how}({c}) AS {c}") for c, how in self._combine.items()))
+            merged = by_key.agg(*(F.expr(how).alias(name) for name, how in self._combine.items()))
         else:
-            values = F.struct(*(c for c in self._schema.names if c not in self._keys))
+            values = F.struct(*(name for name in self._names if name not in self._keys))
             winners = by_key.agg(F.max_by(values, self._version).alias("_winner"))
             merged = winners.select(*self._keys, "_winner.*")
-        return merged.select(*self._schema.names)
+        return merged.select(*self._names)
+
+
+def read_result_table(spark: SparkSession, path: str) -> DataFrame:
+    """Read the current rows of a result table that a streaming job keeps up to date."""
+    definition = json.loads(Folder(spark, path).read_text(_DEFINITION))
+    return KeyedTable(spark, path, **definition).read()

@@ -3,9 +3,10 @@
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Row
+from pyspark.sql import Column, Row
+from pyspark.sql import functions as F
 
-from streamlayers.functions.names import sql_string, storage_name
+from streamlayers.functions.names import storage_name
 
 
 @dataclass(frozen=True)
@@ -27,14 +28,15 @@ class SinkTable:
     def column_definitions(self) -> list[str]:
         return [f"`{storage_name(column)}` STRING" for column in self.columns]
 
-    def cells_to_columns(self) -> list[str]:
-        """Expressions that spread a routed change's ``cells`` over the table's columns."""
-        return [f"cells[{sql_string(name)}] AS `{storage_name(name)}`" for name in self.columns]
+    def cells_to_columns(self) -> list[Column]:
+        """Spread a routed change's ``cells`` over the table's columns."""
+        cells = F.col("cells")
+        return [cells[name].alias(storage_name(name)) for name in self.columns]
 
-    def columns_to_cells(self) -> str:
-        """An expression that gathers a stored row into a map from listed name to text."""
-        pairs = ", ".join(f"{sql_string(name)}, `{storage_name(name)}`" for name in self.columns)
-        return f"CAST(map({pairs}) AS MAP<STRING, STRING>)"
+    def columns_to_cells(self) -> Column:
+        """Gather a stored row into a map from listed name to text."""
+        names, values = map(F.lit, self.columns), map(storage_name, self.columns)
+        return F.map_from_arrays(F.array(*names), F.array(*values)).cast("MAP<STRING, STRING>")
 
 
 def sink_tables(rules: Iterable[Row]) -> list[SinkTable]:

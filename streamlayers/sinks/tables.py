@@ -1,4 +1,4 @@
-"""Tables that a batch job replaces as a whole.
+"""Tables and models that a batch job replaces as a whole.
 
 Each run writes a new numbered version, ``<table>/v000001`` and so on, and the highest complete
 version is the table. A rerun therefore replaces its earlier output in one step, a failed run
@@ -9,40 +9,58 @@ to the storage's retention policy.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from streamlayers.storage import Folder, scratch_folder
 
-COMPLETE = "_SUCCESS"
+# Written last, so that it also marks the version as complete. It holds the table's schema, which
+# the files alone do not tell for partition columns or for a table without rows.
+_MANIFEST = "_PUBLISHED"
 
 
-def write_marked(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write Parquet to a new folder, with a marker file once it is complete."""
-    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    writer.partitionBy(*partition_by).parquet(path)
+def output_folder(spark: SparkSession, output: str | None) -> str:
+    """The folder that a job writes to: the given one, or a new one in the shared folder."""
+    return output or scratch_folder(spark, "output")
+
+
+def next_version(spark: SparkSession, path: str) -> str:
+    """The folder for a new version of a table or model."""
+    table = Folder(spark, path)
+    latest = max((int(version[1:]) for version in table.find("v[0-9]*")), default=0)
+    return f"{table.path}/v{latest + 1:06d}"
+
+
+def complete_version(spark: SparkSession, version: str, manifest: str) -> None:
+    Folder(spark, version).write_text(_MANIFEST, manifest)
+
+
+def current_version(spark: SparkSession, path: str) -> str:
+    """The folder of the highest complete version of a table or model."""
+    table = Folder(spark, path)
+    manifests = table.find(f"v[0-9]*/{_MANIFEST}")
+    if not manifests:
+        raise FileNotFoundError(f"No complete version in {path}")
+    return f"{table.path}/{manifests[-1].split('/')[0]}"
 
 
 def publish(
     rows: DataFrame, output: str | None, name: str, partition_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Make ``rows`` the content of table ``<output>/<name>`` and return it as written.
-
-    Without an ``output`` the table goes to a new place in the shared folder.
-    """
+    """Make ``rows`` the content of table ``<output>/<name>`` and return it as written."""
     spark = rows.sparkSession
-    table = Folder(spark, f"{output or scratch_folder(spark, 'output')}/{name}")
-    latest = max((int(version[1:]) for version in table.find("v[0-9]*")), default=0)
-    path = f"{table.path}/v{latest + 1:06d}"
+    version = next_version(spark, f"{output_folder(spark, output)}/{name}")
     # Rebalancing gives small partitions one file each and splits the large ones across tasks.
     sized = rows.hint("rebalance", *partition_by) if partition_by else rows
-    write_marked(sized, path, partition_by)
-    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    sized.write.partitionBy(*partition_by).parquet(version)
+    complete_version(spark, version, rows.schema.toNullable().toDDL())
+    return _read_version(spark, version)
 
 
-def read_published(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+def read_published(spark: SparkSession, path: str) -> DataFrame:
     """Read the current version of a published table."""
-    table = Folder(spark, path)
-    markers = table.find(f"v[0-9]*/{COMPLETE}")
-    if not markers:
-        raise FileNotFoundError(f"No complete table version in {path}")
-    reader = spark.read.schema(schema) if schema else spark.read
-    return reader.parquet(f"{table.path}/{markers[-1].split('/')[0]}")
+    return _read_version(spark, current_version(spark, path))
+
+
+def _read_version(spark: SparkSession, version: str) -> DataFrame:
+    schema = StructType.fromDDL(Folder(spark, version).read_text(_MANIFEST))
+    return spark.read.schema(schema).parquet(version).select(*schema.names)

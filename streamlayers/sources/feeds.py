@@ -1,18 +1,18 @@
 """The retained content of the two raw topics, parsed, as the batch jobs start from it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from streamlayers.functions.days import day_of
-from streamlayers.functions.json_members import mentions
 from streamlayers.operators.app_log import parse_records, valid
 from streamlayers.operators.changes import parse_changes
+from streamlayers.sinks.tables import read_published
 from streamlayers.sources.tables import CHANGE_TOPIC, LOG_TOPIC, read_messages, read_table
 
 
-def valid_records(spark: SparkSession, source: str, mentioning: str | None = None) -> DataFrame:
-    """The valid app records. ``mentioning`` skips parsing those that cannot hold that word."""
-    messages = read_messages(spark, source, LOG_TOPIC)
-    return valid(parse_records(messages.where(mentions(mentioning)) if mentioning else messages))
+def valid_records(spark: SparkSession, source: str, items: bool = False) -> DataFrame:
+    """The valid app records; with ``items``, also their displays and actions."""
+    return valid(parse_records(read_messages(spark, source, LOG_TOPIC), items=items))
 
 
 def all_changes(spark: SparkSession, source: str) -> DataFrame:
@@ -20,8 +20,16 @@ def all_changes(spark: SparkSession, source: str) -> DataFrame:
     return parse_changes(read_messages(spark, source, CHANGE_TOPIC))
 
 
-def last_arrival_day(spark: SparkSession, source: str) -> str:
-    """The day on which the log ends, as a SQL literal."""
+def last_arrival_day(spark: SparkSession, source: str) -> Column:
+    """The day on which the app log ends, as a literal."""
     log = read_table(spark, source, LOG_TOPIC)
-    day = log.selectExpr(day_of("unix_millis(max(arrived_at))")).first()[0]
-    return f"'{day}'" if day else "CAST(NULL AS STRING)"
+    return F.lit(log.select(day_of(F.unix_millis(F.max("arrived_at")))).first()[0]).cast("string")
+
+
+def saved_first_days(spark: SparkSession, source: str, published: str | None = None) -> DataFrame:
+    """The devices with a known ``first_day``, from ``visitor_state`` or a ``published`` table."""
+    if published:
+        saved = read_published(spark, published)
+    else:
+        saved = read_table(spark, source, "visitor_state")
+    return saved.where("first_day != ''").select("mid", "first_day")

@@ -6,48 +6,34 @@ credentials never appear in code or among a job's arguments.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from streamlayers.operators.routing import RulesError, snapshot
 from streamlayers.sources.tables import SCHEMAS, read_table
 
 SETTINGS_PREFIX = "spark.streamlayers.rules."
 CONNECTION_SETTINGS = ("url", "user", "password", "driver")
 
-# Rules are maintained by hand. More rows than this means that the wrong table is being read.
-MAX_RULES = 100_000
 
-
-class RulesError(ValueError):
-    """The routing rules are missing or cannot be what was meant."""
-
-
-def collect_rules(rules: DataFrame) -> list:
-    """Fetch rules, or anything with at most one row per rule, after checking their number."""
-    rows = rules.limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise RulesError(f"Found more than {MAX_RULES} routing rules")
-    return rows
+def query_database(spark: SparkSession, query: str) -> DataFrame:
+    """Run any SQL query on the rules database."""
+    settings = {name: spark.conf.get(SETTINGS_PREFIX + name, None) for name in CONNECTION_SETTINGS}
+    given = {name: value for name, value in settings.items() if value is not None}
+    return spark.read.format("jdbc").options(query=query, **given).load()
 
 
 def _read(spark: SparkSession, source: str, table: str, query_setting: str) -> DataFrame:
     if spark.conf.get(SETTINGS_PREFIX + "url", None) is None:
-        return read_table(spark, source, table)
-    settings = {name: spark.conf.get(SETTINGS_PREFIX + name, None) for name in CONNECTION_SETTINGS}
-    schema = StructType.fromDDL(SCHEMAS[table])
-    answer = (
-        spark.read.format("jdbc")
-        .options(**{name: value for name, value in settings.items() if value is not None})
-        .option("query", spark.conf.get(SETTINGS_PREFIX + query_setting, f"SELECT * FROM {table}"))
-        .load()
-        .selectExpr(*(f"CAST({c.name} AS {c.dataType.simpleString()})" for c in schema))
-    )
-    # One round trip gives every later step the same rules, and tells Spark how small they are.
-    held = spark.createDataFrame(collect_rules(answer), schema)
-    return spark.createDataFrame(held.toArrow(), schema)
+        return snapshot(read_table(spark, source, table))
+    query = spark.conf.get(SETTINGS_PREFIX + query_setting, f"SELECT * FROM {table}")
+    fields = StructType.fromDDL(SCHEMAS[table])
+    typed = [F.col(field.name).cast(field.dataType).alias(field.name) for field in fields]
+    return snapshot(query_database(spark, query).select(typed))
 
 
 def read_rules(spark: SparkSession, source: str) -> DataFrame:
-    """Read every row of the rules table, for reports that can do with an empty one."""
+    """Read the rules table as it is now, for reports that can do with an empty one."""
     return _read(spark, source, "table_process", "query")
 
 

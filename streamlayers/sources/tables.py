@@ -1,5 +1,7 @@
 """The warehouse's input tables, stored as ``<folder>/<name>.parquet`` (a file or a folder)."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from streamlayers.session import configure
@@ -18,16 +20,31 @@ RULE_COLUMNS = (
 )
 
 DIMENSION_COLUMNS = {
-    "dim_user_info": "id login_name nick_name user_level gender birthday create_time".split(),
+    "dim_user_info": (
+        "id",
+        "login_name",
+        "nick_name",
+        "user_level",
+        "gender",
+        "birthday",
+        "create_time",
+    ),
     "dim_sku_info": (
-        "id sku_name price_cents tm_id category_id weight_kg sku_desc create_time".split()
+        "id",
+        "sku_name",
+        "price_cents",
+        "tm_id",
+        "category_id",
+        "weight_kg",
+        "sku_desc",
+        "create_time",
     ),
-    "dim_base_province": "id name region_id".split(),
-    "dim_base_category": "id name parent_id".split(),
+    "dim_base_province": ("id", "name", "region_id"),
+    "dim_base_category": ("id", "name", "parent_id"),
 }
 
 
-def _text_columns(names) -> str:
+def _text_columns(names: Iterable[str]) -> str:
     return ", ".join(f"{name} STRING" for name in names)
 
 
@@ -48,17 +65,18 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     return configure(spark).read.schema(SCHEMAS[name]).parquet(f"{source}/{name}.parquet")
 
 
-def leaves_cores_idle(table: DataFrame) -> bool:
-    """Whether a scan has so few splits that parsing in place would idle most of the cores."""
-    return 2 * table.rdd.getNumPartitions() <= table.sparkSession.sparkContext.defaultParallelism
-
-
-def read_messages(spark: SparkSession, source: str, topic: str) -> DataFrame:
-    """Read the retained messages of a raw topic, ready to be parsed on every core.
+def spread_for_parsing(messages: DataFrame, scan: DataFrame) -> DataFrame:
+    """Deal messages out to all cores if ``scan`` has too few splits to keep half of them busy.
 
     A table with enough splits, as every large one has, is parsed where it is read.
     """
-    messages = read_table(spark, source, topic)
-    if leaves_cores_idle(messages):
-        return messages.repartition(spark.sparkContext.defaultParallelism, "seq")
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if 2 * scan.rdd.getNumPartitions() <= cores:
+        return messages.repartition(cores, "seq")
     return messages
+
+
+def read_messages(spark: SparkSession, source: str, topic: str) -> DataFrame:
+    """Read the retained messages of a raw topic, ready to be parsed on every core."""
+    messages = read_table(spark, source, topic)
+    return spread_for_parsing(messages, scan=messages)

@@ -7,7 +7,7 @@ thing: a later micro-batch brings only higher values.
 from pyspark.sql import DataFrame, SparkSession
 
 from streamlayers.session import configure
-from streamlayers.sources.tables import MESSAGE_SCHEMA, leaves_cores_idle, read_table
+from streamlayers.sources.tables import MESSAGE_SCHEMA
 from streamlayers.storage import Folder
 
 
@@ -21,10 +21,7 @@ def folder_stream(
     name = f"{topic}.parquet"
     # The file source takes a folder or a pattern, but not the path of a single file.
     pattern = f"{{{name}}}" if Folder(spark, source).holds_file(name) else name
-    messages = reader.parquet(f"{source}/{pattern}")
-    if leaves_cores_idle(read_table(spark, source, topic)):
-        return messages.repartition(spark.sparkContext.defaultParallelism, "seq")
-    return messages
+    return reader.parquet(f"{source}/{pattern}")
 
 
 def kafka_options(

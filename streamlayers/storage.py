@@ -1,16 +1,18 @@
 """Shared storage: scratch folders, reliable intermediate results and a few file operations."""
 
-import os
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-MAX_CONCURRENT_WRITES = 8
+T = TypeVar("T")
+
+MAX_CONCURRENT_ACTIONS = 8
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -27,12 +29,12 @@ def shared_folder(spark: SparkSession) -> str:
         folder = tempfile.mkdtemp(prefix="streamlayers-")
     if in_use is None:
         context.setCheckpointDir(folder)
-    return folder
+    return folder.rstrip("/")
 
 
 def scratch_folder(spark: SparkSession, name: str) -> str:
     """Return an unused path in the shared folder."""
-    return os.path.join(shared_folder(spark), f"{name}-{uuid.uuid4().hex}")
+    return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -52,9 +54,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def run_together[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_WRITES) as pool:
+    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
 
@@ -74,6 +76,9 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._at(""))
 
+    def holds(self, name: str) -> bool:
+        return self._files.exists(self._at(name))
+
     def holds_file(self, name: str) -> bool:
         return self._files.isFile(self._at(name))
 
@@ -82,11 +87,20 @@ class Folder:
         matches = self._files.globStatus(self._at(pattern)) or []
         return sorted(match.getPath().toString()[len(self.path) + 1 :] for match in matches)
 
-    def move(self, name: str, new_name: str) -> None:
-        target = self._at(new_name)
-        self._files.mkdirs(target.getParent())
-        if self._files.exists(target) or not self._files.rename(self._at(name), target):
-            raise OSError(f"Could not move {name} to {new_name} in {self.path}")
+    def read_text(self, name: str) -> str:
+        with closing(self._files.open(self._at(name))) as stream:
+            return stream.readAllBytes().decode()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Write a small new file, which appears whole or not at all."""
+        draft = f"_draft-{uuid.uuid4().hex}"
+        with closing(self._files.create(self._at(draft))) as stream:
+            stream.write(text.encode())
+        self.rename(draft, name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        if self.holds(new_name) or not self._files.rename(self._at(name), self._at(new_name)):
+            raise OSError(f"Could not rename {name} to {new_name} in {self.path}")
 
     def remove(self, name: str) -> None:
         """Remove a working folder that the caller itself wrote earlier in this run."""

@@ -1,177 +1,64 @@
 """The database-change jobs: cleaning changes and routing them to facts and dimensions."""
 
-import time
-from contextlib import suppress
 from functools import partial
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from streamlayers.functions import json_members as js
-from streamlayers.functions.names import sql_string
 from streamlayers.operators.changes import clean, parse_changes
 from streamlayers.operators.routing import (
-    ANALYTIC,
     DEFAULT_KEY_COLUMN,
     DIMENSION,
-    FACT,
-    interpret,
     route,
-    rule_history,
     rules_in_force,
+    snapshot,
 )
-from streamlayers.sinks.append_log import AppendLog
 from streamlayers.sinks.dimension_store import DimensionStore
-from streamlayers.sinks.sink_tables import SinkTable, sink_tables
-from streamlayers.sinks.tables import publish, read_published
+from streamlayers.sinks.sink_tables import SinkTable
 from streamlayers.sinks.topics import echo
-from streamlayers.sources.rules import collect_rules, read_edits, require_rules
+from streamlayers.sources.rules import require_rules
 from streamlayers.sources.tables import CHANGE_TOPIC, DIMENSION_COLUMNS, read_table
 from streamlayers.storage import cached, run_together
-from streamlayers.streaming.runner import BACKLOG, StreamJob, StreamSettings
+from streamlayers.streaming.routed_sinks import (
+    ROUTE_STAGE,
+    LiveRules,
+    RoutedSinks,
+    open_dimension_store,
+    tables_named,
+)
+from streamlayers.streaming.runner import StreamJob
+from streamlayers.streaming.settings import BACKLOG, StreamSettings
 
 ECHO_LABEL = "mysql"
-SET_ASIDE_COLUMNS = "seq {seq}, arrived_at TIMESTAMP, reason STRING, value STRING"
-
-
-def _open_dimensions(job: StreamJob) -> DimensionStore:
-    settings = job.settings
-    path = f"{job.output}/dimensions"
-    return DimensionStore(job.spark, path, settings.dimension_schema, settings.fold_every)
-
-
-def _usable_rules(rules: DataFrame) -> list[Row]:
-    """Usable rules in the order in which they define tables: inserts first, oldest first."""
-    usable = collect_rules(interpret(rules).where("usable"))
-    return sorted(usable, key=lambda r: (r.operate_type != "insert", r.rule_no is None, r.rule_no))
-
-
-def _dimension_tables(usable: list[Row]) -> list[SinkTable]:
-    return sink_tables(rule for rule in usable if rule.sink_type == DIMENSION and rule.key_listed)
-
-
-class RoutedSinks:
-    """Everywhere a routing job writes.
-
-    ``routed`` holds a folder of messages per sink, which for facts stands in for the topic.
-    Dimension changes are also merged into the store, and analytic rows appended to their tables.
-    """
-
-    def __init__(self, job: StreamJob):
-        self._job = job
-        self._dimensions = _open_dimensions(job)
-        self._analytic: dict[SinkTable, AppendLog] = {}
-        self.set_aside = job.append_log("set_aside", f"{SET_ASIDE_COLUMNS}, edit_no BIGINT")
-        self.routed = job.append_log(
-            "routed",
-            "seq {seq}, sink_type STRING, sink_table STRING, operate_type STRING, row_key STRING, "
-            "kept STRING, payload STRING, edit_no BIGINT",
-            partition_by=["sink_type", "sink_table"],
-        )
-
-    def prepare(self, rules: DataFrame) -> None:
-        """Make sure that every table the rules name exists and has the listed columns."""
-        usable = _usable_rules(rules)
-        self._dimensions.open(_dimension_tables(usable))
-        self._analytic = {
-            table: self._analytic.get(table) or self._open_analytic(table)
-            for table in sink_tables(rule for rule in usable if rule.sink_type == ANALYTIC)
-        }
-
-    def _open_analytic(self, table: SinkTable) -> AppendLog:
-        columns = ", ".join(["_seq {seq}", *table.column_definitions()])
-        return self._job.append_log(f"analytic/{table.folder}", columns)
-
-    def write(self, messages: DataFrame, batch_id: int, rules: DataFrame) -> None:
-        edit_no = "rule.edit_no" if "edit_no" in rules.columns else "CAST(NULL AS BIGINT)"
-        decided = route(parse_changes(messages), rules).selectExpr(
-            *"seq arrived_at ts operate_type sink_type sink_table row_key kept payload".split(),
-            f"{edit_no} AS edit_no",
-            f"IF(sink_type = '{FACT}', NULL, cells) AS cells",
-            "reason",
-            "IF(reason IS NULL, NULL, value) AS value",
-        )
-        facts = decided.where(f"sink_type = '{FACT}'")
-        outputs = [
-            partial(self._dimensions.merge, decided.where(f"sink_type = '{DIMENSION}'"), batch_id),
-            partial(self.routed.append, decided.where("reason IS NULL"), batch_id),
-            partial(self.set_aside.append, decided.where("reason IS NOT NULL"), batch_id),
-            partial(self._job.forward, facts.selectExpr("sink_table AS topic", "payload AS value")),
-        ]
-        for table, log in self._analytic.items():
-            own = f"sink_type = '{ANALYTIC}' AND sink_table = {sql_string(table.name)}"
-            rows = decided.where(own).selectExpr("seq AS _seq", *table.cells_to_columns())
-            outputs.append(partial(log.append, rows, batch_id))
-        with cached(decided):
-            run_together(self._job.spark, outputs)
-
-    def read_routed(self) -> DataFrame:
-        # A folder name cannot tell an empty table name from a missing one.
-        return self.routed.read().fillna({"sink_table": ""})
-
-
-class LiveRules:
-    """The rules with their edits, read again at intervals while a job runs.
-
-    Each version is saved with the checkpoint before it is used. A batch that is replayed after a
-    failure gets the version it had before, so that its outputs agree with one another.
-    """
-
-    def __init__(self, job: StreamJob, sinks: RoutedSinks, refresh_seconds: int):
-        self._job = job
-        self._sinks = sinks
-        self._refresh_seconds = refresh_seconds
-        self._next_refresh = time.monotonic()
-        self._last_begun = job.last_begun_batch("route")
-        self._history = self._rows = None
-        with suppress(FileNotFoundError):
-            self._use(read_published(job.spark, f"{job.checkpoint}/rules"))
-
-    def _use(self, saved: DataFrame) -> None:
-        self._sinks.prepare(saved)
-        self._history, self._rows = saved, set(collect_rules(saved))
-
-    def for_batch(self, batch_id: int) -> DataFrame:
-        due = batch_id > self._last_begun and time.monotonic() >= self._next_refresh
-        if due or self._history is None:
-            spark, source = self._job.spark, self._job.source
-            latest = rule_history(require_rules(spark, source), read_edits(spark, source))
-            if set(collect_rules(latest)) != self._rows:
-                self._use(publish(latest, self._job.checkpoint, "rules"))
-            self._next_refresh = time.monotonic() + self._refresh_seconds
-        self._last_begun = batch_id
-        return self._history
 
 
 def db_change_intake_stream(
     spark: SparkSession, source: str, settings: StreamSettings = BACKLOG
 ) -> DataFrame:
-    """Parse the change topic, keep the clean changes, and set dirty ones aside with a reason."""
-    job = StreamJob(spark, source, settings, "db_change_intake")
-    set_aside = job.append_log("set_aside", SET_ASIDE_COLUMNS)
-    output = job.append_log(
-        "changes",
-        "seq {seq}, source_table STRING, operate_type STRING, ts BIGINT, row_id STRING, "
-        "n_members INT, value STRING",
-    )
+    """Parse the change topic, keep the clean changes, and set dirty ones aside.
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        dirty = batch.where("fault IS NOT NULL").withColumnRenamed("fault", "reason")
-        with cached(batch):
-            outputs = [
-                partial(output.append, clean(batch), batch_id),
-                partial(set_aside.append, dirty, batch_id),
-            ]
-            run_together(spark, outputs)
-            if settings.echo:
-                echo(ECHO_LABEL, batch.where("NOT fault <=> 'not_json'"))
-
-    changes = parse_changes(job.read(CHANGE_TOPIC)).selectExpr(
-        *"seq arrived_at value fault source_table operate_type ts row_id".split(),
-        f"size({js.filled_members('data')}) AS n_members",
+    The output is divided by ``status``, which is ``clean`` or the reason why a row is dirty.
+    Returns the clean changes.
+    """
+    job = StreamJob(spark, source, settings, "db_change_intake")
+    path = f"{job.output}/changes"
+    changes = parse_changes(job.read(CHANGE_TOPIC)).select(
+        "seq",
+        "source_table",
+        "operate_type",
+        "ts",
+        "row_id",
+        F.array_size(F.array_compact(F.map_values("data"))).alias("n_members"),
+        "value",
+        F.coalesce("fault", F.lit("clean")).alias("status"),
     )
-    job.add_stage("intake", changes, write)
+    to_files = changes.writeStream.format("parquet").partitionBy("status")
+    job.add_writer("intake", to_files.option("path", path))
+    if settings.echo:
+        parsed = changes.where("status != 'not_json'")
+        job.add_stage("echo", parsed, lambda batch, _: echo(ECHO_LABEL, batch))
     job.run()
-    return output.read()
+    return spark.read.schema(changes.schema).parquet(path).where("status = 'clean'").drop("status")
 
 
 def db_change_route_stream(
@@ -186,9 +73,10 @@ def db_change_route_stream(
     job = StreamJob(spark, source, settings, "db_change_route")
     sinks = RoutedSinks(job)
     sinks.prepare(rules)
-    job.add_stage("route", job.read(CHANGE_TOPIC), partial(sinks.write, rules=rules_in_force(rules)))
+    write = partial(sinks.write, rules=snapshot(rules_in_force(rules)))
+    job.add_stage(ROUTE_STAGE, job.read(CHANGE_TOPIC), write)
     job.run()
-    return sinks.read_routed().drop("edit_no")
+    return sinks.routed.read().drop("edit_no", "sink")
 
 
 def db_route_refresh_stream(
@@ -208,16 +96,31 @@ def db_route_refresh_stream(
     def write(batch: DataFrame, batch_id: int) -> None:
         sinks.write(batch, batch_id, rules.for_batch(batch_id))
 
-    job.add_stage("route", job.read(CHANGE_TOPIC), write)
+    job.add_stage(ROUTE_STAGE, job.read(CHANGE_TOPIC), write)
     job.run()
 
-    routed = sinks.read_routed().selectExpr(
+    routed = sinks.routed.read().selectExpr(
         "seq", "edit_no", "'routed' AS outcome", "sink_type", "sink_table", "kept"
     )
-    rest = sinks.set_aside.read().where("reason IN ('unrouted', 'no_key')")
-    return routed.unionByName(
-        rest.selectExpr("seq", "edit_no", "reason AS outcome"), allowMissingColumns=True
-    )
+    rest = sinks.set_aside.read().selectExpr("seq", "edit_no", "reason AS outcome")
+    clean_rest = rest.where("outcome IN ('unrouted', 'no_key')")
+    return routed.unionByName(clean_rest, allowMissingColumns=True)
+
+
+def _loaded_store(job: StreamJob, rules: DataFrame) -> DimensionStore:
+    """The store with all tables that the rules name, and with the stored dimensions in it."""
+    tables = {table.name: table for table in tables_named(rules, DIMENSION)}
+    for name, columns in DIMENSION_COLUMNS.items():
+        table = tables.get(name, SinkTable(name, (), DEFAULT_KEY_COLUMN))
+        tables[name] = table.with_columns(columns)
+    store = open_dimension_store(job)
+    store.open(tables.values())
+    loads = [
+        partial(store.load, name, read_table(job.spark, job.source, name), DEFAULT_KEY_COLUMN)
+        for name in DIMENSION_COLUMNS
+    ]
+    run_together(job.spark, loads)
+    return store
 
 
 def dim_upsert_stream(
@@ -229,33 +132,27 @@ def dim_upsert_stream(
     order wins, whenever it arrives. Returns the store, one row per non-null cell.
     """
     rules = require_rules(spark, source)
-    in_force = rules_in_force(rules)
     job = StreamJob(spark, source, settings, "dim_upsert")
-    quarantine = job.append_log("quarantine", SET_ASIDE_COLUMNS)
-
-    tables = {table.name: table for table in _dimension_tables(_usable_rules(rules))}
-    for name, columns in DIMENSION_COLUMNS.items():
-        tables[name] = tables.get(name, SinkTable(name, (), DEFAULT_KEY_COLUMN)).with_columns(columns)
-    store = _open_dimensions(job)
-    store.open(tables.values())
-    loads = [
-        partial(store.load, name, read_table(spark, source, name), DEFAULT_KEY_COLUMN)
-        for name in DIMENSION_COLUMNS
-    ]
-    run_together(spark, loads)
+    quarantine = job.side_output("quarantine")
+    store = _loaded_store(job, rules)
+    has_key = F.isnull("reason")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        decided = route(clean(parse_changes(batch)), in_force)
-        own = decided.where(f"rule.usable AND rule.sink_type = '{DIMENSION}'").select(
-            *"seq arrived_at value ts operate_type reason sink_table row_key cells".split()
-        )
-        with cached(own):
-            outputs = [
-                partial(store.merge, own.where("reason IS NULL"), batch_id),
-                partial(quarantine.append, own.where("reason IS NOT NULL"), batch_id),
+        with cached(batch):
+            writes = [
+                partial(store.merge, batch.where(has_key), batch_id),
+                partial(quarantine.append, batch.where(~has_key).hint("rebalance"), batch_id),
             ]
-            run_together(spark, outputs)
-
-    job.add_stage("merge", job.read(CHANGE_TOPIC), write)
+            run_together(spark, writes)
+
+    changes = (
+        route(clean(parse_changes(job.read(CHANGE_TOPIC))), rules_in_force(rules))
+        .where(F.col("rule.usable") & (F.col("rule.sink_type") == DIMENSION))
+        .select(
+            *("seq", "ts", "operate_type", "sink_table", "row_key", "cells"),
+            *("arrived_at", "reason", F.when(~has_key, F.col("value")).alias("value")),
+        )
+    )
+    job.add_stage("merge", changes, write)
     job.run()
     return store.cells()

@@ -1,18 +1,21 @@
 """Running counts over the two topics, kept in result tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from streamlayers.functions.days import ARRIVAL_DAY
-from streamlayers.functions.json_members import mentions
-from streamlayers.operators.app_log import explode_displays, parse_records, valid
+from streamlayers.functions.days import arrival_day
+from streamlayers.functions.json_text import mentions
+from streamlayers.operators.app_log import parse_records, shown_items, valid
 from streamlayers.operators.changes import parse_changes
-from streamlayers.operators.relational import aggregate, lookup
-from streamlayers.operators.routing import route, rules_in_force
+from streamlayers.operators.routing import PAIR, route, rules_in_force
+from streamlayers.operators.skew import lookup
+from streamlayers.operators.visitors import repair_flags
 from streamlayers.sources.rules import read_rules
 from streamlayers.sources.tables import CHANGE_TOPIC, LOG_TOPIC, read_table
 from streamlayers.storage import cached
-from streamlayers.streaming.runner import BACKLOG, StreamJob, StreamSettings
-from streamlayers.streaming.state import apart, beside, first_visit_state, repaired, upserts_into
+from streamlayers.streaming.runner import StreamJob
+from streamlayers.streaming.settings import BACKLOG, StreamSettings
+from streamlayers.streaming.state import apart, beside, first_visit_state, upserts_into
 
 # 2^13 registers: at most 8 KiB of state per item, for a standard error of about 1.2%.
 REACH_SKETCH_BITS = 13
@@ -28,20 +31,21 @@ def log_route_counts_stream(
         "counts",
         "day STRING, route STRING, is_new STRING, n_messages BIGINT",
         keys,
-        combine={"n_messages": "sum"},
+        combine={"n_messages": "sum(n_messages)"},
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
         with apart(batch) as (rows, visits):
-            messages = repaired(rows, visits).selectExpr(
+            messages = repair_flags(rows, visits).selectExpr(
                 "day",
                 "is_new",
                 "stack(2, IF(is_start, 'start', 'page'), 1, 'display', n_displays) AS (route, n)",
             )
-            counts.upsert(aggregate(messages.where("n > 0"), keys, "sum(n) AS n_messages"), batch_id)
+            added = messages.where("n > 0").groupBy(keys).agg(F.sum("n").alias("n_messages"))
+            counts.upsert(added, batch_id)
 
-    records = parse_records(job.read(LOG_TOPIC), zone)
-    needed = records.select("fault", "mid", "claimed", "day", "is_start", "n_displays")
+    records = valid(parse_records(job.read(LOG_TOPIC), zone))
+    needed = records.select("mid", "may_claim", "claimed", "day", "is_start", "n_displays")
     job.add_stage("count", beside(needed, first_visit_state(records)), write)
     job.run()
     return counts.read()
@@ -52,29 +56,30 @@ def db_route_counts_stream(
 ) -> DataFrame:
     """Keep daily counts of changes by source, outcome and sink that add up to the whole topic."""
     job = StreamJob(spark, source, settings, "db_route_counts")
-    keys = "arrival_day source_table operate_type outcome sink_type sink_table".split()
-    columns = ", ".join(f"{key} STRING" for key in keys) + ", n_changes BIGINT, last_seq {seq}"
-    counts = job.result_table("counts", columns, keys)
+    keys = ["arrival_day", *PAIR, "outcome", "sink_type", "sink_table"]
+    counts = job.result_table(
+        "counts",
+        "arrival_day STRING, source_table STRING, operate_type STRING, outcome STRING, "
+        f"sink_type STRING, sink_table STRING, n_changes BIGINT, last_seq {job.seq_type}",
+        keys,
+    )
 
     rules = rules_in_force(read_rules(spark, source))
-    decided = route(parse_changes(job.read(CHANGE_TOPIC)), rules).selectExpr(
-        "seq",
-        f"{ARRIVAL_DAY} AS arrival_day",
-        "IF(fault IS NULL, source_table, NULL) AS source_table",
-        "IF(fault IS NULL, operate_type, NULL) AS operate_type",
-        "outcome",
-        "sink_type",
-        "sink_table",
+    unless_dirty = {name: F.when(F.isnull("fault"), F.col(name)) for name in PAIR}
+    totals = (
+        route(parse_changes(job.read(CHANGE_TOPIC)), rules)
+        .withColumns({"arrival_day": arrival_day(), **unless_dirty})
+        .groupBy(keys)
+        .agg(F.count("*").alias("n_changes"), F.max("seq").alias("last_seq"))
     )
-    totals = aggregate(decided, keys, "count(*) AS n_changes", "max(seq) AS last_seq")
     job.add_stage("count", totals, upserts_into(counts))
     job.run()
     return counts.read()
 
 
 def _displayed_items(job: StreamJob, zone: str = "UTC") -> DataFrame:
-    records = valid(parse_records(job.read(LOG_TOPIC).where(mentions("displays")), zone))
-    return explode_displays(records).where("item IS NOT NULL")
+    records = valid(parse_records(job.read(LOG_TOPIC), zone, items=True))
+    return shown_items(records.where(mentions("displays")))
 
 
 def top_displayed_items_stream(
@@ -96,20 +101,23 @@ def top_displayed_items_stream(
         ["day", "page_id", "place"],
     )
     keys = ["day", "page_id", "item"]
+    ranking = Window.partitionBy("day", "page_id").orderBy(F.desc("n_displays"), "item")
 
     def write(touched: DataFrame, batch_id: int) -> None:
         with cached(touched):
             previous = leaders.read(batch_id, touched.select("day", "page_id").distinct())
-            contenders = touched.unionByName(previous.select(*touched.columns))
-            ranked = aggregate(contenders, keys, "max(n_displays) AS n_displays").selectExpr(
-                "*",
-                "row_number() OVER (PARTITION BY day, page_id ORDER BY n_displays DESC, item) place",
+            leading = (
+                touched.unionByName(previous.select(*touched.columns))
+                .groupBy(keys)
+                .agg(F.max("n_displays").alias("n_displays"))
+                .withColumn("place", F.row_number().over(ranking))
+                .where(F.col("place") <= places)
             )
             names = read_table(spark, source, "dim_sku_info").selectExpr("id AS item", "sku_name")
-            leaders.upsert(lookup(ranked.where(f"place <= {places}"), names, ["item"]), batch_id)
+            leaders.upsert(lookup(leading, names, "item"), batch_id)
 
-    shown = _displayed_items(job, zone).where("ts IS NOT NULL AND page_id IS NOT NULL")
-    job.add_stage("rank", aggregate(shown, keys, "count(*) AS n_displays"), write)
+    shown = _displayed_items(job, zone).dropna(subset=["ts", "page_id"])
+    job.add_stage("rank", shown.groupBy(keys).agg(F.count("*").alias("n_displays")), write)
     job.run()
     return leaders.read()
 
@@ -119,15 +127,14 @@ def item_reach_approx_stream(
 ) -> DataFrame:
     """Keep each item's exact number of displays and an estimate of the devices that saw it."""
     job = StreamJob(spark, source, settings, "item_reach")
-    reach = job.result_table("reach", "item STRING, n_displays BIGINT, reach BIGINT", ["item"])
+    table = job.result_table("reach", "item STRING, n_displays BIGINT, reach BIGINT", ["item"])
     # The sketch would skip an empty id, which is a device too; its hash it counts.
-    sketch = f"hll_sketch_agg(xxhash64(mid), {REACH_SKETCH_BITS})"
-    totals = aggregate(
-        _displayed_items(job),
-        ["item"],
-        "count(*) AS n_displays",
-        f"hll_sketch_estimate({sketch}) AS reach",
+    reach = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("mid"), REACH_SKETCH_BITS))
+    totals = (
+        _displayed_items(job)
+        .groupBy("item")
+        .agg(F.count("*").alias("n_displays"), reach.alias("reach"))
     )
-    job.add_stage("estimate", totals, upserts_into(reach))
+    job.add_stage("estimate", totals, upserts_into(table))
     job.run()
-    return reach.read()
+    return table.read()

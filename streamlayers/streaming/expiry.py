@@ -1,15 +1,19 @@
 """The clock by which state tables expire: the broker's arrival time, never the wall clock."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from streamlayers.streaming.runner import StreamSettings
+from streamlayers.streaming.settings import StreamSettings
 
 MINUTE_US = 60_000_000
 HOUR_US = 60 * MINUTE_US
-ARRIVAL_US = "unix_micros(arrived_at) AS arrival_us"
+
+
+def arrival_us() -> Column:
+    return F.unix_micros("arrived_at").alias("arrival_us")
 
 
 def earliest_future_arrival_us(batch: DataFrame, settings: StreamSettings) -> int:
     """The lowest arrival time that rows after this batch can have. An empty batch tells nothing."""
-    latest = batch.selectExpr("max_by(arrival_us, seq)").first()[0]
+    latest = batch.agg(F.max_by("arrival_us", "seq")).first()[0]
     return 0 if latest is None else latest - settings.clock_slack_minutes * MINUTE_US

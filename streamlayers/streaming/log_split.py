@@ -3,25 +3,24 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from streamlayers.functions.days import ARRIVAL_MS, date_of
+from streamlayers.functions.days import arrival_ms, date_of
 from streamlayers.operators.app_log import (
-    SPLIT_INPUTS,
     TOPICS,
     faulty,
     parse_records,
+    split_inputs,
     split_messages,
-    with_display_values,
+    valid,
 )
-from streamlayers.operators.visitors import write_flag_back
+from streamlayers.operators.visitors import repair_flags, write_flag_back
 from streamlayers.sinks.topics import echo
-from streamlayers.sources.tables import LOG_TOPIC
-from streamlayers.sources.topics import folder_stream
+from streamlayers.sources.tables import LOG_TOPIC, MESSAGE_SCHEMA
 from streamlayers.storage import run_together
-from streamlayers.streaming.runner import BACKLOG, StreamJob, StreamSettings
-from streamlayers.streaming.state import apart, beside, first_visit_state, repaired
-
-QUARANTINE_COLUMNS = "seq {seq}, arrived_at TIMESTAMP, reason STRING, value STRING"
+from streamlayers.streaming.runner import StreamJob
+from streamlayers.streaming.settings import BACKLOG, StreamSettings
+from streamlayers.streaming.state import apart, beside, first_visit_state
 
 
 def raw_log_landing_stream(
@@ -30,26 +29,27 @@ def raw_log_landing_stream(
     """Land every collected app-log value, unchanged, in daily text files and on the raw topic.
 
     The values come from the folder that the collectors fill, also when Kafka is the destination.
-    Files are dated by UTC arrival. Returns the topic's messages and the files' lines.
+    Files are dated by UTC arrival, and the output folder can serve as the source of the other log
+    jobs. Returns the topic's messages and the files' lines.
     """
     job = StreamJob(spark, source, settings, "raw_log_landing")
-    values = folder_stream(spark, source, LOG_TOPIC, settings.batch_limit).where("value IS NOT NULL")
-    files = f"{job.output}/files"
-    topic = job.append_log("topic", "seq BIGINT, arrived_at TIMESTAMP, value STRING")
-
-    def forward(batch: DataFrame, batch_id: int) -> None:
-        job.forward(batch.selectExpr(f"'{LOG_TOPIC}' AS topic", "value"))
-        topic.append(batch, batch_id)
+    files, topic = f"{job.output}/files", f"{job.output}/{LOG_TOPIC}.parquet"
 
-    dated = values.selectExpr(f"CAST({date_of(ARRIVAL_MS)} AS STRING) AS file_day", "value")
-    to_files = dated.writeStream.format("text").partitionBy("file_day")
-    job.add_writer("files", to_files.options(path=files, lineSep="\n"))
-    job.add_stage("topic", values, forward)
+    messages = job.read_folder(LOG_TOPIC).where("value IS NOT NULL")
+    dated = messages.select(date_of(arrival_ms()).alias("file_day"), "value")
+    to_files = dated.writeStream.format("text").partitionBy("file_day").option("lineSep", "\n")
+    job.add_writer("files", to_files.option("path", files))
+    job.add_writer("topic", messages.writeStream.format("parquet").option("path", topic))
+    if settings.brokers:
+        addressed = messages.withColumn("topic", F.lit(LOG_TOPIC))
+        job.add_stage("kafka", addressed, lambda batch, _: job.forward(batch))
     job.run()
 
+    sent = spark.read.schema(MESSAGE_SCHEMA).parquet(topic)
     lines = spark.read.schema("value STRING, file_day STRING").text(files, lineSep="\n")
-    sent = topic.read().selectExpr("'topic' AS sink", "CAST(NULL AS STRING) AS file_day", "value")
-    return sent.union(lines.selectExpr("'file'", "file_day", "value"))
+    return sent.selectExpr("'topic' AS sink", "CAST(NULL AS STRING) AS file_day", "value").union(
+        lines.selectExpr("'file' AS sink", "file_day", "value")
+    )
 
 
 def log_split_stream(
@@ -61,29 +61,29 @@ def log_split_stream(
     id. Faulty rows go to a quarantine instead of stopping the job. Days are cut in ``zone``.
     """
     job = StreamJob(spark, source, settings, "log_split")
-    quarantine = job.append_log("quarantine", QUARANTINE_COLUMNS)
+    quarantine = job.side_output("quarantine")
     topics = job.append_log(
         "topics",
-        "topic STRING, seq {seq}, pos INT, mid STRING, is_new STRING, page_id STRING, "
+        f"topic STRING, seq {job.seq_type}, pos INT, mid STRING, is_new STRING, page_id STRING, "
         "item STRING, value STRING",
         partition_by=["topic"],
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
         with apart(batch) as (rows, visits):
-            messages = split_messages(write_flag_back(repaired(rows, visits)), "seq")
-            outputs = [
+            messages = split_messages(write_flag_back(repair_flags(valid(rows), visits)), "seq")
+            writes = [
                 partial(topics.append, messages, batch_id),
-                partial(quarantine.append, faulty(rows), batch_id),
+                partial(quarantine.append, faulty(rows).hint("rebalance"), batch_id),
                 partial(job.forward, messages),
             ]
-            run_together(spark, outputs)
+            run_together(spark, writes)
             if settings.echo:
                 for label, topic in TOPICS.items():
-                    echo(label, messages.where(f"topic = '{topic}'"))
+                    echo(label, messages.where(F.col("topic") == topic))
 
-    records = parse_records(job.read(LOG_TOPIC), zone)
-    needed = with_display_values(records).select("seq", "arrived_at", *SPLIT_INPUTS)
+    records = parse_records(job.read(LOG_TOPIC), zone, items=True)
+    needed = split_inputs(records, "seq", "arrived_at")
     job.add_stage("split", beside(needed, first_visit_state(records)), write)
     job.run()
     return topics.read()

@@ -1,163 +1,215 @@
-"""Order streams. Each starts from the first insert of every row, so resends count once."""
+"""Order streams. Each counts only the first insert of a row, so resends change nothing."""
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamlayers.operators.changes import LINE_CENTS, amount, cell, inserts, parse_changes
-from streamlayers.operators.relational import aggregate, lookup
+from streamlayers.operators.changes import amount, cell, inserts, line_cents, parse_changes
+from streamlayers.operators.skew import lookup
 from streamlayers.sources.tables import CHANGE_TOPIC, read_table
 from streamlayers.storage import cached, run_together
-from streamlayers.streaming.runner import BACKLOG, StreamJob, StreamSettings
+from streamlayers.streaming.expiry import MINUTE_US, arrival_us, earliest_future_arrival_us
+from streamlayers.streaming.runner import StreamJob
+from streamlayers.streaming.settings import BACKLOG, StreamSettings
 from streamlayers.streaming.state import apart, arrived_first, beside, first_arrivals, marked_first
 
+ORDERS = "order_info"
 
-def _first_inserts(job: StreamJob, *tables: str, **columns: str) -> DataFrame:
-    """Add a stage that logs each row's first insert with the named expressions; follow that log."""
-    rows = inserts(parse_changes(job.read(CHANGE_TOPIC)), *tables).selectExpr(
-        *"seq arrived_at ts source_table row_id".split(),
-        *(f"{value} AS {name}" for name, value in columns.items()),
-    )
-    log = job.append_log("first_inserts", rows.schema.toNullable().toDDL())
+# Each stored attribute: the key that leads to it, its dimension table, and its column there.
+ATTRIBUTES = {
+    "gender": ("user_id", "dim_user_info", "gender"),
+    "province_name": ("province_id", "dim_base_province", "name"),
+    "category_id": ("sku_id", "dim_sku_info", "category_id"),
+}
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        with apart(batch) as (new_inserts, firsts):
-            log.append(arrived_first(new_inserts, firsts), batch_id)
 
-    state = first_arrivals(rows, ["source_table", "row_id"])
-    job.add_stage("first_inserts", beside(rows, state), write)
-    return log.follow()
+def _with_attributes(job: StreamJob, rows: DataFrame, *names: str) -> DataFrame:
+    for name in names:
+        key, table, column = ATTRIBUTES[name]
+        stored = read_table(job.spark, job.source, table).select("id", column).toDF(key, name)
+        rows = lookup(rows, stored, key)
+    return rows
 
 
-def _join_to_orders(
-    children: DataFrame, orders: DataFrame, in_time: str, salts: int, how: str
-) -> DataFrame:
-    """Join two streams on ``order_id``, as ``child`` and ``parent``.
+def _is_order() -> Column:
+    return F.col("source_table") == ORDERS
+
+
+def _first_insert_state(rows: DataFrame, order: Column) -> DataFrame:
+    """State: the ``seq`` of each row's first insert and, for an order, its ``order`` details.
 
-    Children are dealt out over ``salts`` state keys and each order is copied to all of them, so a
-    placeholder order id does not land on a single task.
+    A line or payment also touches the key of its order, without changing it, so that the batch
+    gets to see that order however long ago it arrived.
     """
-    dealt = children.selectExpr("*", f"CAST(pmod(xxhash64(seq), {salts}) AS INT) AS salt")
-    copied = orders.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS salt")
-    matches = f"child.order_id = parent.order_id AND child.salt = parent.salt AND {in_time}"
-    return dealt.alias("child").join(copied.alias("parent"), F.expr(matches), how)
+    own = F.struct("source_table", "row_id", "seq", F.when(_is_order(), order).alias("order"))
+    parent = F.struct(
+        F.lit(ORDERS).alias("source_table"),
+        cell("order_id").alias("row_id"),
+        F.lit(None).alias("seq"),
+        F.lit(None).alias("order"),
+    )
+    return (
+        rows.select(F.inline(F.array(own, parent)))
+        .groupBy("source_table", "row_id")
+        .agg(F.min("seq").alias("seq"), F.min_by("order", "seq").alias("order"))
+        .where("seq IS NOT NULL")
+    )
 
 
-def _with_attribute(job: StreamJob, rows: DataFrame, table: str, key: str, column: str) -> DataFrame:
-    stored = read_table(job.spark, job.source, table).selectExpr(f"id AS {key}", column)
-    return lookup(rows, stored, [key])
+def _known_orders(state: DataFrame) -> DataFrame:
+    return state.where(_is_order()).select(F.col("row_id").alias("order_id"), "order")
 
 
 def order_wide_stream(
-    spark: SparkSession,
-    source: str,
-    settings: StreamSettings = BACKLOG,
-    wait_minutes: int = 60,
-    salts: int = 8,
+    spark: SparkSession, source: str, settings: StreamSettings = BACKLOG, wait_minutes: int = 60
 ) -> DataFrame:
     """Join order lines to their orders as both arrive, and add stored dimension attributes.
 
-    Either may come first, by at most ``wait_minutes``. A line goes to ``unmatched`` once the
-    watermark shows that its order cannot come in time.
+    Either may come first, by at most ``wait_minutes``. A line stands in ``waiting`` while its
+    order can still come in time, and goes to ``unmatched`` once it cannot.
     """
     job = StreamJob(spark, source, settings, "order_wide")
     line_columns = "detail_id STRING, order_id STRING, sku_id STRING, amount_cents BIGINT"
+    waiting = job.result_table("waiting", f"{line_columns}, arrival_us BIGINT", ["detail_id"])
     unmatched = job.append_log("unmatched", line_columns)
     wide = job.append_log(
         "order_wide",
         f"{line_columns}, order_ts BIGINT, user_id STRING, province_id STRING, gender STRING, "
         "province_name STRING, category_id STRING",
     )
+    arrival, wait_us = F.col("arrival_us"), wait_minutes * MINUTE_US
+    in_time = (F.abs(arrival - F.col("order.arrival_us")) <= wait_us).eqNullSafe(True)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            rows = _with_attribute(job, batch.where("found"), "dim_user_info", "user_id", "gender")
-            rows = _with_attribute(job, rows, "dim_base_province", "province_id", "name province_name")
-            rows = _with_attribute(job, rows, "dim_sku_info", "sku_id", "category_id")
-            outputs = [
-                partial(wide.append, rows, batch_id),
-                partial(unmatched.append, batch.where("NOT found"), batch_id),
-            ]
-            run_together(spark, outputs)
-
-    ids = {name: cell(name) for name in ("order_id", "sku_id", "user_id", "province_id")}
-    firsts = _first_inserts(job, "order_info", "order_detail", amount_cents=LINE_CENTS, **ids)
-    firsts = firsts.withWatermark("arrived_at", f"{settings.clock_slack_minutes + 1} minutes")
-    lines = firsts.where("source_table = 'order_detail'").selectExpr(
-        "seq", "arrived_at", "row_id AS detail_id", "order_id", "sku_id", "amount_cents"
-    )
-    orders = firsts.where("source_table = 'order_info'").selectExpr(
-        "arrived_at", "row_id AS order_id", "ts AS order_ts", "user_id", "province_id"
-    )
-    wait = f"INTERVAL {wait_minutes} MINUTES"
-    in_time = (
-        f"parent.arrived_at >= child.arrived_at - {wait} "
-        f"AND parent.arrived_at <= child.arrived_at + {wait}"
-    )
-    joined = _join_to_orders(lines, orders, in_time, salts, "left").selectExpr(
-        *"detail_id child.order_id sku_id amount_cents order_ts user_id province_id".split(),
-        "parent.order_id IS NOT NULL AS found",
+        with apart(batch) as (rows, state):
+            lines = arrived_first(rows, state).drop("seq").unionByName(waiting.read(batch_id))
+            oldest = earliest_future_arrival_us(rows, settings) - wait_us
+            may_come = F.isnull("order") & F.isnotnull("order_id") & (arrival >= oldest)
+            with cached(lookup(lines, _known_orders(state), "order_id")) as met:
+                joined = met.where(in_time).drop("arrival_us").select("*", "order.*")
+                writes = [
+                    partial(wide.append, _with_attributes(job, joined, *ATTRIBUTES), batch_id),
+                    partial(waiting.replace, met.where(may_come), batch_id),
+                    partial(unmatched.append, met.where(~in_time & ~may_come), batch_id),
+                ]
+                run_together(spark, writes)
+
+    inserted = inserts(parse_changes(job.read(CHANGE_TOPIC)), ORDERS, "order_detail")
+    order_ts = F.col("ts").alias("order_ts")
+    order = F.struct(arrival_us(), order_ts, cell("user_id"), cell("province_id"))
+    new_lines = inserts(inserted, "order_detail").select(
+        "seq",
+        F.col("row_id").alias("detail_id"),
+        cell("order_id"),
+        cell("sku_id"),
+        line_cents(),
+        arrival_us(),
     )
-    job.add_stage("join", joined, write, output_mode="append")
+    job.add_stage("join", beside(new_lines, _first_insert_state(inserted, order)), write)
     job.run()
     return wide.read()
 
 
+def _payment_totals(orders: DataFrame, payments: DataFrame, timeout_seconds: int) -> DataFrame:
+    """What new orders, and payments that have just met their order, add to the result."""
+    delay = F.col("ts") - F.col("order.ts")
+    in_time = payments.where(delay.between(0, timeout_seconds)).select(
+        "order_id", "order", "row_id", "ts", F.struct("ts", "seq").alias("paid_at")
+    )
+    n_payments = F.count("paid_at")
+    return (
+        in_time.unionByName(orders.where("order.ts IS NOT NULL"), allowMissingColumns=True)
+        .groupBy("order_id", F.col("order.ts").alias("order_ts"))
+        .agg(
+            F.when(n_payments > 0, "paid").otherwise("timed_out").alias("status"),
+            n_payments.alias("n_payments"),
+            F.min_by("row_id", "paid_at").alias("payment_id"),
+            F.min(delay).alias("seconds_to_pay"),
+            F.min("paid_at").alias("paid_at"),
+        )
+    )
+
+
 def order_payment_timeout_stream(
     spark: SparkSession,
     source: str,
     settings: StreamSettings = BACKLOG,
     timeout_seconds: int = 1800,
-    salts: int = 8,
 ) -> DataFrame:
     """Match orders with their payments and flag those that were not paid in time.
 
     In time is judged by commit times. An order stands as timed out until such a payment arrives,
-    which may be days later, so the join keeps its state without a watermark.
+    which may be days later, and a payment that arrives first is kept until its order does.
     """
     job = StreamJob(spark, source, settings, "order_payment_timeout")
+    early_payments = job.state_table(
+        "early_payments",
+        f"order_id STRING, row_id STRING, ts BIGINT, seq {job.seq_type}",
+        ["order_id", "row_id"],
+    )
     results = job.result_table(
         "orders",
-        "order_id STRING, order_ts BIGINT, n_payments BIGINT, "
-        "payment STRUCT<ts: BIGINT, seq: {seq}, row_id: STRING>",
+        "order_id STRING, order_ts BIGINT, status STRING, n_payments BIGINT, payment_id STRING, "
+        f"seconds_to_pay BIGINT, paid_at STRUCT<ts BIGINT, seq {job.seq_type}>",
         ["order_id", "order_ts"],
-        combine={"n_payments": "sum", "payment": "min"},
+        combine={
+            "status": "max_by(status, n_payments)",
+            "n_payments": "sum(n_payments)",
+            "payment_id": "min_by(payment_id, paid_at)",
+            "seconds_to_pay": "min(seconds_to_pay)",
+            "paid_at": "min(paid_at)",
+        },
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            news = aggregate(
-                batch, ["order_id", "order_ts"], "count(payment) n_payments", "min(payment) payment"
-            )
-            results.upsert(news, batch_id)
-
-    firsts = _first_inserts(job, "order_info", "payment_info", order_id=cell("order_id"))
-    orders = firsts.where("source_table = 'order_info' AND ts IS NOT NULL").selectExpr(
-        "row_id AS order_id", "ts AS order_ts"
-    )
-    payments = firsts.where("source_table = 'payment_info'").select("order_id", "ts", "seq", "row_id")
-    in_time = f"ts >= order_ts AND ts <= order_ts + {timeout_seconds}"
-    paid = _join_to_orders(payments, orders, in_time, salts, "inner").selectExpr(
-        "parent.order_id", "order_ts", "struct(ts, seq, row_id) AS payment"
-    )
-    news = paid.unionByName(orders, allowMissingColumns=True)
-    job.add_stage("match", news, write, output_mode="append")
+        with apart(batch) as (rows, state):
+            with_order = lookup(arrived_first(rows, state), _known_orders(state), "order_id")
+            with cached(with_order) as met:
+                orders = met.where(_is_order()).select("order_id", "order")
+                payments = met.where(~_is_order()).drop("source_table")
+                released = early_payments.read(batch_id, orders.select("order_id"))
+                due = payments.unionByName(lookup(released, orders, "order_id"))
+                totals = _payment_totals(orders, due, timeout_seconds)
+                writes = [
+                    partial(results.upsert, totals, batch_id),
+                    partial(early_payments.upsert, payments.where(F.isnull("order")), batch_id),
+                ]
+                run_together(spark, writes)
+
+    inserted = inserts(parse_changes(job.read(CHANGE_TOPIC)), ORDERS, "payment_info")
+    order_id = F.when(_is_order(), F.col("row_id")).otherwise(cell("order_id")).alias("order_id")
+    needed = inserted.select("seq", "ts", "source_table", "row_id", order_id)
+    job.add_stage("match", beside(needed, _first_insert_state(inserted, F.struct("ts"))), write)
     job.run()
-    return results.read().selectExpr(
-        "order_id",
-        "order_ts",
-        "IF(n_payments > 0, 'paid', 'timed_out') AS status",
-        "n_payments",
-        "payment.row_id AS payment_id",
-        "payment.ts - order_ts AS seconds_to_pay",
+    return results.read().drop("paid_at")
+
+
+def _placed_orders(job: StreamJob) -> DataFrame:
+    """Add a stage that logs the first insert of each order, and follow that log."""
+    placed = job.append_log(
+        "orders",
+        f"seq {job.seq_type}, ts BIGINT, province_id STRING, user_id STRING, total_cents BIGINT",
     )
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        with apart(batch) as (rows, firsts):
+            placed.append(arrived_first(rows, firsts), batch_id)
+
+    orders = inserts(parse_changes(job.read(CHANGE_TOPIC)), ORDERS)
+    needed = orders.select("seq", "ts", cell("province_id"), cell("user_id"), amount("total_cents"))
+    job.add_stage("orders", beside(needed, first_arrivals(orders, "row_id")), write)
+    return job.follow(placed)
+
 
 def province_order_stats_stream(
     spark: SparkSession, source: str, settings: StreamSettings = BACKLOG
 ) -> DataFrame:
-    """Keep hourly orders, distinct buyers and order value per province, however late they come."""
+    """Keep hourly orders, distinct buyers and order value per province, however late they come.
+
+    A buyer counts with the first of their orders in the hour and province, so every figure is a
+    plain sum and no task holds a province's set of buyers.
+    """
     job = StreamJob(spark, source, settings, "province_order_stats")
     keys = ["hour_start", "province_id"]
     stats = job.result_table(
@@ -165,32 +217,30 @@ def province_order_stats_stream(
         "hour_start BIGINT, province_id STRING, province_name STRING, n_orders BIGINT, "
         "buyers BIGINT, total_cents BIGINT",
         keys,
-        combine={"province_name": "max", "n_orders": "sum", "buyers": "sum", "total_cents": "sum"},
+        combine={
+            "province_name": "max_by(province_name, _batch)",
+            "n_orders": "sum(n_orders)",
+            "buyers": "sum(buyers)",
+            "total_cents": "sum(total_cents)",
+        },
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
         with apart(batch) as (rows, firsts):
-            added = aggregate(
-                marked_first(rows, firsts),
-                keys,
-                "count(*) AS n_orders",
-                "count_if(is_first) AS buyers",
-                "ifnull(sum(total_cents), 0) AS total_cents",
+            added = (
+                marked_first(rows, firsts)
+                .groupBy(keys)
+                .agg(
+                    F.count("*").alias("n_orders"),
+                    F.count_if("is_first").alias("buyers"),
+                    F.zeroifnull(F.sum("total_cents")).alias("total_cents"),
+                )
             )
-            named = _with_attribute(
-                job, added, "dim_base_province", "province_id", "name AS province_name"
-            )
-            stats.upsert(named, batch_id)
-
-    orders = _first_inserts(
-        job,
-        "order_info",
-        hour_start="ts - ts % 3600",
-        province_id=cell("province_id"),
-        user_id=cell("user_id"),
-        total_cents=amount("total_cents"),
-    ).where("ts IS NOT NULL")
-    buyers = first_arrivals(orders.where("user_id IS NOT NULL"), [*keys, "user_id"])
+            stats.upsert(_with_attributes(job, added, "province_name"), batch_id)
+
+    ts = F.col("ts")
+    orders = _placed_orders(job).where(ts.isNotNull()).withColumn("hour_start", ts - ts % 3600)
+    buyers = first_arrivals(orders.where("user_id IS NOT NULL"), *keys, "user_id")
     job.add_stage("sum", beside(orders, buyers), write)
     job.run()
     return stats.read()

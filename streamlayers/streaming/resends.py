@@ -1,16 +1,20 @@
 """Dropping messages that were delivered more than once."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from streamlayers.operators.app_log import parse_records, valid
 from streamlayers.operators.changes import clean, parse_changes
-from streamlayers.operators.relational import VALUE_DIGEST, aggregate
-from streamlayers.operators.sequences import along
+from streamlayers.operators.sequences import Previous, along
+from streamlayers.operators.skew import value_digest
 from streamlayers.sources.tables import CHANGE_TOPIC, LOG_TOPIC
-from streamlayers.storage import cached
-from streamlayers.streaming.expiry import ARRIVAL_US, MINUTE_US, earliest_future_arrival_us
-from streamlayers.streaming.runner import BACKLOG, StreamJob, StreamSettings
-from streamlayers.streaming.state import apart, arrived_first, beside, first_arrivals
+from streamlayers.storage import cached, run_together
+from streamlayers.streaming.expiry import MINUTE_US, arrival_us, earliest_future_arrival_us
+from streamlayers.streaming.runner import StreamJob
+from streamlayers.streaming.settings import BACKLOG, StreamSettings
+from streamlayers.streaming.state import apart, beside, first_arrivals, marked_first
 
 
 def log_resend_dedup_stream(
@@ -22,25 +26,29 @@ def log_resend_dedup_stream(
     suppressed. The state holds a digest per recent text and is released after the horizon.
     """
     job = StreamJob(spark, source, settings, "log_resend_dedup")
-    output = job.append_log("records", "seq {seq}, mid STRING, ts BIGINT, value STRING")
+    output = job.append_log("records", f"seq {job.seq_type}, mid STRING, ts BIGINT, value STRING")
     recent = job.state_table("recent", "digest BINARY, arrival_us BIGINT", ["digest"])
-    horizon_us = horizon_minutes * MINUTE_US
+    arrival, horizon_us = F.col("arrival_us"), horizon_minutes * MINUTE_US
+
+    def pass_on(batch: DataFrame, batch_id: int) -> None:
+        sightings = batch.select("digest", "seq", "arrival_us").unionByName(
+            recent.read(batch_id, batch.select("digest").distinct()), allowMissingColumns=True
+        )
+        gaps = along(sightings, ["digest"], ["seq"], previous_us=Previous(arrival))
+        resent = gaps.where(arrival - F.col("previous_us") <= horizon_us).select("seq")
+        output.append(batch.join(resent, "seq", "left_anti"), batch_id)
+
+    def remember(batch: DataFrame, batch_id: int) -> None:
+        latest = batch.groupBy("digest").agg(F.max_by(arrival, "seq").alias("arrival_us"))
+        oldest = earliest_future_arrival_us(batch, settings) - horizon_us
+        recent.upsert(latest, batch_id, keep=arrival >= oldest)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            sightings = batch.select("digest", "seq", "arrival_us").unionByName(
-                recent.read(batch_id, batch.select("digest").distinct()), allowMissingColumns=True
-            )
-            gaps = along(sightings, ["digest"], ["seq"], previous={"previous_us": "arrival_us"})
-            resent = gaps.where(f"arrival_us - previous_us <= {horizon_us}").select("seq")
-            output.append(batch.join(resent, "seq", "left_anti"), batch_id)
-
-            latest = aggregate(batch, ["digest"], "max_by(arrival_us, seq) AS arrival_us")
-            oldest = earliest_future_arrival_us(batch, settings) - horizon_us
-            recent.upsert(latest, batch_id, keep=f"arrival_us >= {oldest}")
+            run_together(spark, [partial(step, batch, batch_id) for step in (pass_on, remember)])
 
-    records = valid(parse_records(job.read(LOG_TOPIC))).selectExpr(
-        "seq", "mid", "ts", "value", ARRIVAL_US, f"{VALUE_DIGEST} AS digest"
+    records = valid(parse_records(job.read(LOG_TOPIC))).select(
+        "seq", "mid", "ts", "value", arrival_us(), value_digest().alias("digest")
     )
     job.add_stage("dedup", records, write)
     job.run()
@@ -58,18 +66,18 @@ def db_resend_dedup_stream(
     job = StreamJob(spark, source, settings, "db_resend_dedup")
     output = job.append_log(
         "changes",
-        "seq {seq}, source_table STRING, operate_type STRING, xid STRING, xoffset BIGINT, "
-        "value STRING",
+        f"seq {job.seq_type}, source_table STRING, operate_type STRING, xid STRING, "
+        "xoffset BIGINT, value STRING",
     )
-    identified = "xid IS NOT NULL AND xoffset IS NOT NULL"
+    is_identified = F.isnotnull("xid") & F.isnotnull("xoffset")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         with apart(batch) as (rows, firsts):
-            passing = arrived_first(rows, firsts).unionByName(rows.where(f"NOT ({identified})"))
+            passing = marked_first(rows, firsts).where(F.col("is_first") | ~is_identified)
             output.append(passing, batch_id)
 
     changes = clean(parse_changes(job.read(CHANGE_TOPIC)))
-    state = first_arrivals(changes.where(identified), ["database", "xid", "xoffset"])
+    state = first_arrivals(changes.where(is_identified), "database", "xid", "xoffset")
     needed = changes.select("seq", "source_table", "operate_type", "xid", "xoffset", "value")
     job.add_stage("dedup", beside(needed, state), write)
     job.run()

@@ -1,60 +1,27 @@
-"""Running a streaming job: where it reads and writes, when it checkpoints, how it restarts."""
+"""Running a streaming job: its sources and outputs, its checkpoints and its restarts."""
 
 import logging
 import time
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
 from streamlayers.session import configure, configure_state_store
 from streamlayers.sinks.append_log import AppendLog
 from streamlayers.sinks.keyed_table import KeyedTable
 from streamlayers.sinks.tables import publish, read_published
 from streamlayers.sinks.topics import send_to_kafka
-from streamlayers.sources.tables import read_table
+from streamlayers.sources.tables import read_table, spread_for_parsing
 from streamlayers.sources.topics import folder_stream, kafka_options, kafka_stream
 from streamlayers.storage import Folder, scratch_folder
+from streamlayers.streaming.settings import StreamSettings
 
 log = logging.getLogger(__name__)
 
-
-def _setting(default, description: str):
-    return field(default=default, metadata={"help": description})
-
-
-@dataclass(frozen=True)
-class StreamSettings:
-    """How a streaming job is deployed. The defaults describe a job that keeps running."""
-
-    output: str | None = _setting(None, "folder for all outputs; default: a new scratch folder")
-    checkpoint: str | None = _setting(None, "checkpoint folder; default: inside the output")
-    brokers: str | None = _setting(None, "Kafka brokers to read topics from and publish them to")
-    start_position: str | None = _setting(
-        None, "earliest or latest, on first start; default: latest on Kafka, earliest in folders"
-    )
-    batch_limit: int | None = _setting(None, "most files, or Kafka records, per micro-batch")
-    until_caught_up: bool = _setting(False, "stop once the input present at the start is done")
-    checkpoint_seconds: int = _setting(10, "time between micro-batches, and so checkpoints")
-    max_restarts: int = _setting(2, "how often to restart after a failure")
-    restart_delay_seconds: int = _setting(60, "pause before each restart")
-    clock_slack_minutes: int = _setting(
-        60, "how far arrival times may run backwards; expiring state is held this much longer"
-    )
-    fold_every: int = _setting(30, "micro-batches between compactions of keyed tables")
-    dimension_schema: str | None = _setting(None, "catalog schema of the dimension tables")
-    echo: bool = _setting(False, "print the first messages of each micro-batch behind a label")
-
-    def __post_init__(self):
-        if self.start_position not in (None, "earliest", "latest"):
-            raise ValueError(f"Unknown start position: {self.start_position}")
-
-
-# What a job does when called without settings: work off the stored topic once and return.
-BACKLOG = StreamSettings(until_caught_up=True, max_restarts=0)
+BatchWriter = Callable[[DataFrame, int], None]
 
 
 class StreamJob:
@@ -67,7 +34,9 @@ class StreamJob:
         self.name = name
         self.output = settings.output or scratch_folder(spark, name)
         self.checkpoint = settings.checkpoint or f"{self.output}/checkpoint"
-        self._stages: dict[str, DataStreamWriter] = {}
+        self.seq_type = "STRING" if settings.brokers else "BIGINT"
+        # Each layer of stages reads what the layer before it wrote.
+        self._layers: list[list[DataStreamWriter]] = [[]]
 
     def read(self, topic: str) -> DataFrame:
         """The messages of a raw topic, from Kafka if brokers are set, else from the folder."""
@@ -76,36 +45,51 @@ class StreamJob:
             start = settings.start_position or "latest"
             options = kafka_options(settings.brokers, topic, self.name, start, settings.batch_limit)
             return kafka_stream(self.spark, options)
-        messages = folder_stream(self.spark, self.source, topic, settings.batch_limit)
-        skipped = self._last_before_start(topic) if settings.start_position == "latest" else None
-        return messages if skipped is None else messages.where(f"seq > {skipped}")
+        present = read_table(self.spark, self.source, topic)
+        return spread_for_parsing(self.read_folder(topic), scan=present)
+
+    def read_folder(self, topic: str) -> DataFrame:
+        """The messages in a raw topic's folder, from the start position on."""
+        messages = folder_stream(self.spark, self.source, topic, self.settings.batch_limit)
+        from_latest = self.settings.start_position == "latest"
+        skipped = self._last_before_start(topic) if from_latest else None
+        return messages if skipped is None else messages.where(F.col("seq") > skipped)
 
     def _last_before_start(self, topic: str) -> int | None:
         try:
             last = read_published(self.spark, f"{self.checkpoint}/start/{topic}")
         except FileNotFoundError:
-            present = read_table(self.spark, self.source, topic).selectExpr("max(seq) AS seq")
+            present = read_table(self.spark, self.source, topic).agg(F.max("seq").alias("seq"))
             last = publish(present, f"{self.checkpoint}/start", topic)
         return last.first().seq
 
-    def _schema(self, columns: str) -> StructType:
-        return StructType.fromDDL(columns.format(seq="STRING" if self.settings.brokers else "BIGINT"))
+    def follow(self, written: AppendLog) -> DataFrame:
+        """An output of the stages so far, as the input of the stages added next."""
+        self._layers.append([])
+        return written.read_stream()
 
     def append_log(self, name: str, columns: str, partition_by: Sequence[str] = ()) -> AppendLog:
-        """An output that only grows. In ``columns``, ``{seq}`` stands for the type of ``seq``."""
-        return AppendLog(self.spark, f"{self.output}/{name}", self._schema(columns), partition_by)
+        """An output that only grows."""
+        return AppendLog(self.spark, f"{self.output}/{name}", columns, partition_by)
+
+    def side_output(self, name: str, *more_columns: str) -> AppendLog:
+        """An output for raw messages that are set aside with a ``reason``."""
+        columns = f"seq {self.seq_type}, arrived_at TIMESTAMP, reason STRING, value STRING"
+        return self.append_log(name, ", ".join([columns, *more_columns]))
 
     def result_table(self, name: str, columns: str, keys: Sequence[str], **merge) -> KeyedTable:
         """An output with one row per key."""
-        return self._keyed_table(f"{self.output}/{name}", columns, keys, **merge)
+        table = self._keyed_table(f"{self.output}/{name}", columns, keys, **merge)
+        table.share()
+        return table
 
     def state_table(self, name: str, columns: str, keys: Sequence[str], **merge) -> KeyedTable:
         """Keyed rows that one micro-batch leaves for the next, kept with the checkpoint."""
         return self._keyed_table(f"{self.checkpoint}/tables/{name}", columns, keys, **merge)
 
     def _keyed_table(self, path: str, columns: str, keys: Sequence[str], **merge) -> KeyedTable:
-        schema, fold_every = self._schema(columns), self.settings.fold_every
-        return KeyedTable(self.spark, path, schema, keys, fold_every=fold_every, **merge)
+        fold_every = self.settings.fold_every
+        return KeyedTable(self.spark, path, columns, keys, fold_every=fold_every, **merge)
 
     def forward(self, messages: DataFrame) -> None:
         """Send rows of ``topic`` and ``value`` to Kafka too, if brokers are set."""
@@ -113,16 +97,11 @@ class StreamJob:
             send_to_kafka(messages, self.settings.brokers)
 
     def add_writer(self, name: str, writer: DataStreamWriter) -> None:
-        self._stages[name] = writer.option("checkpointLocation", f"{self.checkpoint}/{name}")
+        """Add a stage that ends in one of Spark's own sinks."""
+        self._layers[-1].append(writer.option("checkpointLocation", f"{self.checkpoint}/{name}"))
 
-    def add_stage(
-        self,
-        name: str,
-        rows: DataFrame,
-        write: Callable[[DataFrame, int], None],
-        output_mode: str = "update",
-    ) -> None:
-        """Hand each micro-batch of ``rows``, with its id, to ``write``."""
+    def add_stage(self, name: str, rows: DataFrame, write: BatchWriter) -> None:
+        """Add a stage that hands each micro-batch of ``rows``, with its id, to ``write``."""
 
         def write_adaptively(batch: DataFrame, batch_id: int) -> None:
             # A stateful stream turns adaptive execution off, but the joins inside a batch need it.
@@ -134,7 +113,7 @@ class StreamJob:
             finally:
                 session.conf.set("spark.sql.adaptive.enabled", for_stream)
 
-        self.add_writer(name, rows.writeStream.outputMode(output_mode).foreachBatch(write_adaptively))
+        self.add_writer(name, rows.writeStream.outputMode("update").foreachBatch(write_adaptively))
 
     def last_begun_batch(self, stage: str) -> int:
         """The id of the last micro-batch that a stage began, in any run; -1 if there is none."""
@@ -146,25 +125,31 @@ class StreamJob:
         configure_state_store(self.spark)
         for restarts_left in range(self.settings.max_restarts, -1, -1):
             try:
-                return self._catch_up() if self.settings.until_caught_up else self._follow()
+                return self._run_once()
             except StreamingQueryException:
                 if not restarts_left:
                     raise
                 log.exception("%s failed; restarts left: %d", self.name, restarts_left)
                 time.sleep(self.settings.restart_delay_seconds)
 
-    def _catch_up(self) -> None:
-        for stage in self._stages.values():
-            stage.trigger(availableNow=True).start().awaitTermination()
-
-    def _follow(self) -> None:
-        interval = f"{self.settings.checkpoint_seconds} seconds"
-        queries = []
-        try:
-            for stage in self._stages.values():
-                queries.append(stage.trigger(processingTime=interval).start())
-            while not any(query.awaitTermination(1) for query in queries):
-                pass
-        finally:
-            for query in queries:
-                query.stop()
+    def _run_once(self) -> None:
+        if self.settings.until_caught_up:
+            for layer in self._layers:
+                _run_stages([stage.trigger(availableNow=True) for stage in layer], until=all)
+        else:
+            interval = f"{self.settings.checkpoint_seconds} seconds"
+            stages = [stage for layer in self._layers for stage in layer]
+            _run_stages([stage.trigger(processingTime=interval) for stage in stages], until=any)
+
+
+def _run_stages(stages: list[DataStreamWriter], until: Callable[[list[bool]], bool]) -> None:
+    """Run stages side by side until all, or any, have ended. A failure of one stops the others."""
+    queries = []
+    try:
+        for stage in stages:
+            queries.append(stage.start())
+        while not until([query.awaitTermination(1) for query in queries]):
+            pass
+    finally:
+        for query in queries:
+            query.stop()

@@ -7,21 +7,21 @@ mode the aggregate emits the state of every key that the micro-batch touched. Th
 beside the records into the batch function, where an ordinary skew-aware join brings them together.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from streamlayers.operators.app_log import valid
-from streamlayers.operators.relational import aggregate
-from streamlayers.operators.visitors import claims, repair_flags
+from streamlayers.operators.visitors import claims
 from streamlayers.sinks.keyed_table import KeyedTable
 from streamlayers.storage import cached
+from streamlayers.streaming.runner import BatchWriter
 
 
 def beside(rows: DataFrame, state: DataFrame) -> DataFrame:
     """One stream holding ``rows`` and the updates of a streaming aggregate."""
-    return rows.unionByName(state.selectExpr("struct(*) AS _state"), allowMissingColumns=True)
+    return rows.unionByName(state.select(F.struct("*").alias("_state")), allowMissingColumns=True)
 
 
 @contextmanager
@@ -36,19 +36,22 @@ def apart(batch: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
         yield rows, batch.where("_state IS NOT NULL").select("_state.*")
 
 
-def upserts_into(table: KeyedTable) -> Callable[[DataFrame, int], None]:
+def upserts_into(table: KeyedTable) -> BatchWriter:
     """A batch function that mirrors a streaming aggregate into a result table."""
 
     def write(updates: DataFrame, batch_id: int) -> None:
-        with cached(updates):
+        if table.includes(batch_id):
+            # A replay has nothing left to write, but must still run to commit the state.
+            updates.count()
+        else:
             table.upsert(updates, batch_id)
 
     return write
 
 
-def first_arrivals(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def first_arrivals(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """State: the lowest ``seq`` seen so far for each key. Nulls in a key equal each other."""
-    return aggregate(rows, keys, "min(seq) AS seq")
+    return rows.groupBy(*keys).agg(F.min("seq").alias("seq")).select("seq")
 
 
 def arrived_first(rows: DataFrame, state: DataFrame) -> DataFrame:
@@ -63,10 +66,4 @@ def marked_first(rows: DataFrame, state: DataFrame) -> DataFrame:
 
 def first_visit_state(records: DataFrame) -> DataFrame:
     """State: each device's first-visit day. It never expires."""
-    return aggregate(claims(records), ["mid"], "min_by(day, seq) AS first_day")
-
-
-def repaired(records: DataFrame, visits: DataFrame) -> DataFrame:
-    """A batch's valid records with ``is_new``. Only those that claim to be new are shuffled."""
-    others = valid(records).where("NOT claimed <=> '1'").selectExpr("*", "claimed AS is_new")
-    return others.unionByName(repair_flags(valid(records).where("claimed = '1'"), visits))
+    return claims(records).groupBy("mid").agg(F.min_by("day", "seq").alias("first_day"))

@@ -2,60 +2,57 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from streamlayers.functions.days import MINUTE_MS
-from streamlayers.operators.app_log import (
-    CLOCK_TOLERANCE_MS,
-    IS_ENTRY,
-    TIMING,
-    parse_records,
-    valid,
-)
-from streamlayers.operators.relational import aggregate, lookup
+from streamlayers.operators.app_log import CLOCK_TOLERANCE_MS, parse_records, timing, valid
+from streamlayers.operators.skew import lookup
+from streamlayers.operators.visitors import repair_flags
 from streamlayers.sources.tables import LOG_TOPIC
 from streamlayers.storage import cached, run_together
-from streamlayers.streaming.expiry import ARRIVAL_US, earliest_future_arrival_us
-from streamlayers.streaming.runner import BACKLOG, StreamJob, StreamSettings
+from streamlayers.streaming.expiry import arrival_us, earliest_future_arrival_us
+from streamlayers.streaming.runner import StreamJob
+from streamlayers.streaming.settings import BACKLOG, StreamSettings
 from streamlayers.streaming.state import (
     apart,
     beside,
     first_arrivals,
     first_visit_state,
     marked_first,
-    repaired,
 )
 
 
 def _timely_page_views(job: StreamJob) -> DataFrame:
     """Add a stage that repairs flags and sets badly timed page records aside; follow the rest."""
-    untimely = job.append_log(
-        "untimely", "seq {seq}, arrived_at TIMESTAMP, timing STRING, is_new STRING, value STRING"
-    )
+    untimely = job.side_output("untimely", "is_new STRING")
     timely = job.append_log(
         "page_views",
-        "seq {seq}, ts BIGINT, mid STRING, channel STRING, version STRING, is_new STRING, "
-        "is_entry BOOLEAN, during_ms BIGINT",
+        f"seq {job.seq_type}, ts BIGINT, mid STRING, channel STRING, version STRING, "
+        "is_new STRING, is_entry BOOLEAN, during_ms BIGINT",
     )
+    is_timely = F.col("reason") == "timely"
 
     def write(batch: DataFrame, batch_id: int) -> None:
         with apart(batch) as (rows, visits):
-            views = repaired(rows, visits)
-            outputs = [
-                partial(timely.append, views.where("timing = 'timely'"), batch_id),
-                partial(untimely.append, views.where("timing != 'timely'"), batch_id),
+            views = repair_flags(rows, visits)
+            writes = [
+                partial(timely.append, views.where(is_timely), batch_id),
+                partial(untimely.append, views.where(~is_timely).hint("rebalance"), batch_id),
             ]
-            run_together(job.spark, outputs)
-
-    records = parse_records(job.read(LOG_TOPIC))
-    pages = records.where("NOT is_start").selectExpr(
-        *"seq arrived_at fault ts day mid claimed channel version during_ms".split(),
-        f"{IS_ENTRY} AS is_entry",
-        f"{TIMING} AS timing",
-        f"IF({TIMING} = 'timely', NULL, value) AS value",
+            run_together(job.spark, writes)
+
+    records = valid(parse_records(job.read(LOG_TOPIC)))
+    for_repair = ["mid", "may_claim", "claimed", "day"]
+    for_windows = ["seq", "ts", "channel", "version", "is_entry", "during_ms"]
+    pages = (
+        records.where("NOT is_start")
+        .withColumn("reason", timing())
+        .withColumn("value", F.when(~is_timely, F.col("value")))
+        .select(*for_repair, *for_windows, "arrived_at", "reason", "value")
     )
     job.add_stage("repair", beside(pages, first_visit_state(records)), write)
-    return timely.follow()
+    return job.follow(timely)
 
 
 def visitor_stats_window_stream(
@@ -70,52 +67,67 @@ def visitor_stats_window_stream(
     job = StreamJob(spark, source, settings, "visitor_stats_window")
     keys = ["window_start", "channel", "version", "is_new"]
     measures = {
-        "page_views": "count(*)",
-        "entries": "count_if(is_entry)",
-        "devices": "count_if(is_first)",
-        "dwell_ms": "ifnull(sum(during_ms), 0)",
+        "page_views": F.count("*"),
+        "entries": F.count_if("is_entry"),
+        "devices": F.count_if("is_first"),
+        "dwell_ms": F.zeroifnull(F.sum("during_ms")),
     }
     windows = job.result_table(
         "windows",
         "window_start BIGINT, channel STRING, version STRING, is_new STRING, "
-        + ", ".join(f"{name} BIGINT" for name in measures),
+        "page_views BIGINT, entries BIGINT, devices BIGINT, dwell_ms BIGINT",
         keys,
-        combine=dict.fromkeys(measures, "sum"),
+        combine={name: f"sum({name})" for name in measures},
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
         with apart(batch) as (rows, firsts):
-            added = (f"{measure} AS {name}" for name, measure in measures.items())
-            windows.upsert(aggregate(marked_first(rows, firsts), keys, *added), batch_id)
+            if not rows.isEmpty():
+                added = (measure.alias(name) for name, measure in measures.items())
+                windows.upsert(marked_first(rows, firsts).groupBy(keys).agg(*added), batch_id)
+
+    ts = F.col("ts")
+    window_start = ts - ts % (window_minutes * MINUTE_MS)
+    views = _timely_page_views(job).withColumn("window_start", window_start)
 
-    views = _timely_page_views(job).selectExpr(
-        "*", f"ts - ts % {window_minutes * MINUTE_MS} AS window_start"
-    )
     # One timely record can be a full tolerance ahead, and the next a full tolerance behind.
-    delay_minutes = 2 * CLOCK_TOLERANCE_MS // MINUTE_MS + settings.clock_slack_minutes
-    timed = views.selectExpr("*", "timestamp_millis(ts) AS event_time").withWatermark(
-        "event_time", f"{delay_minutes} minutes"
-    )
-    window = f"window(event_time, '{window_minutes} minutes')"
-    devices = first_arrivals(timed, [window, "channel", "version", "is_new", "mid"])
-    job.add_stage("windows", beside(views, devices.select("seq")), write)
+    delay = f"{2 * CLOCK_TOLERANCE_MS // MINUTE_MS + settings.clock_slack_minutes} minutes"
+    timed = views.withColumn("time", F.timestamp_millis(ts)).withWatermark("time", delay)
+    window = F.window("time", f"{window_minutes} minutes")
+    devices = first_arrivals(timed, window, "channel", "version", "is_new", "mid")
+    job.add_stage("windows", beside(views, devices), write)
     job.run()
     return windows.read()
 
 
-def _without_follow_up(entries: DataFrame, follow_ups: DataFrame, patience_ms: int) -> DataFrame:
+def _slot(patience_ms: int) -> Column:
+    return F.floor(F.col("ts") / patience_ms).alias("slot")
+
+
+def _follow_up_slots(follow_ups: DataFrame, earlier: DataFrame, patience_ms: int) -> DataFrame:
+    """Reduce follow-up pages to their first and last time per device and slot of the patience."""
+    return (
+        follow_ups.select("mid", _slot(patience_ms), "ts", "ts")
+        .toDF(*earlier.columns)
+        .union(earlier)
+        .groupBy("mid", "slot")
+        .agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"))
+    )
+
+
+def _without_follow_up(entries: DataFrame, slots: DataFrame, patience_ms: int) -> DataFrame:
     """The entries that no page follows within the patience.
 
-    Follow-up pages come as their first and last time per device and slot, a slot being as long as
-    the patience. An entry's span covers the end of its own slot and the start of the next, so two
-    lookups decide it, however busy the device is.
+    An entry's span covers the end of its own slot and the start of the next, so two lookups decide
+    it, however busy the device is.
     """
-    own = follow_ups.select("mid", "slot", "last_ts")
-    after = follow_ups.selectExpr("mid", "slot - 1 AS slot", "first_ts")
-    slotted = entries.selectExpr("*", f"ts DIV {patience_ms} AS slot")
-    checked = lookup(lookup(slotted, own, ["mid", "slot"]), after, ["mid", "slot"])
-    followed = f"last_ts >= ts OR first_ts <= ts + {patience_ms}"
-    return checked.where(f"({followed}) IS NOT TRUE").select(*entries.columns)
+    own = slots.select("mid", "slot", "last_ts")
+    after = slots.selectExpr("mid", "slot - 1 AS slot", "first_ts")
+    slotted = entries.select("*", _slot(patience_ms))
+    checked = lookup(lookup(slotted, own, "mid", "slot"), after, "mid", "slot")
+    ts = F.col("ts")
+    followed = (F.col("last_ts") >= ts) | (F.col("first_ts") <= ts + patience_ms)
+    return checked.where(~followed.eqNullSafe(True)).select(*entries.columns)
 
 
 def bounce_detect_stream(
@@ -128,44 +140,38 @@ def bounce_detect_stream(
     entries are bounces too, and both are returned.
     """
     job = StreamJob(spark, source, settings, "bounce_detect")
-    columns = "seq {seq}, mid STRING, ts BIGINT, page_id STRING, channel STRING"
+    columns = f"seq {job.seq_type}, mid STRING, ts BIGINT, page_id STRING, channel STRING"
     bounces = job.append_log("bounces", columns)
     undecided = job.result_table("undecided", columns, ["seq"])
-    slot_keys = ["mid", "slot"]
     recent_slots = job.state_table(
-        "follow_ups", "mid STRING, slot BIGINT, first_ts BIGINT, last_ts BIGINT", slot_keys
+        "follow_ups", "mid STRING, slot BIGINT, first_ts BIGINT, last_ts BIGINT", ["mid", "slot"]
     )
     patience_ms = patience_seconds * 1000
 
     def write(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            lowest_ts = earliest_future_arrival_us(batch, settings) // 1000 - CLOCK_TOLERANCE_MS
-            new_slots = batch.where("NOT is_entry").selectExpr(
-                "mid", f"ts DIV {patience_ms} AS slot", "ts AS first_ts", "ts AS last_ts"
-            )
-            slots = aggregate(
-                new_slots.unionByName(recent_slots.read(batch_id)),
-                slot_keys,
-                "min(first_ts) AS first_ts",
-                "max(last_ts) AS last_ts",
-            )
+            follow_ups = batch.where("NOT is_entry")
+            slots = _follow_up_slots(follow_ups, recent_slots.read(batch_id), patience_ms)
             waiting = undecided.read(batch_id)
-            entries = waiting.unionByName(batch.where("is_entry").select(*waiting.columns))
-            is_final = f"ts + {patience_ms} < {lowest_ts}"
+            entries = batch.where("is_entry").select(*waiting.columns).union(waiting)
+
+            lowest_ts = earliest_future_arrival_us(batch, settings) // 1000 - CLOCK_TOLERANCE_MS
+            is_final = F.col("ts") + patience_ms < lowest_ts
+            still_needed = slots.where(F.col("last_ts") >= lowest_ts)
             with cached(_without_follow_up(entries, slots, patience_ms)) as alone:
-                outputs = [
+                writes = [
                     partial(bounces.append, alone.where(is_final), batch_id),
-                    partial(undecided.replace, alone.where(f"NOT {is_final}"), batch_id),
-                    partial(recent_slots.replace, slots.where(f"last_ts >= {lowest_ts}"), batch_id),
+                    partial(undecided.replace, alone.where(~is_final), batch_id),
+                    partial(recent_slots.replace, still_needed, batch_id),
                 ]
-                run_together(spark, outputs)
+                run_together(spark, writes)
 
-    pages = valid(parse_records(job.read(LOG_TOPIC))).where(
-        f"NOT is_start AND {TIMING} = 'timely' AND coalesce(page_id, last_page_id) IS NOT NULL"
-    )
-    needed = pages.selectExpr(
-        "seq", "mid", "ts", "page_id", "channel", ARRIVAL_US, f"{IS_ENTRY} AS is_entry"
+    pages = (
+        valid(parse_records(job.read(LOG_TOPIC)))
+        .where("NOT is_start AND coalesce(page_id, last_page_id) IS NOT NULL")
+        .where(timing() == "timely")
+        .select("seq", "mid", "ts", "page_id", "channel", "is_entry", arrival_us())
     )
-    job.add_stage("detect", needed, write)
+    job.add_stage("detect", pages, write)
     job.run()
     return bounces.read().unionByName(undecided.read())

@@ -1,68 +1,79 @@
 """Streams built on each device's first visit: resuming it, expiring it, and daily uniques."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
 
-from streamlayers.operators.app_log import IS_ENTRY, parse_records, valid
-from streamlayers.operators.relational import aggregate, lookup
-from streamlayers.operators.sequences import along
-from streamlayers.operators.visitors import repair_flags, repaired_flag
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from streamlayers.operators.app_log import parse_records, valid
+from streamlayers.operators.sequences import Previous, RunningSum, along
+from streamlayers.operators.skew import lookup
+from streamlayers.operators.visitors import if_claim, repaired_flag
 from streamlayers.sinks.append_log import AppendLog
-from streamlayers.sources.tables import LOG_TOPIC, read_table
-from streamlayers.storage import cached
-from streamlayers.streaming.expiry import ARRIVAL_US, HOUR_US, earliest_future_arrival_us
-from streamlayers.streaming.runner import BACKLOG, StreamJob, StreamSettings
+from streamlayers.sources.feeds import saved_first_days
+from streamlayers.sources.tables import LOG_TOPIC, SCHEMAS
+from streamlayers.storage import cached, run_together
+from streamlayers.streaming.expiry import HOUR_US, arrival_us, earliest_future_arrival_us
+from streamlayers.streaming.runner import StreamJob
+from streamlayers.streaming.settings import BACKLOG, StreamSettings
 from streamlayers.streaming.state import apart, arrived_first, beside
 
-REPAIRED_COLUMNS = "seq {seq}, mid STRING, is_new STRING, first_day STRING"
+
+def _repaired_log(job: StreamJob) -> AppendLog:
+    columns = f"seq {job.seq_type}, mid STRING, is_new STRING, first_day STRING"
+    return job.append_log("repaired", columns)
+
+
+def _first_claim() -> Column:
+    """An aggregate: a group's first claim. One without ``seq`` is older than all records."""
+    return F.min(if_claim(F.struct("seq", "day"))).alias("first")
 
 
 def _as_of_each_record(rows: DataFrame) -> DataFrame:
-    """Repair rows that carry their device's ``first`` claim; one without ``seq`` was saved."""
-    known = "IF(first.seq > seq, NULL, first.day)"
-    return rows.selectExpr(
-        "seq", "mid", f"{repaired_flag(first_day=known)} AS is_new", f"{known} AS first_day"
-    )
+    """Repair rows that carry their device's ``first`` claim, which counts from its arrival on."""
+    has_arrived = F.isnull("first.seq") | (F.col("first.seq") <= F.col("seq"))
+    first_day = F.when(has_arrived, F.col("first.day"))
+    is_new = repaired_flag(F.col("day"), first_day)
+    return rows.withColumns({"is_new": is_new, "first_day": first_day})
 
 
 def visitor_flag_resume_stream(
-    spark: SparkSession, source: str, settings: StreamSettings = BACKLOG, zone: str = "UTC"
+    spark: SparkSession,
+    source: str,
+    settings: StreamSettings = BACKLOG,
+    zone: str = "UTC",
+    saved_days: str | None = None,
 ) -> DataFrame:
     """Repair the new-visitor flag, starting from first-visit days that an earlier job saved.
 
-    The saved days enter the state once, with the first micro-batch, as claims that precede every
-    record. Each record is written with its flag and its device's first-visit day at that point.
+    The days come from ``visitor_state`` or from the published table ``saved_days``. They enter the
+    state once, with the first micro-batch, as claims that precede every record. Each record is
+    written with its flag and its device's first-visit day at that point.
     """
     job = StreamJob(spark, source, settings, "visitor_flag_resume")
-    output = job.append_log("repaired", REPAIRED_COLUMNS)
-
-    saved = read_table(spark, source, "visitor_state").where("first_day != ''")
-    saved_once = AppendLog(spark, f"{job.checkpoint}/saved_days", saved.schema)
-    saved_once.append(saved, batch_id=0)
+    output = _repaired_log(job)
+    saved = AppendLog(spark, f"{job.checkpoint}/saved_days", SCHEMAS["visitor_state"])
+    saved.append(saved_first_days(spark, source, saved_days), batch_id=0)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         with apart(batch) as (rows, visits):
-            output.append(_as_of_each_record(lookup(rows, visits, ["mid"])), batch_id)
+            output.append(_as_of_each_record(lookup(rows, visits, "mid")), batch_id)
 
     records = valid(parse_records(job.read(LOG_TOPIC), zone)).select("seq", "mid", "claimed", "day")
-    saved_claims = saved_once.follow().selectExpr("mid", "'1' AS claimed", "first_day AS day")
-    state = aggregate(
-        records.unionByName(saved_claims, allowMissingColumns=True),
-        ["mid"],
-        "min(IF(claimed = '1', struct(seq, day), NULL)) AS first",
-    )
-    job.add_stage("repair", beside(records, state), write)
+    saved_claims = saved.read_stream().selectExpr("mid", "'1' AS claimed", "first_day AS day")
+    both = records.unionByName(saved_claims, allowMissingColumns=True)
+    job.add_stage("repair", beside(records, both.groupBy("mid").agg(_first_claim())), write)
     job.run()
     return output.read()
 
 
 def _with_first_claim_of_spell(rows: DataFrame, idle_us: int) -> DataFrame:
     """Cut each device's rows into spells at long silences, and add each spell's first claim."""
-    gaps = along(rows, ["mid"], ["seq"], previous={"previous_us": "arrival_us"})
-    silence = f"IF(arrival_us - previous_us > {idle_us}, 1, 0)"
-    spells = along(gaps, ["mid"], ["seq"], running_sum={"spell": silence})
-    claims = spells.where("claimed = '1'")
-    firsts = aggregate(claims, ["mid", "spell"], "min(struct(seq, day)) AS first")
-    return lookup(spells, firsts, ["mid", "spell"])
+    arrival = F.col("arrival_us")
+    gaps = along(rows, ["mid"], ["seq"], previous_us=Previous(arrival))
+    after_silence = arrival - F.col("previous_us") > idle_us
+    spells = along(gaps, ["mid"], ["seq"], spell=RunningSum(after_silence.cast("int")))
+    return lookup(spells, spells.groupBy("mid", "spell").agg(_first_claim()), "mid", "spell")
 
 
 def visitor_flag_expiring_stream(
@@ -78,27 +89,32 @@ def visitor_flag_expiring_stream(
     The wall clock plays no part, so replaying old input gives the same answer.
     """
     job = StreamJob(spark, source, settings, "visitor_flag_expiring")
-    output = job.append_log("repaired", REPAIRED_COLUMNS)
+    output = _repaired_log(job)
     devices = job.state_table("devices", "mid STRING, arrival_us BIGINT, day STRING", ["mid"])
     idle_us = idle_hours * HOUR_US
 
+    def remember(spells: DataFrame, batch_id: int) -> None:
+        last = F.max_by(F.struct("arrival_us", "first.day"), "seq").alias("last")
+        latest = spells.groupBy("mid").agg(last).select("mid", "last.*")
+        oldest = earliest_future_arrival_us(spells, settings) - idle_us
+        devices.upsert(latest, batch_id, keep=F.col("arrival_us") >= oldest)
+
     def write(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             # What is remembered of a device acts as one more row, ahead of its new ones.
-            remembered = devices.read(batch_id, batch.select("mid").distinct()).selectExpr(
-                "*", "IF(day IS NULL, NULL, '1') AS claimed"
-            )
+            remembered = devices.read(batch_id, batch.select("mid").distinct())
+            remembered = remembered.withColumn("claimed", F.when(F.isnotnull("day"), "1"))
             rows = batch.unionByName(remembered, allowMissingColumns=True)
             with cached(_with_first_claim_of_spell(rows, idle_us)) as spells:
-                output.append(_as_of_each_record(spells.where("seq IS NOT NULL")), batch_id)
-                latest = aggregate(
-                    spells, ["mid"], "max_by(struct(arrival_us, first.day), seq) AS last"
-                )
-                oldest = earliest_future_arrival_us(batch, settings) - idle_us
-                devices.upsert(latest.select("mid", "last.*"), batch_id, f"arrival_us >= {oldest}")
+                repaired = _as_of_each_record(spells.where("seq IS NOT NULL"))
+                writes = [
+                    partial(output.append, repaired, batch_id),
+                    partial(remember, spells, batch_id),
+                ]
+                run_together(spark, writes)
 
     records = valid(parse_records(job.read(LOG_TOPIC), zone))
-    job.add_stage("repair", records.selectExpr("seq", ARRIVAL_US, "mid", "claimed", "day"), write)
+    job.add_stage("repair", records.select("seq", arrival_us(), "mid", "claimed", "day"), write)
     job.run()
     return output.read()
 
@@ -113,25 +129,29 @@ def unique_visitor_stream(
     job = StreamJob(spark, source, settings, "unique_visitors")
     output = job.append_log(
         "entries",
-        "mid STRING, day STRING, seq {seq}, ts BIGINT, page_id STRING, channel STRING, "
+        f"mid STRING, day STRING, seq {job.seq_type}, ts BIGINT, page_id STRING, channel STRING, "
         "is_new STRING",
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        with apart(batch) as (entries, firsts):
-            passing = arrived_first(entries, firsts.where("scope != 'claims'"))
-            output.append(repair_flags(passing, firsts.where("scope = 'claims'")), batch_id)
+        with apart(batch) as (rows, firsts):
+            passing = arrived_first(rows, firsts.where("scope != 'claims'"))
+            visits = firsts.where("scope = 'claims'").select("mid", "first_day")
+            is_new = repaired_flag(F.col("day"), F.col("first_day"))
+            output.append(lookup(passing, visits, "mid").withColumn("is_new", is_new), batch_id)
 
     records = valid(parse_records(job.read(LOG_TOPIC), zone)).where("ts IS NOT NULL")
     # One aggregate keeps both of a device's firsts: its first claim, and each day's first entry.
-    scoped = records.selectExpr(
-        "mid",
-        "seq",
-        "day",
-        f"explode(array(IF(claimed = '1', 'claims', NULL), IF({IS_ENTRY}, day, NULL))) AS scope",
-    ).where("scope IS NOT NULL")
-    state = aggregate(scoped, ["mid", "scope"], "min(seq) AS seq", "min_by(day, seq) AS first_day")
-    rows = records.where(IS_ENTRY).select("mid", "day", "seq", "ts", "page_id", "channel", "claimed")
-    job.add_stage("filter", beside(rows, state), write)
+    scopes = F.array(if_claim(F.lit("claims")), F.when(F.col("is_entry"), F.col("day")))
+    state = (
+        records.withColumn("scope", F.explode(scopes))
+        .where("scope IS NOT NULL")
+        .groupBy("mid", "scope")
+        .agg(F.min("seq").alias("seq"), F.min_by("day", "seq").alias("first_day"))
+    )
+    entries = records.where("is_entry").select(
+        "mid", "day", "seq", "ts", "page_id", "channel", "claimed"
+    )
+    job.add_stage("filter", beside(entries, state), write)
     job.run()
     return output.read()
