@@ -53,14 +53,17 @@ def _ratings(seen: DataFrame) -> DataFrame:
 
 def _device_tastes(seen: DataFrame, n_views: int, tastes: int) -> DataFrame:
     """The ``taste`` of each device."""
+    all_alike = seen.select("mid", F.lit(0).alias("taste")).distinct()
     if not n_views:
-        return seen.select("mid", F.lit(0).alias("taste"))
+        return all_alike
     ratings = _ratings(seen)
     blocks = n_views // VIEWS_PER_BLOCK + 2
     als = ALS(implicitPrefs=True, rank=16, regParam=5.0, alpha=30.0, maxIter=6, seed=SEED)
     factors = als.setNumBlocks(blocks).fit(ratings).userFactors
     vectors = factors.select(F.col("id").alias("user"), array_to_vector("features").alias("raw"))
     directions = materialize(Normalizer(inputCol="raw", outputCol="features").transform(vectors))
+    if directions.select(F.min(F.hash("features")) == F.max(F.hash("features"))).first()[0]:
+        return all_alike
 
     grouping = KMeans(k=tastes, predictionCol="taste", maxIter=10, seed=SEED).fit(directions)
     users = ratings.groupBy("mid").agg(F.min("user").alias("user"))

@@ -51,13 +51,13 @@ def fit_segments(devices: DataFrame, segments: int) -> DataFrame:
     features = array_to_vector(_point(scaling.first())).alias("features")
     points = materialize(devices.groupBy(COUNTS).count().select(features, "count"))
 
-    centres = []
-    if not points.isEmpty():
+    centres = [[0.0] * len(COUNTS)]
+    if points.count() > 1:
         starts = [KMeans(k=segments, weightCol="count", seed=seed, maxIter=50) for seed in SEEDS]
         fits = run_together(devices.sparkSession, [partial(start.fit, points) for start in starts])
         tightest = min(fits, key=lambda fit: fit.summary.trainingCost)
         centres = sorted(centre.tolist() for centre in tightest.clusterCenters())
-    return scaling.withColumn("centres", F.lit(centres).cast("ARRAY<ARRAY<DOUBLE>>"))
+    return scaling.withColumn("centres", F.lit(centres))
 
 
 def assign_segments(devices: DataFrame, model: Row) -> DataFrame:
@@ -69,7 +69,7 @@ def assign_segments(devices: DataFrame, model: Row) -> DataFrame:
     nearest = F.array_position("distances", F.array_min("distances")) - 1
     return (
         devices.withColumn("point", _point(model))
-        .withColumn("distances", distances.cast("ARRAY<DOUBLE>"))
+        .withColumn("distances", distances)
         .select(*devices.columns, nearest.cast("int").alias("segment"))
     )
 

@@ -47,7 +47,8 @@ class KeyedTable:
     ):
         self._spark = spark
         self._columns = columns
-        self._names = StructType.fromDDL(columns).names
+        self._stored = StructType.fromDDL(f"{columns}, _batch BIGINT")
+        self._names = self._stored.names[:-1]
         self._keys = list(keys)
         self._version = version
         self._combine = combine
@@ -120,11 +121,11 @@ class KeyedTable:
         self._own_parts = (self._own_parts & needed) | {name}
 
     def _numbered(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        return rows.select(*self._names, F.lit(batch_id).cast("bigint").alias("_batch"))
+        return rows.select(*self._names, F.lit(batch_id).alias("_batch")).to(self._stored)
 
     def _scan(self, parts: list[_Part]) -> DataFrame:
         paths = [f"{self._folder.path}/{part.name}" for part in parts]
-        rows = self._spark.read.schema(f"{self._columns}, _batch BIGINT").parquet(*paths)
+        rows = self._spark.read.schema(self._stored).parquet(*paths)
         # Knowing that there is nothing to read, Catalyst drops the joins that would read it.
         return rows if parts else rows.where("false")
 

@@ -1,8 +1,8 @@
 """Running a streaming job: its sources and outputs, its checkpoints and its restarts."""
 
 import logging
-import time
 from collections.abc import Callable, Sequence
+from time import sleep
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -130,7 +130,7 @@ class StreamJob:
                 if not restarts_left:
                     raise
                 log.exception("%s failed; restarts left: %d", self.name, restarts_left)
-                time.sleep(self.settings.restart_delay_seconds)
+                sleep(self.settings.restart_delay_seconds)
 
     def _run_once(self) -> None:
         if self.settings.until_caught_up:
