@@ -5,6 +5,7 @@ ones lose digits. That would change ids, flags and amounts. So such *fragile* nu
 the parsers as marked strings, and the marks come off again afterwards.
 """
 
+import re
 from collections.abc import Sequence
 from functools import reduce
 from operator import or_
@@ -34,8 +35,11 @@ _OPEN, _CLOSE = "\ufdd0\ufdd1", "\ufdd2\ufdd3"
 def mentions(*words: str) -> Column:
     """A cheap test on the raw ``value`` that spares parsing rows without any of these words.
 
-    JSON can spell a letter differently only through a Unicode escape, so no match is lost.
+    JSON can spell a plain word differently only through a Unicode escape, so no match is lost.
+    Other words have more spellings, and let every row pass.
     """
+    if not all(re.fullmatch(r"[\w-]+", word, re.ASCII) for word in words):
+        return F.lit(True)
     value = F.col("value")
     return reduce(or_, (value.contains(word) for word in (*words, r"\u00")))
 

@@ -13,13 +13,23 @@ from streamlayers.plans import (
     traffic,
     visitor_flags,
 )
-from streamlayers.streaming import anomalies, change_routing, counts, log_split, resends, visitors
+from streamlayers.streaming import (
+    anomalies,
+    change_routing,
+    counts,
+    log_split,
+    parsed_layer,
+    resends,
+    visitors,
+)
 from streamlayers.streaming import orders as order_streams
 from streamlayers.streaming import traffic as traffic_streams
 
 STREAMING_JOBS = (
     log_split.raw_log_landing_stream,
     log_split.log_split_stream,
+    parsed_layer.log_parse_stream,
+    parsed_layer.db_parse_stream,
     visitors.visitor_flag_resume_stream,
     visitors.visitor_flag_expiring_stream,
     visitors.unique_visitor_stream,
@@ -43,6 +53,7 @@ STREAMING_JOBS = (
 
 BATCH_JOBS = (
     log_detail.log_quarantine,
+    log_detail.log_quarantine_recover,
     log_detail.log_split_backfill,
     log_detail.start_log_detail,
     log_detail.page_log_detail,

@@ -40,7 +40,7 @@ class ClickModel:
 
     @classmethod
     def fit(cls, displays: DataFrame) -> "ClickModel":
-        """Learn from displays with ``page_id``, ``display_type``, ``pos``, ``item``, ``clicked``."""
+        """Learn from rows of ``shown_items``. A place is a page, display type and position."""
         counts = materialize(
             displays.groupBy(_place(), "item").agg(
                 F.count("*").alias("shown"), F.count_if("clicked").alias("clicks")

@@ -2,33 +2,27 @@
 
 import logging
 
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamlayers.sinks.tables import publish
 
 log = logging.getLogger(__name__)
 
-# Scores are compared at this many decimals, which bounds the rows that have to be put in order.
-SCORE_DECIMALS = 4
 
+def classifier_quality(scored: DataFrame, outcome: str, probability: str) -> DataFrame:
+    """One row: the examples, their positive rate, the mean score, and the area under the ROC.
 
-def classifier_quality(scored: DataFrame, label: str, probability: str) -> DataFrame:
-    """One row: the examples, their positive rate, the mean score, and the area under the ROC."""
-    levels = scored.groupBy(F.round(probability, SCORE_DECIMALS).alias("level")).agg(
-        F.count_if(label).alias("positives"),
-        F.count_if(~F.col(label)).alias("negatives"),
-        F.sum(probability).alias("scores"),
-    )
-    positives, negatives = F.col("positives"), F.col("negatives")
-    outranked = F.sum(negatives).over(Window.orderBy("level")) - negatives / 2
-    n_examples = F.zeroifnull(F.sum(positives + negatives))
-    n_pairs = F.sum(positives).cast("double") * F.sum(negatives)
-    return levels.withColumn("outranked", outranked).agg(
-        n_examples.alias("n_examples"),
-        F.try_divide(F.sum(positives), n_examples).alias("positive_rate"),
-        F.try_divide(F.sum("scores"), n_examples).alias("mean_score"),
-        F.try_divide(F.sum(positives * F.col("outranked")), n_pairs).alias("auc"),
+    The area is null unless both outcomes occur.
+    """
+    labelled = scored.withColumn("label", F.col(outcome).cast("double"))
+    auc = BinaryClassificationEvaluator(rawPredictionCol=probability).evaluate(labelled)
+    return labelled.agg(
+        F.count("*").alias("n_examples"),
+        F.avg("label").alias("positive_rate"),
+        F.avg(probability).alias("mean_score"),
+        F.when(F.min("label") < F.max("label"), auc).alias("auc"),
     )
 
 

@@ -25,37 +25,50 @@ _STANDARD_JSON = {
 }
 
 
-@cache
-def _parsed(members: str) -> Column:
-    # Spark ignores whatever follows the first JSON value. Reading the text as the first element of
-    # an array, with its checksum as the second, shows whether it ends where the object does.
-    value = F.col("value")
-    seal = F.xxhash64(value).cast("string")
-    sealed = F.concat(F.lit('{"_pair":['), value, F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
-    layout = f"_pair ARRAY<STRUCT<_seal STRING, {members}>>"
-    maps = [field.name for field in StructType.fromDDL(members) if type(field.dataType) is MapType]
-
-    def checked(quick: Column) -> Column:
-        irregular = quick["mismatch"].isNotNull() | may_hold_fragile_number(value)
-        for name in maps:
-            names = F.map_keys(F.get(quick["_pair"], 0)[name])
+# Spark ignores whatever follows the first JSON value. So the text is read as the first element of a
+# pair, with its checksum as the second: the checksum is in its place only if the text ends where
+# the object does.
+def _checksum() -> Column:
+    return F.crc32("value").cast("string")
+
+
+def _sealed() -> Column:
+    return F.concat(F.lit('{"pair":['), "value", F.lit(',{"_seal":"'), _checksum(), F.lit('"}]}'))
+
+
+def _unsealed(parsed: Column) -> Column:
+    pair = parsed["pair"]
+    return F.when(F.get(pair, 1)["_seal"] == _checksum(), F.get(pair, 0))
+
+
+def _is_irregular(quick: Column, members: str) -> Column:
+    irregular = quick["mismatch"].isNotNull() | may_hold_fragile_number(F.col("value"))
+    for field in StructType.fromDDL(members):
+        if isinstance(field.dataType, MapType):
+            names = F.map_keys(F.get(quick["pair"], 0)[field.name])
             irregular |= F.array_size(F.array_distinct(names)) < F.array_size(names)
-        reread = F.from_json(conform(sealed, layout), layout)["_pair"]
-        return F.when(irregular, _reading(reread, True)).otherwise(_reading(quick["_pair"], False))
+    return irregular
 
-    def unsealed(reading: Column) -> Column:
-        is_whole = F.get(reading["pair"], 1)["_seal"] == seal
-        body = F.when(is_whole, F.get(reading["pair"], 0))
-        return F.struct(body.alias("body"), reading["irregular"].alias("irregular"))
 
+@cache
+def _parse_steps(members: str) -> tuple[Column, Column]:
+    """The quick parse, and the generator that turns its result into the final columns."""
+    layout = f"pair ARRAY<STRUCT<_seal STRING, {members}>>"
+    quick = F.col("_quick")
+    reread = F.from_json(conform(_sealed(), layout), layout)
+
+    def result(body: Column, irregular: bool) -> Column:
+        return F.struct(body.alias("body"), F.lit(irregular).alias("irregular"))
+
+    chosen = F.when(
+        _is_irregular(quick, members), result(F.transform(F.array(reread), _unsealed)[0], True)
+    ).otherwise(result(_unsealed(quick), False))
     # Catalyst copies a plain column's expression into every filter on it. It does not do so with
     # a generator's output, so passing through a one-element array keeps it to one parse.
-    quick = F.from_json(sealed, f"{layout}, mismatch STRING", _STANDARD_JSON)
-    return F.inline(F.transform(F.transform(F.array(quick), checked), unsealed))
-
-
-def _reading(pair: Column, irregular: bool) -> Column:
-    return F.struct(pair.alias("pair"), F.lit(irregular).alias("irregular"))
+    return (
+        F.from_json(_sealed(), f"{layout}, mismatch STRING", _STANDARD_JSON),
+        F.inline(F.array(chosen)),
+    )
 
 
 def with_body(messages: DataFrame, members: str) -> DataFrame:
@@ -64,4 +77,5 @@ def with_body(messages: DataFrame, members: str) -> DataFrame:
     ``members`` is a DDL schema whose leaves are strings. Filters on the messages' own columns
     still run before the parse.
     """
-    return messages.select("*", _parsed(members))
+    quick, final = _parse_steps(members)
+    return messages.withColumn("_quick", quick).select("*", final).drop("_quick")

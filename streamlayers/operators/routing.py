@@ -7,7 +7,7 @@ columns. Of several rules for such a pair, the one loaded last is in force.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamlayers.functions.json_text import pick_members
+from streamlayers.functions.json_text import mentions, pick_members
 
 # The values of sink_type: fact topic, dimension table and analytic table.
 FACT, DIMENSION, ANALYTIC = SINK_TYPES = ("kafka", "hbase", "clickhouse")
@@ -18,6 +18,8 @@ PAIR = ["source_table", "operate_type"]
 
 # Rules are maintained by hand. More rows than this means that the wrong table is being read.
 MAX_RULES = 100_000
+# Searching a message for more table names than this takes longer than parsing it.
+MAX_SEARCHED_TABLES = 16
 
 
 class RulesError(ValueError):
@@ -69,6 +71,12 @@ def rule_history(rules: DataFrame, edits: DataFrame) -> DataFrame:
     )
 
 
+def may_concern(rules: DataFrame) -> Column:
+    """A cheap test on a raw message that holds for every change to which a rule applies."""
+    tables = {rule.source_table for rule in snapshot(rules.dropna(subset=PAIR)).collect()}
+    return mentions(*sorted(tables)) if len(tables) <= MAX_SEARCHED_TABLES else F.lit(True)
+
+
 def with_rule(changes: DataFrame, rules: DataFrame, name: str = "rule") -> DataFrame:
     """Add each change's interpreted rule as a struct, null if it has none.
 

@@ -63,7 +63,8 @@ def along(
     should come from a shuffle or from storage rather than straight from the parser.
     """
     ranged = rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
-    sliced = materialize(ranged).withColumns({"_key": F.struct(*keys), "_order": F.struct(*order)})
+    ranged = materialize(ranged)
+    packed = {"_key": F.struct(*keys), "_order": F.struct(*order)}
     in_slice, by_row = Window.partitionBy("_slice", *keys), F.col("_order")
     in_key, by_slice = Window.partitionBy("_key"), F.col("_slice")
 
@@ -75,12 +76,16 @@ def along(
         inside = column.over(column.value, in_slice, by_row)
         results.append(column.combine(inside, summary).alias(name))
 
+    sliced = ranged.withColumns(packed)
     # Only the last key of a slice can run on into the next, so both broadcasts are bounded by the
     # number of slices: one key, and at most two summaries, for each.
     cut_keys = sliced.groupBy("_slice").agg(F.max("_key").alias("_key")).select("_key")
     at_cuts = sliced.join(F.broadcast(cut_keys), "_key", "left_semi")
     carry = at_cuts.groupBy("_key", "_slice").agg(*summaries).select("_key", "_slice", *carried)
-    joined = sliced.join(F.broadcast(carry), ["_key", "_slice"], "left")
+
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    one_per_task = ranged.repartitionById(n_tasks, "_slice").withColumns(packed)
+    joined = one_per_task.join(F.broadcast(carry), ["_key", "_slice"], "left")
     return joined.select(*rows.columns, *results)
 
 

@@ -10,7 +10,7 @@ WITH raw AS (
     FROM raw
 ), typed AS (
     SELECT *,
-        epoch_us(arrived_at) // 1000 AS arrival_ms,
+        CAST(floor(epoch_us(arrived_at) / 1000) AS BIGINT) AS arrival_ms,
         doc ->> '$.common.mid' AS mid,
         doc ->> '$.common.is_new' AS claimed,
         doc ->> '$.common.uid' AS uid,

@@ -6,7 +6,7 @@ WITH parsed AS (
     FROM ods_base_db_m
 ), typed AS (
     SELECT *,
-        epoch_us(arrived_at) // 1000 AS arrival_ms,
+        CAST(floor(epoch_us(arrived_at) / 1000) AS BIGINT) AS arrival_ms,
         doc ->> '$.table' AS source_table,
         doc ->> '$.type' AS operate_type,
         doc ->> '$.xid' AS xid,

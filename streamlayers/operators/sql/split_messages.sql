@@ -10,5 +10,6 @@ SELECT CASE WHEN is_start THEN 'dwd_start_log' ELSE 'dwd_page_log' END AS topic,
 FROM repaired_rows
 UNION ALL
 SELECT 'dwd_display_log', seq, collector, file_day, line_no, pos, mid, is_new, page_id,
-    element ->> '$.item', CAST(json_merge_patch(element, json_object('page_id', page_id)) AS VARCHAR)
+    element ->> '$.item',
+    CAST(json_merge_patch(element, json_object('page_id', page_id)) AS VARCHAR)
 FROM elements

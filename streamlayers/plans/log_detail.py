@@ -17,8 +17,8 @@ from streamlayers.operators.app_log import (
 )
 from streamlayers.operators.visitors import first_visits, repair_flags, write_flag_back
 from streamlayers.sinks.tables import output_folder, publish
-from streamlayers.sources.feeds import valid_records
-from streamlayers.sources.tables import LOG_TOPIC, read_messages, read_table
+from streamlayers.sources.feeds import all_records, valid_records
+from streamlayers.sources.tables import read_table
 from streamlayers.storage import cached, run_together
 
 VISITOR_COLUMNS = ("seq", "ts", "day", "mid", "uid", "area", "channel", "version", "is_new")
@@ -36,7 +36,7 @@ def log_quarantine(
     The reason is the first that applies: ``not_json``, ``no_device``, ``bad_ts``, ``bad_start`` or
     ``bad_displays``. With ``strict`` the job fails if there is any, after writing them.
     """
-    rows = faulty(parse_records(read_messages(spark, source, LOG_TOPIC)))
+    rows = faulty(all_records(spark, source))
     dated = rows.select("seq", arrival_day().alias("arrival_day"), "reason", "value")
     quarantine = publish(dated, output, "log_quarantine", ["arrival_day", "reason"])
     if strict and (first := quarantine.select("seq", "reason").orderBy("seq").first()):
@@ -44,6 +44,28 @@ def log_quarantine(
     return quarantine
 
 
+def log_quarantine_recover(
+    spark: SparkSession, source: str, output: str | None = None
+) -> DataFrame:
+    """Win back the quarantined records that were only wrapped wrongly, ready to be sent again.
+
+    Some clients URL-encode a record twice, or send it as the only element of an array. A row is
+    recovered if undoing that leaves a valid record; ``wrapping`` tells which it was.
+    """
+    in_array = F.regexp_extract("value", r"(?s)\A\s*\[(.*)\]\s*\z", 1)
+    unwrapped = (
+        faulty(all_records(spark, source).where(~F.col("value").startswith("{")))
+        .withColumn("in_array", F.nullif(in_array, F.lit("")))
+        .selectExpr(
+            "seq",
+            "IF(in_array IS NULL, 'url_encoded', 'array') AS wrapping",
+            "ifnull(in_array, try_url_decode(value)) AS value",
+        )
+    )
+    recovered = valid(parse_records(unwrapped)).select("seq", "wrapping", "mid", "day", "value")
+    return publish(recovered, output, "log_quarantine_recover")
+
+
 def log_split_backfill(
     spark: SparkSession, source: str, output: str | None = None, zone: str = "UTC"
 ) -> DataFrame:

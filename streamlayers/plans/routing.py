@@ -16,6 +16,7 @@ from streamlayers.operators.routing import (
     PAIR,
     SINK_TYPES,
     interpret,
+    may_concern,
     named_columns,
     outcome,
     route,
@@ -178,7 +179,8 @@ def route_edit_backfill(spark: SparkSession, source: str, output: str | None = N
     """
     history = snapshot(rule_history(read_rules(spark, source), read_edits(spark, source)))
     edited = history.where("replaced_at IS NULL AND edit_no IS NOT NULL").select(*RULE_COLUMNS)
-    routed = route(all_changes(spark, source), edited).where("outcome = 'routed'")
+    changes = all_changes(spark, source).where(may_concern(edited))
+    routed = route(changes, edited).where("outcome = 'routed'")
 
     was, now = F.col("was"), F.col("rule")
     moved = (was["sink_type"] != now["sink_type"]) | (was["sink_table"] != now["sink_table"])

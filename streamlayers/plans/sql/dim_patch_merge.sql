@@ -16,7 +16,8 @@ WITH RECURSIVE steps AS (
     UNION ALL
     SELECT s.id, s.step,
         CASE WHEN s.operate_type = 'delete' THEN NULL
-             WHEN s.operate_type = 'update' AND r.cells IS NOT NULL THEN map_concat(r.cells, s.cells)
+             WHEN s.operate_type = 'update' AND r.cells IS NOT NULL
+             THEN map_concat(r.cells, s.cells)
              ELSE s.cells END
     FROM replayed r
     JOIN steps s ON s.id = r.id AND s.step = r.step + 1

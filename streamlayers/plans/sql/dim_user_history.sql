@@ -11,7 +11,8 @@ WITH states AS (
 ), turns AS (
     SELECT *
     FROM states
-    QUALIFY tracked IS DISTINCT FROM lag(tracked) OVER (PARTITION BY user_id ORDER BY ts NULLS FIRST)
+    WINDOW in_order AS (PARTITION BY user_id ORDER BY ts NULLS FIRST)
+    QUALIFY tracked IS DISTINCT FROM lag(tracked) OVER in_order
 ), ranges AS (
     SELECT *, lead(ts) OVER (PARTITION BY user_id ORDER BY ts NULLS FIRST) AS valid_to FROM turns
 )

@@ -3,7 +3,9 @@ WITH foreign_keys (source_table, column_name, parent_table) AS (
         ('order_detail', 'sku_id', 'sku_info'), ('order_info', 'user_id', 'user_info'),
         ('order_info', 'province_id', 'base_province')
 ), pointers AS (
-    SELECT *, cells[column_name] AS parent_id FROM first_inserts JOIN foreign_keys USING (source_table)
+    SELECT *, cells[column_name] AS parent_id
+    FROM first_inserts
+    JOIN foreign_keys USING (source_table)
 ), parents AS (
     SELECT source_table AS parent_table, row_id AS parent_id, min(seq) AS parent_seq
     FROM row_changes

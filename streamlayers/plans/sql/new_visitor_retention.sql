@@ -1,6 +1,9 @@
 WITH due AS (
     SELECT *, strftime(strptime(first_day, '%Y%m%d') + to_days(days_after), '%Y%m%d') AS day
-    FROM (SELECT DISTINCT mid, first_day, unnest([1, 2, 3, 4, 5, 6, 7]) days_after FROM valid_records)
+    FROM (
+        SELECT DISTINCT mid, first_day, unnest([1, 2, 3, 4, 5, 6, 7]) AS days_after
+        FROM valid_records
+    )
 ), active AS (
     SELECT DISTINCT mid, day, true AS came_back FROM valid_records
 )

@@ -10,5 +10,6 @@ WITH lines AS (
 SELECT detail_id, user_id, sku_id, seq AS click_seq, page_id,
     [part ->> '$.display_type' FOR part IN shown IF (part ->> '$.item') = sku_id][1] AS display_type
 FROM lines
-LEFT JOIN clicks ON uid = user_id AND item = sku_id AND ts BETWEEN bought_ms - 86400000 AND bought_ms
+LEFT JOIN clicks
+    ON uid = user_id AND item = sku_id AND ts BETWEEN bought_ms - 86400000 AND bought_ms
 QUALIFY row_number() OVER (PARTITION BY detail_id ORDER BY ts DESC, seq DESC) = 1

@@ -1,5 +1,8 @@
 WITH once AS (
-    SELECT * FROM valid_records WHERE ts IS NOT NULL QUALIFY seq = min(seq) OVER (PARTITION BY value)
+    SELECT *
+    FROM valid_records
+    WHERE ts IS NOT NULL
+    QUALIFY seq = min(seq) OVER (PARTITION BY value)
 ), paused AS (
     SELECT *, ts - lag(ts) OVER (PARTITION BY mid ORDER BY ts, seq) AS pause_ms FROM once
 ), numbered AS (

@@ -124,8 +124,8 @@ def purchase_funnel(spark: SparkSession, source: str) -> DataFrame:
     """Count new and returning devices through item page, cart, checkout and payment, by day.
 
     A step counts only strictly after the one before. The day's first item view and last payment
-    leave the most room between them, so a single join of the records to these two times decides
-    all four steps, without putting any device's records in order.
+    leave the most room between them, so a single join of carts and checkouts to these two times
+    decides all four steps, without putting any device's records in order.
     """
     keys = ["mid", "day"]
     ts = F.col("ts")
@@ -140,20 +140,26 @@ def purchase_funnel(spark: SparkSession, source: str) -> DataFrame:
     days = events.groupBy(keys).agg(
         claim_seq(), F.min(view).alias("first_view"), F.max(payment).alias("last_payment")
     )
-    viewing = with_first_day(days, "mid").where("first_view IS NOT NULL")
-    is_new_device = F.col("day").eqNullSafe(F.col("first_day")).alias("is_new_device")
-    devices = (
-        lookup(events, viewing, *keys, how="inner")
-        .groupBy(*keys, is_new_device)
+    viewing = materialize(
+        with_first_day(days, "mid")
+        .where("first_view IS NOT NULL")
+        .selectExpr(*keys, "day <=> first_day AS is_new_device", "first_view", "last_payment")
+    )
+    middle_steps = events.where(F.coalesce(cart, checkout).isNotNull()).select(*keys, "ts", "page")
+    onward = (
+        lookup(middle_steps.distinct(), viewing, *keys, how="inner")
+        .groupBy(*keys, "is_new_device")
         .agg(
             F.min(F.when(ts > F.col("first_view"), cart)).alias("first_cart"),
             F.max(checkout).alias("last_checkout"),
             F.max(F.when(ts < F.col("last_payment"), checkout)).alias("last_paid_checkout"),
         )
     )
+
     first_cart = F.col("first_cart")
-    return devices.groupBy("day", "is_new_device").agg(
-        F.count("*").alias("viewed"),
+    both = viewing.unionByName(onward, allowMissingColumns=True)
+    return both.groupBy("day", "is_new_device").agg(
+        F.count("first_view").alias("viewed"),
         F.count(first_cart).alias("carted"),
         F.count_if(F.col("last_checkout") > first_cart).alias("checked_out"),
         F.count_if(F.col("last_paid_checkout") > first_cart).alias("paid"),

@@ -11,6 +11,12 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# Spark finds oversized partitions by their compressed size, and a hot key's rows compress well.
+SKEW_DEFAULTS = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+}
+
 # Keyed state grows with devices and orders, so it belongs on disk rather than on the heap.
 STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -20,18 +26,32 @@ STATE_STORE_DEFAULTS = {
 }
 
 
+def _set_unless_chosen(spark: SparkSession, defaults: dict[str, str]) -> None:
+    for key, value in defaults.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the required settings. Every reader calls this, so any session will do."""
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
+    _set_unless_chosen(spark, SKEW_DEFAULTS)
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs in a single process."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def configure_state_store(spark: SparkSession) -> None:
     """Choose the state store, unless the deployment already has."""
-    for key, value in STATE_STORE_DEFAULTS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    _set_unless_chosen(spark, STATE_STORE_DEFAULTS)
+    if is_local(spark):
+        # Each state partition is a database of its own, and one machine has no use for 200.
+        cores = spark.sparkContext.defaultParallelism
+        _set_unless_chosen(spark, {"spark.sql.shuffle.partitions": str(cores)})
 
 
 def build_session(name: str) -> SparkSession:
@@ -41,5 +61,7 @@ def build_session(name: str) -> SparkSession:
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        # Streams build a plan for every micro-batch; noting each call's origin triples that time.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from streamlayers.functions.names import listed_name, sql_string, storage_name
 from streamlayers.sinks.keyed_table import BEFORE_FIRST_BATCH, KeyedTable
 from streamlayers.sinks.sink_tables import SinkTable
-from streamlayers.storage import Folder, cached, run_together
+from streamlayers.storage import Folder, run_together
 
 # The declared type of every dimension column, and the family of all but the key.
 COLUMN_TYPE = "varchar"
@@ -72,7 +72,7 @@ class DimensionStore:
         self._spark.catalog.refreshTable(self._table(self._tables[name]))
 
     def merge(self, changes: DataFrame, batch_id: int) -> None:
-        """Apply a batch of routed changes: per key, the last one replaces or deletes the row."""
+        """Apply a cached batch of routed changes: per key, the last replaces or deletes the row."""
         versions = changes.selectExpr(
             "sink_table",
             "row_key AS _key",
@@ -80,23 +80,18 @@ class DimensionStore:
             "operate_type = 'delete' AS _deleted",
             "cells",
         )
-        latest = (
-            versions.groupBy("sink_table", "_key")
-            .agg(F.max_by(F.struct("_version", "_deleted", "cells"), "_version").alias("last"))
-            .select("sink_table", "_key", "last.*")
-        )
+        last = F.max_by(F.struct("_version", "_deleted", "cells"), "_version").alias("last")
 
         def merge_into(table: SinkTable) -> None:
-            own = latest.where(F.col("sink_table") == table.name)
-            rows = own.select(*table.cells_to_columns(), "_key", "_version", "_deleted")
-            self._versions[table.name].upsert(rows.hint("rebalance"), batch_id)
+            own = versions.where(F.col("sink_table") == table.name)
+            latest = own.groupBy("_key").agg(last).select("_key", "last.*")
+            rows = latest.select(*table.cells_to_columns(), "_key", "_version", "_deleted")
+            self._versions[table.name].upsert(rows, batch_id)
             self._spark.catalog.refreshTable(self._table(table))
 
-        with cached(latest):
-            # At most one row per rule.
-            touched = latest.select("sink_table").distinct().collect()
-            tables = [self._tables[row.sink_table] for row in touched]
-            run_together(self._spark, [partial(merge_into, table) for table in tables])
+        # At most one row per rule.
+        touched = changes.select("sink_table").distinct().collect()
+        run_together(self._spark, [partial(merge_into, self._tables[name]) for (name,) in touched])
 
     def cells(self) -> DataFrame:
         """The current content of the open tables, one row per non-null cell."""

@@ -1,4 +1,12 @@
-"""The retained content of the two raw topics, parsed, as the batch jobs start from it."""
+"""The retained content of the two raw topics, parsed, as the batch jobs start from it.
+
+Parsing is most of what a report costs. Where the session has ``spark.streamlayers.parsed.dir``,
+the rows that the parse streams keep in that folder are read instead, and only the messages that
+they have not reached yet are parsed. The results are the same either way.
+"""
+
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,15 +17,34 @@ from streamlayers.operators.changes import parse_changes
 from streamlayers.sinks.tables import read_published
 from streamlayers.sources.tables import CHANGE_TOPIC, LOG_TOPIC, read_messages, read_table
 
+PARSED_FOLDER_SETTING = "spark.streamlayers.parsed.dir"
+
+
+def _parsed(
+    spark: SparkSession, source: str, topic: str, parse: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    messages = read_messages(spark, source, topic)
+    folder = spark.conf.get(PARSED_FOLDER_SETTING, None)
+    if folder is None:
+        return parse(messages)
+    stored = spark.read.schema(parse(messages).schema).parquet(f"{folder}/{topic}")
+    reached = stored.agg(F.max("seq")).first()[0]
+    rest = messages if reached is None else messages.where(F.col("seq") > reached)
+    return stored.unionByName(parse(rest))
+
+
+def all_records(spark: SparkSession, source: str, items: bool = False) -> DataFrame:
+    """Every message of the log topic; with ``items``, also its displays and actions."""
+    return _parsed(spark, source, LOG_TOPIC, partial(parse_records, items=items))
+
 
 def valid_records(spark: SparkSession, source: str, items: bool = False) -> DataFrame:
-    """The valid app records; with ``items``, also their displays and actions."""
-    return valid(parse_records(read_messages(spark, source, LOG_TOPIC), items=items))
+    return valid(all_records(spark, source, items))
 
 
 def all_changes(spark: SparkSession, source: str) -> DataFrame:
     """Every message of the change topic, dirty ones included."""
-    return parse_changes(read_messages(spark, source, CHANGE_TOPIC))
+    return _parsed(spark, source, CHANGE_TOPIC, parse_changes)
 
 
 def last_arrival_day(spark: SparkSession, source: str) -> Column:

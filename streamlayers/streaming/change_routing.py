@@ -5,10 +5,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamlayers.operators.changes import clean, parse_changes
+from streamlayers.operators.changes import parse_changes
 from streamlayers.operators.routing import (
     DEFAULT_KEY_COLUMN,
     DIMENSION,
+    interpret,
+    may_concern,
     route,
     rules_in_force,
     snapshot,
@@ -145,14 +147,12 @@ def dim_upsert_stream(
             ]
             run_together(spark, writes)
 
-    changes = (
-        route(clean(parse_changes(job.read(CHANGE_TOPIC))), rules_in_force(rules))
-        .where(F.col("rule.usable") & (F.col("rule.sink_type") == DIMENSION))
-        .select(
-            *("seq", "ts", "operate_type", "sink_table", "row_key", "cells"),
-            *("arrived_at", "reason", F.when(~has_key, F.col("value")).alias("value")),
-        )
-    )
-    job.add_stage("merge", changes, write)
+    in_force = interpret(rules_in_force(rules))
+    own_rules = snapshot(in_force.where(F.col("usable") & (F.col("sink_type") == DIMENSION)))
+    changes = parse_changes(job.read(CHANGE_TOPIC).where(may_concern(own_rules)))
+    own = route(changes, own_rules).where("outcome IN ('routed', 'no_key')")
+    for_store = ["seq", "ts", "operate_type", "sink_table", "row_key", "cells"]
+    for_quarantine = ["arrived_at", "reason", F.when(~has_key, F.col("value")).alias("value")]
+    job.add_stage("merge", own.select(*for_store, *for_quarantine), write)
     job.run()
     return store.cells()

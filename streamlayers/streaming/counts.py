@@ -8,11 +8,11 @@ from streamlayers.functions.json_text import mentions
 from streamlayers.operators.app_log import parse_records, shown_items, valid
 from streamlayers.operators.changes import parse_changes
 from streamlayers.operators.routing import PAIR, route, rules_in_force
-from streamlayers.operators.skew import lookup
-from streamlayers.operators.visitors import repair_flags
+from streamlayers.operators.visitors import if_claim, repair_flags
 from streamlayers.sources.rules import read_rules
-from streamlayers.sources.tables import CHANGE_TOPIC, LOG_TOPIC, read_table
+from streamlayers.sources.tables import CHANGE_TOPIC, LOG_TOPIC
 from streamlayers.storage import cached
+from streamlayers.streaming.attributes import with_attributes
 from streamlayers.streaming.runner import StreamJob
 from streamlayers.streaming.settings import BACKLOG, StreamSettings
 from streamlayers.streaming.state import apart, beside, first_visit_state, upserts_into
@@ -36,16 +36,21 @@ def log_route_counts_stream(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         with apart(batch) as (rows, visits):
-            messages = repair_flags(rows, visits).selectExpr(
+            alike = rows.groupBy("mid", "may_claim", "claimed", "day", "is_start").agg(
+                F.count("*").alias("n"), F.sum("n_displays").alias("n_displays")
+            )
+            messages = repair_flags(alike, visits).selectExpr(
                 "day",
                 "is_new",
-                "stack(2, IF(is_start, 'start', 'page'), 1, 'display', n_displays) AS (route, n)",
+                "stack(2, IF(is_start, 'start', 'page'), n, 'display', n_displays) AS (route, n)",
             )
             added = messages.where("n > 0").groupBy(keys).agg(F.sum("n").alias("n_messages"))
             counts.upsert(added, batch_id)
 
     records = valid(parse_records(job.read(LOG_TOPIC), zone))
-    needed = records.select("mid", "may_claim", "claimed", "day", "is_start", "n_displays")
+    # Only a claim's device matters, so all other records add up to a few rows per task.
+    claimant = if_claim(F.col("mid")).alias("mid")
+    needed = records.select(claimant, "may_claim", "claimed", "day", "is_start", "n_displays")
     job.add_stage("count", beside(needed, first_visit_state(records)), write)
     job.run()
     return counts.read()
@@ -113,8 +118,7 @@ def top_displayed_items_stream(
                 .withColumn("place", F.row_number().over(ranking))
                 .where(F.col("place") <= places)
             )
-            names = read_table(spark, source, "dim_sku_info").selectExpr("id AS item", "sku_name")
-            leaders.upsert(lookup(leading, names, "item"), batch_id)
+            leaders.upsert(with_attributes(job, leading, "sku_name"), batch_id)
 
     shown = _displayed_items(job, zone).dropna(subset=["ts", "page_id"])
     job.add_stage("rank", shown.groupBy(keys).agg(F.count("*").alias("n_displays")), write)

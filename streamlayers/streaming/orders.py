@@ -7,35 +7,34 @@ from pyspark.sql import functions as F
 
 from streamlayers.operators.changes import amount, cell, inserts, line_cents, parse_changes
 from streamlayers.operators.skew import lookup
-from streamlayers.sources.tables import CHANGE_TOPIC, read_table
+from streamlayers.sources.tables import CHANGE_TOPIC
 from streamlayers.storage import cached, run_together
+from streamlayers.streaming.attributes import with_attributes
 from streamlayers.streaming.expiry import MINUTE_US, arrival_us, earliest_future_arrival_us
 from streamlayers.streaming.runner import StreamJob
 from streamlayers.streaming.settings import BACKLOG, StreamSettings
-from streamlayers.streaming.state import apart, arrived_first, beside, first_arrivals, marked_first
+from streamlayers.streaming.state import (
+    apart,
+    arrived_first,
+    beside,
+    first_arrivals,
+    marked_first,
+    read_once,
+)
 
 ORDERS = "order_info"
 
-# Each stored attribute: the key that leads to it, its dimension table, and its column there.
-ATTRIBUTES = {
-    "gender": ("user_id", "dim_user_info", "gender"),
-    "province_name": ("province_id", "dim_base_province", "name"),
-    "category_id": ("sku_id", "dim_sku_info", "category_id"),
-}
-
-
-def _with_attributes(job: StreamJob, rows: DataFrame, *names: str) -> DataFrame:
-    for name in names:
-        key, table, column = ATTRIBUTES[name]
-        stored = read_table(job.spark, job.source, table).select("id", column).toDF(key, name)
-        rows = lookup(rows, stored, key)
-    return rows
-
 
 def _is_order() -> Column:
     return F.col("source_table") == ORDERS
 
 
+def _inserts(job: StreamJob, tables: list[str], *columns: Column) -> DataFrame:
+    """The inserts into some tables, resends included, with ``columns`` of the inserted rows."""
+    rows = inserts(parse_changes(job.read(CHANGE_TOPIC)), *tables)
+    return read_once(rows.select("seq", "ts", "source_table", "row_id", *columns))
+
+
 def _first_insert_state(rows: DataFrame, order: Column) -> DataFrame:
     """State: the ``seq`` of each row's first insert and, for an order, its ``order`` details.
 
@@ -45,7 +44,7 @@ def _first_insert_state(rows: DataFrame, order: Column) -> DataFrame:
     own = F.struct("source_table", "row_id", "seq", F.when(_is_order(), order).alias("order"))
     parent = F.struct(
         F.lit(ORDERS).alias("source_table"),
-        cell("order_id").alias("row_id"),
+        F.col("order_id").alias("row_id"),
         F.lit(None).alias("seq"),
         F.lit(None).alias("order"),
     )
@@ -88,23 +87,19 @@ def order_wide_stream(
             may_come = F.isnull("order") & F.isnotnull("order_id") & (arrival >= oldest)
             with cached(lookup(lines, _known_orders(state), "order_id")) as met:
                 joined = met.where(in_time).drop("arrival_us").select("*", "order.*")
+                enriched = with_attributes(job, joined, "gender", "province_name", "category_id")
                 writes = [
-                    partial(wide.append, _with_attributes(job, joined, *ATTRIBUTES), batch_id),
+                    partial(wide.append, enriched, batch_id),
                     partial(waiting.replace, met.where(may_come), batch_id),
                     partial(unmatched.append, met.where(~in_time & ~may_come), batch_id),
                 ]
                 run_together(spark, writes)
 
-    inserted = inserts(parse_changes(job.read(CHANGE_TOPIC)), ORDERS, "order_detail")
-    order_ts = F.col("ts").alias("order_ts")
-    order = F.struct(arrival_us(), order_ts, cell("user_id"), cell("province_id"))
-    new_lines = inserts(inserted, "order_detail").select(
-        "seq",
-        F.col("row_id").alias("detail_id"),
-        cell("order_id"),
-        cell("sku_id"),
-        line_cents(),
-        arrival_us(),
+    ids = map(cell, ("order_id", "sku_id", "user_id", "province_id"))
+    inserted = _inserts(job, [ORDERS, "order_detail"], *ids, line_cents(), arrival_us())
+    order = F.struct("arrival_us", F.col("ts").alias("order_ts"), "user_id", "province_id")
+    new_lines = inserted.where(~_is_order()).selectExpr(
+        "seq", "row_id AS detail_id", "order_id", "sku_id", "amount_cents", "arrival_us"
     )
     job.add_stage("join", beside(new_lines, _first_insert_state(inserted, order)), write)
     job.run()
@@ -177,10 +172,9 @@ def order_payment_timeout_stream(
                 ]
                 run_together(spark, writes)
 
-    inserted = inserts(parse_changes(job.read(CHANGE_TOPIC)), ORDERS, "payment_info")
     order_id = F.when(_is_order(), F.col("row_id")).otherwise(cell("order_id")).alias("order_id")
-    needed = inserted.select("seq", "ts", "source_table", "row_id", order_id)
-    job.add_stage("match", beside(needed, _first_insert_state(inserted, F.struct("ts"))), write)
+    inserted = _inserts(job, [ORDERS, "payment_info"], order_id)
+    job.add_stage("match", beside(inserted, _first_insert_state(inserted, F.struct("ts"))), write)
     job.run()
     return results.read().drop("paid_at")
 
@@ -196,9 +190,8 @@ def _placed_orders(job: StreamJob) -> DataFrame:
         with apart(batch) as (rows, firsts):
             placed.append(arrived_first(rows, firsts), batch_id)
 
-    orders = inserts(parse_changes(job.read(CHANGE_TOPIC)), ORDERS)
-    needed = orders.select("seq", "ts", cell("province_id"), cell("user_id"), amount("total_cents"))
-    job.add_stage("orders", beside(needed, first_arrivals(orders, "row_id")), write)
+    orders = _inserts(job, [ORDERS], cell("province_id"), cell("user_id"), amount("total_cents"))
+    job.add_stage("orders", beside(orders, first_arrivals(orders, "row_id")), write)
     return job.follow(placed)
 
 
@@ -236,7 +229,7 @@ def province_order_stats_stream(
                     F.zeroifnull(F.sum("total_cents")).alias("total_cents"),
                 )
             )
-            stats.upsert(_with_attributes(job, added, "province_name"), batch_id)
+            stats.upsert(with_attributes(job, added, "province_name"), batch_id)
 
     ts = F.col("ts")
     orders = _placed_orders(job).where(ts.isNotNull()).withColumn("hour_start", ts - ts % 3600)

@@ -9,12 +9,19 @@ from streamlayers.operators.app_log import parse_records, valid
 from streamlayers.operators.changes import clean, parse_changes
 from streamlayers.operators.sequences import Previous, along
 from streamlayers.operators.skew import value_digest
+from streamlayers.sinks.append_log import AppendLog
 from streamlayers.sources.tables import CHANGE_TOPIC, LOG_TOPIC
 from streamlayers.storage import cached, run_together
 from streamlayers.streaming.expiry import MINUTE_US, arrival_us, earliest_future_arrival_us
 from streamlayers.streaming.runner import StreamJob
 from streamlayers.streaming.settings import BACKLOG, StreamSettings
-from streamlayers.streaming.state import apart, beside, first_arrivals, marked_first
+from streamlayers.streaming.state import apart, beside, first_arrivals, read_once
+
+
+def _append_all_but(output: AppendLog, rows: DataFrame, resent: DataFrame, batch_id: int) -> None:
+    # Caching tells Spark how few the resends usually are, so it need not shuffle the messages.
+    with cached(resent.select("seq")) as dropped:
+        output.append(rows.join(dropped, "seq", "left_anti"), batch_id)
 
 
 def log_resend_dedup_stream(
@@ -35,8 +42,8 @@ def log_resend_dedup_stream(
             recent.read(batch_id, batch.select("digest").distinct()), allowMissingColumns=True
         )
         gaps = along(sightings, ["digest"], ["seq"], previous_us=Previous(arrival))
-        resent = gaps.where(arrival - F.col("previous_us") <= horizon_us).select("seq")
-        output.append(batch.join(resent, "seq", "left_anti"), batch_id)
+        resent = gaps.where(arrival - F.col("previous_us") <= horizon_us)
+        _append_all_but(output, batch, resent, batch_id)
 
     def remember(batch: DataFrame, batch_id: int) -> None:
         latest = batch.groupBy("digest").agg(F.max_by(arrival, "seq").alias("arrival_us"))
@@ -73,12 +80,13 @@ def db_resend_dedup_stream(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         with apart(batch) as (rows, firsts):
-            passing = marked_first(rows, firsts).where(F.col("is_first") | ~is_identified)
-            output.append(passing, batch_id)
+            resent = rows.where(is_identified).join(firsts, "seq", "left_anti")
+            _append_all_but(output, rows, resent, batch_id)
 
-    changes = clean(parse_changes(job.read(CHANGE_TOPIC)))
-    state = first_arrivals(changes.where(is_identified), "database", "xid", "xoffset")
-    needed = changes.select("seq", "source_table", "operate_type", "xid", "xoffset", "value")
-    job.add_stage("dedup", beside(needed, state), write)
+    identity = ["database", "xid", "xoffset"]
+    parsed = clean(parse_changes(job.read(CHANGE_TOPIC)))
+    changes = read_once(parsed.select("seq", *identity, "source_table", "operate_type", "value"))
+    state = first_arrivals(changes.where(is_identified), *identity)
+    job.add_stage("dedup", beside(changes, state), write)
     job.run()
     return output.read()

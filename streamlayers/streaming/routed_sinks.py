@@ -80,9 +80,11 @@ class RoutedSinks:
         """Route a micro-batch of raw messages once, and feed all outputs from the result."""
         sink_type, is_routed = F.col("sink_type"), F.isnull("reason")
         edit_no = F.col("rule.edit_no") if "edit_no" in rules.columns else F.lit(None)
+        of_change = ["seq", "arrived_at", "ts", "operate_type"]
+        of_route = ["reason", "sink_type", "sink_table", "row_key", "kept", "payload"]
         decided = route(parse_changes(messages), rules).select(
-            *("seq", "arrived_at", "ts", "operate_type", "reason"),
-            *("sink_type", "sink_table", "row_key", "kept", "payload"),
+            *of_change,
+            *of_route,
             partition_name("sink_table").alias("sink"),
             edit_no.cast("bigint").alias("edit_no"),
             F.when(sink_type != FACT, F.col("cells")).alias("cells"),
@@ -134,7 +136,7 @@ class LiveRules:
         spark, source = self._job.spark, self._job.source
         latest = snapshot(rule_history(require_rules(spark, source), read_edits(spark, source)))
         if self._history is None or set(latest.collect()) != set(self._history.collect()):
-            publish(latest.coalesce(1), self._job.checkpoint, "rules")
+            publish(latest, self._job.checkpoint, "rules")
             self._use(latest)
         self._next_refresh = time.monotonic() + self._refresh_seconds
 

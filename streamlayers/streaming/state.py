@@ -19,6 +19,15 @@ from streamlayers.storage import cached
 from streamlayers.streaming.runner import BatchWriter
 
 
+def read_once(rows: DataFrame) -> DataFrame:
+    """Let the records and their state share one read and one parse of ``rows``, through a shuffle.
+
+    Spark reuses a shuffle only if both of its readers want the same rows and columns of it. The
+    generator keeps their filters and projections from being pushed down into it.
+    """
+    return rows.repartition(F.xxhash64("seq")).select(F.inline(F.array(F.struct("*"))))
+
+
 def beside(rows: DataFrame, state: DataFrame) -> DataFrame:
     """One stream holding ``rows`` and the updates of a streaming aggregate."""
     return rows.unionByName(state.select(F.struct("*").alias("_state")), allowMissingColumns=True)
@@ -29,11 +38,15 @@ def apart(batch: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
     """Split a micro-batch of ``beside`` into its rows and the state of their keys.
 
     The batch is computed in full even if a replay has nothing left to write, because that is what
-    commits the state.
+    commits the state. Caching the state by itself tells Spark its size, so that a small one is
+    broadcast and the rows need no shuffle.
     """
-    with cached(batch):
-        rows = batch.where("_state IS NULL").drop("_state")
-        yield rows, batch.where("_state IS NOT NULL").select("_state.*")
+    batch.persist()
+    try:
+        with cached(batch.where("_state IS NOT NULL").select("_state.*")) as state:
+            yield batch.where("_state IS NULL").drop("_state"), state
+    finally:
+        batch.unpersist()
 
 
 def upserts_into(table: KeyedTable) -> BatchWriter:

@@ -16,7 +16,7 @@ from streamlayers.storage import cached, run_together
 from streamlayers.streaming.expiry import HOUR_US, arrival_us, earliest_future_arrival_us
 from streamlayers.streaming.runner import StreamJob
 from streamlayers.streaming.settings import BACKLOG, StreamSettings
-from streamlayers.streaming.state import apart, arrived_first, beside
+from streamlayers.streaming.state import apart, arrived_first, beside, read_once
 
 
 def _repaired_log(job: StreamJob) -> AppendLog:
@@ -59,7 +59,8 @@ def visitor_flag_resume_stream(
         with apart(batch) as (rows, visits):
             output.append(_as_of_each_record(lookup(rows, visits, "mid")), batch_id)
 
-    records = valid(parse_records(job.read(LOG_TOPIC), zone)).select("seq", "mid", "claimed", "day")
+    parsed = valid(parse_records(job.read(LOG_TOPIC), zone))
+    records = read_once(parsed.select("seq", "mid", "claimed", "day"))
     saved_claims = saved.read_stream().selectExpr("mid", "'1' AS claimed", "first_day AS day")
     both = records.unionByName(saved_claims, allowMissingColumns=True)
     job.add_stage("repair", beside(records, both.groupBy("mid").agg(_first_claim())), write)
@@ -140,7 +141,11 @@ def unique_visitor_stream(
             is_new = repaired_flag(F.col("day"), F.col("first_day"))
             output.append(lookup(passing, visits, "mid").withColumn("is_new", is_new), batch_id)
 
-    records = valid(parse_records(job.read(LOG_TOPIC), zone)).where("ts IS NOT NULL")
+    records = read_once(
+        valid(parse_records(job.read(LOG_TOPIC), zone))
+        .where("ts IS NOT NULL AND (is_entry OR claimed = '1')")
+        .select("mid", "day", "seq", "ts", "page_id", "channel", "claimed", "is_entry")
+    )
     # One aggregate keeps both of a device's firsts: its first claim, and each day's first entry.
     scopes = F.array(if_claim(F.lit("claims")), F.when(F.col("is_entry"), F.col("day")))
     state = (
@@ -149,9 +154,6 @@ def unique_visitor_stream(
         .groupBy("mid", "scope")
         .agg(F.min("seq").alias("seq"), F.min_by("day", "seq").alias("first_day"))
     )
-    entries = records.where("is_entry").select(
-        "mid", "day", "seq", "ts", "page_id", "channel", "claimed"
-    )
-    job.add_stage("filter", beside(entries, state), write)
+    job.add_stage("filter", beside(records.where("is_entry"), state), write)
     job.run()
     return output.read()

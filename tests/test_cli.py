@@ -41,9 +41,9 @@ def test_streams_keep_running_with_checkpoints_and_restarts_by_default():
 
 
 def test_a_stream_takes_its_locations_and_zone(spark, run, tmp_path):
-    progress = f"{tmp_path}/progress"
+    options = ["--checkpoint", f"{tmp_path}/progress", "--zone", "Asia/Shanghai"]
 
-    run("log_split_stream", "--until-caught-up", "--checkpoint", progress, "--zone", "Asia/Shanghai")
+    run("log_split_stream", "--until-caught-up", *options)
 
     messages = spark.read.parquet(f"{tmp_path}/topics")
     assert tuples(messages, "seq", "is_new") == [(1, "1"), (2, "0"), (3, None)]

@@ -14,7 +14,7 @@ from streamlayers.operators.graphs import ancestors, connected_components, page_
 from streamlayers.operators.sequences import Following, Previous, RunningSum, along, as_of
 from tests.warehouse import START_MS, tuples
 
-ODD_NAMES = ["id", "Id", " id", "", "_", "_key", "a__b", "a_ b", "a/b", "__41_", "名", "it's\\", "${x}"]
+ODD_NAMES = ["id", "Id", " id", "", "_", "_key", "a__b", "a_ b", "a/b", "__41_", "名", "'\\", "${x}"]
 
 
 def frame(spark, rows: list[tuple], *columns: str):

@@ -17,14 +17,13 @@ from streamlayers.operators.app_log import parse_records, split_inputs, split_me
 from streamlayers.operators.changes import clean, parse_changes
 from streamlayers.operators.visitors import write_flag_back
 
-SCALARS = [
-    *("1", "0", "-0", "-7", "1.0", "1.50", "1e3", "1E-7", "1e999", "0.1234567890123456789", "9" * 45),
-    *("1709251200000", "17092512000000", "1709251200000.0", "true", "false", "null"),
-    *('"1"', '"0"', '" 1"', '""', '"007"', '"12\\n"', '"١٢"', '"\\u0031"', '"é😀"', '"1.5}"'),
-    *('"{\\"a\\":1.0}"', '"[]"', '"a\\\\"', '"\\"page_id\\""', '"x\\/y"'),
-    *("{}", "[]", "[null]", "[1.0, {}]", '{"a": 2.0}', '{"a": null}', '{"page_id": 1e2}'),
-]
-DAMAGE = [*'{}[]",:\\\'.-0e \n\t\x00', "NaN", "/**/", "﻿", "]}", "},{", ",null]}", "\\u12"]
+INTEGERS = ["1", "0", "-0", "-7", "1709251200000", "17092512000000", "9" * 45]
+FRACTIONS = ["1.0", "1.50", "1e3", "1E-7", "1e999", "0.1234567890123456789", "1709251200000.0"]
+STRINGS = ['"1"', '"0"', '" 1"', '""', '"007"', '"١٢"', '"é😀"', '"1.5}"', '"[]"']
+ESCAPED = [r'"12\n"', r'"\u0031"', r'"{\"a\":1.0}"', r'"a\\"', r'"\"page_id\""', r'"x\/y"']
+NESTED = ["{}", "[]", "[null]", "[1.0, {}]", '{"a": 2.0}', '{"a": null}', '{"page_id": 1e2}']
+ANY_VALUE = [*INTEGERS, *FRACTIONS, *STRINGS, *ESCAPED, *NESTED, "true", "false", "null"]
+DAMAGE = [*"{}[]\",:\\'.-0e \n\t\x00\N{BOM}", "NaN", "/**/", "]}", "},{", ",null]}", r"\u12"]
 
 RECORD = {
     "common": {"mid": '"m"', "is_new": '"1"', "uid": "5", "extra": "2.50"},
@@ -72,17 +71,20 @@ def as_integer(value) -> int | None:
     return int(text) if isinstance(text, str) and re.fullmatch("[0-9]{1,13}", text) else None
 
 
+def spelled(rng: random.Random, name: str) -> str:
+    return name.replace("s", rf"\u{ord('s'):04x}") if rng.random() < 0.1 else name
+
+
 def render(rng: random.Random, template) -> str:
     """The template as JSON, with members dropped, repeated, escaped or of another kind."""
     if rng.random() < 0.12:
-        return rng.choice(SCALARS)
+        return rng.choice(ANY_VALUE)
     space = rng.choice(["", "", "", " ", "\n"])
     if isinstance(template, list):
         return f"[{','.join(render(rng, element) for element in template)}{space}]"
     if isinstance(template, dict):
         members = [
-            f'"{name.replace("s", rng.choice(["s"] * 9 + [chr(92) + "u0073"]))}"{space}:{space}'
-            + render(rng, value)
+            f'"{spelled(rng, name)}"{space}:{space}{render(rng, value)}'
             for name, value in template.items()
             for _ in range(rng.choices([0, 1, 2], [30 if name == "start" else 1, 12, 1])[0])
         ]

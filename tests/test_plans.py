@@ -3,12 +3,17 @@
 import pytest
 from pyspark.sql import functions as F
 
+from streamlayers.operators.app_log import parse_records
 from streamlayers.operators.routing import route, rules_in_force
 from streamlayers.operators.skew import lookup
 from streamlayers.operators.visitors import claims
 from streamlayers.plans.traffic import app_release_health, daily_visitors, visit_sessions
 from streamlayers.sources.feeds import all_changes, valid_records
 from streamlayers.sources.rules import read_rules
+from streamlayers.sources.tables import LOG_TOPIC, read_table
+from streamlayers.streaming.runner import StreamJob
+from streamlayers.streaming.settings import BACKLOG
+from streamlayers.streaming.state import beside, first_arrivals, read_once
 
 
 @pytest.fixture
@@ -34,7 +39,8 @@ def test_reports_scan_and_parse_the_log_once(spark, small_shop, plan_of, job):
     plan = plan_of(job(spark, small_shop))
 
     assert plan.count("FileScan") == 1
-    assert sum("from_json" in line for line in plan.splitlines()) == 1
+    # One parse for every row, and one more that only irregular rows reach.
+    assert (plan.count("from_json"), plan.count("columnNameOfCorruptRecord")) == (2, 1)
     assert "arrived_at" not in plan
     assert "Python" not in plan
 
@@ -45,6 +51,19 @@ def test_records_that_cannot_be_claims_are_dropped_before_the_parse(spark, small
     assert plan.index("from_json") < plan.index('"is_new"')
 
 
+def test_records_and_their_state_can_share_one_read(spark, small_shop, plan_of):
+    job = StreamJob(spark, small_shop, BACKLOG, "shared_read")
+    records = read_once(parse_records(job.read(LOG_TOPIC)).select("seq", "mid", "is_start"))
+    both = beside(records.where("is_start"), first_arrivals(records, "mid"))
+    writer = both.writeStream.format("noop").outputMode("update").trigger(availableNow=True)
+
+    query = writer.option("checkpointLocation", job.checkpoint).start()
+    query.awaitTermination()
+
+    assert plan_of(query).count("columnNameOfCorruptRecord") == 1
+    assert query.lastProgress.numInputRows == read_table(spark, small_shop, LOG_TOPIC).count()
+
+
 def test_routing_never_shuffles_the_changes_by_table(spark, small_shop, plan_of, nothing_is_small):
     rules = rules_in_force(read_rules(spark, small_shop))
 

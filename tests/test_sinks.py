@@ -57,7 +57,8 @@ def test_a_log_takes_each_batch_once(spark, tmp_path, rows):
 
 
 def test_a_keyed_table_adds_each_batch_once_across_folds(spark, tmp_path, rows):
-    table = KeyedTable(spark, str(tmp_path), COLUMNS, ["key"], combine={"n": "sum(n)"}, fold_every=2)
+    summed = {"n": "sum(n)"}
+    table = KeyedTable(spark, str(tmp_path), COLUMNS, ["key"], combine=summed, fold_every=2)
     table.share()
     for batch_id in (0, 1, 1, 2, 2, 3, 4):
         table.upsert(rows(("a", 1), (None, batch_id)), batch_id)
@@ -81,12 +82,12 @@ def test_a_fold_releases_keys_and_spares_the_files_of_other_runs(spark, tmp_path
 
 def test_dimension_views_follow_changes_in_change_order(spark, tmp_path):
     def changes(*values):
-        columns = "row_key STRING, ts LONG, seq LONG, operate_type STRING, cells MAP<STRING, STRING>"
+        columns = "row_key STRING, ts LONG, seq LONG, operate_type STRING, cells MAP<STRING,STRING>"
         return spark.createDataFrame(list(values), columns).withColumn("sink_table", F.lit("users"))
 
     store = DimensionStore(spark, str(tmp_path))
     store.open([SinkTable("users", ("id", "name"), "id")])
-    store.load("users", spark.createDataFrame([("1", "a"), ("2", "b")], "id STRING, name STRING"), "id")
+    store.load("users", spark.createDataFrame([("1", "a"), ("2", "b")], ["id", "name"]), "id")
     store.merge(changes(("1", 10, 1, "delete", {"id": "1"})), 0)
 
     reopened = DimensionStore(spark, str(tmp_path))

@@ -123,7 +123,11 @@ def test_windows_count_a_device_once_and_set_bad_clocks_aside(spark, run, tmp_pa
     result = run(
         visitor_stats_window_stream,
         LOG_TOPIC,
-        [message(1, record("a")), message(2, record("a", day=1)), message(3, {"common": {"mid": ""}})],
+        [
+            message(1, record("a")),
+            message(2, record("a", day=1)),
+            message(3, {"common": {"mid": ""}}),
+        ],
         [message(4, record("a"), hours=1), message(5, record("b"), hours=1, milliseconds=1)],
     )
 

@@ -118,7 +118,8 @@ def test_the_landed_topic_feeds_the_log_job(spark, source, settings, tmp_path):
 
     (landed,) = tmp_path.glob("output/files/file_day=2024-03-01/*.txt")
     assert landed.read_text() == "".join(f"{value}\n" for _, _, value in LOG)
-    assert tuples(log_split_stream(spark, settings.output), "seq", "pos") == [(1, -1), (2, -1), (2, 0)]
+    messages = log_split_stream(spark, settings.output)
+    assert tuples(messages, "seq", "pos") == [(1, -1), (2, -1), (2, 0)]
 
 
 def test_the_log_job_reads_from_and_publishes_to_kafka(spark, source, settings, kafka):
@@ -153,6 +154,8 @@ def test_a_running_job_picks_up_an_edit_and_creates_its_table(spark, source, set
     settings = replace(
         settings, until_caught_up=False, checkpoint_seconds=1, dimension_schema="edited_live"
     )
+    edit = (1, START + timedelta(hours=1), "order_info", "insert", "hbase", "dim_order", "id")
+    next_order = message(20, change("order_info", "insert", id=6), hours=1)
 
     def wait_for_batch(batch_id: int) -> None:
         deadline = time.monotonic() + 120
@@ -164,9 +167,8 @@ def test_a_running_job_picks_up_an_edit_and_creates_its_table(spark, source, set
         running = pool.submit(db_route_refresh_stream, spark, source, settings)
         try:
             wait_for_batch(0)
-            edit = (1, START + timedelta(hours=1), "order_info", "insert", "hbase", "dim_order", "id")
             add_file(source, "table_process_edits", [edit])
-            add_file(source, CHANGE_TOPIC, [message(20, change("order_info", "insert", id=6), hours=1)])
+            add_file(source, CHANGE_TOPIC, [next_order])
             wait_for_batch(1)
         finally:
             for query in spark.streams.active:
