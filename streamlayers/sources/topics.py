@@ -4,7 +4,8 @@ Jobs only ever compare ``seq``, so a source may use any ordered type for it. The
 thing: a later micro-batch brings only higher values.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from streamlayers.session import configure
 from streamlayers.sources.tables import MESSAGE_SCHEMA
@@ -24,6 +25,21 @@ def folder_stream(
     return reader.parquet(f"{source}/{pattern}")
 
 
+def require_ordered_files(stored: DataFrame) -> None:
+    """Fail unless taking a stored topic's files by age, a few at a time, follows ``seq``."""
+    files = stored.groupBy("_metadata.file_path", "_metadata.file_modification_time").agg(
+        F.min("seq").alias("lowest"), F.max("seq").alias("highest")
+    )
+    # Files of the same age may be taken in any order, so assume the worst one.
+    by_age = Window.orderBy("file_modification_time", F.desc("lowest"))
+    checked = files.withColumn("is_behind", F.col("lowest") < F.lag("highest").over(by_age))
+    if behind := checked.where("is_behind").first():
+        raise ValueError(
+            f"{behind.file_path} may be read after a file with later messages; "
+            "work off this backlog without a batch limit"
+        )
+
+
 def kafka_options(
     brokers: str, topic: str, group: str, start_position: str, records_per_batch: int | None = None
 ) -> dict[str, str]:

@@ -11,6 +11,8 @@ from streamlayers.sources.tables import CHANGE_TOPIC, LOG_TOPIC
 from streamlayers.streaming.runner import StreamJob
 from streamlayers.streaming.settings import BACKLOG, StreamSettings
 
+JOB_NAME = "parsed_layer"
+
 
 def _keep(job: StreamJob, topic: str, parsed: DataFrame) -> DataFrame:
     path = f"{job.output}/{topic}"
@@ -26,7 +28,7 @@ def log_parse_stream(
 
     Returns the columns that identify and classify each message.
     """
-    job = StreamJob(spark, source, settings, "log_parse")
+    job = StreamJob(spark, source, settings, JOB_NAME)
     rows = _keep(job, LOG_TOPIC, parse_records(job.read(LOG_TOPIC), items=True))
     return rows.select("seq", "fault", "mid", "uid", "claimed", "ts", "day", "is_start", "page_id")
 
@@ -38,6 +40,6 @@ def db_parse_stream(
 
     Returns the columns that identify and classify each message.
     """
-    job = StreamJob(spark, source, settings, "db_parse")
+    job = StreamJob(spark, source, settings, JOB_NAME)
     rows = _keep(job, CHANGE_TOPIC, parse_changes(job.read(CHANGE_TOPIC)))
     return rows.select("seq", "fault", "source_table", "operate_type", "ts", "xid", "row_id")

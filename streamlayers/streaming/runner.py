@@ -1,6 +1,7 @@
 """Running a streaming job: its sources and outputs, its checkpoints and its restarts."""
 
 import logging
+import uuid
 from collections.abc import Callable, Sequence
 from time import sleep
 
@@ -15,7 +16,12 @@ from streamlayers.sinks.keyed_table import KeyedTable
 from streamlayers.sinks.tables import publish, read_published
 from streamlayers.sinks.topics import send_to_kafka
 from streamlayers.sources.tables import read_table, spread_for_parsing
-from streamlayers.sources.topics import folder_stream, kafka_options, kafka_stream
+from streamlayers.sources.topics import (
+    folder_stream,
+    kafka_options,
+    kafka_stream,
+    require_ordered_files,
+)
 from streamlayers.storage import Folder, scratch_folder
 from streamlayers.streaming.settings import StreamSettings
 
@@ -23,6 +29,8 @@ log = logging.getLogger(__name__)
 
 BatchWriter = Callable[[DataFrame, int], None]
 
+_CHECKPOINT_ID, _OWNER = "_checkpoint_id", "_owner"
+
 
 class StreamJob:
     """One job's sources, outputs and stages. A stage is a streaming query with a checkpoint."""
@@ -37,6 +45,18 @@ class StreamJob:
         self.seq_type = "STRING" if settings.brokers else "BIGINT"
         # Each layer of stages reads what the layer before it wrote.
         self._layers: list[list[DataStreamWriter]] = [[]]
+        self._claim_output()
+
+    def _claim_output(self) -> None:
+        """Refuse the output of another checkpoint, whose batches would pass for this one's."""
+        checkpoint, output = Folder(self.spark, self.checkpoint), Folder(self.spark, self.output)
+        if not checkpoint.holds(_CHECKPOINT_ID):
+            checkpoint.write_text(_CHECKPOINT_ID, uuid.uuid4().hex)
+        owner = f"{self.name} {checkpoint.read_text(_CHECKPOINT_ID)}"
+        if not output.holds(_OWNER):
+            output.write_text(_OWNER, owner)
+        elif output.read_text(_OWNER) != owner:
+            raise ValueError(f"{self.output} was written by another job or with another checkpoint")
 
     def read(self, topic: str) -> DataFrame:
         """The messages of a raw topic, from Kafka if brokers are set, else from the folder."""
@@ -53,7 +73,10 @@ class StreamJob:
         messages = folder_stream(self.spark, self.source, topic, self.settings.batch_limit)
         from_latest = self.settings.start_position == "latest"
         skipped = self._last_before_start(topic) if from_latest else None
-        return messages if skipped is None else messages.where(F.col("seq") > skipped)
+        is_wanted = F.lit(True) if skipped is None else F.col("seq") > skipped
+        if self.settings.batch_limit:
+            require_ordered_files(read_table(self.spark, self.source, topic).where(is_wanted))
+        return messages.where(is_wanted)
 
     def _last_before_start(self, topic: str) -> int | None:
         try:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlayers.operators.app_log import parse_records, valid
-from streamlayers.operators.sequences import Previous, RunningSum, along
+from streamlayers.operators.sequences import Following, Previous, along
 from streamlayers.operators.skew import lookup
 from streamlayers.operators.visitors import if_claim, repaired_flag
 from streamlayers.sinks.append_log import AppendLog
@@ -24,9 +24,9 @@ def _repaired_log(job: StreamJob) -> AppendLog:
     return job.append_log("repaired", columns)
 
 
-def _first_claim() -> Column:
-    """An aggregate: a group's first claim. One without ``seq`` is older than all records."""
-    return F.min(if_claim(F.struct("seq", "day"))).alias("first")
+def _claim() -> Column:
+    """A claim's place and day. One without ``seq`` is older than all records."""
+    return if_claim(F.struct("seq", "day"))
 
 
 def _as_of_each_record(rows: DataFrame) -> DataFrame:
@@ -63,18 +63,23 @@ def visitor_flag_resume_stream(
     records = read_once(parsed.select("seq", "mid", "claimed", "day"))
     saved_claims = saved.read_stream().selectExpr("mid", "'1' AS claimed", "first_day AS day")
     both = records.unionByName(saved_claims, allowMissingColumns=True)
-    job.add_stage("repair", beside(records, both.groupBy("mid").agg(_first_claim())), write)
+    state = both.groupBy("mid").agg(F.min(_claim()).alias("first"))
+    job.add_stage("repair", beside(records, state), write)
     job.run()
     return output.read()
 
 
 def _with_first_claim_of_spell(rows: DataFrame, idle_us: int) -> DataFrame:
-    """Cut each device's rows into spells at long silences, and add each spell's first claim."""
-    arrival = F.col("arrival_us")
-    gaps = along(rows, ["mid"], ["seq"], previous_us=Previous(arrival))
-    after_silence = arrival - F.col("previous_us") > idle_us
-    spells = along(gaps, ["mid"], ["seq"], spell=RunningSum(after_silence.cast("int")))
-    return lookup(spells, spells.groupBy("mid", "spell").agg(_first_claim()), "mid", "spell")
+    """Add ``first``: the device's first claim since its last long silence, even one yet to come."""
+    arrival, claim = F.col("arrival_us"), _claim()
+    gaps = along(rows, ["mid"], ["seq"], previous_us=Previous(arrival), next_claim=Following(claim))
+    starts_spell = F.isnull("previous_us") | (arrival - F.col("previous_us") > idle_us)
+    # Inside a struct, a spell without any claim still replaces the one before it.
+    spell = F.when(starts_spell, F.struct(F.coalesce(claim, "next_claim").alias("first")))
+    marked = gaps.select(*rows.columns, spell.alias("spell"))
+    carried = along(marked, ["mid"], ["seq"], running_spell=Previous(F.col("spell")))
+    first = F.coalesce("spell", "running_spell")["first"]
+    return carried.select(*rows.columns, first.alias("first"))
 
 
 def visitor_flag_expiring_stream(

@@ -1,6 +1,6 @@
 """Batch boundaries, crashes and restarts change no stream's result."""
 
-from contextlib import suppress
+from contextlib import contextmanager, suppress
 from dataclasses import replace
 
 import pytest
@@ -9,6 +9,9 @@ from pyspark.errors import StreamingQueryException
 from streamlayers.jobs import STREAMING_JOBS
 from streamlayers.sources.tables import CHANGE_TOPIC, LOG_TOPIC
 from streamlayers.specs import has_spec
+from streamlayers.storage import cached
+from streamlayers.streaming import state
+from streamlayers.streaming.log_split import log_split_stream
 from streamlayers.streaming.runner import StreamJob
 from streamlayers.streaming.settings import BACKLOG
 from tests.odd_shop import odd_tables
@@ -53,3 +56,26 @@ def test_result_survives_batches_and_a_crash(spark, tmp_path, monkeypatch, job):
         assert_meets_spec(job, result, source)
     else:
         assert count_rows(result.toArrow()) == count_rows(job(spark, source).toArrow())
+
+
+def test_a_batch_survives_losing_its_cache_and_its_shuffle_files(spark, tmp_path, monkeypatch):
+    context, losses = spark.sparkContext._jsc, []
+
+    @contextmanager
+    def cached_on_a_lost_executor(rows):
+        with cached(rows):
+            for rdd_id in context.getPersistentRDDs():
+                context.env().blockManager().master().removeRdd(rdd_id, True)
+                losses.append(rdd_id)
+            context.env().mapOutputTracker().removeOutputsOnExecutor(context.env().executorId())
+            yield rows
+
+    monkeypatch.setattr(state, "cached", cached_on_a_lost_executor)
+    log = odd_tables(seed=3)[LOG_TOPIC]
+    source = write_tables(tmp_path, ods_base_log=log[:300])
+    add_file(source, LOG_TOPIC, log[300:])
+
+    result = log_split_stream(spark, source, replace(BACKLOG, batch_limit=1))
+
+    assert losses
+    assert_meets_spec(log_split_stream, result, source)

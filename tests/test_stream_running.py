@@ -100,6 +100,25 @@ def test_starting_at_the_latest_position_skips_the_backlog_only_once(spark, sour
     assert tuples(db_change_intake_stream(spark, source, settings), "seq") == [(20,)]
 
 
+def test_an_output_belongs_to_one_job_and_checkpoint(spark, source, settings):
+    StreamJob(spark, source, settings, "first")
+    StreamJob(spark, source, settings, "first")
+
+    with pytest.raises(ValueError, match="another job"):
+        StreamJob(spark, source, settings, "second")
+    with pytest.raises(ValueError, match="another checkpoint"):
+        StreamJob(spark, source, replace(settings, checkpoint=None), "first")
+
+
+def test_files_out_of_order_can_only_be_taken_all_at_once(spark, source):
+    add_file(source, LOG_TOPIC, [message(0, record("a", "1", day=1))])
+
+    with pytest.raises(ValueError, match="part-1.parquet may be read after"):
+        log_split_stream(spark, source, replace(BACKLOG, batch_limit=1))
+    records = log_split_stream(spark, source).where("pos = -1")
+    assert tuples(records, "seq", "is_new") == [(0, "1"), (1, "0"), (2, "1")]
+
+
 def test_an_unknown_start_position_is_refused():
     with pytest.raises(ValueError, match="start position"):
         StreamSettings(start_position="middle")
