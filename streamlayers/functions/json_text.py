@@ -110,6 +110,11 @@ def replace_member(text: Column, path: Sequence[str], value: Column) -> Column:
     return restore_numbers(F.to_json(replaced(F.try_parse_json(protect_numbers(text)), *path)))
 
 
+def nested_object(text: Column, name: str) -> Column:
+    """The JSON of the object in a top-level member."""
+    return restore_numbers(F.from_json(protect_numbers(text), f"{name} STRING")[name])
+
+
 def pick_members(text: Column, path: str, names: Column) -> Column:
     """The object at a JSON path, cut to the members in the array ``names``."""
     members = _members(F.try_parse_json(protect_numbers(text)), path)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamlayers.operators.skew import lookup
-from streamlayers.storage import materialize
+from streamlayers.storage import materialize, write_down
 
 ITERATIONS_PER_CHECKPOINT = 5
 
@@ -41,10 +41,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the alternating star algorithm of Kiveris et al., "Connected Components in MapReduce and
     Beyond" (2014): the edges never multiply, and a chain takes logarithmically many iterations.
     """
-    edges = materialize(edges.distinct())
+    edges = write_down(edges.distinct())
     while not _only_stars(edges):
         edges = materialize(_attach_higher_neighbours(edges).distinct())
-        edges = materialize(_attach_lower_neighbours(edges).distinct())
+        edges = write_down(_attach_lower_neighbours(edges).distinct())
     return edges
 
 
@@ -60,7 +60,7 @@ def ancestors(parents: DataFrame) -> DataFrame:
         onward = reached.withColumnRenamed("node", "via").withColumn("hops", hops + span)
         further = farthest.selectExpr("node", "ancestor AS via").join(onward, "via").drop("via")
         both = reached.unionByName(further)
-        reached = materialize(both.groupBy("node", "ancestor").agg(F.min(hops).alias("hops")))
+        reached = write_down(both.groupBy("node", "ancestor").agg(F.min(hops).alias("hops")))
         span *= 2
     return reached.select("node", "ancestor")
 

@@ -1,7 +1,7 @@
 """Window functions over a key's ordered rows that do not send the whole key to one task."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -9,51 +9,89 @@ from pyspark.sql import functions as F
 from streamlayers.storage import materialize
 
 
-@dataclass(frozen=True)
-class Previous:
-    """The nearest non-null ``value`` on an earlier row."""
+def _rows_before(group: WindowSpec, order: Column) -> WindowSpec:
+    return group.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+
+
+class Running(ABC):
+    """Something that ``along`` carries from row to row, given in three parts."""
+
+    def __init__(self, value: Column):
+        self.value = value
+
+    @abstractmethod
+    def summary(self, order: Column) -> Column:
+        """An aggregate: the one value that a slice of rows counts as to the other slices."""
+
+    @abstractmethod
+    def gather(self, values: Column, group: WindowSpec, order: Column) -> Column:
+        """A window function: what the other rows, or the other slices, hand to this one."""
 
-    value: Column
+    @abstractmethod
+    def combine(self, from_rows: Column, from_slices: Column) -> Column:
+        """A row's result from what it gathered in its own slice and from the others."""
 
-    def of_slice(self, order: Column) -> Column:
+
+class Previous(Running):
+    """The nearest non-null ``value`` on an earlier row."""
+
+    def summary(self, order):
         return F.max_by(self.value, F.when(self.value.isNotNull(), order))
 
-    def over(self, values: Column, group: WindowSpec, order: Column) -> Column:
-        earlier = group.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-        return F.last(values, ignorenulls=True).over(earlier)
+    def gather(self, values, group, order):
+        return F.last(values, ignorenulls=True).over(_rows_before(group, order))
 
-    def combine(self, inside: Column, carried: Column) -> Column:
-        return F.coalesce(inside, carried)
+    def combine(self, from_rows, from_slices):
+        return F.coalesce(from_rows, from_slices)
 
 
-class Following(Previous):
+class Following(Running):
     """The nearest non-null ``value`` on a later row."""
 
-    def of_slice(self, order: Column) -> Column:
+    def summary(self, order):
         return F.min_by(self.value, F.when(self.value.isNotNull(), order))
 
-    def over(self, values: Column, group: WindowSpec, order: Column) -> Column:
-        return super().over(values, group, order.desc())
+    def gather(self, values, group, order):
+        return F.last(values, ignorenulls=True).over(_rows_before(group, order.desc()))
 
+    def combine(self, from_rows, from_slices):
+        return F.coalesce(from_rows, from_slices)
 
-@dataclass(frozen=True)
-class RunningSum:
-    """The sum of ``value`` up to and including the row. Nulls count as zero."""
 
-    value: Column
+class RunningSum(Running):
+    """The sum of ``value`` up to and including the row. Nulls count as zero."""
 
-    def of_slice(self, order: Column) -> Column:
+    def summary(self, order):
         return F.sum(self.value)
 
-    def over(self, values: Column, group: WindowSpec, order: Column) -> Column:
-        return F.sum(values).over(group.orderBy(order).rowsBetween(Window.unboundedPreceding, -1))
+    def gather(self, values, group, order):
+        return F.sum(values).over(_rows_before(group, order))
 
-    def combine(self, inside: Column, carried: Column) -> Column:
-        return F.zeroifnull(carried) + F.zeroifnull(inside) + F.zeroifnull(self.value)
+    def combine(self, from_rows, from_slices):
+        return F.zeroifnull(from_slices) + F.zeroifnull(from_rows) + F.zeroifnull(self.value)
+
+
+def _across_cuts(sliced: DataFrame, columns: dict[str, Running]) -> DataFrame:
+    """What each slice gathers from the others, for the keys that span more than one.
+
+    Only the last key of a slice can run on into the next. So there is at most one such key, and
+    the result has at most two rows, per slice: few enough to broadcast.
+    """
+    cut_keys = sliced.groupBy("_slice").agg(F.max("_key").alias("_key")).select("_key")
+    summaries = (
+        sliced.join(F.broadcast(cut_keys), "_key", "left_semi")
+        .groupBy("_key", "_slice")
+        .agg(*(column.summary(F.col("_order")).alias(name) for name, column in columns.items()))
+    )
+    gathered = (
+        column.gather(F.col(name), Window.partitionBy("_key"), F.col("_slice")).alias(f"_{name}")
+        for name, column in columns.items()
+    )
+    return summaries.select("_key", "_slice", *gathered)
 
 
 def along(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Previous | RunningSum
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Running
 ) -> DataFrame:
     """Add ``columns`` that depend on a row's neighbours among the rows with the same keys.
 
@@ -63,30 +101,22 @@ def along(
     should come from a shuffle or from storage rather than straight from the parser.
     """
     ranged = rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
-    ranged = materialize(ranged)
+    sliced = materialize(ranged)
     packed = {"_key": F.struct(*keys), "_order": F.struct(*order)}
-    in_slice, by_row = Window.partitionBy("_slice", *keys), F.col("_order")
-    in_key, by_slice = Window.partitionBy("_key"), F.col("_slice")
-
-    summaries, carried, results = [], [], []
-    for name, column in columns.items():
-        summary = F.col(f"_{name}")
-        summaries.append(column.of_slice(by_row).alias(f"_{name}"))
-        carried.append(column.over(summary, in_key, by_slice).alias(f"_{name}"))
-        inside = column.over(column.value, in_slice, by_row)
-        results.append(column.combine(inside, summary).alias(name))
-
-    sliced = ranged.withColumns(packed)
-    # Only the last key of a slice can run on into the next, so both broadcasts are bounded by the
-    # number of slices: one key, and at most two summaries, for each.
-    cut_keys = sliced.groupBy("_slice").agg(F.max("_key").alias("_key")).select("_key")
-    at_cuts = sliced.join(F.broadcast(cut_keys), "_key", "left_semi")
-    carry = at_cuts.groupBy("_key", "_slice").agg(*summaries).select("_key", "_slice", *carried)
+    from_slices = F.broadcast(_across_cuts(sliced.withColumns(packed), columns))
+
+    def result(name: str, column: Running) -> Column:
+        in_slice = Window.partitionBy("_slice", *keys)
+        from_rows = column.gather(column.value, in_slice, F.col("_order"))
+        return column.combine(from_rows, F.col(f"_{name}")).alias(name)
 
     n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    one_per_task = ranged.repartitionById(n_tasks, "_slice").withColumns(packed)
-    joined = one_per_task.join(F.broadcast(carry), ["_key", "_slice"], "left")
-    return joined.select(*rows.columns, *results)
+    return (
+        sliced.repartitionById(n_tasks, "_slice")
+        .withColumns(packed)
+        .join(from_slices, ["_key", "_slice"], "left")
+        .select(*rows.columns, *(result(name, column) for name, column in columns.items()))
+    )
 
 
 def as_of(

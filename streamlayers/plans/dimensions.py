@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamlayers.functions.json_text import pick_members
+from streamlayers.functions.json_text import nested_object
 from streamlayers.functions.names import partition_name
 from streamlayers.operators.changes import (
     cell,
@@ -125,7 +125,7 @@ def source_table_mirror(spark: SparkSession, source: str, output: str | None = N
 
     A row is its last change in change order, unless that is a delete.
     """
-    payload = pick_members(F.col("value"), "$.data", F.map_keys("data")).alias("payload")
+    payload = nested_object(F.col("value"), "data").alias("payload")
     current = (
         row_changes(all_changes(spark, source))
         .withColumn("change", F.struct("ts", "seq", "operate_type", payload))

@@ -45,6 +45,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def write_down(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as a Parquet table, so that Spark learns its true size.
+
+    A checkpoint keeps the estimated size of the plan behind it. In a loop of self-joins that
+    estimate is squared each time, until computing it takes longer than the joins do.
+    """
+    path = scratch_folder(rows.sparkSession, "rows")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached while several outputs are written from them."""

@@ -46,10 +46,10 @@ def raw_log_landing_stream(
     job.run()
 
     sent = spark.read.schema(MESSAGE_SCHEMA).parquet(topic)
-    lines = spark.read.schema("value STRING, file_day STRING").text(files, lineSep="\n")
-    return sent.selectExpr("'topic' AS sink", "CAST(NULL AS STRING) AS file_day", "value").union(
-        lines.selectExpr("'file' AS sink", "file_day", "value")
-    )
+    # The path tells the day even before the first file has made it a partition column.
+    file_day = F.regexp_extract("_metadata.file_path", r"/file_day=([^/]+)/[^/]+$", 1)
+    lines = spark.read.text(files, lineSep="\n").select(F.lit("file"), file_day, "value")
+    return sent.selectExpr("'topic' AS sink", "NULL AS file_day", "value").union(lines)
 
 
 def log_split_stream(

@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
@@ -11,7 +12,8 @@ from tests.warehouse import write_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
-        SparkSession.builder.master("local[2]")
+        SparkSession.builder.master("local[4]")
+        .config("spark.default.parallelism", "2")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
@@ -46,9 +48,34 @@ def set_conf(spark):
             spark.conf.set(key, value)
 
 
+@pytest.fixture(scope="module")
+def workers():
+    with ThreadPoolExecutor(4) as pool:
+        yield pool, {}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def side_by_side(request, workers):
+    """Run a test's check for all its selected jobs at once, and wait for this case's outcome.
+
+    On small tables a job mostly waits for planning, so several fit into the same time.
+    """
+    pool, started = workers
+
+    def run(check) -> None:
+        if request.node not in started:
+            for case in request.session.items:
+                if case.function is request.function:
+                    started[case] = pool.submit(check, case.callspec.params["job"])
+        started[request.node].result()
+
+    return run
+
+
 @pytest.fixture(scope="session")
 def small_shop() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -1,6 +1,7 @@
 """The general operators against brute force."""
 
 import random
+import re
 from itertools import groupby
 
 import numpy as np
@@ -97,6 +98,14 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     assert tuples(result) == sorted(expected)
 
 
+def test_components_do_not_compound_size_estimates(spark, capsys):
+    result = connected_components(spark.range(30).selectExpr("id + 1 AS high", "id AS low"))
+
+    result.explain("cost")
+
+    assert re.search(r"sizeInBytes=[\d.]+ (B|KiB)", capsys.readouterr().out)
+
+
 def test_ancestors_reach_any_depth_and_stop_at_loops(spark):
     parents = [(n, n + 1) for n in range(20)] + [(50, 51), (51, 52), (52, 51)]
 

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from streamlayers.functions.json_text import mentions, pick_members, shape_of
+from streamlayers.functions.json_text import mentions, nested_object, pick_members, shape_of
 from streamlayers.operators.app_log import parse_records, split_inputs, split_messages, valid
 from streamlayers.operators.changes import clean, parse_changes
 from streamlayers.operators.visitors import write_flag_back
@@ -170,12 +170,14 @@ def test_split_messages_keep_every_other_member_as_written(spark):
         assert load(row.value) == expected, sent[row.seq]
 
 
-def test_picked_members_keep_their_kind_and_digits(spark):
+def test_payloads_keep_their_members_kinds_and_digits(spark):
+    whole = nested_object(F.col("value"), "data")
     picked = pick_members(F.col("value"), "$.data", F.lit(["id", "weight"]))
     changes = clean(parse_changes(variations(spark, CHANGE)))
 
-    for value, payload in changes.select("value", picked).collect():
+    for value, whole_row, payload in changes.select("value", whole, picked).collect():
         data = load(value)["data"]
+        assert load(whole_row) == data
         assert load(payload) == {name: data[name] for name in ("id", "weight") if name in data}
 
 

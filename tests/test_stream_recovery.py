@@ -1,6 +1,6 @@
 """Batch boundaries, crashes and restarts change no stream's result."""
 
-from contextlib import contextmanager, suppress
+from contextlib import contextmanager
 from dataclasses import replace
 
 import pytest
@@ -17,45 +17,61 @@ from streamlayers.streaming.settings import BACKLOG
 from tests.odd_shop import odd_tables
 from tests.warehouse import add_file, assert_meets_spec, count_rows, write_tables
 
+CRASH = "simulated crash"
 
-def crash_after_writing(monkeypatch, fatal_batch: int) -> None:
-    """Fail at the worst moment: after a batch's outputs are written, before it is committed."""
-    add_stage = StreamJob.add_stage
+
+@pytest.fixture(scope="module")
+def crashing_stages():
+    """Make each stage fail once, at the worst moment: between writing a batch and committing it."""
+    add_stage, crashed = StreamJob.add_stage, set()
 
     def add_crashing_stage(job, name, rows, write):
         def write_and_crash(batch, batch_id):
             write(batch, batch_id)
-            if batch_id == fatal_batch:
-                raise RuntimeError("simulated crash")
+            if batch_id == 1 and (job.output, name) not in crashed:
+                crashed.add((job.output, name))
+                raise RuntimeError(CRASH)
 
         add_stage(job, name, rows, write_and_crash)
 
-    monkeypatch.setattr(StreamJob, "add_stage", add_crashing_stage)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(StreamJob, "add_stage", add_crashing_stage)
+        yield
 
 
-@pytest.mark.parametrize("job", STREAMING_JOBS)
-def test_result_survives_batches_and_a_crash(spark, tmp_path, monkeypatch, job):
-    tables = odd_tables(seed=2)
-    topics = {topic: tables.pop(topic) for topic in (LOG_TOPIC, CHANGE_TOPIC)}
-    source = write_tables(tmp_path / "source", **tables, **{t: r[:230] for t, r in topics.items()})
-    settings = replace(BACKLOG, output=str(tmp_path / "output"), batch_limit=1, fold_every=1)
+def run_to_the_end(job, spark, source: str, output):
+    """Start a job afresh after each simulated crash, with one file per micro-batch."""
+    settings = replace(BACKLOG, output=str(output), batch_limit=1, fold_every=1)
+    while True:
+        try:
+            return job(spark, source, settings)
+        except StreamingQueryException as failure:
+            if CRASH not in str(failure):
+                raise
 
-    def deliver(part: slice) -> None:
-        for topic, rows in topics.items():
-            add_file(source, topic, rows[part][::-1])
 
-    deliver(slice(230, 470))
-    with monkeypatch.context() as patch, suppress(StreamingQueryException):
-        crash_after_writing(patch, fatal_batch=1)
-        job(spark, source, settings)
+@pytest.mark.parametrize("job", STREAMING_JOBS)
+def test_result_survives_batches_crashes_and_a_stop(
+    spark, tmp_path, crashing_stages, side_by_side, job
+):
+    def check(job) -> None:
+        folder = tmp_path / job.__name__
+        tables = odd_tables(seed=2)
+        topics = {topic: tables[topic] for topic in (LOG_TOPIC, CHANGE_TOPIC)}
+        at_first = {topic: rows[:230] for topic, rows in topics.items()}
+        source = write_tables(folder / "source", **tables | at_first)
+
+        for delivery in (slice(230, 470), slice(470, None)):
+            for topic, rows in topics.items():
+                add_file(source, topic, rows[delivery][::-1])
+            result = run_to_the_end(job, spark, source, folder / "output")
 
-    deliver(slice(470, None))
-    result = job(spark, source, settings)
+        if has_spec(job):
+            assert_meets_spec(job, result, source)
+        else:
+            assert count_rows(result.toArrow()) == count_rows(job(spark, source).toArrow())
 
-    if has_spec(job):
-        assert_meets_spec(job, result, source)
-    else:
-        assert count_rows(result.toArrow()) == count_rows(job(spark, source).toArrow())
+    side_by_side(check)
 
 
 def test_a_batch_survives_losing_its_cache_and_its_shuffle_files(spark, tmp_path, monkeypatch):
@@ -72,10 +88,10 @@ def test_a_batch_survives_losing_its_cache_and_its_shuffle_files(spark, tmp_path
 
     monkeypatch.setattr(state, "cached", cached_on_a_lost_executor)
     log = odd_tables(seed=3)[LOG_TOPIC]
-    source = write_tables(tmp_path, ods_base_log=log[:300])
+    source = write_tables(tmp_path / "source", ods_base_log=log[:300])
     add_file(source, LOG_TOPIC, log[300:])
 
-    result = log_split_stream(spark, source, replace(BACKLOG, batch_limit=1))
+    result = run_to_the_end(log_split_stream, spark, source, tmp_path / "output")
 
     assert losses
     assert_meets_spec(log_split_stream, result, source)
