@@ -77,10 +77,11 @@ class ClickModel:
 def display_click_model(
     spark: SparkSession, source: str, output: str | None = None, test_days: int = 3
 ) -> DataFrame:
-    """Learn the chance that a display is clicked, and score the most recent displays.
+    """Fit the click model, which tells what is worth displaying where, and test it.
 
-    The displays of the log's last ``test_days`` arrival days are held out and scored. The model is
-    saved as ``<output>/model``, from where ``ClickModel.load`` can score later records.
+    The displays of the log's last ``test_days`` arrival days are held out, and returned with their
+    scores. The model is saved as ``<output>/model``, from where ``ClickModel.load`` can score later
+    records.
     """
     output = output_folder(spark, output)
     is_test = days_between(arrival_day(), last_arrival_day(spark, source)) < test_days

@@ -30,6 +30,8 @@ PRIOR_VIEWS = 300
 # more views than a shard holds takes part as several.
 VIEWS_PER_BLOCK = 250_000
 VIEWS_PER_SHARD = 10_000
+# Each of its tasks also keeps a buffer for every pair of blocks.
+MAX_BLOCKS = 512
 # A device that has seen many items walks its ranking in stretches of this length, side by side.
 RANKS_PER_STRETCH = 1000
 SEED = 7
@@ -57,7 +59,7 @@ def _device_tastes(seen: DataFrame, n_views: int, tastes: int) -> DataFrame:
     if not n_views:
         return all_alike
     ratings = _ratings(seen)
-    blocks = n_views // VIEWS_PER_BLOCK + 2
+    blocks = min(n_views // VIEWS_PER_BLOCK + 2, MAX_BLOCKS)
     als = ALS(implicitPrefs=True, rank=16, regParam=5.0, alpha=30.0, maxIter=6, seed=SEED)
     factors = als.setNumBlocks(blocks).fit(ratings).userFactors
     vectors = factors.select(F.col("id").alias("user"), array_to_vector("features").alias("raw"))

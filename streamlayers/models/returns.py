@@ -77,10 +77,11 @@ def new_visitor_return_model(
     return_days: int = 3,
     test_days: int = 4,
 ) -> DataFrame:
-    """Predict from a new device's first day whether it comes back within ``return_days``.
+    """Spot newcomers who are likely to be lost, while there is still time to win them back.
 
-    The last ``test_days`` cohorts whose outcome is already known are held out and scored by a
-    logistic regression on the earlier ones. It is saved as ``<output>/model``.
+    ``p_return`` is the chance of a return within ``return_days``. The last ``test_days`` cohorts
+    whose outcome is already known are held out and scored by a logistic regression on the earlier
+    ones. It is saved as ``<output>/model``.
     """
     output = output_folder(spark, output)
     devices = materialize(first_days(valid_records(spark, source), return_days))

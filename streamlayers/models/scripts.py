@@ -66,9 +66,9 @@ def score_devices(records: DataFrame) -> DataFrame:
 def scripted_device_detect(
     spark: SparkSession, source: str, output: str | None = None, threshold: float = 0.5
 ) -> DataFrame:
-    """Score every device from 0 to 1 by how machine-like it browses.
+    """Tell bots from shoppers, with a score from 0 to 1 for every device.
 
-    Visitor counts can leave out the devices marked ``is_scripted``, which reach ``threshold``.
+    Reports can leave out the devices marked ``is_scripted``, which reach ``threshold``.
     """
     scores = score_devices(valid_records(spark, source))
     marked = scores.withColumn("is_scripted", F.col("score") >= threshold)

@@ -31,7 +31,7 @@ def _last_write(column: str) -> Column:
 
 
 def dim_patch_merge(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Merge changes into the user dimension by column, so partial updates keep the other cells.
+    """Bring the user dimension up to date from a feed whose updates may carry only some columns.
 
     An update writes the columns that it names; an insert writes all of them, and a delete clears
     all of them. Each cell is therefore its last write, which one aggregation finds.
@@ -53,9 +53,10 @@ def dim_patch_merge(spark: SparkSession, source: str, output: str | None = None)
 
 
 def dim_full_load_merge(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Merge a full load of the user table into the dimension, and tell what it did to each row.
+    """Heal the user dimension from a full load, and show how far it had drifted.
 
-    A load may stop early, so a row that it lacks is kept.
+    Each row's ``action`` is ``added``, ``corrected``, ``confirmed`` or ``untouched``. A load may
+    stop early, so a row that it lacks is kept.
     """
     loaded_rows = (
         of_type(row_changes(all_changes(spark, source), "user_info"), "bootstrap-insert")
@@ -82,10 +83,10 @@ def dim_full_load_merge(spark: SparkSession, source: str, output: str | None = N
 
 
 def dim_user_history(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Build the user dimension's version history, with validity ranges in epoch seconds.
+    """Record what each user's level, nickname and gender were at any time, as a type 2 dimension.
 
-    A version starts when level, nickname or gender changes and ends with the next one or with a
-    delete. A stored row is the first version and has no start.
+    A version starts when one of them changes and ends with the next version or with a delete. Times
+    are epoch seconds, the end exclusive. A stored row is the first version and has no start.
     """
     # The outer struct tells a deleted user, whose tracked values are null, from no earlier row.
     tracked = F.when(~is_delete(), F.struct(*map(cell, TRACKED_USER_COLUMNS)))
@@ -121,9 +122,9 @@ def dim_user_history(spark: SparkSession, source: str, output: str | None = None
 
 
 def source_table_mirror(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Rebuild the current rows of every source table as JSON, whatever their columns.
+    """Reconstruct the shop's database as the change feed tells it, without needing any rules.
 
-    A row is its last change in change order, unless that is a delete.
+    A row is the JSON data of its last change in change order, unless that is a delete.
     """
     payload = nested_object(F.col("value"), "data").alias("payload")
     current = (
@@ -140,7 +141,7 @@ def source_table_mirror(spark: SparkSession, source: str, output: str | None = N
 
 
 def db_column_audit(spark: SparkSession, source: str) -> DataFrame:
-    """Turn updates into an audit trail: one row per changed column, with both of its values.
+    """Answer what was changed, when, and from what to what, one column of one update per row.
 
     Only the columns that an update names among its earlier values count, and resends count once.
     """

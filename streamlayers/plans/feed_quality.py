@@ -35,10 +35,10 @@ def _lag_counts(topic: str, rows: DataFrame, sent_ms: Column) -> DataFrame:
 
 
 def arrival_lag_report(spark: SparkSession, source: str) -> DataFrame:
-    """Measure how late messages reach both topics each day, to choose waiting times downstream.
+    """Show how long a stream has to wait for stragglers, per topic and day of arrival.
 
-    The quantiles are exact. They are read off a running count over the distinct lags, so that no
-    task has to hold a whole day.
+    Lag is arrival time less the message's own time. The quantiles are exact. They are read off a
+    running count over the distinct lags, so that no task has to hold a whole day.
     """
     keys = ["topic", "arrival_day"]
     of_records = _lag_counts(LOG_TOPIC, valid_records(spark, source), F.col("ts"))
@@ -80,7 +80,7 @@ def _children(nodes: DataFrame) -> DataFrame:
 
 
 def log_field_profile(spark: SparkSession, source: str) -> DataFrame:
-    """Discover the raw log's actual schema: every member path, its JSON kinds and their counts.
+    """Find out what the apps really send, as a count of each JSON path and kind in the log.
 
     Records are first counted by shape, which is their text with all values blanked out. Only the
     distinct shapes are parsed and then taken apart, one level of nesting at a time.
@@ -144,10 +144,10 @@ def landing_topic_reconcile(spark: SparkSession, source: str) -> DataFrame:
 
 
 def db_schema_drift(spark: SparkSession, source: str) -> DataFrame:
-    """Compare the columns that source tables send with those that the rules list.
+    """Notice when the shop's database and the routing rules have grown apart.
 
-    A column is ``listed`` if it is both, ``dropped`` if no rule keeps it, and ``never_seen`` if
-    only a rule knows it.
+    A column is ``listed`` if changes carry it and a rule keeps it, ``dropped`` if no rule keeps it,
+    and ``never_seen`` if only a rule knows it.
     """
     keys = ["source_table", "column_name"]
     seen = (

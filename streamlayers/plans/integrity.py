@@ -23,7 +23,11 @@ FOREIGN_KEYS = (
 
 
 def db_transaction_check(spark: SparkSession, source: str) -> DataFrame:
-    """Find transactions that arrived without their commit, or with a gap before it."""
+    """Use transactions as a checksum on the change feed: each must arrive with all its changes.
+
+    A transaction is reported as ``no_commit`` if its last change is missing, and as ``gap`` if one
+    before that is. A dirty change counts as missing.
+    """
     places = materialize(
         clean(all_changes(spark, source))
         .dropna(subset=["xid", "xoffset"])
@@ -103,10 +107,10 @@ def _pointers() -> Column:
 
 
 def fact_orphan_check(spark: SparkSession, source: str) -> DataFrame:
-    """Find facts that arrive before the order or dimension row they point at, or without one.
+    """Check the facts' foreign keys in arrival order, as a streaming join would meet them.
 
-    Each foreign key of a row's first insert is checked, and reported as ``null_key``, as ``late``
-    with the arrival of its parent, or as ``missing``.
+    A key of a row's first insert is sound if its parent is stored or has already arrived. Any other
+    is reported as ``null_key``, as ``late`` with the arrival of its parent, or as ``missing``.
     """
     parent_tables = sorted({parent for _, _, parent in FOREIGN_KEYS})
     tables = sorted({child for child, _, _ in FOREIGN_KEYS}.union(parent_tables))

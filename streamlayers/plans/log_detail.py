@@ -18,6 +18,7 @@ from streamlayers.operators.app_log import (
 from streamlayers.operators.visitors import first_visits, repair_flags, write_flag_back
 from streamlayers.sinks.tables import output_folder, publish
 from streamlayers.sources.feeds import all_records, valid_records
+from streamlayers.sources.log_files import read_text_files
 from streamlayers.sources.tables import read_table
 from streamlayers.storage import cached, run_together
 
@@ -67,16 +68,24 @@ def log_quarantine_recover(
 
 
 def log_split_backfill(
-    spark: SparkSession, source: str, output: str | None = None, zone: str = "UTC"
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    zone: str = "UTC",
+    text_files: str | None = None,
 ) -> DataFrame:
-    """Rebuild start, page and display messages from the collectors' daily files.
+    """Redo the log split from the daily archive, for history that has left the raw topic.
 
-    This recovers history that the raw topic no longer holds. A line that was shipped twice counts
-    once, arrival order is file day, collector, line, and faulty lines go to a quarantine.
+    The lines come from the ``app_log_files`` table, where one shipped twice counts once, or from
+    the plain files below ``text_files``. Arrival order is file day, collector, line. Faulty lines
+    go to a quarantine.
     """
     output = output_folder(spark, output)
     position = ["collector", "file_day", "line_no"]
-    lines = read_table(spark, source, "app_log_files").distinct()
+    if text_files:
+        lines = read_text_files(spark, text_files)
+    else:
+        lines = read_table(spark, source, "app_log_files").distinct()
     with cached(split_inputs(parse_records(lines, zone, items=True), *position)) as records:
         visits = first_visits(records, F.struct("file_day", "collector", "line_no"), zone)
         messages = split_messages(write_flag_back(repair_flags(valid(records), visits)), *position)
@@ -90,7 +99,10 @@ def log_split_backfill(
 
 
 def start_log_detail(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Build the typed table of app launches, by day, with the repaired new-visitor flag."""
+    """Give analysts app launches as a table: who started the app, how, and how long it took.
+
+    One row per start record, resends included, with the repaired flag. The table is divided by day.
+    """
     records = valid_records(spark, source)
     starts = records.where(mentions("start")).where("is_start")
     table = repair_flags(starts, first_visits(records)).select(
@@ -100,7 +112,10 @@ def start_log_detail(spark: SparkSession, source: str, output: str | None = None
 
 
 def page_log_detail(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Build the typed table of page views, by day, with the repaired new-visitor flag."""
+    """Give analysts page views as a table: who saw which page, coming from where, for how long.
+
+    One row per page record, resends included, with the repaired flag. The table is divided by day.
+    """
     records = valid_records(spark, source)
     table = repair_flags(records.where("NOT is_start"), first_visits(records)).selectExpr(
         *VISITOR_COLUMNS,
@@ -115,7 +130,11 @@ def page_log_detail(spark: SparkSession, source: str, output: str | None = None)
 
 
 def display_log_detail(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Build the typed table of displays, by day, each with the page and device that showed it."""
+    """Give analysts displays as a table: which item was shown to whom, where and when.
+
+    Unlike a message on the display topic, a row carries its record's device and time. The table is
+    divided by day.
+    """
     records = valid_records(spark, source, items=True).where(mentions("displays"))
     table = explode_displays(records).select(
         "seq", "pos", "ts", "day", "mid", "uid", "page_id", "item", "display_type", "display_order"

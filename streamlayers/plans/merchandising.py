@@ -18,7 +18,7 @@ from streamlayers.storage import materialize
 
 
 def display_click_through(spark: SparkSession, source: str) -> DataFrame:
-    """Compute click-through rates by page, display type and position.
+    """Show which display slots earn clicks. A slot is a page, a display type and a position.
 
     A display is clicked if its own record clicks its item. Resent records count once.
     """
@@ -32,7 +32,7 @@ def display_click_through(spark: SparkSession, source: str) -> DataFrame:
 
 
 def search_keyword_stats(spark: SparkSession, source: str) -> DataFrame:
-    """Count the words searched for each day, and the searches among them that led to a click.
+    """Show what shoppers look for each day, word by word, and whether they find something to click.
 
     Words end at white space, only the letters A to Z are folded to lower case, and a word counts
     once per search.
@@ -54,7 +54,7 @@ def search_keyword_stats(spark: SparkSession, source: str) -> DataFrame:
 
 
 def item_daily_stats(spark: SparkSession, source: str) -> DataFrame:
-    """Combine both feeds into daily figures per item, from displays down to refunds.
+    """Put each item's daily attention, from the app log, next to its sales and refunds.
 
     The two feeds are stacked and summed in one aggregation, so hot items need no join.
     """
@@ -109,10 +109,10 @@ def _sales_by_category(spark: SparkSession, source: str) -> DataFrame:
 
 
 def category_sales_rollup(spark: SparkSession, source: str) -> DataFrame:
-    """Roll order lines up the category tree, so that a category includes all those below it.
+    """Total the sales of every category together with all its subcategories.
 
     Lines are summed per category before they meet the tree. A chain of parents ends at an unknown
-    category or where it loops.
+    category or where it loops; ``in_loop`` marks the categories whose parents need fixing.
     """
     categories = read_table(spark, source, "dim_base_category")
     known = categories.selectExpr("id AS ancestor")
@@ -146,9 +146,10 @@ def item_browse_rank(
     iterations: int = 20,
     damping: float = 0.85,
 ) -> DataFrame:
-    """Rank items by PageRank over visitors' steps from one item page to the next.
+    """Find the hubs of the catalogue: the items at which browsing tends to arrive.
 
-    A step is two consecutive views of different items on one device, within the gap.
+    The score is PageRank over visitors' steps. A step is two consecutive views of different items
+    on one device, within the gap.
     """
     views = valid_records(spark, source).where(mentions(ITEM_PAGE) & is_item_view())
     timed = materialize(views.where("ts IS NOT NULL").select("mid", "ts", "seq", "page_item"))

@@ -45,9 +45,11 @@ def _money_per_order(changes: DataFrame) -> DataFrame:
 
 
 def order_lifecycle(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Build one row per order: its status, when it reached each stage, what was paid and refunded.
+    """Condense all changes of an order into an accumulating snapshot, for lead times and revenue.
 
-    An order whose last change is a delete is left out; one whose insert was lost is kept.
+    A row holds the latest status and total, when each stage was first reached, and the sums paid
+    and refunded. An order whose last change is a delete is left out; one whose insert was lost is
+    kept.
     """
     changes = all_changes(spark, source)
     steps = row_changes(changes, "order_info").select(
@@ -101,10 +103,10 @@ def _item_versions(changes: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def order_line_as_of(spark: SparkSession, source: str) -> DataFrame:
-    """Give each order line the list price and category that its item had at the time.
+    """Work out each order line's discount against the catalogue as it stood at that moment.
 
-    ``origin`` tells whether they come from a ``change`` or the ``stored`` row, or whether the item
-    was ``deleted`` or ``unknown``.
+    ``origin`` tells whether list price and category come from a ``change`` or the ``stored`` row,
+    or whether the item was ``deleted`` or ``unknown``.
     """
     changes = all_changes(spark, source)
     lines = first_inserts(changes, ["order_detail"], cell("sku_id"), amount("price_cents"))
@@ -142,7 +144,11 @@ def _user_clicks(records: DataFrame) -> DataFrame:
 
 
 def order_click_attribution(spark: SparkSession, source: str, hours: int = 24) -> DataFrame:
-    """Credit each order line to the buyer's last click on its item in the hours before."""
+    """Trace sales back to the page and kind of display that led to them, by last click.
+
+    An order line is credited to its buyer's last click on the item within ``hours`` before it.
+    Lines without such a click are returned too.
+    """
     changes = all_changes(spark, source)
     orders = first_inserts(changes, ["order_info"], cell("user_id"))
     lines = first_inserts(changes, ["order_detail"], cell("order_id"), cell("sku_id"))
@@ -182,9 +188,10 @@ def _users_of_new_devices(records: DataFrame) -> DataFrame:
 
 
 def channel_conversion(spark: SparkSession, source: str, days: int = 7) -> DataFrame:
-    """Show per install channel how many new devices sign in, and how many order within a week.
+    """Judge install channels by what their new devices go on to do: sign in, and order.
 
-    Each device and user is matched only with that user's next order, never with all of them.
+    A device converts if any of its users orders within ``days`` of its first claim. Each device and
+    user is matched only with that user's next order, never with all of them.
     """
     order_times = (
         first_inserts(all_changes(spark, source), ["order_info"], cell("user_id"))

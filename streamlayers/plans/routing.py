@@ -37,7 +37,11 @@ log = logging.getLogger(__name__)
 
 
 def route_config_load(spark: SparkSession, source: str, camel: bool = True) -> DataFrame:
-    """Load the rule in force for each source table and operation, with camel-case names."""
+    """Show the routing as the jobs see it: one rule per source table and operation.
+
+    Columns get camel-case names, for applications that map them to objects, unless ``camel`` is
+    off. An empty rules table is an error.
+    """
     rules = rules_in_force(require_rules(spark, source))
     return rules.toDF(*map(camel_case, rules.columns)) if camel else rules
 
@@ -59,7 +63,10 @@ def _rule_problems() -> dict[str, Column]:
 
 
 def route_config_check(spark: SparkSession, source: str) -> DataFrame:
-    """List every mistake in the routing rules that would lose or misroute changes."""
+    """Lint the routing rules, since a typo in them silently sends changes nowhere.
+
+    Returns one row per rule and problem, for superseded rules too. No rows means all is well.
+    """
     problems = _rule_problems()
     return (
         interpret(read_rules(spark, source))
@@ -73,7 +80,7 @@ def route_config_check(spark: SparkSession, source: str) -> DataFrame:
 def dim_table_setup(
     spark: SparkSession, source: str, output: str | None = None, dimension_schema: str | None = None
 ) -> DataFrame:
-    """Create the dimension tables that the rules call for, and return their columns.
+    """Prepare the dimension store for a deployment, and return the columns of its tables.
 
     The earliest insert rule of a table defines it. A table whose key is not among its columns is
     skipped with a warning, and tables that exist are left as they are.
@@ -113,10 +120,10 @@ def dim_table_setup(
 
 
 def fact_tables_backfill(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Rebuild every fact and analytic table, each with its own columns, by arrival day.
+    """Replay the retained changes into fresh fact and analytic tables, divided by arrival day.
 
-    The changes are parsed and routed once, into a staging table divided by rule, so each sink
-    table reads only its own rows. Returns the written tables cell by cell.
+    The changes are parsed and routed once, into a staging table divided by rule, so each sink table
+    reads only its own rows. Returns the written tables cell by cell.
     """
     output = output_folder(spark, output)
     in_force = interpret(rules_in_force(require_rules(spark, source)))
@@ -161,10 +168,10 @@ def fact_tables_backfill(spark: SparkSession, source: str, output: str | None =
 
 
 def db_change_quarantine(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Collect every change that reaches no sink, by reason, so that it can be fixed and replayed.
+    """Gather what routing loses, with the raw text, for repair and replay.
 
     The reason is the first that applies: ``not_json``, ``no_table``, ``no_data``, ``empty_data``,
-    ``unrouted`` or ``no_key``.
+    ``unrouted`` or ``no_key``. The table is divided by it.
     """
     decided = route(all_changes(spark, source), rules_in_force(read_rules(spark, source)))
     lost = decided.where("outcome != 'routed'").select("seq", "reason", *PAIR, "value")

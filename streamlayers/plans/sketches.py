@@ -28,9 +28,10 @@ def devices_between(summaries: DataFrame, first_day: str, last_day: str) -> Data
 def rolling_devices_approx(
     spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:
-    """Estimate each channel's daily and seven-day devices from stored HyperLogLog sketches.
+    """Count each channel's daily and weekly active devices, to within a few percent.
 
-    The sketches go to ``device_summaries``, from which ``devices_between`` answers other ranges.
+    One HyperLogLog sketch per day and channel goes to ``device_summaries``, from which
+    ``devices_between`` answers any other range of days without reading the log again.
     """
     # The sketch would skip an empty id, which is a device too; its hash it counts.
     sketch = F.hll_sketch_agg(F.xxhash64("mid"), DEVICE_SKETCH_BITS)
@@ -57,7 +58,10 @@ def rolling_devices_approx(
 
 
 def page_dwell_quantiles_approx(spark: SparkSession, source: str) -> DataFrame:
-    """Estimate the median and the tail of the time spent on each page, per day."""
+    """Show how long visitors typically stay on each page, and how long the slowest do, by day.
+
+    Apps left open make means useless, so the report gives quantiles. Counts and maxima are exact.
+    """
     views = valid_records(spark, source).where(mentions("during_ms")).where("NOT is_start")
     cuts = F.percentile_approx("during_ms", list(DWELL_QUANTILES.values()), QUANTILE_ACCURACY)
     return (
@@ -72,10 +76,10 @@ def page_dwell_quantiles_approx(spark: SparkSession, source: str) -> DataFrame:
 
 
 def hot_devices_approx(spark: SparkSession, source: str, percent: float = 1.0) -> DataFrame:
-    """Find the devices that send at least ``percent`` of the log.
+    """Expose placeholder ids and runaway clients: devices with at least ``percent`` of the log.
 
-    Each task counts its own rows first, so only one number per device and task is shuffled. That
-    is cheap enough to need no sketch, and the counts come out exact.
+    Each task counts its own rows first, so only one number per device and task is shuffled. That is
+    cheap enough to need no sketch, and the counts come out exact.
     """
     records = valid_records(spark, source)
     counts = materialize(records.groupBy("mid").agg(F.count("*").alias("n_records")))

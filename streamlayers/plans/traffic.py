@@ -17,9 +17,10 @@ FUNNEL_PAGES = (ITEM_PAGE, "cart", "checkout", "payment")
 
 
 def daily_visitors(spark: SparkSession, source: str) -> DataFrame:
-    """Report each day's active, new and returning devices, with users, launches and page views.
+    """Give the shop's headline traffic figures for each day.
 
-    New goes by the repaired flag; ``claimed_new_devices`` shows what the apps themselves said.
+    New and returning devices go by the repaired flag; ``claimed_new_devices`` shows what the apps
+    themselves said. Resent records count as launches and page views.
     """
     # One scan yields a row per device and day, and a row per user and day.
     actors = (
@@ -64,11 +65,11 @@ def _sum_up(parts: DataFrame, *keys: Column | str) -> DataFrame:
 
 
 def visit_sessions(spark: SparkSession, source: str, gap_minutes: int = 30) -> DataFrame:
-    """Cut each device's records into visits at pauses longer than the gap, and sum up each visit.
+    """Describe every visit: when it began and ended, on which pages, and how much happened.
 
-    Records are first reduced to slots as long as the gap, inside which no visit can end. Only the
-    slots are then put in order: 48 a day at the default gap, however busy the device is. Resent
-    records count once.
+    A pause longer than the gap ends a visit, and resent records count once. Records are first
+    reduced to slots as long as the gap, inside which no visit can end. Only the slots are then put
+    in order: 48 a day at the default gap, however busy the device is.
     """
     gap_ms = gap_minutes * MINUTE_MS
     timed = valid_records(spark, source).where("ts IS NOT NULL")
@@ -97,7 +98,7 @@ def visit_sessions(spark: SparkSession, source: str, gap_minutes: int = 30) -> D
 
 
 def page_transitions(spark: SparkSession, source: str) -> DataFrame:
-    """Count moves from page to page for a flow chart. A null ``from_page`` is entering the app.
+    """Show where visitors go next from each page. A null ``from_page`` is entering the app.
 
     ``share`` is a move's part of all moves from its page. Resent records count once.
     """
@@ -121,11 +122,12 @@ def page_transitions(spark: SparkSession, source: str) -> DataFrame:
 
 
 def purchase_funnel(spark: SparkSession, source: str) -> DataFrame:
-    """Count new and returning devices through item page, cart, checkout and payment, by day.
+    """Show where shoppers drop out between viewing an item and paying, per day and kind of visitor.
 
-    A step counts only strictly after the one before. The day's first item view and last payment
-    leave the most room between them, so a single join of carts and checkouts to these two times
-    decides all four steps, without putting any device's records in order.
+    The steps are item page, cart, checkout and payment, each strictly after the one before. The
+    day's first item view and last payment leave the most room between them, so a single join of
+    carts and checkouts to these two times decides all four steps, without putting any records in
+    order.
     """
     keys = ["mid", "day"]
     ts = F.col("ts")
@@ -167,9 +169,10 @@ def purchase_funnel(spark: SparkSession, source: str) -> DataFrame:
 
 
 def new_visitor_retention(spark: SparkSession, source: str, days: int = 7) -> DataFrame:
-    """Show what share of each day's new devices comes back on each of the following days.
+    """Draw the retention curve of each daily cohort of new devices, for its first ``days`` days.
 
-    Days after the end of the log are left out rather than shown as zero.
+    A device is retained on exactly the days on which it sends a record. Days after the end of the
+    log are left out rather than shown as zero.
     """
     active_by_age = F.array(*(F.count_if(F.col("age") == age) for age in range(days + 1)))
     cohorts = (
@@ -194,7 +197,7 @@ def new_visitor_retention(spark: SparkSession, source: str, days: int = 7) -> Da
 
 
 def app_release_health(spark: SparkSession, source: str) -> DataFrame:
-    """Compare app versions day by day on launch time and errors.
+    """Catch a release that starts slowly or fails often, with daily figures per app version.
 
     Of equally frequent error codes, the lowest as text is reported as the top one.
     """
@@ -229,10 +232,11 @@ def app_release_health(spark: SparkSession, source: str) -> DataFrame:
 
 
 def device_user_identity(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Group devices that share signed-in users, through chains of any length, into visitors.
+    """Map devices to visitors, so that someone with a phone and a tablet counts once.
 
-    A visitor is named after its lowest device id. Each user ties its devices to the lowest of
-    them, which connects the same devices as tying every pair would.
+    Devices belong together if a chain of shared sign-ins, of any length, links them. A visitor is
+    named after its lowest device id. Each user ties its devices to the lowest of them, which
+    connects the same devices as tying every pair would.
     """
     links = materialize(valid_records(spark, source).select("mid", "uid").distinct())
     signed_in = links.where("uid IS NOT NULL")

@@ -21,7 +21,11 @@ from streamlayers.storage import materialize
 
 
 def visitor_flag_repair(spark: SparkSession, source: str) -> DataFrame:
-    """Repair the new-visitor flag and write it back into each record, changing nothing else."""
+    """Correct false new-visitor claims in the stored log, and return the corrected records.
+
+    ``claimed`` is the flag as sent and ``is_new`` the repaired one, which is also written into the
+    JSON in ``value``. Nothing else in a record changes, so a second repair finds nothing to do.
+    """
     records = valid_records(spark, source)
     repaired = write_flag_back(repair_flags(records, first_visits(records)))
     return repaired.select("seq", "mid", "day", "claimed", "is_new", "value")
@@ -48,7 +52,11 @@ def visitor_first_day_merge(
 
 
 def visitor_flag_repair_event_time(spark: SparkSession, source: str) -> DataFrame:
-    """Judge each claim by its device's earliest day, and show where late uploads misled the job."""
+    """Show which claims the live repair got wrong because their records were uploaded late.
+
+    The live job trusts the first claim to arrive (``is_new_live``). In hindsight the claim with the
+    earliest day is the true one (``is_new``). Returns every claim with both verdicts.
+    """
     claimed = materialize(claims(valid_records(spark, source)).select("seq", "mid", "day"))
     days = claimed.groupBy("mid").agg(
         F.min("day").alias("earliest_day"), F.min_by("day", "seq").alias("first_day")
@@ -69,7 +77,11 @@ def visitor_flag_repair_event_time(spark: SparkSession, source: str) -> DataFram
 def visitor_flag_repair_local_day(
     spark: SparkSession, source: str, zone: str = "Asia/Shanghai"
 ) -> DataFrame:
-    """Repair the flag with days cut in the business time zone, next to the UTC result."""
+    """Show how the choice of time zone changes who counts as new.
+
+    A first visit that spans midnight in one zone lies within a day in another. Each valid record
+    gets its flag as repaired with the days of ``zone``, and as repaired with UTC days.
+    """
     records = valid_records(spark, source)
     local_day = day_of(F.col("ts"), zone)
     return with_visit(records, first_visits(records)).select(
@@ -82,9 +94,10 @@ def visitor_flag_repair_local_day(
 
 
 def visitor_flag_audit(spark: SparkSession, source: str) -> DataFrame:
-    """Measure how often each app version and channel wrongly claims a new visitor.
+    """Point to the app releases and channels whose new-visitor flag cannot be trusted.
 
-    ``n_odd`` counts the flags that are missing or neither "0" nor "1".
+    ``repaired_share`` is the part of their claims that the repair overturned. ``n_odd`` counts the
+    flags that are missing or neither "0" nor "1".
     """
     is_odd = F.isnull("claimed") | ~F.col("claimed").isin("0", "1")
     groups = materialize(

@@ -116,11 +116,11 @@ def feed_volume_anomaly_stream(
     history_days: int = 7,
     threshold: float = 5.0,
 ) -> DataFrame:
-    """Learn each topic's and route's daily rhythm, and alert on hours that depart from it.
+    """Raise an alert when a feed falls silent, floods or turns dirty, allowing for time of day.
 
-    A route is ``start`` or ``page`` on the log, the source table on the change topic, and ``*``
-    for a whole topic. Returns every hour, silent ones too, with what was expected of it. Its
-    ``alert`` is ``volume_drop``, ``volume_surge`` or ``dirty_surge`` if it is ``threshold``
+    A route is ``start`` or ``page`` on the log, the source table on the change topic, and ``*`` for
+    a whole topic. Returns every hour of every route, silent ones too, with what was expected of it.
+    Its ``alert`` is ``volume_drop``, ``volume_surge`` or ``dirty_surge`` if it is ``threshold``
     standard deviations off, and else null. The hour that is still filling raises no drop.
     """
     job = StreamJob(spark, source, settings, "feed_volume_anomaly")

@@ -84,11 +84,11 @@ def db_change_route_stream(
 def db_route_refresh_stream(
     spark: SparkSession, source: str, settings: StreamSettings = BACKLOG, refresh_seconds: int = 0
 ) -> DataFrame:
-    """Route changes while administrators edit the rules, without stopping the job.
+    """Route changes by rules that may be edited at any time, with no restart.
 
     A change follows the rule that was in force when it arrived, so an edit never reaches back.
-    Rules are read again before every micro-batch, or at most every ``refresh_seconds``. Returns
-    the outcome of each clean change and the edit that decided it.
+    Rules are read again before every micro-batch, or at most every ``refresh_seconds``. Returns the
+    outcome of each clean change and the edit that decided it.
     """
     require_rules(spark, source)
     job = StreamJob(spark, source, settings, "db_route_refresh")
@@ -128,10 +128,11 @@ def _loaded_store(job: StreamJob, rules: DataFrame) -> DimensionStore:
 def dim_upsert_stream(
     spark: SparkSession, source: str, settings: StreamSettings = BACKLOG
 ) -> DataFrame:
-    """Keep the dimension store current by merging routed inserts, updates and deletes by key.
+    """Let the dimension tables follow the shop's database, one current row per key.
 
-    On its first start the job loads the stored dimensions. Per key the last change in change
-    order wins, whenever it arrives. Returns the store, one row per non-null cell.
+    On its first start the job loads the stored dimensions. Per key the last routed change in change
+    order wins, whenever it arrives; changes without a key are quarantined. Returns the store, one
+    row per non-null cell.
     """
     rules = require_rules(spark, source)
     job = StreamJob(spark, source, settings, "dim_upsert")

@@ -24,7 +24,10 @@ REACH_SKETCH_BITS = 13
 def log_route_counts_stream(
     spark: SparkSession, source: str, settings: StreamSettings = BACKLOG, zone: str = "UTC"
 ) -> DataFrame:
-    """Keep daily counts of start, page and display messages by repaired new-visitor flag."""
+    """Tally what the log split emits, as a control total for the consumers of its three topics.
+
+    One row per record day, route and repaired flag. Late records still add to their own day.
+    """
     job = StreamJob(spark, source, settings, "log_route_counts")
     keys = ["day", "route", "is_new"]
     counts = job.result_table(
@@ -59,7 +62,11 @@ def log_route_counts_stream(
 def db_route_counts_stream(
     spark: SparkSession, source: str, settings: StreamSettings = BACKLOG
 ) -> DataFrame:
-    """Keep daily counts of changes by source, outcome and sink that add up to the whole topic."""
+    """Account for every message on the change topic: where it came from and what became of it.
+
+    One row per arrival day, source table, operation and outcome, with the sink of routed changes.
+    ``last_seq`` shows how recently each was seen.
+    """
     job = StreamJob(spark, source, settings, "db_route_counts")
     keys = ["arrival_day", *PAIR, "outcome", "sink_type", "sink_table"]
     counts = job.result_table(
@@ -94,7 +101,7 @@ def top_displayed_items_stream(
     zone: str = "UTC",
     places: int = 10,
 ) -> DataFrame:
-    """Keep each day's most displayed items per page up to date, with their stored names.
+    """Maintain a daily leaderboard per page of the items that get the most exposure.
 
     Counts only rise, so the new leaders are among the old ones and the items that a batch touched;
     the other items are never ranked again. Ties go to the lowest item id as text.
@@ -129,7 +136,11 @@ def top_displayed_items_stream(
 def item_reach_approx_stream(
     spark: SparkSession, source: str, settings: StreamSettings = BACKLOG
 ) -> DataFrame:
-    """Keep each item's exact number of displays and an estimate of the devices that saw it."""
+    """Track each item's audience: how often it was displayed, and to about how many devices.
+
+    The devices are counted by a sketch, so an item that everyone sees costs no more state than a
+    few kilobytes. The number of displays is exact.
+    """
     job = StreamJob(spark, source, settings, "item_reach")
     table = job.result_table("reach", "item STRING, n_displays BIGINT, reach BIGINT", ["item"])
     # The sketch would skip an empty id, which is a device too; its hash it counts.

@@ -26,11 +26,12 @@ from streamlayers.streaming.state import apart, beside, first_visit_state
 def raw_log_landing_stream(
     spark: SparkSession, source: str, settings: StreamSettings = BACKLOG
 ) -> DataFrame:
-    """Land every collected app-log value, unchanged, in daily text files and on the raw topic.
+    """Archive what the apps send, byte for byte, and pass it on to the raw topic.
 
-    The values come from the folder that the collectors fill, also when Kafka is the destination.
-    Files are dated by UTC arrival, and the output folder can serve as the source of the other log
-    jobs. Returns the topic's messages and the files' lines.
+    Nothing is parsed, so even malformed values are kept for a later backfill. The archive has a
+    folder of text files per UTC day of arrival. The values come from the folder that the collectors
+    fill, also when Kafka is the destination, and the output folder can serve as the source of the
+    other log jobs. Returns the topic's messages and the files' lines.
     """
     job = StreamJob(spark, source, settings, "raw_log_landing")
     files, topic = f"{job.output}/files", f"{job.output}/{LOG_TOPIC}.parquet"
@@ -55,10 +56,11 @@ def raw_log_landing_stream(
 def log_split_stream(
     spark: SparkSession, source: str, settings: StreamSettings = BACKLOG, zone: str = "UTC"
 ) -> DataFrame:
-    """Validate app records, repair the new-visitor flag, and publish starts, pages and displays.
+    """Turn the raw app log into three clean topics: launches, page views and displays.
 
-    Start and page messages are the whole record; a display message is the element with its page's
-    id. Faulty rows go to a quarantine instead of stopping the job. Days are cut in ``zone``.
+    On the way, each device's new-visitor flag is repaired against its first-visit day, which is cut
+    in ``zone`` and never forgotten. Start and page messages are the whole record; a display message
+    is the element with its page's id. Faulty rows go to a quarantine instead of stopping the job.
     """
     job = StreamJob(spark, source, settings, "log_split")
     quarantine = job.side_output("quarantine")

@@ -63,10 +63,10 @@ def _known_orders(state: DataFrame) -> DataFrame:
 def order_wide_stream(
     spark: SparkSession, source: str, settings: StreamSettings = BACKLOG, wait_minutes: int = 60
 ) -> DataFrame:
-    """Join order lines to their orders as both arrive, and add stored dimension attributes.
+    """Flatten each order line, its order, and who bought what where, into one row for reports.
 
-    Either may come first, by at most ``wait_minutes``. A line stands in ``waiting`` while its
-    order can still come in time, and goes to ``unmatched`` once it cannot.
+    Line and order may arrive in either order, at most ``wait_minutes`` apart. A line stands in
+    ``waiting`` while its order can still come in time, and goes to ``unmatched`` once it cannot.
     """
     job = StreamJob(spark, source, settings, "order_wide")
     line_columns = "detail_id STRING, order_id STRING, sku_id STRING, amount_cents BIGINT"
@@ -132,7 +132,7 @@ def order_payment_timeout_stream(
     settings: StreamSettings = BACKLOG,
     timeout_seconds: int = 1800,
 ) -> DataFrame:
-    """Match orders with their payments and flag those that were not paid in time.
+    """Tell for every order whether it was ``paid`` within the timeout or has ``timed_out``.
 
     In time is judged by commit times. An order stands as timed out until such a payment arrives,
     which may be days later, and a payment that arrives first is kept until its order does.
@@ -198,10 +198,10 @@ def _placed_orders(job: StreamJob) -> DataFrame:
 def province_order_stats_stream(
     spark: SparkSession, source: str, settings: StreamSettings = BACKLOG
 ) -> DataFrame:
-    """Keep hourly orders, distinct buyers and order value per province, however late they come.
+    """Feed a sales map with each province's orders, buyers and turnover per hour.
 
-    A buyer counts with the first of their orders in the hour and province, so every figure is a
-    plain sum and no task holds a province's set of buyers.
+    Late orders still add to their own hour. A buyer counts with the first of their orders in the
+    hour and province, so every figure is a plain sum and no task holds a province's set of buyers.
     """
     job = StreamJob(spark, source, settings, "province_order_stats")
     keys = ["hour_start", "province_id"]

@@ -65,7 +65,7 @@ def log_resend_dedup_stream(
 def db_resend_dedup_stream(
     spark: SparkSession, source: str, settings: StreamSettings = BACKLOG
 ) -> DataFrame:
-    """Drop database changes that the feed delivered again, so that facts count once.
+    """Undo the repeats that the change feed produces when it restarts from an older position.
 
     A change is known by its database, transaction and place in it, however much later it comes
     back. Changes that lack a transaction or a place cannot be told apart and always pass.

@@ -133,10 +133,11 @@ def _without_follow_up(entries: DataFrame, slots: DataFrame, patience_ms: int) -
 def bounce_detect_stream(
     spark: SparkSession, source: str, settings: StreamSettings = BACKLOG, patience_seconds: int = 60
 ) -> DataFrame:
-    """Detect visits that end on their entry page, because no further page follows in time.
+    """List the entries after which the visitor went no further, to find weak landing pages.
 
-    Only timely page records count. An entry is appended to ``bounces`` once no timely follow-up
-    can arrive any more, and stands in ``undecided`` until then. When the input ends, the undecided
+    An entry bounces unless its device opens a follow-up page within ``patience_seconds``. Only
+    timely page records count. An entry is appended to ``bounces`` once no timely follow-up can
+    arrive any more, and stands in ``undecided`` until then. When the input ends, the undecided
     entries are bounces too, and both are returned.
     """
     job = StreamJob(spark, source, settings, "bounce_detect")

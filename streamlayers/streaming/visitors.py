@@ -44,11 +44,11 @@ def visitor_flag_resume_stream(
     zone: str = "UTC",
     saved_days: str | None = None,
 ) -> DataFrame:
-    """Repair the new-visitor flag, starting from first-visit days that an earlier job saved.
+    """Take the flag repair over from an earlier deployment, without known devices turning new.
 
-    The days come from ``visitor_state`` or from the published table ``saved_days``. They enter the
-    state once, with the first micro-batch, as claims that precede every record. Each record is
-    written with its flag and its device's first-visit day at that point.
+    Its first-visit days come from ``visitor_state`` or from the published table ``saved_days``.
+    They enter the state once, with the first micro-batch, as claims that precede every record. Each
+    record is written with its flag and its device's first-visit day at that point.
     """
     job = StreamJob(spark, source, settings, "visitor_flag_resume")
     output = _repaired_log(job)
@@ -89,10 +89,10 @@ def visitor_flag_expiring_stream(
     zone: str = "UTC",
     idle_hours: int = 72,
 ) -> DataFrame:
-    """Repair the new-visitor flag with bounded state, forgetting devices that stay silent.
+    """Run the flag repair with state that grows only with the recently active devices.
 
-    A device that sends nothing for more than ``idle_hours`` of arrival time can be new again.
-    The wall clock plays no part, so replaying old input gives the same answer.
+    The price is that a device which sends nothing for more than ``idle_hours`` of arrival time can
+    be new again. The wall clock plays no part, so replaying old input gives the same answer.
     """
     job = StreamJob(spark, source, settings, "visitor_flag_expiring")
     output = _repaired_log(job)
@@ -128,9 +128,10 @@ def visitor_flag_expiring_stream(
 def unique_visitor_stream(
     spark: SparkSession, source: str, settings: StreamSettings = BACKLOG, zone: str = "UTC"
 ) -> DataFrame:
-    """Pass on each device's first entry page of each day: the feed for unique-visitor counts.
+    """Let one entry page per device and day through, so that counting rows counts visitors.
 
-    First means first to arrive, however late that is.
+    The entry that passes is the first to arrive, however late that is. It carries the repaired
+    flag.
     """
     job = StreamJob(spark, source, settings, "unique_visitors")
     output = job.append_log(
