@@ -18,17 +18,19 @@ _DEFINITION = "_table.json"
 
 
 class _Part(NamedTuple):
-    batch_id: int
-    is_snapshot: bool
+    """A folder with the rows of the micro-batches from ``first`` to ``last``."""
+
+    first: int
+    last: int
     name: str
 
 
 class KeyedTable:
-    """A snapshot plus the rows of later micro-batches, grouped by key when read.
+    """The rows of each micro-batch in a folder of their own, grouped by key when read.
 
-    An update costs as much as its batch, whatever the size of the table. After ``fold_every``
-    updates they are folded into a new snapshot. A batch that is already there is not written
-    again, so a replay changes nothing.
+    An update costs as much as its batch, whatever the size of the table. Once there are
+    ``fold_every`` folders, the newest are folded into one. A batch that is already there is not
+    written again, so a replay changes nothing.
 
     By default the row of the latest batch wins. With ``version``, the row with the highest value
     in that column wins. With ``combine``, each column is merged by its own SQL aggregate.
@@ -80,7 +82,7 @@ class KeyedTable:
 
     def includes(self, batch_id: int) -> bool:
         """Whether this batch, or a later one, has been written."""
-        return any(part.batch_id >= batch_id for part in self._live_parts())
+        return any(part.last >= batch_id for part in self._live_parts())
 
     def upsert(self, rows: DataFrame, batch_id: int, keep: Column | None = None) -> None:
         """Merge a batch's rows in. Keys that fail ``keep`` are released at the next fold."""
@@ -88,31 +90,42 @@ class KeyedTable:
             return
         parts = self._live_parts()
         if len(parts) < self._fold_every:
-            self._write(rows, "update", batch_id)
-        else:
-            merged = self._merge(self._scan(parts).unionByName(self._numbered(rows, batch_id)))
-            self._write(merged if keep is None else merged.where(keep), "snapshot", batch_id)
+            self._write(rows, batch_id, batch_id)
+            return
+        # An older folder joins in only once the newer ones cover half as many batches as it does,
+        # so a row is rewritten ever more rarely. Releasing keys takes all folders.
+        first, folded = batch_id, []
+        for part in reversed(parts):
+            if keep is None and part.last - part.first >= 2 * (batch_id - part.last):
+                break
+            first = part.first
+            folded.append(part)
+        merged = self._merge(self._scan(folded).unionByName(self._numbered(rows, batch_id)))
+        self._write(merged if keep is None else merged.where(keep), first, batch_id)
 
     def replace(self, rows: DataFrame, batch_id: int) -> None:
         """Make ``rows`` the whole content of the table as of a batch."""
         if not self.includes(batch_id):
-            self._write(rows, "snapshot", batch_id)
+            self._write(rows, BEFORE_FIRST_BATCH, batch_id)
 
     def _live_parts(self, before: int | None = None) -> list[_Part]:
-        """The last complete snapshot and the complete updates after it."""
-        parts = []
-        for marker in self._folder.find(f"*/{_COMPLETE}"):
+        """The complete folders, oldest first, whose batches no later folder covers."""
+        complete = []
+        for marker in self._folder.find(f"batches_*/{_COMPLETE}"):
             name = marker.split("/")[0]
-            kind, batch_id, _ = name.split("_")
-            if before is None or int(batch_id) < before:
-                parts.append(_Part(int(batch_id), kind == "snapshot", name))
-        parts.sort()
-        return parts[max((i for i, part in enumerate(parts) if part.is_snapshot), default=0) :]
-
-    def _write(self, rows: DataFrame, kind: str, batch_id: int) -> None:
+            _, first, last, _ = name.split("_")
+            complete.append(_Part(int(first), int(last), name))
+        live = []
+        for part in sorted(complete, key=lambda part: -part.last):
+            if before is None or part.last < before:
+                live.append(part)
+                before = part.first
+        return live[::-1]
+
+    def _write(self, rows: DataFrame, first: int, batch_id: int) -> None:
         # A replay of this batch still needs the parts that were live before it.
         needed = {part.name for part in self._live_parts()}
-        name = f"{kind}_{batch_id}_{uuid.uuid4().hex}"
+        name = f"batches_{first}_{batch_id}_{uuid.uuid4().hex}"
         writer = self._numbered(rows, batch_id).write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self._folder.path}/{name}")

@@ -79,7 +79,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        root = self._hadoop_path(path)
+        root = self._hadoop_path(str(path))
         self._files = root.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path = self._files.makeQualified(root).toString()
 

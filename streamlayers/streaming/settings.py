@@ -26,7 +26,7 @@ class StreamSettings:
     clock_slack_minutes: int = _setting(
         60, "how far arrival times may run backwards; expiring state is held this much longer"
     )
-    fold_every: int = _setting(30, "micro-batches between compactions of keyed tables")
+    fold_every: int = _setting(30, "how many folders a keyed table has before it is compacted")
     dimension_schema: str | None = _setting(None, "catalog schema of the dimension tables")
     echo: bool = _setting(False, "print the first messages of each micro-batch behind a label")
 

@@ -68,6 +68,18 @@ def test_a_keyed_table_adds_each_batch_once_across_folds(spark, tmp_path, rows):
     assert len([part for part in tmp_path.iterdir() if part.is_dir()]) == 3
 
 
+def test_old_rows_are_rewritten_ever_more_rarely(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), COLUMNS, ["key"], fold_every=2)
+    rewritten_in = []
+    for batch_id in range(24):
+        table.upsert(spark.sql("SELECT string(? % 5) AS key, ? AS n", [batch_id] * 2), batch_id)
+        if list(tmp_path.glob(f"batches_0_{batch_id}_*")):
+            rewritten_in.append(batch_id)
+
+    assert rewritten_in == [0, 2, 4, 7, 12, 20]
+    assert tuples(table.read()) == [("0", 20), ("1", 21), ("2", 22), ("3", 23), ("4", 19)]
+
+
 def test_a_fold_releases_keys_and_spares_the_files_of_other_runs(spark, tmp_path, rows):
     KeyedTable(spark, str(tmp_path), COLUMNS, ["key"]).upsert(rows(("old", 0)), 0)
     of_earlier_run = set(tmp_path.iterdir())

@@ -32,8 +32,8 @@ def run(spark, tmp_path):
 
 
 def state_rows(spark, output, table: str, batch_id: int) -> int:
-    (snapshot,) = output.glob(f"checkpoint/tables/{table}/snapshot_{batch_id}_*")
-    return spark.read.parquet(str(snapshot)).count()
+    (folded,) = output.glob(f"checkpoint/tables/{table}/batches_0_{batch_id}_*")
+    return spark.read.parquet(str(folded)).count()
 
 
 def test_only_the_first_claim_to_arrive_fixes_the_first_visit_day(run):
