@@ -13,11 +13,15 @@ from operator import or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# JSON's own grammar for a string after its opening quote, and for a number.
+# The longest integer that Spark's VARIANT type holds exactly.
+MAX_EXACT_DIGITS = 38
+
+# Pieces of JSON's own grammar. The first is a string after its opening quote.
 _STRING_REST = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?\d++)?+"
+_ASCII_ESCAPE = r"\u00"
 _AT_END_OF_VALUE = r"(?=\s*+[,}\]])"
-_PLAIN_INTEGER = rf"(?!-0)-?\d{{1,38}}+{_AT_END_OF_VALUE}"
+_PLAIN_INTEGER = rf"(?!-0)-?\d{{1,{MAX_EXACT_DIGITS}}}+{_AT_END_OF_VALUE}"
 
 # Each match starts where the last one ended, so none can begin inside a string.
 _NEXT_FRAGILE_NUMBER = (
@@ -41,7 +45,7 @@ def mentions(*words: str) -> Column:
     if not all(re.fullmatch(r"[\w-]+", word, re.ASCII) for word in words):
         return F.lit(True)
     value = F.col("value")
-    return reduce(or_, (value.contains(word) for word in (*words, r"\u00")))
+    return reduce(or_, (value.contains(word) for word in (*words, _ASCII_ESCAPE)))
 
 
 def to_integer(text: Column) -> Column:
@@ -54,9 +58,13 @@ def may_hold_fragile_number(text: Column) -> Column:
     return text.rlike(rf"[.eE-][-+]?\d++{_AT_END_OF_VALUE}")
 
 
-def protect_numbers(text: Column) -> Column:
-    """JSON with its fragile numbers turned into marked strings. Malformed text stays malformed."""
-    return F.regexp_replace(text, _NEXT_FRAGILE_NUMBER, f'$1"{_OPEN}$2{_CLOSE}"')
+def protect_numbers(text: Column, only_if: Column | None = None) -> Column:
+    """JSON with its fragile numbers turned into marked strings. Malformed text stays malformed.
+
+    This costs about as much as a parse, so pass ``only_if`` where most rows are known to have none.
+    """
+    marked = F.regexp_replace(text, _NEXT_FRAGILE_NUMBER, f'$1"{_OPEN}$2{_CLOSE}"')
+    return marked if only_if is None else F.when(only_if, marked).otherwise(text)
 
 
 def restore_numbers(text: Column) -> Column:
@@ -97,28 +105,37 @@ def _members(document: Column, path: str = "$") -> Column:
     return F.try_variant_get(document, path, "MAP<STRING, VARIANT>")
 
 
-def replace_member(text: Column, path: Sequence[str], value: Column) -> Column:
-    """A JSON object with the existing member at ``path`` set to ``value``."""
+def replace_member(text: Column, path: Sequence[str], word: str) -> Column:
+    """A JSON object with the string or number that it holds at ``path`` set to a plain word.
+
+    Where the member's name occurs only once, the text is edited in place. Otherwise only a parse
+    can tell which occurrence is meant.
+    """
 
     def replaced(document: Column, name: str, *below: str) -> Column:
         def visit(key: Column, held: Column) -> Column:
-            new = replaced(held, *below) if below else value.cast("variant")
+            new = replaced(held, *below) if below else F.lit(word).cast("variant")
             return F.when(key == name, new).otherwise(held)
 
         return F.to_variant_object(F.transform_values(_members(document), visit))
 
-    return restore_numbers(F.to_json(replaced(F.try_parse_json(protect_numbers(text)), *path)))
+    quoted = f'"{path[-1]}"'
+    is_unambiguous = (F.regexp_count(text, F.lit(quoted)) == 1) & ~text.contains(_ASCII_ESCAPE)
+    member = rf'({quoted}\s*+:\s*+)(?:"{_STRING_REST}|{_NUMBER})'
+    edited = F.regexp_replace(text, member, f'$1"{word}"')
+    rebuilt = restore_numbers(F.to_json(replaced(F.try_parse_json(protect_numbers(text)), *path)))
+    return F.when(is_unambiguous, edited).otherwise(rebuilt)
 
 
-def nested_object(text: Column, name: str) -> Column:
-    """The JSON of the object in a top-level member."""
-    return restore_numbers(F.from_json(protect_numbers(text), f"{name} STRING")[name])
+def nested_object(protected: Column, name: str) -> Column:
+    """The JSON of the object in a top-level member, with its numbers restored."""
+    return restore_numbers(F.from_json(protected, f"{name} STRING")[name])
 
 
-def pick_members(text: Column, path: str, names: Column) -> Column:
-    """The object at a JSON path, cut to the members in the array ``names``."""
-    members = _members(F.try_parse_json(protect_numbers(text)), path)
-    picked = F.map_filter(members, lambda name, _: F.array_contains(names, name))
+def pick_members(protected: Column, name: str, wanted: Column) -> Column:
+    """Like ``nested_object``, but cut to the members named in the array ``wanted``."""
+    members = _members(F.try_parse_json(protected), f"$.{name}")
+    picked = F.map_filter(members, lambda key, _: F.array_contains(wanted, key))
     return restore_numbers(F.to_json(picked))
 
 

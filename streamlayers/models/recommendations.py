@@ -2,9 +2,11 @@
 
 Scoring every item for every device would grow with their product. Instead, matrix factorisation
 places the devices, k-means groups them into tastes, and each taste ranks the items once. A device
-then only has to walk down its taste's ranking, past the items that it has already seen.
+then only has to walk down that ranking, and the overall one, past the items that it has seen.
 """
 
+from math import isqrt
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector
@@ -24,8 +26,12 @@ from streamlayers.storage import materialize
 
 # The ranking by popularity alone, which covers every item.
 EVERYONE = -1
-# A taste starts as if it had this many views, spread over the items like everyone's.
-PRIOR_VIEWS = 300
+MAX_TASTES = 1000
+# An item's score is its share of a taste's views plus its share of everyone's, weighted by this.
+# Grouping by past views exaggerates a taste, at any size, so popularity has to keep its say.
+POPULARITY_WEIGHT = 2.0
+# Added to a taste's views, so that a small one cannot give an item a large share.
+PRIOR_VIEWS = 100
 # The factorisation works on one block per task, and on a device or item within one block. One with
 # more views than a shard holds takes part as several.
 VIEWS_PER_BLOCK = 250_000
@@ -53,7 +59,7 @@ def _ratings(seen: DataFrame) -> DataFrame:
     )
 
 
-def _device_tastes(seen: DataFrame, n_views: int, tastes: int) -> DataFrame:
+def _device_tastes(seen: DataFrame, n_views: int) -> DataFrame:
     """The ``taste`` of each device."""
     all_alike = seen.select("mid", F.lit(0).alias("taste")).distinct()
     if not n_views:
@@ -67,22 +73,26 @@ def _device_tastes(seen: DataFrame, n_views: int, tastes: int) -> DataFrame:
     if directions.select(F.min(F.hash("features")) == F.max(F.hash("features"))).first()[0]:
         return all_alike
 
+    # More views support finer tastes: about 40 for 15,000 views.
+    tastes = min(isqrt(n_views) // 3 + 2, MAX_TASTES)
     grouping = KMeans(k=tastes, predictionCol="taste", maxIter=10, seed=SEED).fit(directions)
     users = ratings.groupBy("mid").agg(F.min("user").alias("user"))
     return users.join(grouping.transform(directions), "user").select("mid", "taste")
 
 
 def _rankings(seen: DataFrame, devices: DataFrame, n_views: int) -> DataFrame:
-    """The ``rank``, from 1, of each item that a taste has viewed, and of all items for everyone."""
-    prior = F.first("n_viewers") * PRIOR_VIEWS / max(n_views, 1)
+    """The ``score`` and ``rank`` of each item that a taste has viewed, and of all for everyone."""
+    popularity = F.first("n_viewers") * POPULARITY_WEIGHT / max(n_views, 1)
+    share_of_taste = F.count("*") / (F.first("taste_views") + PRIOR_VIEWS)
+    sizes = devices.groupBy("taste").agg(F.sum("n_seen").alias("taste_views"))
     by_taste = (
-        lookup(seen, devices.select("mid", "taste"), "mid")
+        lookup(seen, lookup(devices.drop("n_seen"), sizes, "taste"), "mid")
         .groupBy("taste", "item")
-        .agg((-(F.count("*") + prior)).alias("dislike"))
+        .agg((share_of_taste + popularity).alias("score"))
     )
-    overall = seen.select(F.lit(EVERYONE), "item", -F.col("n_viewers")).distinct()
-    both = by_taste.union(overall)
-    return along(both, ["taste"], ["dislike", "item"], rank=RunningSum(F.lit(1))).drop("dislike")
+    overall = seen.withColumn("taste", F.lit(EVERYONE)).groupBy("taste", "item").agg(popularity)
+    both = by_taste.union(overall).withColumn("order", -F.col("score"))
+    return along(both, ["taste"], ["order", "item"], rank=RunningSum(F.lit(1))).drop("order")
 
 
 def _first_unseen(walks: DataFrame, rankings: DataFrame, seen: DataFrame, places: int) -> DataFrame:
@@ -102,9 +112,14 @@ def _first_unseen(walks: DataFrame, rankings: DataFrame, seen: DataFrame, places
     return found.join(seen, ["mid", "item"], "left_anti")
 
 
-def _top(candidates: DataFrame, places: int, preference: Column | str) -> DataFrame:
-    place = F.row_number().over(Window.partitionBy("mid").orderBy(preference))
-    return candidates.select("mid", place.alias("place"), "item").where(F.col("place") <= places)
+def _best(candidates: DataFrame, places: int) -> DataFrame:
+    ranking = Window.partitionBy("mid").orderBy(F.desc("score"), "item")
+    return (
+        candidates.groupBy("mid", "item")
+        .agg(F.max("score").alias("score"))
+        .select("mid", F.row_number().over(ranking).alias("place"), "item")
+        .where(F.col("place") <= places)
+    )
 
 
 def _hit_counts(recommended: DataFrame, popular: DataFrame, later: DataFrame) -> DataFrame:
@@ -128,12 +143,11 @@ def item_recommendations(
     source: str,
     output: str | None = None,
     places: int = 10,
-    tastes: int = 40,
     test_days: int = 3,
 ) -> DataFrame:
     """Recommend to each device the items that it has not viewed but devices of its taste have.
 
-    Popular items fill any places that are left. The views of the log's last ``test_days`` arrival
+    Generally popular items compete with them. The views of the log's last ``test_days`` arrival
     days are held out, to compare the hits with those of recommending by popularity alone.
     """
     output = output_folder(spark, output)
@@ -150,16 +164,12 @@ def item_recommendations(
     seen = materialize(lookup(lookup(earlier, per_device, "mid"), per_item, "item"))
     n_views = seen.count()
 
-    devices = materialize(per_device.join(_device_tastes(seen, n_views, tastes), "mid"))
+    devices = materialize(per_device.join(_device_tastes(seen, n_views), "mid"))
     walks = devices.union(devices.withColumn("taste", F.lit(EVERYONE)))
     candidates = materialize(_first_unseen(walks, _rankings(seen, devices, n_views), seen, places))
-
-    is_filler = F.col("taste") == EVERYONE
-    preference = F.min(F.struct(is_filler, "rank")).alias("preference")
-    best = _top(candidates.groupBy("mid", "item").agg(preference), places, "preference")
-    recommended = publish(best, output, "recommendations")
+    recommended = publish(_best(candidates, places), output, "recommendations")
 
     later = views.where("NOT is_earlier").join(devices, "mid", "left_semi")
-    popular = _top(candidates.where(is_filler), places, "rank")
+    popular = _best(candidates.where(F.col("taste") == EVERYONE), places)
     report_quality(_hit_counts(recommended, popular, later), output)
     return recommended

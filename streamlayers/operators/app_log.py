@@ -176,7 +176,7 @@ def split_messages(records: DataFrame, *position: str) -> DataFrame:
     A display message is the element alone, with the record's page id in place of its own.
     """
     value = F.col("value")
-    protected = F.when(F.col("irregular"), json_text.protect_numbers(value)).otherwise(value)
+    protected = json_text.protect_numbers(value, only_if=F.col("irregular"))
     displays = F.when(
         F.size("display_items") > 0, F.from_json(protected, "displays ARRAY<STRING>")["displays"]
     ).otherwise(F.array())

@@ -8,7 +8,14 @@ time, a missing one first, then arrival.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamlayers.functions.json_text import mentions, to_integer
+from streamlayers.functions.json_text import (
+    MAX_EXACT_DIGITS,
+    mentions,
+    nested_object,
+    pick_members,
+    protect_numbers,
+    to_integer,
+)
 from streamlayers.operators.parsing import with_body
 
 ROW_CHANGE_TYPES = ("insert", "update", "delete", "bootstrap-insert")
@@ -73,6 +80,15 @@ def amount(column: str) -> Column:
     return to_integer(F.col("data")[column]).alias(column)
 
 
+def data_json(columns: Column | None = None) -> Column:
+    """The changed row as JSON with every value as it was sent, whole or cut to ``columns``."""
+    has_long_cell = F.exists(F.map_values("data"), lambda text: F.length(text) > MAX_EXACT_DIGITS)
+    protected = protect_numbers(F.col("value"), only_if=F.col("irregular") | has_long_cell)
+    if columns is None:
+        return nested_object(protected, "data")
+    return pick_members(protected, "data", columns)
+
+
 def line_cents() -> Column:
     """The value of an order line; null if a factor is missing or the product overflows."""
     return F.try_multiply(amount("sku_num"), amount("price_cents")).alias("amount_cents")

@@ -7,7 +7,8 @@ columns. Of several rules for such a pair, the one loaded last is in force.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamlayers.functions.json_text import mentions, pick_members
+from streamlayers.functions.json_text import mentions
+from streamlayers.operators.changes import data_json
 
 # The values of sink_type: fact topic, dimension table and analytic table.
 FACT, DIMENSION, ANALYTIC = SINK_TYPES = ("kafka", "hbase", "clickhouse")
@@ -124,7 +125,7 @@ def route(changes: DataFrame, rules: DataFrame) -> DataFrame:
         "sink_table": rule["sink_table"],
         "row_key": _row_key(rule),
         "kept": F.array_join(kept, ","),
-        "payload": pick_members(F.col("value"), "$.data", F.map_keys("cells")),
+        "payload": data_json(F.map_keys("cells")),
     }
     return (
         with_rule(changes, rules)

@@ -54,9 +54,9 @@ def repair_flags(records: DataFrame, visits: DataFrame) -> DataFrame:
 
 def write_flag_back(records: DataFrame) -> DataFrame:
     """Put a changed flag into the record's ``value``. Unchanged records keep their exact text."""
-    value, is_new = F.col("value"), F.col("is_new")
-    rewritten = replace_member(value, ["common", "is_new"], is_new)
-    changed = is_new != F.col("claimed")
+    value = F.col("value")
+    rewritten = replace_member(value, ["common", "is_new"], "0")
+    changed = F.col("is_new") != F.col("claimed")
     return records.withColumn("value", F.when(changed, rewritten).otherwise(value))
 
 

@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamlayers.functions.json_text import nested_object
 from streamlayers.functions.names import partition_name
 from streamlayers.operators.changes import (
     cell,
     change_order,
     clean,
+    data_json,
     is_delete,
     of_type,
     row_changes,
@@ -126,10 +126,9 @@ def source_table_mirror(spark: SparkSession, source: str, output: str | None = N
 
     A row is the JSON data of its last change in change order, unless that is a delete.
     """
-    payload = nested_object(F.col("value"), "data").alias("payload")
     current = (
         row_changes(all_changes(spark, source))
-        .withColumn("change", F.struct("ts", "seq", "operate_type", payload))
+        .withColumn("change", F.struct("ts", "seq", "operate_type", data_json().alias("payload")))
         .groupBy("source_table", "row_id")
         .agg(F.max("change").alias("last"), F.count("*").alias("n_changes"))
         .select("source_table", "row_id", "last.*", "n_changes")

@@ -11,10 +11,12 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
-# Spark finds oversized partitions by their compressed size, and a hot key's rows compress well.
-SKEW_DEFAULTS = {
+TUNING_DEFAULTS = {
+    # Spark finds oversized partitions by their compressed size, and a hot key's rows compress well.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # A task that writes to only a few folders, such as the three log topics, then needs no sort.
+    "spark.sql.maxConcurrentOutputFileWriters": "6",
 }
 
 # Keyed state grows with devices and orders, so it belongs on disk rather than on the heap.
@@ -36,7 +38,7 @@ def configure(spark: SparkSession) -> SparkSession:
     """Apply the required settings. Every reader calls this, so any session will do."""
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
-    _set_unless_chosen(spark, SKEW_DEFAULTS)
+    _set_unless_chosen(spark, TUNING_DEFAULTS)
     return spark
 
 
@@ -54,6 +56,15 @@ def configure_state_store(spark: SparkSession) -> None:
         _set_unless_chosen(spark, {"spark.sql.shuffle.partitions": str(cores)})
 
 
+def kafka_client_options(spark: SparkSession) -> dict[str, str]:
+    """The session's ``spark.streamlayers.kafka.*`` settings, such as those for authentication."""
+    return {
+        key.removeprefix("spark.streamlayers."): value
+        for key, value in spark.conf.getAll.items()
+        if key.startswith("spark.streamlayers.kafka.")
+    }
+
+
 def build_session(name: str) -> SparkSession:
     """Return a session for a command-line run; master and sizes come from ``spark-submit``."""
     return configure(

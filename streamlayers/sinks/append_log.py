@@ -10,7 +10,7 @@ from streamlayers.storage import Folder
 
 
 class AppendLog:
-    """Rows under ``<path>/batch=<id>``, readable as a plain partitioned Parquet table.
+    """Rows under ``<path>/micro_batch=<id>``, readable as a plain partitioned Parquet table.
 
     Spark's own file sink serves one output per query. This one lets a single query, with a single
     checkpoint, feed several. A batch is written to a hidden folder and then renamed, so readers
@@ -28,7 +28,7 @@ class AppendLog:
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add the log's columns of ``rows``, unless this batch has been added before."""
-        draft, final = f"_draft-{uuid.uuid4().hex}", f"batch={batch_id}"
+        draft, final = f"_draft-{uuid.uuid4().hex}", f"micro_batch={batch_id}"
         if not self._folder.holds(final):
             writer = rows.select(*self._schema.names).write.partitionBy(*self._partition_by)
             writer.parquet(f"{self._folder.path}/{draft}")

@@ -109,10 +109,10 @@ class DimensionStore:
         return reduce(DataFrame.union, per_table).where("cell IS NOT NULL")
 
     def _view(self, table: SinkTable) -> str:
-        return f"`{self.schema}`.`{storage_name(table.name)}`"
+        return f"`{self.schema}`.`{table.identifier}`"
 
     def _table(self, table: SinkTable) -> str:
-        return f"`{self.schema}`.`{storage_name(table.name)}__versions`"
+        return f"`{self.schema}`.`{table.identifier}__versions`"
 
     def _location(self, table: SinkTable) -> str:
         return f"{self._folder.path}/{table.folder}"

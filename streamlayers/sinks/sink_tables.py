@@ -2,12 +2,15 @@
 
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
+from hashlib import sha256
 
 from pyspark.sql import Column, Row
 from pyspark.sql import functions as F
 
 from streamlayers.functions.names import storage_name
 
+MAX_NAME_LENGTH = 100
+
 
 @dataclass(frozen=True)
 class SinkTable:
@@ -18,9 +21,15 @@ class SinkTable:
     key_column: str
     options: str = ""
 
+    @property
+    def identifier(self) -> str:
+        """The table's name in the catalog. One too long for a catalog or a folder is hashed."""
+        safe = storage_name(self.name)
+        return safe if len(safe) <= MAX_NAME_LENGTH else f"t_{sha256(safe.encode()).hexdigest()}"
+
     @property
     def folder(self) -> str:
-        return f"table-{storage_name(self.name)}"
+        return f"table-{self.identifier}"
 
     def with_columns(self, more: Iterable[str]) -> "SinkTable":
         return replace(self, columns=tuple(dict.fromkeys([*self.columns, *more])))

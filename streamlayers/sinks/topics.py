@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+from streamlayers.session import kafka_client_options
+
 ECHO_ROWS = 20
 
 
@@ -10,8 +12,8 @@ def send_to_kafka(messages: DataFrame, brokers: str) -> None:
 
     Delivery is at least once. Needs Spark's Kafka connector on the class path.
     """
-    writer = messages.select("topic", "value").write.format("kafka")
-    writer.option("kafka.bootstrap.servers", brokers).save()
+    options = kafka_client_options(messages.sparkSession) | {"kafka.bootstrap.servers": brokers}
+    messages.select("topic", "value").write.format("kafka").options(**options).save()
 
 
 def echo(label: str, messages: DataFrame) -> None:

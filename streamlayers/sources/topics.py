@@ -7,7 +7,7 @@ thing: a later micro-batch brings only higher values.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from streamlayers.session import configure
+from streamlayers.session import configure, kafka_client_options
 from streamlayers.sources.tables import MESSAGE_SCHEMA
 from streamlayers.storage import Folder
 
@@ -72,4 +72,7 @@ def kafka_messages(records: DataFrame) -> DataFrame:
 
 def kafka_stream(spark: SparkSession, options: dict[str, str]) -> DataFrame:
     """Follow a Kafka topic. Needs Spark's Kafka connector on the class path."""
-    return kafka_messages(configure(spark).readStream.format("kafka").options(**options).load())
+    reader = configure(spark).readStream.format("kafka").options(**kafka_client_options(spark))
+    # Parsing needs every core, however few partitions the topic has.
+    reader = reader.option("minPartitions", spark.sparkContext.defaultParallelism)
+    return kafka_messages(reader.options(**options).load())

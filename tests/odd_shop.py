@@ -49,6 +49,7 @@ RULES = [
     ("sku_info", "update", "hbase", "dim_sku_info", "id,price_cents"),
     ("base_province", "insert", "hbase", "dim_base_province", None),
     ("brand", "insert", "hbase", "Dim Brand's", "Name,name,a.b,it's,tm_id", "tm_id"),
+    ("brand", "update", "hbase", "品牌" * 40, "tm_id", "tm_id"),
     (None, "insert", "kafka", "nameless", "id"),
     ("brand", None, None, "typeless", "id"),
 ]

@@ -12,9 +12,9 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from streamlayers.functions.json_text import mentions, nested_object, pick_members, shape_of
+from streamlayers.functions.json_text import mentions, shape_of
 from streamlayers.operators.app_log import parse_records, split_inputs, split_messages, valid
-from streamlayers.operators.changes import clean, parse_changes
+from streamlayers.operators.changes import clean, data_json, parse_changes
 from streamlayers.operators.visitors import write_flag_back
 
 INTEGERS = ["1", "0", "-0", "-7", "1709251200000", "17092512000000", "9" * 45]
@@ -30,7 +30,7 @@ RECORD = {
     "ts": "1709251200000",
     "start": {"entry": '"icon"'},
     "page": {"page_id": '"home"', "during_ms": "12"},
-    "displays": [{"item": '"1"', "page_id": '"own"'}, {"item": "2", "weight": "1"}],
+    "displays": [{"item": '"1"', "page_id": '"own"'}, {"item": "2", "is_new": "1"}],
 }
 CHANGE = {
     "table": '"sku_info"',
@@ -170,9 +170,15 @@ def test_split_messages_keep_every_other_member_as_written(spark):
         assert load(row.value) == expected, sent[row.seq]
 
 
+def test_a_repaired_record_keeps_its_layout(spark):
+    sent = '{"ts": 5, "common": {"mid": "m",\n "is_new" : 1 , "level": 1.50}}'
+    records = spark.createDataFrame([(sent, "1", "0")], ["value", "claimed", "is_new"])
+
+    assert write_flag_back(records).first().value == sent.replace(": 1 ,", ': "0" ,')
+
+
 def test_payloads_keep_their_members_kinds_and_digits(spark):
-    whole = nested_object(F.col("value"), "data")
-    picked = pick_members(F.col("value"), "$.data", F.lit(["id", "weight"]))
+    whole, picked = data_json(), data_json(F.lit(["id", "weight"]))
     changes = clean(parse_changes(variations(spark, CHANGE)))
 
     for value, whole_row, payload in changes.select("value", whole, picked).collect():

@@ -53,7 +53,7 @@ def test_a_log_takes_each_batch_once(spark, tmp_path, rows):
     AppendLog(spark, str(tmp_path), COLUMNS, ["key"]).append(rows(("b", 2)), 1)
 
     assert tuples(log.read()) == [("a", 1), ("b", 2)]
-    assert tuples(spark.read.parquet(str(tmp_path)), "batch", "key") == [(0, "a"), (1, "b")]
+    assert tuples(spark.read.parquet(str(tmp_path)), "micro_batch", "key") == [(0, "a"), (1, "b")]
 
 
 def test_a_keyed_table_adds_each_batch_once_across_folds(spark, tmp_path, rows):

@@ -8,6 +8,7 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from streamlayers.session import kafka_client_options
 from streamlayers.sources.tables import CHANGE_TOPIC, LOG_TOPIC
 from streamlayers.sources.topics import folder_stream, kafka_messages
 from streamlayers.streaming import runner
@@ -160,6 +161,12 @@ def test_the_log_job_reads_from_and_publishes_to_kafka(spark, source, settings,
     assert tuples(quarantine, "reason", "value") == [("not_json", "not a record")]
 
 
+def test_kafka_client_settings_come_from_the_session(spark, set_conf):
+    set_conf("spark.streamlayers.kafka.security.protocol", "SASL_SSL")
+
+    assert kafka_client_options(spark) == {"kafka.security.protocol": "SASL_SSL"}
+
+
 def test_the_change_job_keeps_kafka_order_and_sends_only_facts(spark, source, settings, kafka):
     settings = replace(settings, brokers="broker.invalid:9092", dimension_schema="from_kafka")
 
