@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StructType
 
 from streamlayers.functions.json_text import conform, may_hold_fragile_number
+from streamlayers.session import configure
 
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
@@ -77,5 +78,6 @@ def with_body(messages: DataFrame, members: str) -> DataFrame:
     ``members`` is a DDL schema whose leaves are strings. Filters on the messages' own columns
     still run before the parse.
     """
+    configure(messages.sparkSession)
     quick, final = _parse_steps(members)
     return messages.withColumn("_quick", quick).select("*", final).drop("_quick")

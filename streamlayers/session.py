@@ -35,7 +35,7 @@ def _set_unless_chosen(spark: SparkSession, defaults: dict[str, str]) -> None:
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the required settings. Every reader calls this, so any session will do."""
+    """Apply the required settings. The readers and the parser call this, so any session will do."""
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
     _set_unless_chosen(spark, TUNING_DEFAULTS)
@@ -72,7 +72,7 @@ def build_session(name: str) -> SparkSession:
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        # Streams build a plan for every micro-batch; noting each call's origin triples that time.
+        # Streams build a plan for every micro-batch; noting each call's origin slows that down.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )

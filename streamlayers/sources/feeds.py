@@ -2,7 +2,7 @@
 
 Parsing is most of what a report costs. Where the session has ``spark.streamlayers.parsed.dir``,
 the rows that the parse streams keep in that folder are read instead, and only the messages that
-they have not reached yet are parsed. The results are the same either way.
+they do not cover are parsed. The results are the same either way.
 """
 
 from collections.abc import Callable
@@ -28,8 +28,8 @@ def _parsed(
     if folder is None:
         return parse(messages)
     stored = spark.read.schema(parse(messages).schema).parquet(f"{folder}/{topic}")
-    reached = stored.agg(F.max("seq")).first()[0]
-    rest = messages if reached is None else messages.where(F.col("seq") > reached)
+    first, last = stored.agg(F.min("seq"), F.max("seq")).first()
+    rest = messages if last is None else messages.where(~F.col("seq").between(first, last))
     return stored.unionByName(parse(rest))
 
 

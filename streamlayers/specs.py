@@ -13,8 +13,8 @@ from pathlib import Path
 _TERMS = Path(__file__).parent / "operators" / "sql"
 
 
-def _statement_file(job: Callable) -> Path:
-    return Path(inspect.getfile(job)).parent / "sql" / f"{job.__name__}.sql"
+def _statement_file(job: Callable, name: str | None = None) -> Path:
+    return Path(inspect.getfile(job)).parent / "sql" / f"{name or job.__name__}.sql"
 
 
 def _terms_used(statement: str) -> dict[str, str]:
@@ -27,17 +27,16 @@ def _terms_used(statement: str) -> dict[str, str]:
     return terms
 
 
-def with_terms(statement: str) -> str:
-    """Make a statement that uses the shared terms self-contained."""
-    terms = ",\n".join(f"{name} AS (\n{body})" for name, body in _terms_used(statement).items())
-    return f"WITH {terms}\nSELECT * FROM (\n{statement})" if terms else statement
-
-
 def has_spec(job: Callable) -> bool:
     """Whether SQL can state the job's result. It cannot for estimates and learnt models."""
     return _statement_file(job).exists()
 
 
-def spec_sql(job: Callable) -> str:
-    """The statement of what a job returns with its default parameters."""
-    return with_terms(_statement_file(job).read_text())
+def spec_sql(job: Callable, name: str | None = None) -> str:
+    """What a job returns with its default parameters, as one self-contained statement.
+
+    With ``name`` it is another statement beside the job, such as the truth behind an estimate.
+    """
+    statement = _statement_file(job, name).read_text()
+    terms = ",\n".join(f"{term} AS (\n{body})" for term, body in _terms_used(statement).items())
+    return f"WITH {terms}\nSELECT * FROM (\n{statement})" if terms else statement

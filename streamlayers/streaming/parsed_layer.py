@@ -1,6 +1,7 @@
 """Keeping both topics in parsed form, so that the batch jobs need not parse them again.
 
-Run both jobs with the same output folder, and name it in ``spark.streamlayers.parsed.dir``.
+Run both on the source folder of the batch jobs, with the same output folder, and name that in
+``spark.streamlayers.parsed.dir``.
 """
 
 from pyspark.sql import DataFrame, SparkSession

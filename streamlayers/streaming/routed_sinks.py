@@ -26,8 +26,6 @@ from streamlayers.sources.rules import read_edits, require_rules
 from streamlayers.storage import cached, run_together
 from streamlayers.streaming.runner import StreamJob
 
-ROUTE_STAGE = "route"
-
 
 def open_dimension_store(job: StreamJob) -> DimensionStore:
     settings = job.settings
@@ -120,7 +118,7 @@ class LiveRules:
         self._sinks = sinks
         self._refresh_seconds = refresh_seconds
         self._next_refresh = time.monotonic()
-        self._last_begun = job.last_begun_batch(ROUTE_STAGE)
+        self._last_begun = job.last_begun_batch()
         self._history: DataFrame | None = None
         with suppress(FileNotFoundError):
             self._use(snapshot(read_published(job.spark, f"{job.checkpoint}/rules")))

@@ -1,6 +1,7 @@
 """Running a streaming job: its sources and outputs, its checkpoints and its restarts."""
 
 import logging
+import re
 import uuid
 from collections.abc import Callable, Sequence
 from time import sleep
@@ -74,7 +75,7 @@ class StreamJob:
         from_latest = self.settings.start_position == "latest"
         skipped = self._last_before_start(topic) if from_latest else None
         is_wanted = F.lit(True) if skipped is None else F.col("seq") > skipped
-        if self.settings.batch_limit:
+        if self.settings.batch_limit and self.last_begun_batch() < 0:
             require_ordered_files(read_table(self.spark, self.source, topic).where(is_wanted))
         return messages.where(is_wanted)
 
@@ -138,10 +139,10 @@ class StreamJob:
 
         self.add_writer(name, rows.writeStream.outputMode("update").foreachBatch(write_adaptively))
 
-    def last_begun_batch(self, stage: str) -> int:
-        """The id of the last micro-batch that a stage began, in any run; -1 if there is none."""
-        logged = Folder(self.spark, f"{self.checkpoint}/{stage}/offsets").find("[0-9]*")
-        return max(map(int, logged), default=-1)
+    def last_begun_batch(self) -> int:
+        """The highest micro-batch id that a stage has begun, in any run; -1 if there is none."""
+        logged = Folder(self.spark, self.checkpoint).find("*/offsets/[0-9]*")
+        return max((int(re.search(r"/(\d+)", name)[1]) for name in logged), default=-1)
 
     def run(self) -> None:
         """Run the stages until they are caught up or stopped, restarting after a failure."""

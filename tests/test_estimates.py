@@ -23,13 +23,12 @@ def near(count: int, share: float = 0.05, slack: int = 2):
 
 
 def test_device_estimates_are_within_five_percent(spark, source, tmp_path):
-    records = exact_rows(source, "SELECT day, ts // 86400000, channel, mid FROM valid_records")
+    records = exact_rows(source, rolling_devices_approx, "channel_activity")
     devices, numbers, sizes = {}, {}, {}
     for day, number, channel, mid in records:
-        if day is not None:
-            numbers[day] = number
-            devices.setdefault((number, channel), set()).add(mid)
-            sizes[day, channel] = sizes.get((day, channel), 0) + 1
+        numbers[day] = number
+        devices.setdefault((number, channel), set()).add(mid)
+        sizes[day, channel] = sizes.get((day, channel), 0) + 1
 
     def active(channel, last_day: str, days: int) -> int:
         span = (devices.get((numbers[last_day] - back, channel), ()) for back in range(days))
@@ -47,11 +46,7 @@ def test_device_estimates_are_within_five_percent(spark, source, tmp_path):
 
 
 def test_dwell_quantiles_are_values_near_their_rank(spark, source):
-    groups = exact_rows(
-        source,
-        """SELECT day, page_id, list(during_ms ORDER BY during_ms) FROM valid_records
-        WHERE NOT is_start AND day || page_id || during_ms IS NOT NULL GROUP BY ALL ORDER BY ALL""",
-    )
+    groups = exact_rows(source, page_dwell_quantiles_approx, "dwell_times")
 
     rows = tuples(page_dwell_quantiles_approx(spark, source))
 
@@ -63,11 +58,7 @@ def test_dwell_quantiles_are_values_near_their_rank(spark, source):
 
 
 def test_item_reach_is_within_five_percent(spark, source):
-    exact = exact_rows(
-        source,
-        """SELECT item, count(*), count(DISTINCT mid) FROM display_rows
-        WHERE item IS NOT NULL GROUP BY item ORDER BY item""",
-    )
+    exact = exact_rows(source, item_reach_approx_stream, "exact_item_reach")
 
     rows = tuples(item_reach_approx_stream(spark, source))
 

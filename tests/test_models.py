@@ -24,10 +24,6 @@ from streamlayers.sources.feeds import valid_records
 from tests.odd_shop import odd_tables
 from tests.warehouse import exact_rows, message, record, tuples, write_tables
 
-DAY = "86400000"
-LAST_DAY = f"(SELECT max(arrival_ms) // {DAY} FROM app_rows)"
-IS_RECENT = f"arrival_ms // {DAY} >= {LAST_DAY} - 2"
-
 
 def area_under_curve(labels: pd.Series, scores: pd.Series) -> float:
     positives, negatives = labels.sum(), (~labels).sum()
@@ -45,11 +41,8 @@ def test_click_scores_rank_and_are_calibrated(spark, large_shop, tmp_path):
 
 def test_click_scores_cover_the_recent_displays_and_ignore_their_clicks(spark, odd_shop, tmp_path):
     scores = display_click_model(spark, odd_shop, str(tmp_path))
-    assert tuples(scores.where("p_click BETWEEN 0 AND 1").drop("p_click")) == exact_rows(
-        odd_shop,
-        f"""SELECT seq, pos, item, clicked FROM display_rows
-        WHERE item IS NOT NULL AND {IS_RECENT} ORDER BY ALL""",
-    )
+    held_out = exact_rows(odd_shop, display_click_model, "recent_displays")
+    assert tuples(scores.where("p_click BETWEEN 0 AND 1").drop("p_click")) == held_out
 
     first_recent = min(seq for (seq,) in tuples(scores, "seq"))
     unclicked = [
@@ -75,12 +68,8 @@ def test_return_scores_beat_chance(spark, large_shop):
 def test_return_scores_cover_the_settled_cohorts_and_can_be_repeated(spark, small_shop, tmp_path):
     scores = new_visitor_return_model(spark, small_shop, str(tmp_path))
 
-    assert tuples(scores.where("p_return BETWEEN 0 AND 1").drop("p_return")) == exact_rows(
-        small_shop,
-        f"""SELECT mid, first_day, bool_or(ts // {DAY} - born BETWEEN 1 AND 3)
-        FROM (SELECT *, epoch_ms(strptime(first_day, '%Y%m%d')) // {DAY} born FROM valid_records)
-        WHERE {LAST_DAY} - born BETWEEN 3 AND 6 GROUP BY ALL ORDER BY ALL""",
-    )
+    held_out = exact_rows(small_shop, new_visitor_return_model, "settled_cohorts")
+    assert tuples(scores.where("p_return BETWEEN 0 AND 1").drop("p_return")) == held_out
     devices = first_days(valid_records(spark, small_shop), return_days=3)
     again = score_returns(load_return_model(spark, f"{tmp_path}/model"), devices)
     assert set(tuples(scores, "mid", "p_return")) <= set(tuples(again, "mid", "p_return"))
@@ -109,13 +98,8 @@ def test_segments_are_tight(spark, large_shop):
 def test_segments_count_activity_and_their_model_places_devices_again(spark, odd_shop, tmp_path):
     devices = device_segments(spark, odd_shop, str(tmp_path))
 
-    assert tuples(devices.drop("segment")) == exact_rows(
-        odd_shop,
-        """SELECT mid, count(*) FILTER (is_start), count(*) FILTER (NOT is_start),
-            count(DISTINCT day), count(*) FILTER (NOT is_start AND page_id = 'search'),
-            count(*) FILTER (NOT is_start AND page_id = 'payment')
-        FROM valid_records GROUP BY mid ORDER BY mid""",
-    )
+    activity = exact_rows(odd_shop, device_segments, "device_activity")
+    assert tuples(devices.drop("segment")) == activity
     model = read_published(spark, f"{tmp_path}/model").first()
     assert tuples(assign_segments(devices.drop("segment"), model)) == tuples(devices)
 
@@ -131,11 +115,7 @@ def test_devices_that_are_all_alike_share_a_segment(spark, tmp_path):
 def checked_recommendations(spark, source: str, output: str | None = None) -> tuple[int, int, int]:
     """Check every list; return the devices evaluated, their hits, and those of popularity."""
     earlier, later, offered = defaultdict(set), defaultdict(set), defaultdict(list)
-    for mid, item, is_recent in exact_rows(
-        source,
-        f"""SELECT mid, page_item, {IS_RECENT} FROM valid_records
-        WHERE NOT is_start AND page_id = 'goods_detail' AND page_item IS NOT NULL""",
-    ):
+    for mid, item, is_recent in exact_rows(source, item_recommendations, "item_views"):
         (later if is_recent else earlier)[mid].add(item)
     viewers = Counter(item for items in earlier.values() for item in items)
     by_popularity = sorted(viewers, key=lambda item: (-viewers[item], item))

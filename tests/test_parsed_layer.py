@@ -1,4 +1,4 @@
-"""Reports give the same results from the parsed layer, even while it lags behind the topics."""
+"""Reports give the same results from the parsed layer, even if it began late and lags behind."""
 
 from dataclasses import replace
 
@@ -20,7 +20,7 @@ from tests.warehouse import assert_meets_spec, write_tables
 @pytest.fixture(scope="module")
 def lagging_layer(spark, tmp_path_factory) -> str:
     tables = odd_tables(seed=1)
-    earlier = {topic: tables[topic][:500] for topic in (LOG_TOPIC, CHANGE_TOPIC)}
+    earlier = {topic: tables[topic][100:600] for topic in (LOG_TOPIC, CHANGE_TOPIC)}
     source = write_tables(tmp_path_factory.mktemp("earlier"), **earlier)
     settings = replace(BACKLOG, output=str(tmp_path_factory.mktemp("parsed")))
     log_parse_stream(spark, source, settings)

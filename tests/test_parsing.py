@@ -209,6 +209,13 @@ def test_the_raw_text_filter_loses_no_escaped_name(spark):
     assert all(member(load(row.value), "displays") is None for row in skipped)
 
 
+def test_a_session_needs_no_preparation(spark):
+    value = '{"common": 5, "common": {"mid": "last"}}'
+    messages = spark.newSession().sql("SELECT ? AS value", [value])
+
+    assert parse_records(messages).first().mid == "last"
+
+
 def test_long_values_are_read_whole(spark):
     keyword = 'x"1.5\\' * 200_000
     displays = [{"item": number + 0.5} for number in range(20_000)]

@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from streamlayers.sources.tables import SCHEMAS
-from streamlayers.specs import spec_sql, with_terms
+from streamlayers.specs import spec_sql
 
 START = datetime(2024, 3, 1, tzinfo=timezone.utc)
 START_MS = int(START.timestamp()) * 1000
@@ -78,9 +78,9 @@ def ask_duckdb(folder: str, statement: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
-def exact_rows(folder: str, statement: str) -> list[tuple]:
-    """The rows of a DuckDB statement that may use the shared terms."""
-    answer = ask_duckdb(folder, with_terms(statement))
+def exact_rows(folder: str, job: Callable, name: str) -> list[tuple]:
+    """The sorted rows of a named statement beside a job."""
+    answer = ask_duckdb(folder, f"{spec_sql(job, name)} ORDER BY ALL")
     return list(zip(*(column.to_pylist() for column in answer.columns)))
 
 
