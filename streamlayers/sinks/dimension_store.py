@@ -41,8 +41,8 @@ class DimensionStore:
         self._tables: dict[str, SinkTable] = {}
         self._versions: dict[str, KeyedTable] = {}
         # A schema belongs to one folder, so the default name follows from the folder.
-        default = f"dim_{sha256(self._folder.path.encode()).hexdigest()[:12]}"
-        self.schema = storage_name((schema or default).lower())
+        self._id = f"dim_{sha256(self._folder.path.encode()).hexdigest()[:12]}"
+        self.schema = storage_name((schema or self._id).lower())
         spark.sql(
             f"CREATE SCHEMA IF NOT EXISTS `{self.schema}` LOCATION {sql_string(self._folder.path)}"
         )
@@ -124,7 +124,11 @@ class DimensionStore:
         known = self._tables.get(table.name)
         if known is not None and set(table.columns) <= set(known.columns):
             return
-        table = self._widen(table) if self._exists(table) else self._create(table)
+        if self._exists(table):
+            self._require_own(table)
+            table = self._widen(table)
+        else:
+            table = self._create(table)
         self._tables[table.name] = table
         self._versions[table.name] = KeyedTable(
             self._spark,
@@ -135,6 +139,12 @@ class DimensionStore:
             fold_every=self._fold_every,
         )
 
+    def _require_own(self, table: SinkTable) -> None:
+        """Refuse a table of another folder, whose readers would never see this store's changes."""
+        properties = dict(self._spark.sql(f"SHOW TBLPROPERTIES {self._table(table)}").collect())
+        if properties.get("store") != self._id:
+            raise ValueError(f"{self._view(table)} is kept in another folder; use another schema")
+
     def _create(self, table: SinkTable) -> SinkTable:
         location = self._location(table)
         # Files can outlive their catalog; such a table comes back with all the columns it had.
@@ -146,6 +156,7 @@ class DimensionStore:
             f"""CREATE TABLE IF NOT EXISTS {self._table(table)} ({_stored_columns(table)})
             USING parquet OPTIONS (recursiveFileLookup 'true') LOCATION {sql_string(location)}
             TBLPROPERTIES (
+                store = '{self._id}',
                 primary_key = {sql_string(table.key_column)},
                 column_family = '{COLUMN_FAMILY}',
                 table_options = {sql_string(table.options)})"""

@@ -122,6 +122,7 @@ def feed_volume_anomaly_stream(
     a whole topic. Returns every hour of every route, silent ones too, with what was expected of it.
     Its ``alert`` is ``volume_drop``, ``volume_surge`` or ``dirty_surge`` if it is ``threshold``
     standard deviations off, and else null. The hour that is still filling raises no drop.
+    Time is told by the messages, so a silence of both topics shows only once either resumes.
     """
     job = StreamJob(spark, source, settings, "feed_volume_anomaly")
     counts = job.state_table(

@@ -110,6 +110,14 @@ def test_dimension_views_follow_changes_in_change_order(spark, tmp_path):
     assert tuples(spark.table(f"{store.schema}.users")) == [("2", "b", None), ("3", None, "5")]
 
 
+def test_a_schema_cannot_serve_two_folders(spark, tmp_path):
+    users = SinkTable("users", ("id",), "id")
+    DimensionStore(spark, f"{tmp_path}/first", "contested").open([users])
+
+    with pytest.raises(ValueError, match="another folder"):
+        DimensionStore(spark, f"{tmp_path}/second", "contested").open([users])
+
+
 def test_lineage_is_cut_in_the_shared_folder(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(shared.glob("*/rdd-*"))
