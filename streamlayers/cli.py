@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields
 from typing import Any, get_args
 
@@ -36,20 +36,20 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Callable) -> None:
             _add_option(parser, name, parameter.annotation, parameter.default)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="streamlayers", description="Run a warehouse job.")
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="streamlayers", description="Run a job.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         _add_job_options(command, job)
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
+    options = vars(build_parser(jobs).parse_args(argv))
     name, output = options.pop("job"), options["output"]
-    parameters = inspect.signature(JOBS[name]).parameters
+    parameters = inspect.signature(jobs[name]).parameters
     if "settings" in parameters:
         given = {field.name: options[field.name] for field in fields(StreamSettings)}
         options["settings"] = StreamSettings(**given)
@@ -57,7 +57,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig()
     logging.getLogger("streamlayers").setLevel(logging.INFO)
     arguments = {key: value for key, value in options.items() if key in parameters}
-    result = JOBS[name](build_session(name), **arguments)
+    result = jobs[name](build_session(name), **arguments)
 
     writes_itself = "output" in parameters or "settings" in parameters
     if output is None:

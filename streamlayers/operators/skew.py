@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_ROWS = 500_000
+
 
 def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") -> DataFrame:
     """Join ``rows``, whose keys may be very skewed, to a table with one row per key.
@@ -16,6 +18,17 @@ def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") ->
     return rows.join(table.withColumns(restated), list(keys), how)
 
 
+def counted_lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") -> DataFrame:
+    """Like ``lookup``, for heavy ``rows`` and a stored table of short rows.
+
+    Spark measures a table only once it has begun to shuffle both sides. Counting it beforehand
+    spares ``rows`` that shuffle whenever the table is small enough to broadcast.
+    """
+    if table.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), list(keys), how)
+    return lookup(rows, table, *keys, how=how)
+
+
 def value_digest() -> Column:
     """Stands for a message's whole text wherever only its identity has to cross a shuffle."""
     return F.unhex(F.sha2("value", 256))

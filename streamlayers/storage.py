@@ -104,13 +104,16 @@ class Folder:
         with closing(self._files.open(self._at(name))) as stream:
             return stream.readAllBytes().decode()
 
-    def write_text(self, name: str, text: str) -> None:
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Write a small new file, which appears whole or not at all."""
         draft = f"_draft-{uuid.uuid4().hex}"
         with closing(self._files.create(self._at(draft))) as stream:
-            stream.write(text.encode())
+            stream.write(content)
         self.rename(draft, name)
 
+    def write_text(self, name: str, text: str) -> None:
+        self.write_bytes(name, text.encode())
+
     def rename(self, name: str, new_name: str) -> None:
         if self.holds(new_name) or not self._files.rename(self._at(name), self._at(new_name)):
             raise OSError(f"Could not rename {name} to {new_name} in {self.path}")
