@@ -72,9 +72,9 @@ def change(table: str, operation: str, ts: int | None = 1, **data) -> dict:
 
 def ask_duckdb(folder: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(folder, f"{name}.parquet")
-            connection.read_parquet(f"{path}/*" if path.is_dir() else str(path)).create_view(name)
+        for path in Path(folder).glob("*.parquet"):
+            files = f"{path}/*.parquet" if path.is_dir() else str(path)
+            connection.read_parquet(files).create_view(path.stem)
         return pa.table(connection.sql(statement))
 
 
