@@ -48,7 +48,11 @@ def _cut_points(values: np.ndarray, labels: np.ndarray) -> np.ndarray:
 
 
 def _grow(
-    bins: np.ndarray, cuts: np.ndarray, residuals: np.ndarray, curvature: np.ndarray, rising: np.ndarray
+    bins: np.ndarray,
+    cuts: np.ndarray,
+    residuals: np.ndarray,
+    curvature: np.ndarray,
+    rising: np.ndarray,
 ) -> Tree:
     """Grow a tree level by level from histograms of the loss's first two derivatives."""
     rows, columns = bins.shape
@@ -77,8 +81,8 @@ def _grow(
 def fit_trees(rows: np.ndarray, labels: np.ndarray, rising: np.ndarray, count: int) -> BoostedTrees:
     """Fit ``count`` trees to labels of 0 and 1 by Newton steps on the logistic loss.
 
-    A split on a feature marked ``rising`` must give its higher side the higher value. Of splits that
-    gain the same up to rounding, that on the first feature is taken.
+    A split on a feature marked ``rising`` must give its higher side the higher value. Of splits
+    that gain the same up to rounding, that on the first feature is taken.
     """
     prior = float(np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5)))
     if not len(rows):
@@ -113,7 +117,7 @@ def fit_isotonic(scores: np.ndarray, labels: np.ndarray) -> Calibration:
         return Calibration(np.zeros(1), np.zeros(1))
     _, tie = np.unique(scores, return_inverse=True)
     pools: list[tuple[float, float, float]] = []
-    for size, ones, total in zip(np.bincount(tie), np.bincount(tie, labels), np.bincount(tie, scores)):
+    for size, ones, total in zip(*(np.bincount(tie, each) for each in (None, labels, scores))):
         while pools and pools[-1][1] * size >= ones * pools[-1][0]:
             size, ones, total = map(sum, zip(pools.pop(), (size, ones, total)))
         pools.append((size, ones, total))

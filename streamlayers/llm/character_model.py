@@ -44,9 +44,10 @@ def _transitions(text: Column) -> Column:
     symbols = F.transform(F.split(text, ""), lambda character: F.instr(F.lit(ALPHABET), character))
 
     def pairs(symbols: Column) -> Column:
-        return F.transform(
-            symbols, lambda symbol, at: F.coalesce(F.get(symbols, at - 1), F.lit(0)) * SYMBOLS + symbol
-        )
+        def pair(symbol: Column, at: Column) -> Column:
+            return F.coalesce(F.get(symbols, at - 1), F.lit(0)) * SYMBOLS + symbol
+
+        return F.transform(symbols, pair)
 
     return bind(symbols, pairs)
 

@@ -70,7 +70,7 @@ class MinHash:
             return F.bit_count(difference)
 
         differences = F.zip_with(first, second, lambda one, other: one.bitwiseXOR(other))
-        differing = F.aggregate(differences, F.lit(0), lambda sum_, word: sum_ + differing_bins(word))
+        differing = F.aggregate(differences, F.lit(0), lambda n, word: n + differing_bins(word))
         estimate = 1 - differing / (self.bins * (1 - 0.5**self.bits))
         return bind(estimate, lambda value: F.when(value < 0, 0.0).otherwise(value))
 

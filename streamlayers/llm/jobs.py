@@ -23,6 +23,7 @@ from streamlayers.storage import scratch_folder, write_down
 
 PACKING_VOCABULARY = "word_bpe_49k.json"
 COUNTING_VOCABULARY = "piece_bpe_32k.model"
+MIX_VOLUME = 0.5
 
 # The fold of the documents that a model never learns from, so that it can be measured on them.
 LANGUAGE_TEST_FOLD = {"fold": 2, "folds": 4}
@@ -108,7 +109,7 @@ def document_token_counts(
     return counted.select("doc_id", "n_tokens")
 
 
-def rebalance(docs: DataFrame, topic: str, tokens: str, rate: str, volume: float = 0.5) -> DataFrame:
+def _rebalanced(docs: DataFrame, topic: str, tokens: str, rate: str, volume: float) -> DataFrame:
     """Draw ``volume`` of the words, flattening the shares of topics, languages and sources.
 
     The other arguments name the three columns that are added.
@@ -126,10 +127,10 @@ def rebalance(docs: DataFrame, topic: str, tokens: str, rate: str, volume: float
 def balanced_subset(docs: DataFrame) -> DataFrame:
     """The rows that ``training_mix`` draws, unchanged."""
     added = [working_name(purpose) for purpose in ("topic", "tokens", "rate")]
-    return rebalance(docs, *added).drop(*added)
+    return _rebalanced(docs, *added, MIX_VOLUME).drop(*added)
 
 
-def training_mix(spark: SparkSession, source: str, volume: float = 0.5) -> DataFrame:
+def training_mix(spark: SparkSession, source: str, volume: float = MIX_VOLUME) -> DataFrame:
     """Draw a training mix in which no source, language or topic dominates.
 
     Returns the drawn documents with their levels, their ``n_tokens`` (words) and the
@@ -137,7 +138,7 @@ def training_mix(spark: SparkSession, source: str, volume: float = 0.5) -> DataF
     """
     docs = read_corpus_table(spark, source, "documents")
     added = "topic", "n_tokens", "probability"
-    return rebalance(docs, *added, volume).select("doc_id", "source", "lang", *added)
+    return _rebalanced(docs, *added, volume).select("doc_id", "source", "lang", *added)
 
 
 def exact_duplicates(spark: SparkSession, source: str) -> DataFrame:

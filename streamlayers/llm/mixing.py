@@ -90,7 +90,8 @@ def _with_targets(cells: DataFrame, mix: Mix) -> DataFrame:
     in_turn = axis.orderBy(supply / F.col("share"), "level")
     taken = F.sum(supply).over(in_turn.rowsBetween(Window.unboundedPreceding, 0)) - supply
     sharing = F.sum("share").over(axis.orderBy((supply / F.col("share")).desc(), F.desc("level")))
-    levels = levels.withColumn("height", (F.sum("tokens").over(axis) * mix.volume - taken) / sharing)
+    wanted = F.sum("tokens").over(axis) * mix.volume
+    levels = levels.withColumn("height", (wanted - taken) / sharing)
     target = F.least(supply, F.col("share") * F.max("height").over(axis))
     aimed = lookup(members, levels.select("level", target.alias("target")), "level")
     targets = F.sort_array(F.collect_list(F.struct("axis", "target")))["target"]

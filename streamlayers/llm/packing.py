@@ -93,7 +93,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """Return per ``sequence_id`` its packed ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
+    """Return per ``sequence_id`` its packed ``ids``, with their ``doc_ids`` and ``offsets``."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     sequences = packed.groupBy("sequence_id").agg(in_order.alias("pieces"))
     return sequences.select(

@@ -15,7 +15,7 @@ from streamlayers.llm.tables import text_or_empty
 
 
 class Rule(NamedTuple):
-    """Of the leftmost non-overlapping matches, the secret is ``group``, which must end the match."""
+    """In each leftmost non-overlapping match, the secret is ``group``, which must end it."""
 
     kind: str
     pattern: str
@@ -27,7 +27,8 @@ class Rule(NamedTuple):
 RULES = (
     Rule(
         "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"(?i)(password|passwd|secret|token|api_?key)"
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         group=2,
         least_length=6,
     ),
@@ -53,7 +54,8 @@ def _extents(text: Column, rule: Rule, accept=lambda secret: F.lit(True)) -> Col
     def measure(match: Column) -> Column:
         secret = F.regexp_extract(match, rule.pattern, rule.group) if rule.group else match
         counts = (F.length(secret) >= rule.least_length) & accept(secret)
-        return F.struct(F.length(match).alias("match"), F.when(counts, F.length(secret)).alias("secret"))
+        secret_length = F.when(counts, F.length(secret))
+        return F.struct(F.length(match).alias("match"), secret_length.alias("secret"))
 
     def extent(lengths: Column, end: Column) -> Column:
         return F.shiftleft((end - lengths["secret"]).cast("long"), _END_BITS) + end
@@ -61,7 +63,7 @@ def _extents(text: Column, rule: Rule, accept=lambda secret: F.lit(True)) -> Col
     def locate(found: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(found))
         steps = F.zip_with(gaps, found, lambda gap, lengths: F.length(gap) + lengths["match"])
-        extents = F.filter(F.zip_with(found, running_totals(steps), extent), lambda x: x.isNotNull())
+        extents = F.array_compact(F.zip_with(found, running_totals(steps), extent))
         has_secret = F.exists(found, lambda lengths: lengths["secret"].isNotNull())
         return F.when(has_secret, extents).otherwise(F.array())
 

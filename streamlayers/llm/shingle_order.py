@@ -100,7 +100,7 @@ def _grade_shard(questions: pa.Table) -> pa.Table:
     ]
     _, shingle = np.unique(np.concatenate(keys), return_inverse=True)
     levels = np.log2(np.bincount(shingle, np.concatenate(counts))).astype(np.uint8)[shingle]
-    answers = [levels[start:end].tobytes() for start, end in pairwise(offsets_of([*map(len, keys)]))]
+    answers = [part.tobytes() for part in np.split(levels, offsets_of([*map(len, keys)])[1:-1])]
     return pa.table({"asker": questions["block"], "shard": questions["shard"], "levels": answers})
 
 

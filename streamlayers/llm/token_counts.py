@@ -133,8 +133,10 @@ class UnigramCounter:
                 if here + score > (before := best[end]):
                     best[end] = here + score
                     if best[end] > before:
-                        known = length > 1 or not unknown
-                        tallies[end] = (tally | 1) + 1 if known else self._after_unknown(tally, unknown)
+                        if unknown and length == 1:
+                            tallies[end] = self._after_unknown(tally, unknown)
+                        else:
+                            tallies[end] = (tally | 1) + 1
         return tallies[len(rows)]
 
     def _tally_many(self, rows: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -151,7 +153,8 @@ class UnigramCounter:
         best[0], at = 0, 0
         for position, (texts, going_on) in enumerate(zip(running, running[1:])):
             if at == FRAME_STEPS:
-                best[:reach, :texts], tallies[:reach, :texts] = best[at:, :texts], tallies[at:, :texts]
+                for frame in (best, tallies):
+                    frame[:reach, :texts] = frame[at:, :texts]
                 best[reach:, :texts], at = -np.inf, 0
             scores, counts = best[at : at + reach + 1, :texts], tallies[at : at + reach + 1, :texts]
             if len(large := np.flatnonzero(np.abs(scores[0]) > RESCALE_AT)):

@@ -2,7 +2,7 @@
 
 Training has three steps, and none sees the labels that the step before was fitted to:
 
-1. Spark counts the words and stems of the labelled texts; those that mark toxic ones form a lexicon.
+1. Spark counts the labelled texts' words and stems; those that mark toxic ones form a lexicon.
 2. The trees are fitted to features that each text gets from the lexicon of the other folds.
 3. The calibration is fitted to scores that each text gets from the trees of the other folds.
 """
@@ -76,16 +76,17 @@ def _lexicons(examples: DataFrame, max_terms: int) -> list[Lexicon]:
         return Reading(batch["text"]).term_counts(groups)
 
     def texts_outside(fold: int, label: int):
-        return F.expr(f"sum(IF(`group` DIV 2 != {fold} AND `group` % 2 = {label}, texts, 0))")
+        return F.expr(f"sum(IF(`group` DIV 2 != {fold} AND `group` % 2 = {label}, n, 0))")
 
     weights = [
         _term_weight(texts_outside(fold, 1), texts_outside(fold, 0), base_rate)
         for fold in range(FOLDS + 1)
     ]
-    counts = map_slices(examples, count_terms, "term STRING, `group` BIGINT, texts BIGINT")
+    counts = map_slices(examples, count_terms, "term STRING, `group` BIGINT, n BIGINT")
     weighed = counts.groupBy("term").agg(F.array(*weights).alias("weights"))
     best = F.array_max("weights")
-    kept = weighed.where(best >= LEAST_WEIGHT).orderBy(best.desc(), "term").limit(max_terms).toArrow()
+    telling = weighed.where(best >= LEAST_WEIGHT)
+    kept = telling.orderBy(best.desc(), "term").limit(max_terms).toArrow()
     terms = pa.array(kept["term"].to_pylist(), pa.string())
     by_fold = np.array(kept["weights"].to_pylist()).reshape(-1, FOLDS + 1).T
     return [Lexicon(terms.filter(row >= LEAST_WEIGHT), row[row >= LEAST_WEIGHT]) for row in by_fold]

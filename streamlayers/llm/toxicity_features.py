@@ -25,7 +25,7 @@ SECOND_PERSON = """
 """.split()
 
 # Characters that stand in for letters in disguised words.
-LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "!": "i"}
+LOOKALIKES = dict(zip("013457@$!", "oieastasi"))
 
 PUNCTUATION = string.punctuation + "¡¿«»‘’“”„…–—"
 STEM_LETTERS = 5
@@ -90,13 +90,13 @@ class Reading:
         self._stems = pc.utf8_replace_slice(self._plain, STEM_LETTERS, 2**31 - 1, "-")
 
     def term_counts(self, groups: np.ndarray) -> pa.RecordBatch:
-        """In how many ``texts`` of each ``group`` each ``term`` occurs. Groups count from 0."""
+        """Per ``term`` and ``group`` (a number from 0), the count ``n`` of texts that hold it."""
         terms = pa.concat_arrays([self._plain, self._stems]).dictionary_encode()
         numbers = terms.indices.to_numpy().astype(np.int64).reshape(2, -1)[:, self._words.codes]
         term, text = np.divmod(sorted_distinct((numbers << 32 | self._owners).ravel()), 1 << 32)
         cells, counts = np.unique(term << 32 | groups[text], return_counts=True)
         term, group = np.divmod(cells, 1 << 32)
-        return pa.record_batch({"term": terms.dictionary.take(term), "group": group, "texts": counts})
+        return pa.record_batch([terms.dictionary.take(term), group, counts], ["term", "group", "n"])
 
     def features(self, lexicon: Lexicon) -> np.ndarray:
         """One row per text and one column per name in ``FEATURES``."""
@@ -128,7 +128,7 @@ class Reading:
         return np.column_stack([columns[name] for name in FEATURES])
 
     def _occurrences(self, by_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The places in the slice at which a value per distinct word is not zero, and that value."""
+        """The places at which a value per distinct word is not zero, and that value."""
         places = np.flatnonzero((by_word > 0)[self._words.codes])
         return places, by_word[self._words.codes[places]]
 
@@ -142,7 +142,7 @@ class Reading:
         return peaks
 
     def _densest_passage(self, offence: np.ndarray) -> np.ndarray:
-        """The most offence within ``PASSAGE_WORDS`` words, which a long clean text cannot dilute."""
+        """The most offence within any ``PASSAGE_WORDS`` words."""
         places, values = self._occurrences(offence)
         ends = np.minimum(places + PASSAGE_WORDS, self._words.offsets[self._owners[places] + 1])
         # Whole thousandths add up exactly, whatever other texts the slice holds.

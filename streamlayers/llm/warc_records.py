@@ -28,7 +28,7 @@ class Record(NamedTuple):
     block: bytes
 
     def http_head_and_payload(self) -> tuple[bytes | None, bytes]:
-        """The block, divided after its HTTP header if it has one. Encodings are left as they are."""
+        """The block, divided after its HTTP header if it has one. Encodings stay as they are."""
         if not self.headers.get("content-type", "").lower().startswith("application/http"):
             return None, self.block
         head, _, payload = self.block.partition(BLANK_LINE)

@@ -12,7 +12,7 @@ ODD_TEXTS = [
     "one",
     "Two words",
     "12 345 !!!",
-    "naïve 東京 😀 é ́ İß x y\x00z\x1c",
+    "naïve 東京 😀 e\u0301 \u0301 İß\u00a0x\u2003y\x00z\x1c",
     "same " * 40,
     "x" * 30_000,
 ]
@@ -27,7 +27,9 @@ def frame(spark: SparkSession, rows, schema: str = "doc_id BIGINT, text STRING")
     """Rows of tuples, dealt over three partitions."""
     empty = spark.createDataFrame([], schema)
     columns = dict(zip(empty.columns, map(list, zip(*rows))))
-    return spark.createDataFrame(pa.table(columns), empty.schema).repartition(3) if columns else empty
+    if not columns:
+        return empty
+    return spark.createDataFrame(pa.table(columns), empty.schema).repartition(3)
 
 
 def documents(spark: SparkSession, texts) -> DataFrame:

@@ -14,7 +14,7 @@ def rows_with_copies() -> list[tuple]:
     chance = random.Random(1)
     texts = [prose(chance, 4) for _ in range(60)]
     texts += [chance.choice(["hot text", "hot  text", "ho t\ttext", "hottext"]) for _ in range(90)]
-    texts += [f" {text}" for text in texts[:20]] + ODD_TEXTS * 2 + ["Hot text", "hot text"]
+    texts += [f" {text}" for text in texts[:20]] + ODD_TEXTS * 2 + ["Hot text", "hot\u00a0text"]
     rows = list(enumerate(texts, start=-5))
     return rows + rows[55:75] + [(None, "ho t\ttext"), (None, "nameless"), (None, "nameless")]
 

@@ -1,4 +1,3 @@
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -32,7 +31,8 @@ def fingerprint_bin_by_bin(text: str | None) -> str:
 
 def test_fingerprints_equal_a_plain_computation(spark):
     texts = ODD_TEXTS + [" ".join(f"W{n}" for n in range(size)) for size in (5, 6, 90, 50_000)]
-    printed = add_fingerprints(documents(spark, texts)).withColumn("hex", as_hex(F.col("fingerprint")))
+    printed = add_fingerprints(documents(spark, texts))
+    printed = printed.withColumn("hex", as_hex(F.col("fingerprint")))
     assert not runs_python(printed)
     assert by_id(printed, "hex") == [fingerprint_bin_by_bin(text) for text in texts]
 
@@ -43,8 +43,8 @@ def test_likeness_is_unbiased_for_sparse_and_dense_sets(spark, scheme):
         return " ".join(f"p{pair}w{number}" for number in range(first, end))
 
     rows = [
-        (common / union, text(pair, 0, (union + common) // 2), text(pair, (union - common) // 2, union))
-        for union, common in ((4, 2), (30, 24), (400, 120), (50, 50))
+        (1 - 2 * own / union, text(pair, 0, union - own), text(pair, own, union))
+        for union, own in ((4, 1), (30, 3), (400, 140), (50, 0))
         for pair in range(120)
     ]
     likeness = scheme.likeness(scheme.fingerprint(F.col("one")), scheme.fingerprint(F.col("other")))

@@ -72,7 +72,7 @@ def test_lengths_that_cannot_be_packed_are_refused(length):
 
 def test_encoding_by_word_gives_the_ids_of_the_whole_text(encode):
     chance = random.Random(5)
-    alphabet = [*"aB's1 \n\t.é́  Σ東\x1f\x85", "<|endoftext|>"]
+    alphabet = [*"aB's1 \n\t.é\u0301\u00a0\u2028Σ東\x1f\x85", "<|endoftext|>"]
     texts = ["".join(chance.choices(alphabet, k=chance.randint(0, 30))) for _ in range(500)]
     expected = [pack_ids(encode(text)[:-1]) for text in texts]
     assert packing_encoder().encode(pa.array(texts)) == expected

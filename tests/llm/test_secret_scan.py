@@ -13,7 +13,9 @@ from streamlayers.llm.jobs import secret_findings
 from streamlayers.llm.secret_scan import scan_secrets
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, frame, plan_of, prose, runs_python
 
-ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGNMENT = (
+    r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+)
 
 
 def rule_spans(text: str | None) -> list[tuple[str, int, int]]:
@@ -39,8 +41,8 @@ def model(spark):
 
 def test_the_rules_equal_a_plain_search(spark, model):
     chance = random.Random(14)
-    parts = ["token", "API_key", "PassWord", "toKen", "ſecret", "=", ":", " ", " = '", '"', "😀", "é"]
-    parts += ["AKIA", "Q7" * 4, "0123456789ab", "x", "\n"]
+    parts = ["token", "API_key", "PassWord", "toKen", "ſecret", "=", ":", " ", " = '", '"']
+    parts += ["AKIA", "Q7" * 4, "0123456789ab", "x", "\n", "😀", "é"]
     texts = ["".join(chance.choices(parts, k=40)) for _ in range(400)] + ODD_TEXTS
     texts += ["token: token: abcdefgh", "a" * 23, "a" * 24, "AKIA" + "B" * 15, "AKIA" + "B" * 16]
     texts.append("é secret=0123456789abcdef01234567 " * 8_000)

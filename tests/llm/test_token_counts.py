@@ -20,7 +20,7 @@ def made_up_model(scores: dict[str, float]) -> bytes:
     def field(content: bytes) -> bytes:
         return b"\x0a" + bytes([len(content)]) + content
 
-    pieces = (field(piece.encode()) + b"\x15" + struct.pack("<f", scores[piece]) for piece in scores)
+    pieces = (field(text.encode()) + b"\x15" + struct.pack("<f", scores[text]) for text in scores)
     return UNKNOWN_PIECE + b"".join(map(field, pieces)) + UNIGRAM_TYPE
 
 
@@ -31,7 +31,8 @@ def true_counts(model: bytes, texts) -> list[int]:
 
 def test_of_equal_paths_the_longer_last_piece_wins():
     scores = {"▁": -1, "a": -1, "b": -1, "c": -1, "▁ab": -3, "bc": -2}
-    assert UnigramCounter(made_up_model(scores)).count(pa.array(["abc", "ab"])).to_pylist() == [3, 1]
+    counts = UnigramCounter(made_up_model(scores)).count(pa.array(["abc", "ab"]))
+    assert counts.to_pylist() == [3, 1]
 
 
 @pytest.mark.parametrize("unit", [1, 0.1, 777.7])

@@ -32,7 +32,8 @@ def model(spark):
 
 def test_learnt_words_are_found_anywhere_and_in_disguise(spark, model):
     chance = random.Random(11)
-    toxic = [abusive(chance, 30), abusive(chance, 50_000), f"{prose(chance, 30)} GR0BN1K, z.l.u.r.f!"]
+    disguised = f"{prose(chance, 30)} GR0BN1K, z.l.u.r.f!"
+    toxic = [abusive(chance, 30), abusive(chance, 50_000), disguised]
     clean = [prose(chance, 30), prose(chance, 50_000), "harmless daffodil", "", None]
     docs = documents(spark, toxic + clean)
     scores = by_id(score_toxicity(docs, model), "score")

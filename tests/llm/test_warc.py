@@ -40,7 +40,7 @@ def blocks_by_ranges(archive: bytes, step: int) -> list[bytes]:
 def test_every_record_has_one_owner_even_if_payloads_look_like_records(step):
     chance = random.Random(19)
     nested = b"".join(resource(b"inner %d" % number) for number in range(20))
-    blocks = [b"", GZIP_MAGIC * 50, nested, chance.randbytes(70_000), gzip.compress(b"text"), nested]
+    blocks = [b"", GZIP_MAGIC * 50, nested, chance.randbytes(70_000), gzip.compress(b"a"), nested]
     archive = b"".join(gzip.compress(gzip.decompress(resource(block)), 0) for block in blocks)
     assert nested in archive
     assert blocks_by_ranges(archive, step) == blocks
