@@ -136,7 +136,9 @@ def labelled_samples(docs: DataFrame, max_phrases: int = 3_000) -> DataFrame:
     middles = docs.where(F.col("text") != "").select(
         F.substring("text", (F.length("text") / 2).cast("int"), EXCERPT_CHARACTERS).alias("excerpt")
     )
-    excerpts = middles.distinct().orderBy(F.xxhash64("excerpt")).limit(max_phrases)
+    luck = F.xxhash64("excerpt")
+    slots = middles.groupBy(F.pmod(luck, max_phrases))
+    excerpts = slots.agg(F.min_by("excerpt", luck).alias("excerpt"))
     words = F.regexp_extract_all(F.lower("excerpt"), F.lit(r"(?<![a-z\d])[a-z]{3,}(?![a-z\d])"), 0)
     vocabulary = F.split(F.lit(" ".join(CODE_WORDS)), " ")
     picks = [F.pmod(F.hash("id", F.lit(place)), len(CODE_WORDS)) for place in range(5)]

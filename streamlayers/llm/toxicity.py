@@ -51,7 +51,7 @@ def _examples(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
     """
     known = labels.where(F.col("toxic").cast("int").isin(0, 1) & F.isnotnull("doc_id"))
     verdicts = known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("long")).alias("toxic"))
-    present = verdicts.join(docs.select("doc_id").distinct(), "doc_id")
+    present = verdicts.join(docs.select("doc_id"), "doc_id").distinct()
     chosen = present.orderBy(F.xxhash64("doc_id")).limit(most)
     texts = docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(chosen), "doc_id")
     families = texts.withColumn("family", from_text(texts, _families, "BIGINT"))
