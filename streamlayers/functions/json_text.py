@@ -6,6 +6,7 @@ the parsers as marked strings, and the marks come off again afterwards.
 """
 
 import re
+import secrets
 from collections.abc import Sequence
 from functools import reduce
 from operator import or_
@@ -32,8 +33,9 @@ _NEXT_STRING_OR_NUMBER = (
     rf'(?:(?<quote>"){_STRING_REST}|{_NUMBER}){_AT_END_OF_VALUE}'
 )
 
-# Unicode sets these code points aside for a program's internal use.
-_OPEN, _CLOSE = "\ufdd0\ufdd1", "\ufdd2\ufdd3"
+# A fixed mark could be sent by any client. These are drawn anew in every process, and they come off
+# again before a value is stored or sent, so no input can hold them.
+_OPEN, _CLOSE = (f"~{secrets.token_hex(12)}" for _ in range(2))
 
 
 def mentions(*words: str) -> Column:
