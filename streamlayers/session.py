@@ -5,13 +5,12 @@ from pyspark.sql import SparkSession
 REQUIRED_SETTINGS = {
     # A JSON object may repeat a member name; the last one counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
-    # Joins on a hot device, user or item are split at run time, even at the price of a shuffle.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# These apply only where the session has made no choice of its own.
 TUNING_DEFAULTS = {
+    # Joins on a hot device, user or item are split at run time, even at the price of a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Spark finds oversized partitions by their compressed size, and a hot key's rows compress well.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
