@@ -5,12 +5,11 @@ places the devices, k-means groups them into tastes, and each taste ranks the it
 then only has to walk down that ranking, and the overall one, past the items that it has seen.
 """
 
-from math import isqrt
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.recommendation import ALS
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,14 +25,13 @@ from streamlayers.storage import materialize
 
 # The ranking by popularity alone, which covers every item.
 EVERYONE = -1
-MAX_TASTES = 1000
 # An item's score is its share of a taste's views plus its share of everyone's, weighted by this.
 # Grouping by past views exaggerates a taste, at any size, so popularity has to keep its say.
 POPULARITY_WEIGHT = 2.0
 # Added to a taste's views, so that a small one cannot give an item a large share.
 PRIOR_VIEWS = 100
 # The factorisation works on one block per task, and on a device or item within one block. One with
-# more views than a shard holds takes part as several.
+# more views than a shard holds takes part as several; those of a device are put together again.
 VIEWS_PER_BLOCK = 250_000
 VIEWS_PER_SHARD = 10_000
 # Each of its tasks also keeps a buffer for every pair of blocks.
@@ -43,41 +41,45 @@ RANKS_PER_STRETCH = 1000
 SEED = 7
 
 
+def _numbered(views: DataFrame, name: str, shard: Column, number: str) -> DataFrame:
+    """Add ``number``, an integer that only one shard of one value of the column ``name`` has."""
+    sharded = views.withColumn("shard", shard)
+    shards = sharded.select(F.lit(0).alias("all"), name, "shard").distinct()
+    counted = along(shards, ["all"], [name, "shard"], place=RunningSum(F.lit(1)))
+    numbers = counted.select(name, "shard", F.col("place").cast("int").alias(number))
+    return lookup(sharded, numbers, name, "shard").drop("shard")
+
+
 def _ratings(seen: DataFrame) -> DataFrame:
     """The views with the integer ids that the factorisation needs, hot ones dealt into shards."""
 
     def shard(n_views: str, dealt_by: str) -> Column:
         return F.pmod(F.xxhash64(dealt_by), F.ceil(F.col(n_views) / VIEWS_PER_SHARD))
 
+    with_users = _numbered(seen, "mid", shard("n_seen", "item"), "user")
+    numbered = _numbered(materialize(with_users), "item", shard("n_viewers", "mid"), "item_no")
     # A crawler's or a shared device's thousands of views say no more than a shopper's twenty.
     weight = F.least(20 / F.col("n_seen"), F.lit(1))
-    return seen.select(
-        "mid",
-        F.hash("mid", shard("n_seen", "item")).alias("user"),
-        F.hash("item", shard("n_viewers", "mid")).alias("item"),
-        weight.alias("rating"),
-    )
+    return numbered.select("mid", "user", F.col("item_no").alias("item"), weight.alias("rating"))
 
 
-def _device_tastes(seen: DataFrame, n_views: int) -> DataFrame:
+def _device_tastes(seen: DataFrame, n_views: int, tastes: int) -> DataFrame:
     """The ``taste`` of each device."""
     all_alike = seen.select("mid", F.lit(0).alias("taste")).distinct()
-    if not n_views:
+    if not n_views or tastes < 2:
         return all_alike
-    ratings = _ratings(seen)
+    ratings = materialize(_ratings(seen))
     blocks = min(n_views // VIEWS_PER_BLOCK + 2, MAX_BLOCKS)
     als = ALS(implicitPrefs=True, rank=16, regParam=5.0, alpha=30.0, maxIter=6, seed=SEED)
-    factors = als.setNumBlocks(blocks).fit(ratings).userFactors
-    vectors = factors.select(F.col("id").alias("user"), array_to_vector("features").alias("raw"))
+    factors = als.setNumBlocks(blocks).fit(ratings).userFactors.withColumnRenamed("id", "user")
+    shards = ratings.select("mid", "user").distinct().join(factors, "user")
+    vectors = shards.groupBy("mid").agg(Summarizer.sum(array_to_vector("features")).alias("raw"))
     directions = materialize(Normalizer(inputCol="raw", outputCol="features").transform(vectors))
     if directions.select(F.min(F.hash("features")) == F.max(F.hash("features"))).first()[0]:
         return all_alike
 
-    # More views support finer tastes: about 40 for 15,000 views.
-    tastes = min(isqrt(n_views) // 3 + 2, MAX_TASTES)
     grouping = KMeans(k=tastes, predictionCol="taste", maxIter=10, seed=SEED).fit(directions)
-    users = ratings.groupBy("mid").agg(F.min("user").alias("user"))
-    return users.join(grouping.transform(directions), "user").select("mid", "taste")
+    return grouping.transform(directions).select("mid", "taste")
 
 
 def _rankings(seen: DataFrame, devices: DataFrame, n_views: int) -> DataFrame:
@@ -144,11 +146,13 @@ def item_recommendations(
     output: str | None = None,
     places: int = 10,
     test_days: int = 3,
+    tastes: int = 40,
 ) -> DataFrame:
     """Recommend to each device the items that it has not viewed but devices of its taste have.
 
-    Generally popular items compete with them. The views of the log's last ``test_days`` arrival
-    days are held out, to compare the hits with those of recommending by popularity alone.
+    Devices are grouped into at most ``tastes``; more views support more. Generally popular items
+    compete with those of a taste. The views of the log's last ``test_days`` arrival days are held
+    out, to compare the hits with those of recommending by popularity alone.
     """
     output = output_folder(spark, output)
     is_earlier = days_between(arrival_day(), last_arrival_day(spark, source)) >= test_days
@@ -164,7 +168,7 @@ def item_recommendations(
     seen = materialize(lookup(lookup(earlier, per_device, "mid"), per_item, "item"))
     n_views = seen.count()
 
-    devices = materialize(per_device.join(_device_tastes(seen, n_views), "mid"))
+    devices = materialize(per_device.join(_device_tastes(seen, n_views, tastes), "mid"))
     walks = devices.union(devices.withColumn("taste", F.lit(EVERYONE)))
     candidates = materialize(_first_unseen(walks, _rankings(seen, devices, n_views), seen, places))
     recommended = publish(_best(candidates, places), output, "recommendations")
