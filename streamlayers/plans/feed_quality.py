@@ -25,6 +25,9 @@ from streamlayers.sources.rules import read_rules
 from streamlayers.sources.tables import CHANGE_TOPIC, LOG_TOPIC, read_messages, read_table
 from streamlayers.storage import materialize
 
+# The levels of nesting that one job takes apart: first those of a usual record, then more.
+FIRST_LEVELS, FURTHER_LEVELS = 5, 20
+
 
 def _lag_counts(topic: str, rows: DataFrame, sent_ms: Column) -> DataFrame:
     return rows.groupBy(
@@ -71,19 +74,33 @@ def arrival_lag_report(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def _children(nodes: DataFrame) -> DataFrame:
-    """Replace each JSON ``node`` and its ``path`` by those of its members or elements."""
-    inside = nodes.sparkSession.tvf.variant_explode(F.col("node").outer())
-    step = F.coalesce(F.concat(F.lit("."), "key"), F.lit("[]"))
-    descended = {"node": F.col("value"), "path": F.concat("path", step)}
-    return nodes.lateralJoin(inside).withColumns(descended).select(*nodes.columns)
+def _descend(nodes: DataFrame) -> DataFrame:
+    """Replace each JSON ``node`` by its ``kind``, and add a row per member or element of it."""
+    node, nothing = F.col("node"), F.lit(None)
+
+    def row(step: Column, node: Column, kind: Column) -> Column:
+        path = F.concat("path", step)
+        return F.struct(path.alias("path"), node.alias("node"), kind.alias("kind"))
+
+    def child(step: Column, held: Column) -> Column:
+        return row(step, F.coalesce(held, F.parse_json(F.lit("null"))), nothing)
+
+    members = F.map_entries(F.try_variant_get(node, "$", "MAP<STRING, VARIANT>"))
+    elements = F.try_variant_get(node, "$", "ARRAY<VARIANT>")
+    children = F.coalesce(
+        F.transform(members, lambda each: child(F.concat(F.lit("."), each["key"]), each["value"])),
+        F.transform(elements, lambda each: child(F.lit("[]"), each)),
+        F.array(),
+    )
+    itself = F.array(row(F.lit(""), nothing.cast("variant"), F.coalesce("kind", kind_of(node))))
+    return nodes.select("first_seq", "records", F.inline(F.concat(itself, children)))
 
 
 def log_field_profile(spark: SparkSession, source: str) -> DataFrame:
     """Find out what the apps really send, as a count of each JSON path and kind in the log.
 
     Records are first counted by shape, which is their text with all values blanked out. Only the
-    distinct shapes are parsed and then taken apart, one level of nesting at a time.
+    distinct shapes are parsed and then taken apart, several levels of nesting per job.
     """
     shapes = (
         read_messages(spark, source, LOG_TOPIC)
@@ -95,14 +112,18 @@ def log_field_profile(spark: SparkSession, source: str) -> DataFrame:
         .where("body IS NOT NULL")
         .selectExpr("first_seq", "records", "'$' AS path", "try_parse_json(value) AS node")
     )
-    levels = [materialize(_children(roots))]
-    while not levels[-1].isEmpty():
-        levels.append(materialize(_children(levels[-1])))
+    levels, pending = [], roots.withColumn("kind", F.lit(None).cast("string"))
+    while not levels or not pending.isEmpty():
+        for _ in range(FURTHER_LEVELS if levels else FIRST_LEVELS):
+            pending = _descend(pending)
+        visited = materialize(pending)
+        levels.append(visited.where("kind IS NOT NULL AND path != '$'").drop("node"))
+        pending = visited.where("kind IS NULL")
 
     # A shape is known by its first record.
     per_shape = (
         reduce(DataFrame.union, levels)
-        .groupBy("path", kind_of(F.col("node")).alias("kind"), "first_seq", "records")
+        .groupBy("path", "kind", "first_seq", "records")
         .agg(F.sum("records").alias("n_values"))
     )
     return per_shape.groupBy("path", "kind").agg(
