@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 MINUTE_MS = 60_000
 HOUR_MS = 60 * MINUTE_MS
 DAY_MS = 24 * HOUR_MS
+MINUTE_US, HOUR_US, DAY_US = 1000 * MINUTE_MS, 1000 * HOUR_MS, 1000 * DAY_MS
 
 
 def date_of(epoch_ms: Column, zone: str = "UTC") -> Column:
@@ -41,6 +42,10 @@ def arrival_ms() -> Column:
     return F.unix_millis("arrived_at")
 
 
+def arrival_us() -> Column:
+    return F.unix_micros("arrived_at").alias("arrival_us")
+
+
 def arrival_day() -> Column:
     """The UTC day on which the broker received a message."""
     return day_of(arrival_ms())

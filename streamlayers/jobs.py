@@ -6,6 +6,7 @@ from streamlayers.plans import (
     feed_quality,
     integrity,
     log_detail,
+    lookups,
     merchandising,
     orders,
     routing,
@@ -20,6 +21,7 @@ from streamlayers.streaming import (
     log_split,
     parsed_layer,
     resends,
+    takeover,
     visitors,
 )
 from streamlayers.streaming import orders as order_streams
@@ -30,7 +32,8 @@ STREAMING_JOBS = (
     log_split.log_split_stream,
     parsed_layer.log_parse_stream,
     parsed_layer.db_parse_stream,
-    visitors.visitor_flag_resume_stream,
+    takeover.log_takeover_stream,
+    takeover.visitor_flag_resume_stream,
     visitors.visitor_flag_expiring_stream,
     visitors.unique_visitor_stream,
     change_routing.db_change_intake_stream,
@@ -69,6 +72,7 @@ BATCH_JOBS = (
     routing.fact_tables_backfill,
     routing.db_change_quarantine,
     routing.route_edit_backfill,
+    lookups.dim_key_lookup,
     dimensions.dim_patch_merge,
     dimensions.dim_full_load_merge,
     dimensions.dim_user_history,

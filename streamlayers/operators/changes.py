@@ -90,8 +90,15 @@ def data_json(columns: Column | None = None) -> Column:
 
 
 def line_cents() -> Column:
-    """The value of an order line; null if a factor is missing or the product overflows."""
-    return F.try_multiply(amount("sku_num"), amount("price_cents")).alias("amount_cents")
+    """The exact value of an order line, which may exceed BIGINT; null if a factor is missing."""
+    units, price = (amount(name).cast("decimal(13, 0)") for name in ("sku_num", "price_cents"))
+    return (units * price).alias("amount_cents")
+
+
+def exact_total(amounts: str) -> Column:
+    """An aggregate: the sum of a column, 0 without values, and null if it exceeds BIGINT."""
+    total = F.zeroifnull(F.sum(F.col(amounts).cast("decimal(28, 0)")))
+    return total.try_cast("bigint").alias(amounts)
 
 
 def row_changes(changes: DataFrame, *tables: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from streamlayers.functions.days import day_of
 from streamlayers.functions.json_text import replace_member
 from streamlayers.operators.skew import lookup
+from streamlayers.storage import write_down
 
 
 def if_claim(value: Column) -> Column:
@@ -22,6 +23,19 @@ def repaired_flag(day: Column, first_day: Column) -> Column:
     return F.when(if_claim(day != first_day), "0").otherwise(F.col("claimed"))
 
 
+def claim() -> Column:
+    """A claim's place and day. One without ``seq`` is older than all records."""
+    return if_claim(F.struct("seq", "day"))
+
+
+def repair_as_of(rows: DataFrame) -> DataFrame:
+    """Repair rows that carry their device's ``first`` claim, which counts from its arrival on."""
+    has_arrived = F.isnull("first.seq") | (F.col("first.seq") <= F.col("seq"))
+    first_day = F.when(has_arrived, F.col("first.day"))
+    is_new = repaired_flag(F.col("day"), first_day)
+    return rows.withColumns({"is_new": is_new, "first_day": first_day})
+
+
 def claims(records: DataFrame) -> DataFrame:
     """The claims among parsed records. Records that cannot be one are not parsed."""
     return records.where("may_claim AND claimed = '1' AND fault IS NULL")
@@ -52,6 +66,25 @@ def repair_flags(records: DataFrame, visits: DataFrame) -> DataFrame:
     )
 
 
+def with_first_visit(
+    records: DataFrame, *columns: str, zone: str = "UTC", only: Column | None = None
+) -> DataFrame:
+    """Repair a stored log's valid records, or ``only`` some of them, against all of its claims.
+
+    Returns ``columns`` with those that the repair reads, ``is_new`` and, on claims, the device's
+    first visit. The records that may be claims are parsed once and stored, for both finding those
+    visits and joining them. All others are parsed once too, and never shuffled.
+    """
+    kept = dict.fromkeys(["seq", "mid", "ts", "day", "claimed", "may_claim", "fault", *columns])
+    is_wanted = F.lit(True) if only is None else only
+    candidates = write_down(records.where("may_claim").select(*kept, is_wanted.alias("is_wanted")))
+    visits = first_visits(candidates, zone=zone)
+    joined = lookup(candidates.where("is_wanted").drop("is_wanted"), visits, "mid")
+    others = records.where(~F.col("may_claim") & is_wanted).select(*kept)
+    both = joined.unionByName(others, allowMissingColumns=True)
+    return both.withColumn("is_new", repaired_flag(F.col("day"), F.col("first_day")))
+
+
 def write_flag_back(records: DataFrame) -> DataFrame:
     """Put a changed flag into the record's ``value``. Unchanged records keep their exact text."""
     value = F.col("value")

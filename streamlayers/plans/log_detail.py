@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlayers.functions.days import arrival_day
@@ -15,14 +15,21 @@ from streamlayers.operators.app_log import (
     split_messages,
     valid,
 )
-from streamlayers.operators.visitors import first_visits, repair_flags, write_flag_back
+from streamlayers.operators.visitors import (
+    first_visits,
+    repair_flags,
+    with_first_visit,
+    write_flag_back,
+)
 from streamlayers.sinks.tables import output_folder, publish
 from streamlayers.sources.feeds import all_records, valid_records
-from streamlayers.sources.log_files import read_text_files
-from streamlayers.sources.tables import read_table
-from streamlayers.storage import cached, run_together
+from streamlayers.sources.log_files import line_order, read_archive
+from streamlayers.sources.tables import spread_for_parsing
+from streamlayers.storage import run_together, write_down
 
-VISITOR_COLUMNS = ("seq", "ts", "day", "mid", "uid", "area", "channel", "version", "is_new")
+VISITOR_COLUMNS = ("seq", "ts", "day", "mid", "uid", "area", "channel", "version")
+# The backfill shuffles the lines of a file in stretches of this length.
+LINES_PER_STRETCH = 100_000
 
 
 class FaultyRecordError(ValueError):
@@ -82,60 +89,80 @@ def log_split_backfill(
     """
     output = output_folder(spark, output)
     position = ["collector", "file_day", "line_no"]
-    if text_files:
-        lines = read_text_files(spark, text_files)
-    else:
-        lines = read_table(spark, source, "app_log_files").distinct()
-    with cached(split_inputs(parse_records(lines, zone, items=True), *position)) as records:
-        visits = first_visits(records, F.struct("file_day", "collector", "line_no"), zone)
-        messages = split_messages(write_flag_back(repair_flags(valid(records), visits)), *position)
-        quarantine = faulty(records).select(*position, "reason", "value")
-        writes = [
-            partial(publish, messages, output, "messages", ["topic", "file_day"]),
-            partial(publish, quarantine, output, "quarantine", ["file_day"]),
-        ]
-        written_messages, _ = run_together(spark, writes)
+    lines = read_archive(spark, source, text_files)
+
+    # A first pass keeps just the claims and the faulty lines, and tells which claims are false.
+    checked = parse_records(spread_for_parsing(lines, scan=lines, by="line_no"), zone)
+    for_repair = ["mid", "ts", "day", "claimed", "may_claim", "fault"]
+    notable = write_down(
+        checked.where("claimed = '1' OR fault IS NOT NULL").select(
+            *position, *for_repair, F.when(F.isnotnull("fault"), F.col("value")).alias("value")
+        )
+    )
+    repaired = repair_flags(valid(notable), first_visits(notable, line_order(), zone))
+    false_claims = repaired.where("is_new = '0'").select(*position, "is_new")
+
+    # One shuffle drops repeated lines, brings each verdict to its line, and gathers the files.
+    stretch = F.floor(F.col("line_no") / LINES_PER_STRETCH)
+    distinct = (
+        lines.unionByName(false_claims, allowMissingColumns=True)
+        .withColumn("stretch", stretch)
+        .repartition("file_day", "collector", "stretch")
+        .groupBy(*position, "stretch")
+        .agg(F.max("value").alias("value"), F.max("is_new").alias("verdict"))
+    )
+    records = valid(split_inputs(parse_records(distinct, zone, items=True), *position, "verdict"))
+    flagged = records.withColumn("is_new", F.coalesce("verdict", "claimed"))
+    messages = split_messages(write_flag_back(flagged), *position)
+    quarantine = faulty(notable).select(*position, "reason", "value").distinct()
+    writes = [
+        partial(publish, messages, output, "messages", ["topic", "file_day"], gathered=True),
+        partial(publish, quarantine, output, "quarantine", ["file_day"]),
+    ]
+    written_messages, _ = run_together(spark, writes)
     return written_messages
 
 
-def start_log_detail(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def _visitor_details(records: DataFrame, only: Column, zone: str, *details: str) -> DataFrame:
+    repaired = with_first_visit(records, *VISITOR_COLUMNS, *details, zone=zone, only=only)
+    return repaired.select(*VISITOR_COLUMNS, "is_new", *details)
+
+
+def start_log_detail(
+    spark: SparkSession, source: str, output: str | None = None, zone: str = "UTC"
+) -> DataFrame:
     """Give analysts app launches as a table: who started the app, how, and how long it took.
 
     One row per start record, resends included, with the repaired flag. The table is divided by day.
     """
-    records = valid_records(spark, source)
-    starts = records.where(mentions("start")).where("is_start")
-    table = repair_flags(starts, first_visits(records)).select(
-        *VISITOR_COLUMNS, "entry", "loading_ms", "error_code"
-    )
+    records = valid_records(spark, source, zone=zone)
+    is_start = mentions("start") & F.col("is_start")
+    table = _visitor_details(records, is_start, zone, "entry", "loading_ms", "error_code")
     return publish(table, output, "start_log_detail", ["day"])
 
 
-def page_log_detail(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def page_log_detail(
+    spark: SparkSession, source: str, output: str | None = None, zone: str = "UTC"
+) -> DataFrame:
     """Give analysts page views as a table: who saw which page, coming from where, for how long.
 
     One row per page record, resends included, with the repaired flag. The table is divided by day.
     """
-    records = valid_records(spark, source)
-    table = repair_flags(records.where("NOT is_start"), first_visits(records)).selectExpr(
-        *VISITOR_COLUMNS,
-        "page_id",
-        "last_page_id",
-        "page_item AS item",
-        "keyword",
-        "during_ms",
-        "n_displays",
-    )
+    records = valid_records(spark, source, zone=zone).withColumnRenamed("page_item", "item")
+    details = "page_id", "last_page_id", "item", "keyword", "during_ms", "n_displays"
+    table = _visitor_details(records, ~F.col("is_start"), zone, *details)
     return publish(table, output, "page_log_detail", ["day"])
 
 
-def display_log_detail(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def display_log_detail(
+    spark: SparkSession, source: str, output: str | None = None, zone: str = "UTC"
+) -> DataFrame:
     """Give analysts displays as a table: which item was shown to whom, where and when.
 
     Unlike a message on the display topic, a row carries its record's device and time. The table is
     divided by day.
     """
-    records = valid_records(spark, source, items=True).where(mentions("displays"))
+    records = valid_records(spark, source, items=True, zone=zone).where(mentions("displays"))
     table = explode_displays(records).select(
         "seq", "pos", "ts", "day", "mid", "uid", "page_id", "item", "display_type", "display_order"
     )

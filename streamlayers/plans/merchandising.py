@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from streamlayers.functions.days import MINUTE_MS, day_of
 from streamlayers.functions.json_text import mentions
 from streamlayers.operators.app_log import ITEM_PAGE, acted_items, is_item_view, shown_items
-from streamlayers.operators.changes import amount, cell, first_inserts, line_cents
+from streamlayers.operators.changes import amount, cell, exact_total, first_inserts, line_cents
 from streamlayers.operators.graphs import ancestors, page_rank
 from streamlayers.operators.sequences import Previous, along
 from streamlayers.operators.skew import first_copies
@@ -56,7 +56,8 @@ def search_keyword_stats(spark: SparkSession, source: str) -> DataFrame:
 def item_daily_stats(spark: SparkSession, source: str) -> DataFrame:
     """Put each item's daily attention, from the app log, next to its sales and refunds.
 
-    The two feeds are stacked and summed in one aggregation, so hot items need no join.
+    The two feeds are stacked and summed in one aggregation, so hot items need no join. A sum that
+    exceeds BIGINT is null.
     """
     touches = {
         "n_displays": F.col("displays.item"),
@@ -90,7 +91,7 @@ def item_daily_stats(spark: SparkSession, source: str) -> DataFrame:
         .groupBy("day", "item")
         .agg(
             *(F.count_if(F.col("kind") == kind).alias(name) for kind, name in enumerate(touches)),
-            *(F.zeroifnull(F.sum(name)).alias(name) for name in figures),
+            *map(exact_total, figures),
         )
     )
 
@@ -112,7 +113,8 @@ def category_sales_rollup(spark: SparkSession, source: str) -> DataFrame:
     """Total the sales of every category together with all its subcategories.
 
     Lines are summed per category before they meet the tree. A chain of parents ends at an unknown
-    category or where it loops; ``in_loop`` marks the categories whose parents need fixing.
+    category or where it loops; ``in_loop`` marks the categories whose parents need fixing. An
+    amount that exceeds BIGINT is null.
     """
     categories = read_table(spark, source, "dim_base_category")
     known = categories.selectExpr("id AS ancestor")
@@ -126,15 +128,15 @@ def category_sales_rollup(spark: SparkSession, source: str) -> DataFrame:
     totals = (
         above.where(~is_itself)
         .union(categories.select("id", "id"))
-        .join(_sales_by_category(spark, source), "node")
+        .join(_sales_by_category(spark, source), "node", "left")
         .groupBy(F.col("ancestor").alias("id"))
-        .agg(F.sum("n_lines").alias("n_lines"), F.sum("amount_cents").alias("amount_cents"))
+        .agg(exact_total("n_lines"), exact_total("amount_cents"))
     )
     return (
         categories.select("id", "name")
         .join(shape, "id", "left")
-        .join(totals, "id", "left")
-        .fillna({"n_ancestors": 0, "in_loop": False, "n_lines": 0, "amount_cents": 0})
+        .join(totals, "id")
+        .fillna({"n_ancestors": 0, "in_loop": False})
         .withColumnRenamed("id", "category_id")
     )
 

@@ -6,7 +6,7 @@ WITH RECURSIVE above AS (
 ), credited AS (
     SELECT id, ancestor FROM above UNION SELECT id, id FROM dim_base_category
 ), lines AS (
-    SELECT ancestor, amounts['sku_num'] * amounts['price_cents'] AS cents
+    SELECT ancestor, CAST(amounts['sku_num'] AS HUGEINT) * amounts['price_cents'] AS cents
     FROM first_inserts
     JOIN dim_sku_info s ON s.id = cells['sku_id']
     JOIN credited ON credited.id = s.category_id
@@ -16,5 +16,6 @@ SELECT c.id AS category_id, name,
     (SELECT CAST(count(*) AS INT) FROM above WHERE id = c.id AND ancestor != c.id) AS n_ancestors,
     EXISTS (SELECT 1 FROM above WHERE id = c.id AND ancestor = c.id) AS in_loop,
     (SELECT count(*) FROM lines WHERE ancestor = c.id) AS n_lines,
-    (SELECT CAST(coalesce(sum(cents), 0) AS BIGINT) FROM lines WHERE ancestor = c.id) amount_cents
+    (SELECT TRY_CAST(coalesce(sum(cents), 0) AS BIGINT) FROM lines WHERE ancestor = c.id)
+        AS amount_cents
 FROM dim_base_category c

@@ -20,7 +20,7 @@ SELECT day, item,
     count(*) FILTER (kind = 'cart_add') AS n_cart_adds,
     count(*) FILTER (kind = 'view') AS n_views,
     CAST(coalesce(sum(amounts['sku_num']) FILTER (kind = 'order_detail'), 0) AS BIGINT) AS units,
-    CAST(coalesce(sum(amounts['sku_num'] * amounts['price_cents'])
+    TRY_CAST(coalesce(sum(CAST(amounts['sku_num'] AS HUGEINT) * amounts['price_cents'])
         FILTER (kind = 'order_detail'), 0) AS BIGINT) AS order_cents,
     CAST(coalesce(sum(amounts['refund_cents'])
         FILTER (kind = 'order_refund_info'), 0) AS BIGINT) AS refund_cents

@@ -16,15 +16,15 @@ from streamlayers.storage import materialize
 FUNNEL_PAGES = (ITEM_PAGE, "cart", "checkout", "payment")
 
 
-def daily_visitors(spark: SparkSession, source: str) -> DataFrame:
-    """Give the shop's headline traffic figures for each day.
+def daily_visitors(spark: SparkSession, source: str, zone: str = "UTC") -> DataFrame:
+    """Give the shop's headline traffic figures for each day of ``zone``.
 
     New and returning devices go by the repaired flag; ``claimed_new_devices`` shows what the apps
     themselves said. Resent records count as launches and page views.
     """
     # One scan yields a row per device and day, and a row per user and day.
     actors = (
-        valid_records(spark, source)
+        valid_records(spark, source, zone=zone)
         .where("ts IS NOT NULL")
         .groupingSets([("day", "mid"), ("day", "uid")], "day", "mid", "uid")
         .agg(

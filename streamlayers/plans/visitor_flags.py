@@ -10,9 +10,8 @@ from streamlayers.operators.visitors import (
     claims,
     first_visits,
     if_claim,
-    repair_flags,
     repaired_flag,
-    with_visit,
+    with_first_visit,
     write_flag_back,
 )
 from streamlayers.sinks.tables import publish
@@ -20,27 +19,31 @@ from streamlayers.sources.feeds import saved_first_days, valid_records
 from streamlayers.storage import materialize
 
 
-def visitor_flag_repair(spark: SparkSession, source: str) -> DataFrame:
+def visitor_flag_repair(spark: SparkSession, source: str, zone: str = "UTC") -> DataFrame:
     """Correct false new-visitor claims in the stored log, and return the corrected records.
 
     ``claimed`` is the flag as sent and ``is_new`` the repaired one, which is also written into the
     JSON in ``value``. Nothing else in a record changes, so a second repair finds nothing to do.
     """
-    records = valid_records(spark, source)
-    repaired = write_flag_back(repair_flags(records, first_visits(records)))
+    records = valid_records(spark, source, zone=zone)
+    repaired = write_flag_back(with_first_visit(records, "value", zone=zone))
     return repaired.select("seq", "mid", "day", "claimed", "is_new", "value")
 
 
 def visitor_first_day_merge(
-    spark: SparkSession, source: str, output: str | None = None, saved_days: str | None = None
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    saved_days: str | None = None,
+    zone: str = "UTC",
 ) -> DataFrame:
     """Add devices first seen in the log to the saved first-visit days, which never change.
 
     The table that it writes can be given as ``saved_days`` to a later run, or to the resumed
-    repair stream, in place of the source's ``visitor_state``.
+    repair stream, in place of the source's ``visitor_state``. All must use the same ``zone``.
     """
     saved = saved_first_days(spark, source, saved_days).withColumnRenamed("first_day", "saved_day")
-    seen = first_visits(valid_records(spark, source))
+    seen = first_visits(valid_records(spark, source), zone=zone)
     is_unsaved = F.isnull("saved_day")
     merged = seen.join(saved, "mid", "full").select(
         "mid",
@@ -51,13 +54,16 @@ def visitor_first_day_merge(
     return publish(merged, output, "visitor_state")
 
 
-def visitor_flag_repair_event_time(spark: SparkSession, source: str) -> DataFrame:
+def visitor_flag_repair_event_time(
+    spark: SparkSession, source: str, zone: str = "UTC"
+) -> DataFrame:
     """Show which claims the live repair got wrong because their records were uploaded late.
 
     The live job trusts the first claim to arrive (``is_new_live``). In hindsight the claim with the
     earliest day is the true one (``is_new``). Returns every claim with both verdicts.
     """
-    claimed = materialize(claims(valid_records(spark, source)).select("seq", "mid", "day"))
+    records = valid_records(spark, source, zone=zone)
+    claimed = materialize(claims(records).select("seq", "mid", "day"))
     days = claimed.groupBy("mid").agg(
         F.min("day").alias("earliest_day"), F.min_by("day", "seq").alias("first_day")
     )
@@ -82,9 +88,8 @@ def visitor_flag_repair_local_day(
     A first visit that spans midnight in one zone lies within a day in another. Each valid record
     gets its flag as repaired with the days of ``zone``, and as repaired with UTC days.
     """
-    records = valid_records(spark, source)
     local_day = day_of(F.col("ts"), zone)
-    return with_visit(records, first_visits(records)).select(
+    return with_first_visit(valid_records(spark, source)).select(
         "seq",
         "mid",
         local_day.alias("local_day"),
@@ -93,7 +98,7 @@ def visitor_flag_repair_local_day(
     )
 
 
-def visitor_flag_audit(spark: SparkSession, source: str) -> DataFrame:
+def visitor_flag_audit(spark: SparkSession, source: str, zone: str = "UTC") -> DataFrame:
     """Point to the app releases and channels whose new-visitor flag cannot be trusted.
 
     ``repaired_share`` is the part of their claims that the repair overturned. ``n_odd`` counts the
@@ -101,7 +106,7 @@ def visitor_flag_audit(spark: SparkSession, source: str) -> DataFrame:
     """
     is_odd = F.isnull("claimed") | ~F.col("claimed").isin("0", "1")
     groups = materialize(
-        valid_records(spark, source)
+        valid_records(spark, source, zone=zone)
         .groupBy("mid", "version", "channel", if_claim(F.col("day")).alias("claim_day"))
         .agg(claim_seq(), F.count("*").alias("n"), F.count_if(is_odd).alias("n_odd"))
     )

@@ -9,8 +9,12 @@ from pyspark.sql.types import StructType
 from streamlayers.storage import Folder
 
 
+# About a day's worth at the default interval.
+BATCHES_PER_GROUP = 10_000
+
+
 class AppendLog:
-    """Rows under ``<path>/micro_batch=<id>``, readable as a plain partitioned Parquet table.
+    """Rows under ``<path>/batch_group=<n>/micro_batch=<id>``, a plain partitioned Parquet table.
 
     Spark's own file sink serves one output per query. This one lets a single query, with a single
     checkpoint, feed several. A batch is written to a hidden folder and then renamed, so readers
@@ -28,17 +32,17 @@ class AppendLog:
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add the log's columns of ``rows``, unless this batch has been added before."""
-        draft, final = f"_draft-{uuid.uuid4().hex}", f"micro_batch={batch_id}"
+        draft, final = f"_draft-{uuid.uuid4().hex}", _folder_of(batch_id)
         if not self._folder.holds(final):
             writer = rows.select(*self._schema.names).write.partitionBy(*self._partition_by)
             writer.parquet(f"{self._folder.path}/{draft}")
             self._folder.rename(draft, final)
 
-    def read(self) -> DataFrame:
-        rows = self._spark.read.schema(self._schema).parquet(self._folder.path)
-        return rows.select(*self._schema.names)
+    def read(self, batch_id: int | None = None) -> DataFrame:
+        """All rows, or those of one batch without listing the others."""
+        path = self._folder.path + ("" if batch_id is None else f"/{_folder_of(batch_id)}")
+        return self._spark.read.schema(self._schema).parquet(path).select(*self._schema.names)
+
 
-    def read_stream(self) -> DataFrame:
-        """Follow a log that has no partition columns."""
-        reader = self._spark.readStream.schema(self._schema).option("recursiveFileLookup", "true")
-        return reader.parquet(self._folder.path)
+def _folder_of(batch_id: int) -> str:
+    return f"batch_group={batch_id // BATCHES_PER_GROUP}/micro_batch={batch_id}"

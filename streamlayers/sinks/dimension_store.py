@@ -1,4 +1,4 @@
-"""The dimension store: catalog tables of text columns with one current row per primary key."""
+"""The dimension store: tables of text columns with one current row per primary key."""
 
 from collections.abc import Iterable
 from functools import partial, reduce
@@ -7,8 +7,8 @@ from hashlib import sha256
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamlayers.functions.names import listed_name, sql_string, storage_name
-from streamlayers.sinks.keyed_table import BEFORE_FIRST_BATCH, KeyedTable
+from streamlayers.functions.names import sql_string, storage_name
+from streamlayers.sinks.dimension_table import BOOKKEEPING, DimensionTable, bucket_of
 from streamlayers.sinks.sink_tables import SinkTable
 from streamlayers.storage import Folder, run_together
 
@@ -16,7 +16,7 @@ from streamlayers.storage import Folder, run_together
 COLUMN_TYPE = "varchar"
 COLUMN_FAMILY = "info"
 
-_BOOKKEEPING = ["_key STRING", "_version STRING", "_deleted BOOLEAN"]
+BEFORE_FIRST_BATCH = -1
 
 # Change order as text that sorts the same way, whether seq is a number or already such text.
 _VERSION = """concat(
@@ -24,22 +24,22 @@ _VERSION = """concat(
     ifnull(lpad(try_cast(seq AS BIGINT) + 9223372036854775808, 20, '0'), CAST(seq AS STRING)))"""
 
 
-class DimensionStore:
-    """Dimension tables under one folder, registered in one catalog schema.
+def as_cells(rows: DataFrame, table: SinkTable) -> DataFrame:
+    """Turn rows of a dimension table into one row per non-null cell."""
+    return rows.select(
+        F.lit(table.name).alias("sink_table"),
+        F.col("_key").alias("row_key"),
+        F.explode(table.columns_to_cells()).alias("column_name", "cell"),
+    ).where("cell IS NOT NULL")
+
 
-    Each dimension is a Parquet table ``<name>__versions`` and, for readers, the view ``<name>``
-    with its current rows. A row keeps the position of the change that wrote it, and a deleted row
-    stays as a tombstone, so a change that arrives late never undoes a newer one.
-    """
+class DimensionStore:
+    """Dimension tables under one folder, each with a view of its current files in one schema."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str | None = None, fold_every: int = 30
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: str | None = None):
         self._spark = spark
         self._folder = Folder(spark, path)
-        self._fold_every = fold_every
-        self._tables: dict[str, SinkTable] = {}
-        self._versions: dict[str, KeyedTable] = {}
+        self._tables: dict[str, DimensionTable] = {}
         # A schema belongs to one folder, so the default name follows from the folder.
         self._id = f"dim_{sha256(self._folder.path.encode()).hexdigest()[:12]}"
         self.schema = storage_name((schema or self._id).lower())
@@ -50,7 +50,7 @@ class DimensionStore:
     def create_missing(self, tables: Iterable[SinkTable]) -> list[str]:
         """Create the tables that do not exist, leave the rest alone, and name the new ones."""
         missing = [table for table in tables if not self._exists(table)]
-        run_together(self._spark, [partial(self._create, table) for table in missing])
+        run_together(self._spark, [partial(self._attach, table) for table in missing])
         return [table.name for table in missing]
 
     def open(self, tables: Iterable[SinkTable]) -> None:
@@ -59,17 +59,9 @@ class DimensionStore:
 
     def load(self, name: str, rows: DataFrame, key_column: str) -> None:
         """Give an open table its first rows, unless it has content. Any change outranks them."""
-        lacking = set(map(storage_name, self._tables[name].columns)) - set(rows.columns)
-        first = rows.withColumns(
-            {
-                **dict.fromkeys(lacking, F.lit(None).cast("string")),
-                "_key": F.col(key_column),
-                "_version": F.lit(""),
-                "_deleted": F.lit(False),
-            }
-        )
-        self._versions[name].replace(first, BEFORE_FIRST_BATCH)
-        self._spark.catalog.refreshTable(self._table(self._tables[name]))
+        marks = {"_key": F.col(key_column), "_version": F.lit(""), "_deleted": F.lit(False)}
+        self._tables[name].merge(rows.withColumns(marks), BEFORE_FIRST_BATCH)
+        self._expose(self._tables[name])
 
     def merge(self, changes: DataFrame, batch_id: int) -> None:
         """Apply a cached batch of routed changes: per key, the last replaces or deletes the row."""
@@ -82,108 +74,66 @@ class DimensionStore:
         )
         last = F.max_by(F.struct("_version", "_deleted", "cells"), "_version").alias("last")
 
-        def merge_into(table: SinkTable) -> None:
-            own = versions.where(F.col("sink_table") == table.name)
+        def merge_into(table: DimensionTable, finest_buckets: list[int]) -> None:
+            own = versions.where(F.col("sink_table") == table.definition.name)
             latest = own.groupBy("_key").agg(last).select("_key", "last.*")
-            rows = latest.select(*table.cells_to_columns(), "_key", "_version", "_deleted")
-            self._versions[table.name].upsert(rows, batch_id)
-            self._spark.catalog.refreshTable(self._table(table))
+            rows = latest.select(*table.definition.cells_to_columns(), *BOOKKEEPING)
+            table.merge(rows, batch_id, {each % table.snapshot.buckets for each in finest_buckets})
+            self._expose(table)
 
+        finest = max((table.snapshot.buckets for table in self._tables.values()), default=1)
         # At most one row per rule.
-        touched = changes.select("sink_table").distinct().collect()
-        run_together(self._spark, [partial(merge_into, self._tables[name]) for (name,) in touched])
+        touched = versions.groupBy("sink_table").agg(F.collect_set(bucket_of("_key", finest)))
+        merges = [partial(merge_into, self._tables[name], its) for name, its in touched.collect()]
+        run_together(self._spark, merges)
 
     def cells(self) -> DataFrame:
         """The current content of the open tables, one row per non-null cell."""
-        per_table = [
-            self._versions[name]
-            .read()
-            .where("NOT _deleted")
-            .select(
-                F.lit(name).alias("sink_table"),
-                F.col("_key").alias("row_key"),
-                F.explode(table.columns_to_cells()).alias("column_name", "cell"),
-            )
-            for name, table in self._tables.items()
-        ]
-        return reduce(DataFrame.union, per_table).where("cell IS NOT NULL")
+        per_table = (as_cells(table.read(), table.definition) for table in self._tables.values())
+        return reduce(DataFrame.union, per_table)
 
     def _view(self, table: SinkTable) -> str:
         return f"`{self.schema}`.`{table.identifier}`"
 
-    def _table(self, table: SinkTable) -> str:
-        return f"`{self.schema}`.`{table.identifier}__versions`"
-
-    def _location(self, table: SinkTable) -> str:
-        return f"{self._folder.path}/{table.folder}"
-
     def _exists(self, table: SinkTable) -> bool:
         return self._spark.catalog.tableExists(self._view(table))
 
-    def _open(self, table: SinkTable) -> None:
-        known = self._tables.get(table.name)
-        if known is not None and set(table.columns) <= set(known.columns):
-            return
-        if self._exists(table):
-            self._require_own(table)
-            table = self._widen(table)
-        else:
-            table = self._create(table)
-        self._tables[table.name] = table
-        self._versions[table.name] = KeyedTable(
-            self._spark,
-            self._location(table),
-            _stored_columns(table),
-            ["_key"],
-            version="_version",
-            fold_every=self._fold_every,
-        )
+    def _attach(self, definition: SinkTable) -> DimensionTable:
+        """Files can outlive their catalog; such a table comes back as it was."""
+        table = DimensionTable(self._spark, f"{self._folder.path}/{definition.folder}", definition)
+        self._expose(table)
+        return table
+
+    def _open(self, definition: SinkTable) -> None:
+        if definition.name not in self._tables:
+            if self._exists(definition):
+                self._require_own(definition)
+            self._tables[definition.name] = self._attach(definition)
+        table = self._tables[definition.name]
+        if not set(definition.columns) <= set(table.definition.columns):
+            table.widen(definition.columns)
+            self._expose(table)
 
     def _require_own(self, table: SinkTable) -> None:
         """Refuse a table of another folder, whose readers would never see this store's changes."""
-        properties = dict(self._spark.sql(f"SHOW TBLPROPERTIES {self._table(table)}").collect())
+        properties = dict(self._spark.sql(f"SHOW TBLPROPERTIES {self._view(table)}").collect())
         if properties.get("store") != self._id:
             raise ValueError(f"{self._view(table)} is kept in another folder; use another schema")
 
-    def _create(self, table: SinkTable) -> SinkTable:
-        location = self._location(table)
-        # Files can outlive their catalog; such a table comes back with all the columns it had.
-        if self._folder.find(f"{table.folder}/*/*.parquet"):
-            files = self._spark.read.options(mergeSchema=True, recursiveFileLookup=True)
-            table = table.with_columns(_listed_columns(files.parquet(location)))
-        Folder(self._spark, location).create()
+    def _expose(self, table: DimensionTable) -> None:
+        definition = table.definition
+        columns = [f"`{storage_name(column)}`" for column in definition.columns]
+        if pattern := table.pattern():
+            files = pattern.replace("`", "``")
+            rows = f"SELECT {', '.join(columns)} FROM parquet.`{files}` WHERE NOT _deleted"
+        else:
+            rows = f"SELECT {', '.join(f'string(NULL) AS {name}' for name in columns)} WHERE false"
         self._spark.sql(
-            f"""CREATE TABLE IF NOT EXISTS {self._table(table)} ({_stored_columns(table)})
-            USING parquet OPTIONS (recursiveFileLookup 'true') LOCATION {sql_string(location)}
+            f"""CREATE OR REPLACE VIEW {self._view(definition)}
             TBLPROPERTIES (
                 store = '{self._id}',
-                primary_key = {sql_string(table.key_column)},
+                primary_key = {sql_string(definition.key_column)},
                 column_family = '{COLUMN_FAMILY}',
-                table_options = {sql_string(table.options)})"""
+                table_options = {sql_string(definition.options)})
+            AS {rows}"""
         )
-        self._spark.sql(f"CREATE VIEW IF NOT EXISTS {self._view(table)} AS {self._current(table)}")
-        return table
-
-    def _widen(self, table: SinkTable) -> SinkTable:
-        present = _listed_columns(self._spark.table(self._table(table)))
-        widened = SinkTable(table.name, present, table.key_column).with_columns(table.columns)
-        if added := widened.column_definitions()[len(present) :]:
-            self._spark.sql(f"ALTER TABLE {self._table(table)} ADD COLUMNS ({', '.join(added)})")
-        self._spark.sql(f"ALTER VIEW {self._view(table)} AS {self._current(widened)}")
-        return widened
-
-    def _current(self, table: SinkTable) -> str:
-        columns = [f"`{storage_name(column)}`" for column in table.columns]
-        return f"""SELECT {", ".join(f"_row.{column}" for column in columns)}
-            FROM (SELECT max_by(struct({", ".join(columns)}, _deleted), _version) AS _row
-                  FROM {self._table(table)} GROUP BY _key)
-            WHERE NOT _row._deleted"""
-
-
-def _stored_columns(table: SinkTable) -> str:
-    return ", ".join(table.column_definitions() + _BOOKKEEPING)
-
-
-def _listed_columns(stored: DataFrame) -> tuple[str, ...]:
-    own = (name for name in stored.columns if name.startswith("__") or not name.startswith("_"))
-    return tuple(map(listed_name, own))

@@ -1,18 +1,16 @@
-"""A Parquet table with one row per key that a stream keeps up to date."""
+"""A result table in Parquet, with one row per key, that a stream keeps up to date."""
 
 import json
 import uuid
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from streamlayers.storage import Folder
 
-BEFORE_FIRST_BATCH = -1
-
 _COMPLETE = "_SUCCESS"
 _DEFINITION = "_table.json"
 
@@ -32,8 +30,8 @@ class KeyedTable:
     ``fold_every`` folders, the newest are folded into one. A batch that is already there is not
     written again, so a replay changes nothing.
 
-    By default the row of the latest batch wins. With ``version``, the row with the highest value
-    in that column wins. With ``combine``, each column is merged by its own SQL aggregate.
+    The row of the latest batch wins. With ``combine``, each column is merged by its own SQL
+    aggregate instead.
     """
 
     def __init__(
@@ -43,16 +41,14 @@ class KeyedTable:
         columns: str,
         keys: Sequence[str],
         *,
-        version: str = "_batch",
         combine: Mapping[str, str] | None = None,
         fold_every: int = 30,
     ):
         self._spark = spark
         self._columns = columns
-        self._stored = StructType.fromDDL(f"{columns}, _batch BIGINT")
-        self._names = self._stored.names[:-1]
+        self._stored = StructType.fromDDL(f"{columns}, _retracted BOOLEAN, _batch BIGINT")
+        self._names = self._stored.names[:-2]
         self._keys = list(keys)
-        self._version = version
         self._combine = combine
         self._fold_every = fold_every
         self._folder = Folder(spark, path)
@@ -60,12 +56,7 @@ class KeyedTable:
 
     def share(self) -> None:
         """Save the table's definition beside its rows, for ``read_result_table``."""
-        definition = {
-            "columns": self._columns,
-            "keys": self._keys,
-            "version": self._version,
-            "combine": self._combine,
-        }
+        definition = {"columns": self._columns, "keys": self._keys, "combine": self._combine}
         if not self._folder.holds(_DEFINITION):
             self._folder.write_text(_DEFINITION, json.dumps(definition))
 
@@ -74,39 +65,40 @@ class KeyedTable:
 
         ``before`` gives the table as it stood before that batch, which is what a replayed batch
         must see. ``matching`` holds key columns and narrows the read to its rows before grouping.
+        A filter on key columns of the result reaches the files.
         """
         rows = self._scan(self._live_parts(before))
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi")
-        return self._merge(rows)
+        return self._merge(rows).where("NOT _retracted").drop("_retracted")
 
     def includes(self, batch_id: int) -> bool:
         """Whether this batch, or a later one, has been written."""
         return any(part.last >= batch_id for part in self._live_parts())
 
-    def upsert(self, rows: DataFrame, batch_id: int, keep: Column | None = None) -> None:
-        """Merge a batch's rows in. Keys that fail ``keep`` are released at the next fold."""
+    def upsert(self, rows: DataFrame, batch_id: int, retracted: DataFrame | None = None) -> None:
+        """Merge a batch's rows in, and take back for good the earlier rows in ``retracted``."""
         if self.includes(batch_id):
             return
+        rows = rows.select(*self._names, F.lit(False).alias("_retracted"))
+        if retracted is not None:
+            rows = rows.union(retracted.select(*self._names, F.lit(True)))
         parts = self._live_parts()
         if len(parts) < self._fold_every:
             self._write(rows, batch_id, batch_id)
             return
         # An older folder joins in only once the newer ones cover half as many batches as it does,
-        # so a row is rewritten ever more rarely. Releasing keys takes all folders.
+        # so a row is rewritten ever more rarely.
         first, folded = batch_id, []
         for part in reversed(parts):
-            if keep is None and part.last - part.first >= 2 * (batch_id - part.last):
+            if part.last - part.first >= 2 * (batch_id - part.last):
                 break
             first = part.first
             folded.append(part)
         merged = self._merge(self._scan(folded).unionByName(self._numbered(rows, batch_id)))
-        self._write(merged if keep is None else merged.where(keep), first, batch_id)
-
-    def replace(self, rows: DataFrame, batch_id: int) -> None:
-        """Make ``rows`` the whole content of the table as of a batch."""
-        if not self.includes(batch_id):
-            self._write(rows, BEFORE_FIRST_BATCH, batch_id)
+        # With no older folder left to overrule, a retraction need not be kept.
+        is_whole = len(folded) == len(parts)
+        self._write(merged.where("NOT _retracted") if is_whole else merged, first, batch_id)
 
     def _live_parts(self, before: int | None = None) -> list[_Part]:
         """The complete folders, oldest first, whose batches no later folder covers."""
@@ -134,7 +126,7 @@ class KeyedTable:
         self._own_parts = (self._own_parts & needed) | {name}
 
     def _numbered(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        return rows.select(*self._names, F.lit(batch_id).alias("_batch")).to(self._stored)
+        return rows.withColumn("_batch", F.lit(batch_id)).to(self._stored)
 
     def _scan(self, parts: list[_Part]) -> DataFrame:
         paths = [f"{self._folder.path}/{part.name}" for part in parts]
@@ -143,14 +135,11 @@ class KeyedTable:
         return rows if parts else rows.where("false")
 
     def _merge(self, rows: DataFrame) -> DataFrame:
-        by_key = rows.groupBy(*self._keys)
-        if self._combine:
-            merged = by_key.agg(*(F.expr(how).alias(name) for name, how in self._combine.items()))
-        else:
-            values = F.struct(*(name for name in self._names if name not in self._keys))
-            winners = by_key.agg(F.max_by(values, self._version).alias("_winner"))
-            merged = winners.select(*self._keys, "_winner.*")
-        return merged.select(*self._names)
+        values = (name for name in self._names if name not in self._keys)
+        combine = self._combine or {name: f"max_by({name}, _batch)" for name in values}
+        merged = (F.expr(how).alias(name) for name, how in combine.items())
+        by_key = rows.groupBy(*self._keys).agg(*merged, F.some("_retracted").alias("_retracted"))
+        return by_key.select(*self._names, "_retracted")
 
 
 def read_result_table(spark: SparkSession, path: str) -> DataFrame:

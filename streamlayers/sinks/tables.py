@@ -44,13 +44,20 @@ def current_version(spark: SparkSession, path: str) -> str:
 
 
 def publish(
-    rows: DataFrame, output: str | None, name: str, partition_by: Sequence[str] = ()
+    rows: DataFrame,
+    output: str | None,
+    name: str,
+    partition_by: Sequence[str] = (),
+    gathered: bool = False,
 ) -> DataFrame:
-    """Make ``rows`` the content of table ``<output>/<name>`` and return it as written."""
+    """Make ``rows`` the content of table ``<output>/<name>`` and return it as written.
+
+    With ``gathered``, each task already holds few partitions, so the rows are not shuffled again.
+    """
     spark = rows.sparkSession
     version = next_version(spark, f"{output_folder(spark, output)}/{name}")
     # Rebalancing gives small partitions one file each and splits the large ones across tasks.
-    sized = rows.hint("rebalance", *partition_by) if partition_by else rows
+    sized = rows.hint("rebalance", *partition_by) if partition_by and not gathered else rows
     sized.write.partitionBy(*partition_by).parquet(version)
     complete_version(spark, version, rows.schema.toNullable().toDDL())
     return _read_version(spark, version)

@@ -4,19 +4,26 @@ from pyspark.sql import DataFrame
 
 from streamlayers.session import kafka_client_options
 
-ECHO_ROWS = 20
+ID_HEADER = "message_id"
+
+
+def kafka_records(messages: DataFrame) -> DataFrame:
+    """Turn rows of ``topic``, ``value`` and ``message_id`` into Kafka records without a key."""
+    header = f"struct('{ID_HEADER}' AS key, CAST(string(message_id) AS BINARY) AS value)"
+    return messages.selectExpr("topic", "value", f"array({header}) AS headers")
 
 
 def send_to_kafka(messages: DataFrame, brokers: str) -> None:
-    """Send each ``value``, without a key, to the topic that its row names.
+    """Send each message to the topic that its row names.
 
-    Delivery is at least once. Needs Spark's Kafka connector on the class path.
+    A task that fails sends again, so consumers should drop repeats by the id header. Needs Spark's
+    Kafka connector on the class path.
     """
     options = kafka_client_options(messages.sparkSession) | {"kafka.bootstrap.servers": brokers}
-    messages.select("topic", "value").write.format("kafka").options(**options).save()
+    kafka_records(messages).write.format("kafka").options(**options).save()
 
 
 def echo(label: str, messages: DataFrame) -> None:
-    """Print the first values of a micro-batch behind a label, for watching a job by eye."""
-    for message in messages.select("value").take(ECHO_ROWS):
+    """Print every value of a micro-batch behind a label, fetching one partition at a time."""
+    for message in messages.select("value").toLocalIterator():
         print(f"{label}> {message.value}")

@@ -1,10 +1,12 @@
 """The retained content of the two raw topics, parsed, as the batch jobs start from it.
 
 Parsing is most of what a report costs. Where the session has ``spark.streamlayers.parsed.dir``,
-the rows that the parse streams keep in that folder are read instead, and only the messages that
-they do not cover are parsed. The results are the same either way.
+the rows that the parse streams keep in that folder stand in for the topic files that they came
+from, even once those have expired, and only the other files are parsed. A layer that was made from
+another source, or from Kafka, is refused.
 """
 
+import json
 from collections.abc import Callable
 from functools import partial
 
@@ -12,34 +14,59 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlayers.functions.days import day_of
+from streamlayers.functions.names import sql_string
 from streamlayers.operators.app_log import parse_records, valid
 from streamlayers.operators.changes import parse_changes
 from streamlayers.sinks.tables import read_published
 from streamlayers.sources.tables import CHANGE_TOPIC, LOG_TOPIC, read_messages, read_table
+from streamlayers.storage import Folder
 
 PARSED_FOLDER_SETTING = "spark.streamlayers.parsed.dir"
 
+# Tells a topic's files apart, also from earlier ones of the same name.
+FILE_IDENTITY = """concat_ws(' ',
+    _metadata.file_name, _metadata.file_size, unix_millis(_metadata.file_modification_time))"""
+
+
+def origin_file(topic: str) -> str:
+    """The file of a parsed layer that names a topic's ``source`` and its ``first_seq`` there."""
+    return f"_{topic}_origin.json"
+
 
 def _parsed(
     spark: SparkSession, source: str, topic: str, parse: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    messages = read_messages(spark, source, topic)
-    folder = spark.conf.get(PARSED_FOLDER_SETTING, None)
-    if folder is None:
-        return parse(messages)
-    stored = spark.read.schema(parse(messages).schema).parquet(f"{folder}/{topic}")
-    first, last = stored.agg(F.min("seq"), F.max("seq")).first()
-    rest = messages if last is None else messages.where(~F.col("seq").between(first, last))
-    return stored.unionByName(parse(rest))
-
-
-def all_records(spark: SparkSession, source: str, items: bool = False) -> DataFrame:
+    path = spark.conf.get(PARSED_FOLDER_SETTING, None)
+    if path is None or not (layer := Folder(spark, path)).holds(origin_file(topic)):
+        return parse(read_messages(spark, source, topic))
+    origin = json.loads(layer.read_text(origin_file(topic)))
+    if origin["source"] != Folder(spark, source).path:
+        raise ValueError(f"{path} holds the messages of {origin['source']}, not those of {source}")
+
+    messages = read_table(spark, source, topic)
+    schema = parse(messages).withColumn("file", F.lit("")).schema
+    stored = spark.read.schema(schema).parquet(f"{path}/{topic}")
+    # One row per file of the topic, of which Spark holds a list already.
+    files = (sql_string(name) for (name,) in stored.select("file").distinct().collect())
+    is_stored = F.expr(f"{FILE_IDENTITY} IN ({', '.join([sql_string(''), *files])})")
+    rest = messages.where(~is_stored)
+    if origin["first_seq"] is not None:
+        rest = rest.union(messages.where(is_stored & (F.col("seq") < origin["first_seq"])))
+    return stored.drop("file").unionByName(parse(rest))
+
+
+def all_records(
+    spark: SparkSession, source: str, items: bool = False, zone: str = "UTC"
+) -> DataFrame:
     """Every message of the log topic; with ``items``, also its displays and actions."""
-    return _parsed(spark, source, LOG_TOPIC, partial(parse_records, items=items))
+    records = _parsed(spark, source, LOG_TOPIC, partial(parse_records, items=items))
+    return records.withColumn("day", day_of(F.col("ts"), zone))
 
 
-def valid_records(spark: SparkSession, source: str, items: bool = False) -> DataFrame:
-    return valid(all_records(spark, source, items))
+def valid_records(
+    spark: SparkSession, source: str, items: bool = False, zone: str = "UTC"
+) -> DataFrame:
+    return valid(all_records(spark, source, items, zone))
 
 
 def all_changes(spark: SparkSession, source: str) -> DataFrame:

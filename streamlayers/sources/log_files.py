@@ -1,10 +1,11 @@
 """The collectors' daily logs as plain text files."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamlayers.functions.days import date_of
 from streamlayers.session import configure
+from streamlayers.sources.tables import read_table
 
 
 def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,3 +29,15 @@ def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
     # A split holds at most one line per byte, and one more that begins right at its end.
     line_no = 2 * F.col("split_start") + F.row_number().over(in_split)
     return lines.select("collector", "file_day", line_no.alias("line_no"), "value")
+
+
+def read_archive(spark: SparkSession, source: str, text_files: str | None = None) -> DataFrame:
+    """The lines below ``text_files``, or else those of ``app_log_files``, where some repeat."""
+    if text_files:
+        return read_text_files(spark, text_files)
+    return read_table(spark, source, "app_log_files")
+
+
+def line_order() -> Column:
+    """The order in which the archive's lines count as having arrived."""
+    return F.struct("file_day", "collector", "line_no")

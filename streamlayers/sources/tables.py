@@ -62,17 +62,19 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
-    return configure(spark).read.schema(SCHEMAS[name]).parquet(f"{source}/{name}.parquet")
+    """Read a table. A name that ``SCHEMAS`` lacks is taken for a further topic."""
+    schema = SCHEMAS.get(name, MESSAGE_SCHEMA)
+    return configure(spark).read.schema(schema).parquet(f"{source}/{name}.parquet")
 
 
-def spread_for_parsing(messages: DataFrame, scan: DataFrame) -> DataFrame:
+def spread_for_parsing(messages: DataFrame, scan: DataFrame, by: str = "seq") -> DataFrame:
     """Deal messages out to all cores if ``scan`` has too few splits to keep half of them busy.
 
     A table with enough splits, as every large one has, is parsed where it is read.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     if 2 * scan.rdd.getNumPartitions() <= cores:
-        return messages.repartition(cores, "seq")
+        return messages.repartition(cores, by)
     return messages
 
 

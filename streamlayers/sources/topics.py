@@ -4,6 +4,10 @@ Jobs only ever compare ``seq``, so a source may use any ordered type for it. The
 thing: a later micro-batch brings only higher values.
 """
 
+import json
+import re
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,44 +16,53 @@ from streamlayers.sources.tables import MESSAGE_SCHEMA
 from streamlayers.storage import Folder
 
 
-def folder_stream(
-    spark: SparkSession, source: str, topic: str, files_per_batch: int | None = None
-) -> DataFrame:
+def parse_start_position(text: str) -> str | int | datetime | dict:
+    """Read ``earliest``, ``latest``, a ``seq``, a time (UTC unless it says so) or Kafka offsets."""
+    try:
+        if text in ("earliest", "latest"):
+            return text
+        if re.fullmatch(r"-?\d+|\{.*\}", text, re.DOTALL):
+            return json.loads(text)
+        moment = datetime.fromisoformat(text.replace("Z", "+00:00"))
+        return moment.replace(tzinfo=moment.tzinfo or timezone.utc)
+    except ValueError:
+        raise ValueError(f"Unknown start position: {text}") from None
+
+
+def folder_stream(spark: SparkSession, source: str, topic: str, **limits: int) -> DataFrame:
     """Follow a topic kept as Parquet files, taking the oldest files first."""
-    reader = configure(spark).readStream.schema(MESSAGE_SCHEMA)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = configure(spark).readStream.schema(MESSAGE_SCHEMA).options(**limits)
     name = f"{topic}.parquet"
     # The file source takes a folder or a pattern, but not the path of a single file.
     pattern = f"{{{name}}}" if Folder(spark, source).holds_file(name) else name
     return reader.parquet(f"{source}/{pattern}")
 
 
-def require_ordered_files(stored: DataFrame) -> None:
-    """Fail unless taking a stored topic's files by age, a few at a time, follows ``seq``."""
+def file_out_of_order(stored: DataFrame) -> str | None:
+    """A file that breaks the order of ``seq`` if a stored topic is taken by age, in steps."""
     files = stored.groupBy("_metadata.file_path", "_metadata.file_modification_time").agg(
         F.min("seq").alias("lowest"), F.max("seq").alias("highest")
     )
     # Files of the same age may be taken in any order, so assume the worst one.
     by_age = Window.orderBy("file_modification_time", F.desc("lowest"))
     checked = files.withColumn("is_behind", F.col("lowest") < F.lag("highest").over(by_age))
-    if behind := checked.where("is_behind").first():
-        raise ValueError(
-            f"{behind.file_path} may be read after a file with later messages; "
-            "work off this backlog without a batch limit"
-        )
+    behind = checked.where("is_behind").first()
+    return behind and behind.file_path
 
 
 def kafka_options(
     brokers: str, topic: str, group: str, start_position: str, records_per_batch: int | None = None
 ) -> dict[str, str]:
     """Reader options. Offsets live in the checkpoint; the group only labels the consumer."""
-    options = {
-        "kafka.bootstrap.servers": brokers,
-        "subscribe": topic,
-        "groupIdPrefix": group,
-        "startingOffsets": start_position,
-    }
+    options = {"kafka.bootstrap.servers": brokers, "subscribe": topic, "groupIdPrefix": group}
+    start = parse_start_position(start_position)
+    if isinstance(start, int):
+        raise ValueError("Kafka has no seq to start from; give offsets or a time")
+    if isinstance(start, datetime):
+        options["startingTimestamp"] = str(round(start.timestamp() * 1000))
+        options["startingOffsetsByTimestampStrategy"] = "latest"
+    else:
+        options["startingOffsets"] = start_position
     if records_per_batch:
         options["maxOffsetsPerTrigger"] = str(records_per_batch)
     return options

@@ -86,8 +86,8 @@ class Folder:
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
-    def create(self) -> None:
-        self._files.mkdirs(self._at(""))
+    def create(self, name: str = "") -> None:
+        self._files.mkdirs(self._at(name))
 
     def holds(self, name: str) -> bool:
         return self._files.exists(self._at(name))
@@ -95,6 +95,10 @@ class Folder:
     def holds_file(self, name: str) -> bool:
         return self._files.isFile(self._at(name))
 
+    def size(self, name: str) -> int:
+        """The bytes of a file, or of all files in a folder."""
+        return self._files.getContentSummary(self._at(name)).getLength()
+
     def find(self, pattern: str) -> list[str]:
         """Return the names that match a glob pattern, sorted."""
         matches = self._files.globStatus(self._at(pattern)) or []
@@ -115,6 +119,8 @@ class Folder:
         self.write_bytes(name, text.encode())
 
     def rename(self, name: str, new_name: str) -> None:
+        if parent := new_name.rpartition("/")[0]:
+            self.create(parent)
         if self.holds(new_name) or not self._files.rename(self._at(name), self._at(new_name)):
             raise OSError(f"Could not rename {name} to {new_name} in {self.path}")
 

@@ -8,19 +8,29 @@ from streamlayers.operators.app_log import parse_records
 from streamlayers.operators.changes import parse_changes
 from streamlayers.sources.tables import CHANGE_TOPIC, LOG_TOPIC
 from streamlayers.storage import cached
+from streamlayers.streaming.memory import batch_time
 from streamlayers.streaming.runner import StreamJob
 from streamlayers.streaming.settings import BACKLOG, StreamSettings
 
 SERIES = ["topic", "route"]
+COUNTS = ["n_rows", "n_dirty"]
 WHOLE_TOPIC = "*"
 
 # No hour is judged before its series has this many earlier days.
 WARM_UP_DAYS = 3
 # On a large feed even a slight change is unusual. It is no alert unless it is also this large.
 MIN_RELATIVE_CHANGE = 0.3
+# Messages tell the time only where so many fall within a day, so a few misdated ones cannot.
+CLOCK_WITNESSES = 20
 
 
-def _hourly_counts(job: StreamJob) -> DataFrame:
+def _heartbeat(job: StreamJob) -> DataFrame:
+    """Rows without a topic that tell the wall clock's hour, also while no message comes."""
+    ticks = job.spark.readStream.format("rate").option("numPartitions", 1).load()
+    return ticks.select(F.floor(F.unix_millis(batch_time()) / HOUR_MS).alias("hour"))
+
+
+def _hourly_counts(job: StreamJob, log_topic: str, change_topic: str) -> DataFrame:
     """Rows and dirty rows per hour of arrival, for each route and for each topic as a whole."""
 
     def routed(topic: str, rows: DataFrame, route: Column) -> DataFrame:
@@ -32,21 +42,30 @@ def _hourly_counts(job: StreamJob) -> DataFrame:
         )
 
     log_route = F.when(F.col("is_start"), "start").when(F.isnotnull("mid"), "page")
-    records = routed(LOG_TOPIC, parse_records(job.read(LOG_TOPIC)), log_route)
-    changes = routed(CHANGE_TOPIC, parse_changes(job.read(CHANGE_TOPIC)), F.col("source_table"))
-    return (
-        records.union(changes)
-        .where("route IS NOT NULL")
-        .groupBy(*SERIES, "hour")
-        .agg(F.count("*").alias("n_rows"), F.count("fault").alias("n_dirty"))
+    records = routed(log_topic, parse_records(job.read(log_topic)), log_route)
+    changes = routed(change_topic, parse_changes(job.read(change_topic)), F.col("source_table"))
+    rows = records.union(changes).where("route IS NOT NULL")
+    if not job.settings.until_caught_up:
+        rows = rows.unionByName(_heartbeat(job), allowMissingColumns=True)
+    hours = rows.groupBy(*SERIES, "hour")
+    return hours.agg(F.count("*").alias("n_rows"), F.count("fault").alias("n_dirty"))
+
+
+def _current_hour(counts: DataFrame) -> int | None:
+    """The last hour that enough messages witness, or that has already been found silent."""
+    totals = counts.where(F.col("route") == WHOLE_TOPIC)
+    past_day = Window.partitionBy("topic").orderBy("hour").rangeBetween(-23, 0)
+    credible = totals.withColumn("witnesses", F.sum("n_rows").over(past_day)).where(
+        (F.col("witnesses") >= CLOCK_WITNESSES) | (F.col("n_rows") == 0)
     )
+    return credible.agg(F.max("hour")).first()[0]
 
 
 def _with_silent_hours(counts: DataFrame, history_hours: int, current_hour: int) -> DataFrame:
     """Add zeros for the hours in which a series sent nothing, while it has any history."""
     hour = F.col("hour")
     next_heard = F.lead(hour).over(Window.partitionBy(SERIES).orderBy(hour))
-    until = F.least(next_heard - 1, hour + history_hours, F.lit(current_hour))
+    until = F.greatest(hour, F.least(next_heard - 1, hour + history_hours, F.lit(current_hour)))
     is_heard = F.col("filled_hour") == hour
     return (
         counts.withColumn("until", until)
@@ -115,6 +134,8 @@ def feed_volume_anomaly_stream(
     settings: StreamSettings = BACKLOG,
     history_days: int = 7,
     threshold: float = 5.0,
+    log_topic: str = LOG_TOPIC,
+    change_topic: str = CHANGE_TOPIC,
 ) -> DataFrame:
     """Raise an alert when a feed falls silent, floods or turns dirty, allowing for time of day.
 
@@ -122,14 +143,11 @@ def feed_volume_anomaly_stream(
     a whole topic. Returns every hour of every route, silent ones too, with what was expected of it.
     Its ``alert`` is ``volume_drop``, ``volume_surge`` or ``dirty_surge`` if it is ``threshold``
     standard deviations off, and else null. The hour that is still filling raises no drop.
-    Time is told by the messages, so a silence of both topics shows only once either resumes.
+
+    Time is told by the bulk of the messages. A live job that has nothing left to read goes by the
+    wall clock, so a total outage raises its alert as soon as an hour has passed.
     """
     job = StreamJob(spark, source, settings, "feed_volume_anomaly")
-    counts = job.state_table(
-        "counts",
-        "topic STRING, route STRING, hour BIGINT, n_rows BIGINT, n_dirty BIGINT",
-        [*SERIES, "hour"],
-    )
     verdicts = job.result_table(
         "hours",
         "topic STRING, route STRING, hour_start TIMESTAMP, n_rows BIGINT, expected_rows DOUBLE, "
@@ -137,22 +155,40 @@ def feed_volume_anomaly_stream(
         "dirty_score DOUBLE, alert STRING",
         [*SERIES, "hour_start"],
     )
-    hour = F.col("hour")
-
-    def write(touched: DataFrame, batch_id: int) -> None:
-        with cached(touched):
-            counts.upsert(touched, batch_id)
-            # The hour that was still filling before this batch has to be judged again, too.
-            due = touched.select(hour).union(counts.read(batch_id).select(F.max(hour)))
-            first_due, current = due.agg(F.min(hour), F.max(hour)).first()
-        if current is None:
+    hour, judged_until = F.col("hour"), None
+
+    def counted(batch_id: int, since: int | None = None) -> DataFrame:
+        rows = verdicts.read(batch_id)
+        if since is not None:
+            rows = rows.where(F.col("hour_start") >= F.timestamp_millis(F.lit(since * HOUR_MS)))
+        return rows.select(*SERIES, F.expr("unix_seconds(hour_start) DIV 3600 AS hour"), *COUNTS)
+
+    def judge(touched: DataFrame, wall_hour: int | None, batch_id: int) -> None:
+        def updated(since: int | None = None) -> DataFrame:
+            both = touched.unionByName(counted(batch_id, since))
+            return both.groupBy(*SERIES, "hour").agg(*(F.max(n).alias(n) for n in COUNTS))
+
+        # The hour that was still filling before this batch has to be judged again, too.
+        due = [touched.agg(F.min(hour)).first()[0], _current_hour(counted(batch_id))]
+        if (first_due := min((each for each in due if each is not None), default=None)) is None:
             return
+        current = max(_current_hour(updated()) or 0, wall_hour or 0)
         # An hour depends on the misses in its history, and each of those on a history of its own.
-        needed = counts.read().where(hour >= first_due - 3 * 24 * history_days)
-        scored = score_hours(needed, current, history_days, threshold).where(hour >= first_due)
+        heard = updated(since=first_due - 3 * 24 * history_days).where("n_rows > 0")
+        scored = score_hours(heard, current, history_days, threshold).where(hour >= first_due)
         hour_start = F.timestamp_millis(hour * HOUR_MS)
         verdicts.upsert(scored.withColumn("hour_start", hour_start), batch_id)
 
-    job.add_stage("watch", _hourly_counts(job), write)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        nonlocal judged_until
+        with cached(batch):
+            touched = batch.where("topic IS NOT NULL")
+            if not touched.isEmpty():
+                judge(touched, None, batch_id)
+            elif (wall_hour := batch.agg(F.max(hour)).first()[0]) != judged_until:
+                judge(touched, wall_hour, batch_id)
+                judged_until = wall_hour
+
+    job.add_stage("watch", _hourly_counts(job, log_topic, change_topic), write)
     job.run()
     return verdicts.read()

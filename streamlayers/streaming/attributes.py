@@ -1,11 +1,19 @@
 """Adding stored dimension attributes to the rows of a micro-batch."""
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from streamlayers.operators.skew import lookup
+from streamlayers.sinks.dimension_table import bucket_of
+from streamlayers.sinks.tables import publish, read_published
 from streamlayers.sources.tables import read_table
+from streamlayers.storage import Folder
 from streamlayers.streaming.runner import StreamJob
 
+BUCKET_BYTES = 16 << 20
+
 # Each attribute: the key that leads to it, its dimension table, and its column there.
 ATTRIBUTES = {
     "gender": ("user_id", "dim_user_info", "gender"),
@@ -15,15 +23,43 @@ ATTRIBUTES = {
 }
 
 
-def with_attributes(job: StreamJob, rows: DataFrame, *names: str) -> DataFrame:
-    """Add the named attributes, null where a dimension lacks the key.
+class _Attribute:
+    """One column of a stored dimension.
 
-    A dimension can be far larger than a batch, so it is cut to the batch's keys while it is
-    scanned, instead of being shuffled whole for every batch.
+    A dimension can be far larger than a batch. Such a one is divided into buckets by key on the
+    job's first start, and a batch reads only the buckets of its own keys.
     """
-    enriched = rows
-    for name in names:
-        key, table, column = ATTRIBUTES[name]
-        stored = read_table(job.spark, job.source, table).select("id", column).toDF(key, name)
-        enriched = lookup(enriched, stored.join(rows.select(key).distinct(), key, "left_semi"), key)
-    return enriched
+
+    def __init__(self, job: StreamJob, name: str):
+        self.key, table, column = ATTRIBUTES[name]
+        self._buckets = Folder(job.spark, job.source).size(f"{table}.parquet") // BUCKET_BYTES + 1
+        stored = read_table(job.spark, job.source, table).select("id", column).toDF(self.key, name)
+        self._rows = stored.withColumn("bucket", bucket_of(self.key, self._buckets))
+        if self._buckets > 1:
+            self._rows = self._divided(f"{job.checkpoint}/attributes", f"{name}-{self._buckets}")
+
+    def _divided(self, folder: str, name: str) -> DataFrame:
+        with suppress(FileNotFoundError):
+            return read_published(self._rows.sparkSession, f"{folder}/{name}")
+        return publish(self._rows, folder, name, ["bucket"])
+
+    def of(self, rows: DataFrame) -> DataFrame:
+        keys, wanted = rows.select(self.key).distinct(), self._rows
+        if self._buckets > 1:
+            touched = keys.agg(F.collect_set(bucket_of(self.key, self._buckets))).first()[0]
+            wanted = wanted.where(F.col("bucket").isin(touched))
+        return wanted.drop("bucket").join(keys, self.key, "left_semi")
+
+
+class Attributes:
+    """The named attributes, as they are stored when the job starts."""
+
+    def __init__(self, job: StreamJob, *names: str):
+        self._attributes = [_Attribute(job, name) for name in names]
+
+    def add_to(self, rows: DataFrame) -> DataFrame:
+        """Add the attributes, null where a dimension lacks the key."""
+        enriched = rows
+        for attribute in self._attributes:
+            enriched = lookup(enriched, attribute.of(rows), attribute.key)
+        return enriched

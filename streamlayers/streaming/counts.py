@@ -12,10 +12,10 @@ from streamlayers.operators.visitors import if_claim, repair_flags
 from streamlayers.sources.rules import read_rules
 from streamlayers.sources.tables import CHANGE_TOPIC, LOG_TOPIC
 from streamlayers.storage import cached
-from streamlayers.streaming.attributes import with_attributes
+from streamlayers.streaming.attributes import Attributes
 from streamlayers.streaming.runner import StreamJob
 from streamlayers.streaming.settings import BACKLOG, StreamSettings
-from streamlayers.streaming.state import apart, beside, first_visit_state, upserts_into
+from streamlayers.streaming.state import add_keyed_stage, first_visit_state, read_once, upserts_into
 
 # 2^13 registers: at most 8 KiB of state per item, for a standard error of about 1.2%.
 REACH_SKETCH_BITS = 13
@@ -37,24 +37,23 @@ def log_route_counts_stream(
         combine={"n_messages": "sum(n_messages)"},
     )
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        with apart(batch) as (rows, visits):
-            alike = rows.groupBy("mid", "may_claim", "claimed", "day", "is_start").agg(
-                F.count("*").alias("n"), F.sum("n_displays").alias("n_displays")
-            )
-            messages = repair_flags(alike, visits).selectExpr(
-                "day",
-                "is_new",
-                "stack(2, IF(is_start, 'start', 'page'), n, 'display', n_displays) AS (route, n)",
-            )
-            added = messages.where("n > 0").groupBy(keys).agg(F.sum("n").alias("n_messages"))
-            counts.upsert(added, batch_id)
-
-    records = valid(parse_records(job.read(LOG_TOPIC), zone))
+    def write(rows: DataFrame, visits: DataFrame, batch_id: int) -> None:
+        alike = rows.groupBy("mid", "may_claim", "claimed", "day", "is_start").agg(
+            F.count("*").alias("n"), F.sum("n_displays").alias("n_displays")
+        )
+        messages = repair_flags(alike, visits).selectExpr(
+            "day",
+            "is_new",
+            "stack(2, IF(is_start, 'start', 'page'), n, 'display', n_displays) AS (route, n)",
+        )
+        added = messages.where("n > 0").groupBy(keys).agg(F.sum("n").alias("n_messages"))
+        counts.upsert(added, batch_id)
+
+    parsed = valid(parse_records(job.read(LOG_TOPIC), zone))
     # Only a claim's device matters, so all other records add up to a few rows per task.
-    claimant = if_claim(F.col("mid")).alias("mid")
-    needed = records.select(claimant, "may_claim", "claimed", "day", "is_start", "n_displays")
-    job.add_stage("count", beside(needed, first_visit_state(records)), write)
+    for_repair = ["seq", if_claim(F.col("mid")).alias("mid"), "fault", "may_claim", "claimed"]
+    records = read_once(parsed.select(*for_repair, "day", "is_start", "n_displays"))
+    add_keyed_stage(job, "count", records, first_visit_state(records), write)
     job.run()
     return counts.read()
 
@@ -112,6 +111,7 @@ def top_displayed_items_stream(
         "day STRING, page_id STRING, place INT, item STRING, n_displays BIGINT, sku_name STRING",
         ["day", "page_id", "place"],
     )
+    names = Attributes(job, "sku_name")
     keys = ["day", "page_id", "item"]
     ranking = Window.partitionBy("day", "page_id").orderBy(F.desc("n_displays"), "item")
 
@@ -125,7 +125,7 @@ def top_displayed_items_stream(
                 .withColumn("place", F.row_number().over(ranking))
                 .where(F.col("place") <= places)
             )
-            leaders.upsert(with_attributes(job, leading, "sku_name"), batch_id)
+            leaders.upsert(names.add_to(leading), batch_id)
 
     shown = _displayed_items(job, zone).dropna(subset=["ts", "page_id"])
     job.add_stage("rank", shown.groupBy(keys).agg(F.count("*").alias("n_displays")), write)

@@ -20,7 +20,7 @@ from streamlayers.sources.tables import LOG_TOPIC, MESSAGE_SCHEMA
 from streamlayers.storage import run_together
 from streamlayers.streaming.runner import StreamJob
 from streamlayers.streaming.settings import BACKLOG, StreamSettings
-from streamlayers.streaming.state import apart, beside, first_visit_state
+from streamlayers.streaming.state import add_keyed_stage, first_visit_state, read_once
 
 
 def raw_log_landing_stream(
@@ -42,8 +42,8 @@ def raw_log_landing_stream(
     job.add_writer("files", to_files.option("path", files))
     job.add_writer("topic", messages.writeStream.format("parquet").option("path", topic))
     if settings.brokers:
-        addressed = messages.withColumn("topic", F.lit(LOG_TOPIC))
-        job.add_stage("kafka", addressed, lambda batch, _: job.forward(batch))
+        addressed = messages.withColumns({"topic": F.lit(LOG_TOPIC), "message_id": F.col("seq")})
+        job.add_stage("kafka", addressed, job.forward)
     job.run()
 
     sent = spark.read.schema(MESSAGE_SCHEMA).parquet(topic)
@@ -53,6 +53,41 @@ def raw_log_landing_stream(
     return sent.selectExpr("'topic' AS sink", "NULL AS file_day", "value").union(lines)
 
 
+class DetailTopics:
+    """The start, page and display topics of a job, as folders and on Kafka, and its quarantine.
+
+    ``more`` names further columns of the records, with their types, that the folders keep.
+    """
+
+    def __init__(self, job: StreamJob, **more: str):
+        self._job, self._more = job, more
+        columns = [
+            f"topic STRING, seq {job.seq_type}, pos INT, mid STRING, is_new STRING",
+            "page_id STRING, item STRING, value STRING",
+            *map(" ".join, more.items()),
+        ]
+        self._topics = job.append_log("topics", ", ".join(columns), partition_by=["topic"])
+        self._quarantine = job.side_output("quarantine")
+
+    def publish(self, repaired: DataFrame, set_aside: DataFrame, batch_id: int) -> None:
+        """Split a batch's repaired records once. Kafka and the console get what was written."""
+        messages = split_messages(write_flag_back(repaired), "seq", *self._more)
+        writes = [
+            partial(self._topics.append, messages, batch_id),
+            partial(self._quarantine.append, set_aside.hint("rebalance"), batch_id),
+        ]
+        run_together(self._job.spark, writes)
+        written = self._topics.read(batch_id)
+        message_id = F.concat_ws("/", "seq", "pos")
+        self._job.forward(written.withColumn("message_id", message_id), batch_id)
+        if self._job.settings.echo:
+            for label, topic in TOPICS.items():
+                echo(label, written.where(F.col("topic") == topic))
+
+    def read(self) -> DataFrame:
+        return self._topics.read()
+
+
 def log_split_stream(
     spark: SparkSession, source: str, settings: StreamSettings = BACKLOG, zone: str = "UTC"
 ) -> DataFrame:
@@ -63,29 +98,13 @@ def log_split_stream(
     is the element with its page's id. Faulty rows go to a quarantine instead of stopping the job.
     """
     job = StreamJob(spark, source, settings, "log_split")
-    quarantine = job.side_output("quarantine")
-    topics = job.append_log(
-        "topics",
-        f"topic STRING, seq {job.seq_type}, pos INT, mid STRING, is_new STRING, page_id STRING, "
-        "item STRING, value STRING",
-        partition_by=["topic"],
-    )
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        with apart(batch) as (rows, visits):
-            messages = split_messages(write_flag_back(repair_flags(valid(rows), visits)), "seq")
-            writes = [
-                partial(topics.append, messages, batch_id),
-                partial(quarantine.append, faulty(rows).hint("rebalance"), batch_id),
-                partial(job.forward, messages),
-            ]
-            run_together(spark, writes)
-            if settings.echo:
-                for label, topic in TOPICS.items():
-                    echo(label, messages.where(F.col("topic") == topic))
-
-    records = parse_records(job.read(LOG_TOPIC), zone, items=True)
-    needed = split_inputs(records, "seq", "arrived_at")
-    job.add_stage("split", beside(needed, first_visit_state(records)), write)
+    topics = DetailTopics(job)
+
+    def write(rows: DataFrame, visits: DataFrame, batch_id: int) -> None:
+        topics.publish(repair_flags(valid(rows), visits), faulty(rows), batch_id)
+
+    parsed = parse_records(job.read(LOG_TOPIC), zone, items=True)
+    records = read_once(split_inputs(parsed, "seq", "arrived_at"))
+    add_keyed_stage(job, "split", records, first_visit_state(records), write)
     job.run()
     return topics.read()

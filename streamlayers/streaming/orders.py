@@ -5,18 +5,19 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamlayers.functions.days import MINUTE_US, arrival_us
 from streamlayers.operators.changes import amount, cell, inserts, line_cents, parse_changes
 from streamlayers.operators.skew import lookup
+from streamlayers.sinks.keyed_table import KeyedTable
 from streamlayers.sources.tables import CHANGE_TOPIC
 from streamlayers.storage import cached, run_together
-from streamlayers.streaming.attributes import with_attributes
-from streamlayers.streaming.expiry import MINUTE_US, arrival_us, earliest_future_arrival_us
+from streamlayers.streaming.attributes import Attributes
+from streamlayers.streaming.handover import Relay
 from streamlayers.streaming.runner import StreamJob
 from streamlayers.streaming.settings import BACKLOG, StreamSettings
 from streamlayers.streaming.state import (
-    apart,
+    add_keyed_stage,
     arrived_first,
-    beside,
     first_arrivals,
     marked_first,
     read_once,
@@ -38,20 +39,27 @@ def _inserts(job: StreamJob, tables: list[str], *columns: Column) -> DataFrame:
 def _first_insert_state(rows: DataFrame, order: Column) -> DataFrame:
     """State: the ``seq`` of each row's first insert and, for an order, its ``order`` details.
 
-    A line or payment also touches the key of its order, without changing it, so that the batch
-    gets to see that order however long ago it arrived.
+    A line or payment also touches the key of its order, so that the batch gets to see that order
+    however long ago it arrived. There it leaves the lowest ``child_seq``, by which an order that
+    comes later knows that something is waiting for it.
     """
-    own = F.struct("source_table", "row_id", "seq", F.when(_is_order(), order).alias("order"))
+    details = F.when(_is_order(), order).alias("order")
+    own = F.struct("source_table", "row_id", "seq", details, F.lit(None).alias("child_seq"))
     parent = F.struct(
         F.lit(ORDERS).alias("source_table"),
         F.col("order_id").alias("row_id"),
         F.lit(None).alias("seq"),
         F.lit(None).alias("order"),
+        F.when(~_is_order(), F.col("seq")).alias("child_seq"),
     )
     return (
         rows.select(F.inline(F.array(own, parent)))
         .groupBy("source_table", "row_id")
-        .agg(F.min("seq").alias("seq"), F.min_by("order", "seq").alias("order"))
+        .agg(
+            F.min("seq").alias("seq"),
+            F.min_by("order", "seq").alias("order"),
+            F.min("child_seq").alias("child_seq"),
+        )
         .where("seq IS NOT NULL")
     )
 
@@ -60,48 +68,66 @@ def _known_orders(state: DataFrame) -> DataFrame:
     return state.where(_is_order()).select(F.col("row_id").alias("order_id"), "order")
 
 
+def _released(waiting: KeyedTable, rows: DataFrame, state: DataFrame, batch_id: int) -> DataFrame:
+    """The rows of earlier batches whose ``order`` has come with this one.
+
+    The state tells whether there are any, and from which ``seq`` on, so most batches read nothing.
+    """
+    awaited = state.where("child_seq < seq").join(rows.select("seq"), "seq", "left_semi")
+    awaited = awaited.where(F.col("child_seq") < rows.agg(F.min("seq")).scalar())
+    since = awaited.agg(F.min("child_seq")).first()[0]
+    orders = _known_orders(awaited)
+    due = waiting.read(batch_id, orders.select("order_id")).where(F.col("seq") >= F.lit(since))
+    return lookup(due, orders, "order_id")
+
+
 def order_wide_stream(
     spark: SparkSession, source: str, settings: StreamSettings = BACKLOG, wait_minutes: int = 60
 ) -> DataFrame:
     """Flatten each order line, its order, and who bought what where, into one row for reports.
 
-    Line and order may arrive in either order, at most ``wait_minutes`` apart. A line stands in
-    ``waiting`` while its order can still come in time, and goes to ``unmatched`` once it cannot.
+    Line and order may come in either order, with arrival times at most ``wait_minutes`` apart. Any
+    other line stands in ``unmatched``, and is taken back if its order still comes, however late.
+    A line whose amount exceeds BIGINT gets a null one, and is listed in ``overflows``.
     """
     job = StreamJob(spark, source, settings, "order_wide")
     line_columns = "detail_id STRING, order_id STRING, sku_id STRING, amount_cents BIGINT"
-    waiting = job.result_table("waiting", f"{line_columns}, arrival_us BIGINT", ["detail_id"])
-    unmatched = job.append_log("unmatched", line_columns)
+    unmatched = job.result_table(
+        "unmatched", f"seq {job.seq_type}, {line_columns}, arrival_us BIGINT", ["seq", "order_id"]
+    )
+    overflows = job.append_log("overflows", "detail_id STRING, exact_cents DECIMAL(27, 0)")
     wide = job.append_log(
         "order_wide",
         f"{line_columns}, order_ts BIGINT, user_id STRING, province_id STRING, gender STRING, "
         "province_name STRING, category_id STRING",
     )
-    arrival, wait_us = F.col("arrival_us"), wait_minutes * MINUTE_US
-    in_time = (F.abs(arrival - F.col("order.arrival_us")) <= wait_us).eqNullSafe(True)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        with apart(batch) as (rows, state):
-            lines = arrived_first(rows, state).drop("seq").unionByName(waiting.read(batch_id))
-            oldest = earliest_future_arrival_us(rows, settings) - wait_us
-            may_come = F.isnull("order") & F.isnotnull("order_id") & (arrival >= oldest)
-            with cached(lookup(lines, _known_orders(state), "order_id")) as met:
-                joined = met.where(in_time).drop("arrival_us").select("*", "order.*")
-                enriched = with_attributes(job, joined, "gender", "province_name", "category_id")
-                writes = [
-                    partial(wide.append, enriched, batch_id),
-                    partial(waiting.replace, met.where(may_come), batch_id),
-                    partial(unmatched.append, met.where(~in_time & ~may_come), batch_id),
-                ]
-                run_together(spark, writes)
+    attributes = Attributes(job, "gender", "province_name", "category_id")
+    apart_us = F.abs(F.col("arrival_us") - F.col("order.arrival_us"))
+    in_time = (apart_us <= wait_minutes * MINUTE_US).eqNullSafe(True)
+
+    def write(rows: DataFrame, state: DataFrame, batch_id: int) -> None:
+        lines = arrived_first(rows.where(~_is_order()), state).selectExpr(
+            *("seq", "row_id AS detail_id", "order_id", "sku_id", "arrival_us", "exact_cents"),
+            "try_cast(exact_cents AS BIGINT) AS amount_cents",
+        )
+        released = _released(unmatched, rows, state, batch_id).withColumn("waited", F.lit(True))
+        both = lookup(lines, _known_orders(state), "order_id").unionByName(released, True)
+        with cached(both) as met:
+            joined = met.where(in_time).drop("arrival_us").select("*", "order.*")
+            left_over = met.where(~in_time & F.isnull("waited"))
+            too_large = met.where("amount_cents IS NULL AND exact_cents IS NOT NULL")
+            writes = [
+                partial(wide.append, attributes.add_to(joined), batch_id),
+                partial(unmatched.upsert, left_over, batch_id, met.where(in_time).where("waited")),
+                partial(overflows.append, too_large, batch_id),
+            ]
+            run_together(spark, writes)
 
     ids = map(cell, ("order_id", "sku_id", "user_id", "province_id"))
-    inserted = _inserts(job, [ORDERS, "order_detail"], *ids, line_cents(), arrival_us())
+    exact_cents = line_cents().alias("exact_cents")
+    inserted = _inserts(job, [ORDERS, "order_detail"], *ids, exact_cents, arrival_us())
     order = F.struct("arrival_us", F.col("ts").alias("order_ts"), "user_id", "province_id")
-    new_lines = inserted.where(~_is_order()).selectExpr(
-        "seq", "row_id AS detail_id", "order_id", "sku_id", "amount_cents", "arrival_us"
-    )
-    job.add_stage("join", beside(new_lines, _first_insert_state(inserted, order)), write)
+    add_keyed_stage(job, "join", inserted, _first_insert_state(inserted, order), write)
     job.run()
     return wide.read()
 
@@ -135,13 +161,14 @@ def order_payment_timeout_stream(
     """Tell for every order whether it was ``paid`` within the timeout or has ``timed_out``.
 
     In time is judged by commit times. An order stands as timed out until such a payment arrives,
-    which may be days later, and a payment that arrives first is kept until its order does.
+    which may be days later. A payment that arrives first stands in ``early_payments`` until its
+    order does.
     """
     job = StreamJob(spark, source, settings, "order_payment_timeout")
-    early_payments = job.state_table(
+    early_payments = job.result_table(
         "early_payments",
         f"order_id STRING, row_id STRING, ts BIGINT, seq {job.seq_type}",
-        ["order_id", "row_id"],
+        ["seq", "order_id"],
     )
     results = job.result_table(
         "orders",
@@ -157,42 +184,38 @@ def order_payment_timeout_stream(
         },
     )
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        with apart(batch) as (rows, state):
-            with_order = lookup(arrived_first(rows, state), _known_orders(state), "order_id")
-            with cached(with_order) as met:
-                orders = met.where(_is_order()).select("order_id", "order")
-                payments = met.where(~_is_order()).drop("source_table")
-                released = early_payments.read(batch_id, orders.select("order_id"))
-                due = payments.unionByName(lookup(released, orders, "order_id"))
-                totals = _payment_totals(orders, due, timeout_seconds)
-                writes = [
-                    partial(results.upsert, totals, batch_id),
-                    partial(early_payments.upsert, payments.where(F.isnull("order")), batch_id),
-                ]
-                run_together(spark, writes)
+    def write(rows: DataFrame, state: DataFrame, batch_id: int) -> None:
+        released = _released(early_payments, rows, state, batch_id)
+        with cached(lookup(arrived_first(rows, state), _known_orders(state), "order_id")) as met:
+            orders = met.where(_is_order()).select("order_id", "order")
+            payments = met.where(~_is_order()).drop("source_table")
+            totals = _payment_totals(orders, payments.unionByName(released), timeout_seconds)
+            early = payments.where(F.isnull("order") & F.isnotnull("order_id"))
+            writes = [
+                partial(results.upsert, totals, batch_id),
+                partial(early_payments.upsert, early, batch_id, retracted=released),
+            ]
+            run_together(spark, writes)
 
     order_id = F.when(_is_order(), F.col("row_id")).otherwise(cell("order_id")).alias("order_id")
     inserted = _inserts(job, [ORDERS, "payment_info"], order_id)
-    job.add_stage("match", beside(inserted, _first_insert_state(inserted, F.struct("ts"))), write)
+    add_keyed_stage(job, "match", inserted, _first_insert_state(inserted, F.struct("ts")), write)
     job.run()
     return results.read().drop("paid_at")
 
 
-def _placed_orders(job: StreamJob) -> DataFrame:
-    """Add a stage that logs the first insert of each order, and follow that log."""
-    placed = job.append_log(
-        "orders",
-        f"seq {job.seq_type}, ts BIGINT, province_id STRING, user_id STRING, total_cents BIGINT",
-    )
+def _placed_orders(job: StreamJob) -> Relay:
+    """Add a stage that passes the first insert of each order on to the stages added next."""
+    columns = "ts BIGINT, province_id STRING, user_id STRING, total_cents BIGINT"
+    placed = Relay(job.spark, f"{job.checkpoint}/placed", f"seq {job.seq_type}, {columns}")
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        with apart(batch) as (rows, firsts):
-            placed.append(arrived_first(rows, firsts), batch_id)
+    def write(rows: DataFrame, firsts: DataFrame, batch_id: int) -> None:
+        placed.send(arrived_first(rows, firsts), batch_id)
 
     orders = _inserts(job, [ORDERS], cell("province_id"), cell("user_id"), amount("total_cents"))
-    job.add_stage("orders", beside(orders, first_arrivals(orders, "row_id")), write)
-    return job.follow(placed)
+    add_keyed_stage(job, "orders", orders, first_arrivals(orders, "row_id"), write)
+    job.next_layer()
+    return placed
 
 
 def province_order_stats_stream(
@@ -217,23 +240,24 @@ def province_order_stats_stream(
             "total_cents": "sum(total_cents)",
         },
     )
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        with apart(batch) as (rows, firsts):
-            added = (
-                marked_first(rows, firsts)
-                .groupBy(keys)
-                .agg(
-                    F.count("*").alias("n_orders"),
-                    F.count_if("is_first").alias("buyers"),
-                    F.zeroifnull(F.sum("total_cents")).alias("total_cents"),
-                )
+    names = Attributes(job, "province_name")
+    placed = _placed_orders(job)
+
+    def write(rows: DataFrame, firsts: DataFrame, batch_id: int) -> None:
+        added = (
+            marked_first(rows.where("ts IS NOT NULL"), firsts)
+            .groupBy(keys)
+            .agg(
+                F.count("*").alias("n_orders"),
+                F.count_if("is_first").alias("buyers"),
+                F.zeroifnull(F.sum("total_cents")).alias("total_cents"),
             )
-            stats.upsert(with_attributes(job, added, "province_name"), batch_id)
+        )
+        stats.upsert(names.add_to(added), batch_id)
+        placed.acknowledge(rows.agg(F.max("sent_in")).first()[0], batch_id)
 
-    ts = F.col("ts")
-    orders = _placed_orders(job).where(ts.isNotNull()).withColumn("hour_start", ts - ts % 3600)
-    buyers = first_arrivals(orders.where("user_id IS NOT NULL"), *keys, "user_id")
-    job.add_stage("sum", beside(orders, buyers), write)
+    orders = placed.stream().withColumn("hour_start", F.col("ts") - F.col("ts") % 3600)
+    buyers = first_arrivals(orders.dropna(subset=["ts", "user_id"]), *keys, "user_id")
+    add_keyed_stage(job, "sum", orders, buyers, write, ordered=False)
     job.run()
     return stats.read()

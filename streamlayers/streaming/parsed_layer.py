@@ -4,18 +4,39 @@ Run both on the source folder of the batch jobs, with the same output folder, an
 ``spark.streamlayers.parsed.dir``.
 """
 
+import json
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from streamlayers.operators.app_log import parse_records
 from streamlayers.operators.changes import parse_changes
+from streamlayers.sources.feeds import FILE_IDENTITY, origin_file
 from streamlayers.sources.tables import CHANGE_TOPIC, LOG_TOPIC
+from streamlayers.storage import Folder
 from streamlayers.streaming.runner import StreamJob
 from streamlayers.streaming.settings import BACKLOG, StreamSettings
 
 JOB_NAME = "parsed_layer"
 
 
-def _keep(job: StreamJob, topic: str, parsed: DataFrame) -> DataFrame:
+def _keep(job: StreamJob, topic: str, parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Store the parsed messages, each with the file that it came from."""
+    messages, layer = job.read(topic), Folder(job.spark, job.output)
+    if job.settings.brokers:
+        origin = {"source": f"Kafka at {job.settings.brokers}"}
+    else:
+        origin = {"source": Folder(job.spark, job.source).path, "first_seq": job.first_seq(topic)}
+        messages = messages.withColumn("file", F.expr(FILE_IDENTITY))
+    if not layer.holds(origin_file(topic)):
+        layer.create(topic)
+        layer.write_text(origin_file(topic), json.dumps(origin))
+    elif json.loads(layer.read_text(origin_file(topic))) != origin:
+        raise ValueError(f"{job.output} was begun with another source or start position")
+
+    parsed = parse(messages)
     path = f"{job.output}/{topic}"
     job.add_writer(topic, parsed.writeStream.format("parquet").option("path", path))
     job.run()
@@ -30,7 +51,7 @@ def log_parse_stream(
     Returns the columns that identify and classify each message.
     """
     job = StreamJob(spark, source, settings, JOB_NAME)
-    rows = _keep(job, LOG_TOPIC, parse_records(job.read(LOG_TOPIC), items=True))
+    rows = _keep(job, LOG_TOPIC, partial(parse_records, items=True))
     return rows.select("seq", "fault", "mid", "uid", "claimed", "ts", "day", "is_start", "page_id")
 
 
@@ -42,5 +63,5 @@ def db_parse_stream(
     Returns the columns that identify and classify each message.
     """
     job = StreamJob(spark, source, settings, JOB_NAME)
-    rows = _keep(job, CHANGE_TOPIC, parse_changes(job.read(CHANGE_TOPIC)))
+    rows = _keep(job, CHANGE_TOPIC, parse_changes)
     return rows.select("seq", "fault", "source_table", "operate_type", "ts", "xid", "row_id")

@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamlayers.functions.days import MINUTE_US, arrival_us
 from streamlayers.operators.app_log import parse_records, valid
 from streamlayers.operators.changes import clean, parse_changes
 from streamlayers.operators.sequences import Previous, along
@@ -12,10 +13,10 @@ from streamlayers.operators.skew import value_digest
 from streamlayers.sinks.append_log import AppendLog
 from streamlayers.sources.tables import CHANGE_TOPIC, LOG_TOPIC
 from streamlayers.storage import cached, run_together
-from streamlayers.streaming.expiry import MINUTE_US, arrival_us, earliest_future_arrival_us
+from streamlayers.streaming.memory import KeyMemory, Remember
 from streamlayers.streaming.runner import StreamJob
 from streamlayers.streaming.settings import BACKLOG, StreamSettings
-from streamlayers.streaming.state import apart, beside, first_arrivals, read_once
+from streamlayers.streaming.state import add_keyed_stage, first_arrivals, read_once
 
 
 def _append_all_but(output: AppendLog, rows: DataFrame, resent: DataFrame, batch_id: int) -> None:
@@ -30,34 +31,27 @@ def log_resend_dedup_stream(
     """Drop app records whose exact text last arrived within the horizon.
 
     Every copy, dropped or not, restarts the horizon, so a client stuck in a retry loop stays
-    suppressed. The state holds a digest per recent text and is released after the horizon.
+    suppressed. The working state holds a digest per recent text and is then released, which changes
+    no result, however far arrival times jump ahead or back.
     """
     job = StreamJob(spark, source, settings, "log_resend_dedup")
     output = job.append_log("records", f"seq {job.seq_type}, mid STRING, ts BIGINT, value STRING")
-    recent = job.state_table("recent", "digest BINARY, arrival_us BIGINT", ["digest"])
     arrival, horizon_us = F.col("arrival_us"), horizon_minutes * MINUTE_US
 
-    def pass_on(batch: DataFrame, batch_id: int) -> None:
-        sightings = batch.select("digest", "seq", "arrival_us").unionByName(
-            recent.read(batch_id, batch.select("digest").distinct()), allowMissingColumns=True
-        )
-        gaps = along(sightings, ["digest"], ["seq"], previous_us=Previous(arrival))
-        resent = gaps.where(arrival - F.col("previous_us") <= horizon_us)
-        _append_all_but(output, batch, resent, batch_id)
-
-    def remember(batch: DataFrame, batch_id: int) -> None:
-        latest = batch.groupBy("digest").agg(F.max_by(arrival, "seq").alias("arrival_us"))
-        oldest = earliest_future_arrival_us(batch, settings) - horizon_us
-        recent.upsert(latest, batch_id, keep=arrival >= oldest)
+    def write(rows: DataFrame, remembered: DataFrame, remember: Remember, batch_id: int) -> None:
+        def pass_on(sightings: DataFrame) -> None:
+            gaps = along(sightings, ["digest"], ["seq"], previous_us=Previous(arrival))
+            resent = gaps.where(arrival - F.col("previous_us") <= horizon_us)
+            _append_all_but(output, rows, resent, batch_id)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            run_together(spark, [partial(step, batch, batch_id) for step in (pass_on, remember)])
+        both = rows.select("digest", "seq", "arrival_us").unionByName(remembered, True)
+        with cached(both) as sightings:
+            run_together(spark, [partial(step, sightings) for step in (pass_on, remember)])
 
     records = valid(parse_records(job.read(LOG_TOPIC))).select(
         "seq", "mid", "ts", "value", arrival_us(), value_digest().alias("digest")
     )
-    job.add_stage("dedup", records, write)
+    KeyMemory(job, "dedup", "digest BINARY", horizon_us).add_stage(read_once(records), write)
     job.run()
     return output.read()
 
@@ -78,15 +72,14 @@ def db_resend_dedup_stream(
     )
     is_identified = F.isnotnull("xid") & F.isnotnull("xoffset")
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        with apart(batch) as (rows, firsts):
-            resent = rows.where(is_identified).join(firsts, "seq", "left_anti")
-            _append_all_but(output, rows, resent, batch_id)
+    def write(rows: DataFrame, firsts: DataFrame, batch_id: int) -> None:
+        resent = rows.where(is_identified).join(firsts, "seq", "left_anti")
+        _append_all_but(output, rows, resent, batch_id)
 
     identity = ["database", "xid", "xoffset"]
     parsed = clean(parse_changes(job.read(CHANGE_TOPIC)))
     changes = read_once(parsed.select("seq", *identity, "source_table", "operate_type", "value"))
     state = first_arrivals(changes.where(is_identified), *identity)
-    job.add_stage("dedup", beside(changes, state), write)
+    add_keyed_stage(job, "dedup", changes, state, write)
     job.run()
     return output.read()

@@ -28,9 +28,7 @@ from streamlayers.streaming.runner import StreamJob
 
 
 def open_dimension_store(job: StreamJob) -> DimensionStore:
-    settings = job.settings
-    path = f"{job.output}/dimensions"
-    return DimensionStore(job.spark, path, settings.dimension_schema, settings.fold_every)
+    return DimensionStore(job.spark, f"{job.output}/dimensions", job.settings.dimension_schema)
 
 
 def _defining_order(rule: Row) -> tuple:
@@ -91,12 +89,12 @@ class RoutedSinks:
 
         # Without the rebalance, every task would write a small file for every sink.
         routed = decided.where(is_routed).hint("rebalance", "sink_type", "sink")
-        facts = decided.where(sink_type == FACT).select("sink_table", "payload")
+        facts = decided.where(sink_type == FACT).select("sink_table", "payload", "seq")
         writes = [
             partial(self._dimensions.merge, decided.where(sink_type == DIMENSION), batch_id),
             partial(self.routed.append, routed, batch_id),
             partial(self.set_aside.append, decided.where(~is_routed), batch_id),
-            partial(self._job.forward, facts.toDF("topic", "value")),
+            partial(self._job.forward, facts.toDF("topic", "value", "message_id"), batch_id),
         ]
         for table, log in self._analytic.items():
             own = decided.where((sink_type == ANALYTIC) & (F.col("sink_table") == table.name))

@@ -1,5 +1,6 @@
 """Running a streaming job: its sources and outputs, its checkpoints and its restarts."""
 
+import json
 import logging
 import re
 import uuid
@@ -11,25 +12,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from streamlayers.session import configure, configure_state_store
+from streamlayers.session import configure_state_store
 from streamlayers.sinks.append_log import AppendLog
 from streamlayers.sinks.keyed_table import KeyedTable
-from streamlayers.sinks.tables import publish, read_published
 from streamlayers.sinks.topics import send_to_kafka
 from streamlayers.sources.tables import read_table, spread_for_parsing
 from streamlayers.sources.topics import (
+    file_out_of_order,
     folder_stream,
     kafka_options,
     kafka_stream,
-    require_ordered_files,
+    parse_start_position,
 )
 from streamlayers.storage import Folder, scratch_folder
+from streamlayers.streaming.handover import BatchNotes
 from streamlayers.streaming.settings import StreamSettings
 
 log = logging.getLogger(__name__)
 
 BatchWriter = Callable[[DataFrame, int], None]
 
+# Without a batch limit, a backlog in files is worked off in steps of this size.
+STEP_BYTES_PER_CORE = 64 << 20
+
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 _CHECKPOINT_ID, _OWNER = "_checkpoint_id", "_owner"
 
 
@@ -47,6 +53,7 @@ class StreamJob:
         # Each layer of stages reads what the layer before it wrote.
         self._layers: list[list[DataStreamWriter]] = [[]]
         self._claim_output()
+        self._sent = BatchNotes(spark, f"{self.checkpoint}/sent")
 
     def _claim_output(self) -> None:
         """Refuse the output of another checkpoint, whose batches would pass for this one's."""
@@ -66,31 +73,61 @@ class StreamJob:
             start = settings.start_position or "latest"
             options = kafka_options(settings.brokers, topic, self.name, start, settings.batch_limit)
             return kafka_stream(self.spark, options)
-        present = read_table(self.spark, self.source, topic)
-        return spread_for_parsing(self.read_folder(topic), scan=present)
+        messages = self.read_folder(topic)
+        # Only a run that ends with the files at hand knows that its input stays small.
+        if settings.until_caught_up:
+            return spread_for_parsing(messages, scan=read_table(self.spark, self.source, topic))
+        return messages
 
     def read_folder(self, topic: str) -> DataFrame:
         """The messages in a raw topic's folder, from the start position on."""
-        messages = folder_stream(self.spark, self.source, topic, self.settings.batch_limit)
-        from_latest = self.settings.start_position == "latest"
-        skipped = self._last_before_start(topic) if from_latest else None
-        is_wanted = F.lit(True) if skipped is None else F.col("seq") > skipped
-        if self.settings.batch_limit and self.last_begun_batch() < 0:
-            require_ordered_files(read_table(self.spark, self.source, topic).where(is_wanted))
-        return messages.where(is_wanted)
-
-    def _last_before_start(self, topic: str) -> int | None:
-        try:
-            last = read_published(self.spark, f"{self.checkpoint}/start/{topic}")
-        except FileNotFoundError:
-            present = read_table(self.spark, self.source, topic).agg(F.max("seq").alias("seq"))
-            last = publish(present, f"{self.checkpoint}/start", topic)
-        return last.first().seq
-
-    def follow(self, written: AppendLog) -> DataFrame:
-        """An output of the stages so far, as the input of the stages added next."""
+        first = self.first_seq(topic)
+        is_wanted = F.lit(True) if first is None else F.col("seq") >= first
+        present = read_table(self.spark, self.source, topic).where(is_wanted)
+        limits = self._file_limits(topic, present)
+        return folder_stream(self.spark, self.source, topic, **limits).where(is_wanted)
+
+    def _file_limits(self, topic: str, present: DataFrame) -> dict[str, int]:
+        """How much a micro-batch takes. Files that are out of order can only be taken together."""
+        if limit := self.settings.batch_limit:
+            is_first_start = self.last_begun_batch() < 0 and self.settings.check_order
+            if is_first_start and (stray := file_out_of_order(present)):
+                raise ValueError(
+                    f"{stray} may be read after a file with later messages; "
+                    "work off this backlog without a batch limit"
+                )
+            return {"maxFilesPerTrigger": limit}
+        step = STEP_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
+        is_large = Folder(self.spark, self.source).size(f"{topic}.parquet") > step
+        return {"maxBytesPerTrigger": step} if is_large and not file_out_of_order(present) else {}
+
+    def first_seq(self, topic: str) -> int | None:
+        """The lowest ``seq`` that the start position admits from a topic's folder, if it sets one.
+
+        ``latest`` and a time are looked up once and saved. If nothing has arrived since that time
+        yet, a live job waits for it, and one that only catches up takes nothing.
+        """
+        start = parse_start_position(self.settings.start_position or "earliest")
+        if isinstance(start, dict):
+            raise ValueError("Offsets are a start position only on Kafka")
+        if start == "earliest" or isinstance(start, int):
+            return None if start == "earliest" else start
+        saved, seq = Folder(self.spark, f"{self.checkpoint}/start"), F.col("seq")
+        while not saved.holds(topic):
+            present = read_table(self.spark, self.source, topic)
+            is_due = F.lit(False) if start == "latest" else F.col("arrived_at") >= start
+            due, beyond = present.agg(F.min(F.when(is_due, seq)), F.max(seq) + 1).first()
+            if start == "latest" or due is not None:
+                saved.write_text(topic, json.dumps(beyond if due is None else due))
+            elif self.settings.until_caught_up:
+                return beyond
+            else:
+                sleep(self.settings.checkpoint_seconds)
+        return json.loads(saved.read_text(topic))
+
+    def next_layer(self) -> None:
+        """Let the stages added from now on read what those so far have written."""
         self._layers.append([])
-        return written.read_stream()
 
     def append_log(self, name: str, columns: str, partition_by: Sequence[str] = ()) -> AppendLog:
         """An output that only grows."""
@@ -103,22 +140,19 @@ class StreamJob:
 
     def result_table(self, name: str, columns: str, keys: Sequence[str], **merge) -> KeyedTable:
         """An output with one row per key."""
-        table = self._keyed_table(f"{self.output}/{name}", columns, keys, **merge)
+        path, fold_every = f"{self.output}/{name}", self.settings.fold_every
+        table = KeyedTable(self.spark, path, columns, keys, fold_every=fold_every, **merge)
         table.share()
         return table
 
-    def state_table(self, name: str, columns: str, keys: Sequence[str], **merge) -> KeyedTable:
-        """Keyed rows that one micro-batch leaves for the next, kept with the checkpoint."""
-        return self._keyed_table(f"{self.checkpoint}/tables/{name}", columns, keys, **merge)
-
-    def _keyed_table(self, path: str, columns: str, keys: Sequence[str], **merge) -> KeyedTable:
-        fold_every = self.settings.fold_every
-        return KeyedTable(self.spark, path, columns, keys, fold_every=fold_every, **merge)
+    def forward(self, messages: DataFrame, batch_id: int) -> None:
+        """Send a batch's rows of ``topic``, ``value`` and ``message_id`` to Kafka, if it is in use.
 
-    def forward(self, messages: DataFrame) -> None:
-        """Send rows of ``topic`` and ``value`` to Kafka too, if brokers are set."""
-        if self.settings.brokers:
+        A batch that was sent in full is not sent again when it is replayed.
+        """
+        if self.settings.brokers and not self._sent.includes(batch_id):
             send_to_kafka(messages, self.settings.brokers)
+            self._sent.write(batch_id)
 
     def add_writer(self, name: str, writer: DataStreamWriter) -> None:
         """Add a stage that ends in one of Spark's own sinks."""
@@ -130,12 +164,12 @@ class StreamJob:
         def write_adaptively(batch: DataFrame, batch_id: int) -> None:
             # A stateful stream turns adaptive execution off, but the joins inside a batch need it.
             session = batch.sparkSession
-            for_stream = session.conf.get("spark.sql.adaptive.enabled")
-            configure(session)
+            for_stream = session.conf.get(_ADAPTIVE)
+            session.conf.set(_ADAPTIVE, self.spark.conf.get(_ADAPTIVE))
             try:
                 write(batch, batch_id)
             finally:
-                session.conf.set("spark.sql.adaptive.enabled", for_stream)
+                session.conf.set(_ADAPTIVE, for_stream)
 
         self.add_writer(name, rows.writeStream.outputMode("update").foreachBatch(write_adaptively))
 

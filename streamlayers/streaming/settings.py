@@ -3,6 +3,8 @@
 from dataclasses import dataclass, field
 from typing import Any
 
+from streamlayers.sources.topics import parse_start_position
+
 
 def _setting(default: Any, description: str) -> Any:
     return field(default=default, metadata={"help": description})
@@ -16,23 +18,26 @@ class StreamSettings:
     checkpoint: str | None = _setting(None, "checkpoint folder; default: inside the output")
     brokers: str | None = _setting(None, "Kafka brokers to read topics from and publish them to")
     start_position: str | None = _setting(
-        None, "earliest or latest, on first start; default: latest on Kafka, earliest in folders"
+        None,
+        "where to begin on first start: earliest, latest, a seq, an ISO time, or Kafka offsets as "
+        "JSON; default: latest on Kafka, earliest in folders",
     )
     batch_limit: int | None = _setting(None, "most files, or Kafka records, per micro-batch")
     until_caught_up: bool = _setting(False, "stop once the input present at the start is done")
     checkpoint_seconds: int = _setting(10, "time between micro-batches, and so checkpoints")
     max_restarts: int = _setting(2, "how often to restart after a failure")
     restart_delay_seconds: int = _setting(60, "pause before each restart")
-    clock_slack_minutes: int = _setting(
-        60, "how far arrival times may run backwards; expiring state is held this much longer"
+    check_order: bool = _setting(True, "stop if a file brings a lower seq than one already read")
+    state_margin_minutes: int = _setting(
+        60, "how long expiring state outlasts its horizon; older keys are read from the archive"
     )
-    fold_every: int = _setting(30, "how many folders a keyed table has before it is compacted")
+    fold_every: int = _setting(30, "how many folders a result table has before it is compacted")
     dimension_schema: str | None = _setting(None, "catalog schema of the dimension tables")
-    echo: bool = _setting(False, "print the first messages of each micro-batch behind a label")
+    echo: bool = _setting(False, "print every message behind a label")
 
     def __post_init__(self):
-        if self.start_position not in (None, "earliest", "latest"):
-            raise ValueError(f"Unknown start position: {self.start_position}")
+        if self.start_position is not None:
+            parse_start_position(self.start_position)
 
 
 # What a job does when called without settings: work off the stored topic once and return.

@@ -1,5 +1,5 @@
 SELECT line.row_id AS detail_id, o.row_id AS order_id, line.cells['sku_id'] AS sku_id,
-    line.amounts['sku_num'] * line.amounts['price_cents'] AS amount_cents,
+    TRY(line.amounts['sku_num'] * line.amounts['price_cents']) AS amount_cents,
     o.ts AS order_ts, o.cells['user_id'] AS user_id, o.cells['province_id'] AS province_id,
     u.gender, p.name AS province_name, s.category_id
 FROM first_inserts line

@@ -7,7 +7,7 @@ mode the aggregate emits the state of every key that the micro-batch touched. Th
 beside the records into the batch function, where an ordinary skew-aware join brings them together.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 from streamlayers.operators.visitors import claims
 from streamlayers.sinks.keyed_table import KeyedTable
 from streamlayers.storage import cached
-from streamlayers.streaming.runner import BatchWriter
+from streamlayers.streaming.handover import BatchNotes
+from streamlayers.streaming.runner import BatchWriter, StreamJob
+
+KeyedWriter = Callable[[DataFrame, DataFrame, int], None]
 
 
 def read_once(rows: DataFrame) -> DataFrame:
@@ -49,6 +52,44 @@ def apart(batch: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
         batch.unpersist()
 
 
+def _require_order(rows: DataFrame, batch_id: int, highest_read: BatchNotes) -> None:
+    lowest, highest = rows.agg(F.min("seq"), F.max("seq")).first()
+    if lowest is None:
+        return
+    before = highest_read.before(batch_id)
+    if before is not None and lowest <= int(before):
+        raise ValueError(
+            f"seq {lowest} came after {before} had been read, so earlier results may be wrong; "
+            "start a new output, or go on with check_order off"
+        )
+    highest_read.write(batch_id, str(highest))
+
+
+def add_keyed_stage(
+    job: StreamJob,
+    name: str,
+    rows: DataFrame,
+    state: DataFrame,
+    write: KeyedWriter,
+    ordered: bool = True,
+) -> None:
+    """Hand each micro-batch of ``rows``, the ``state`` of their keys and its id to ``write``.
+
+    An ``ordered`` stage relies on later batches bringing higher ``seq`` values, and stops before
+    it writes one that does not. On Kafka they always do.
+    """
+    is_checked = ordered and job.settings.check_order and not job.settings.brokers
+    highest_read = BatchNotes(job.spark, f"{job.checkpoint}/highest_seq/{name}")
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        with apart(batch) as (batch_rows, batch_state):
+            if is_checked:
+                _require_order(batch_rows, batch_id, highest_read)
+            write(batch_rows, batch_state, batch_id)
+
+    job.add_stage(name, beside(rows, state), write_batch)
+
+
 def upserts_into(table: KeyedTable) -> BatchWriter:
     """A batch function that mirrors a streaming aggregate into a result table."""
 

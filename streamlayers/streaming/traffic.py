@@ -1,77 +1,85 @@
-"""Event-time views of page traffic: short windows and bounces."""
+"""Event-time views of page traffic: short windows and bounces.
+
+Neither uses a watermark. Arrival times may jump ahead or back by any amount, so no moment is known
+after which a window or an entry is final, and both keep correcting their result table instead.
+"""
 
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamlayers.functions.days import MINUTE_MS
-from streamlayers.operators.app_log import CLOCK_TOLERANCE_MS, parse_records, timing, valid
+from streamlayers.functions.days import MINUTE_MS, date_of, format_day
+from streamlayers.operators.app_log import parse_records, timing, valid
 from streamlayers.operators.skew import lookup
-from streamlayers.operators.visitors import repair_flags
+from streamlayers.operators.visitors import if_claim, repair_flags
 from streamlayers.sources.tables import LOG_TOPIC
-from streamlayers.storage import cached, run_together
-from streamlayers.streaming.expiry import arrival_us, earliest_future_arrival_us
+from streamlayers.storage import run_together
 from streamlayers.streaming.runner import StreamJob
 from streamlayers.streaming.settings import BACKLOG, StreamSettings
-from streamlayers.streaming.state import (
-    apart,
-    beside,
-    first_arrivals,
-    first_visit_state,
-    marked_first,
-)
+from streamlayers.streaming.state import add_keyed_stage, marked_first, read_once
 
+_WINDOW = ["window_start", "channel", "version"]
 
-def _timely_page_views(job: StreamJob) -> DataFrame:
-    """Add a stage that repairs flags and sets badly timed page records aside; follow the rest."""
-    untimely = job.side_output("untimely", "is_new STRING")
-    timely = job.append_log(
-        "page_views",
-        f"seq {job.seq_type}, ts BIGINT, mid STRING, channel STRING, version STRING, "
-        "is_new STRING, is_entry BOOLEAN, during_ms BIGINT",
-    )
-    is_timely = F.col("reason") == "timely"
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        with apart(batch) as (rows, visits):
-            views = repair_flags(rows, visits)
-            writes = [
-                partial(timely.append, views.where(is_timely), batch_id),
-                partial(untimely.append, views.where(~is_timely).hint("rebalance"), batch_id),
-            ]
-            run_together(job.spark, writes)
-
-    records = valid(parse_records(job.read(LOG_TOPIC)))
-    for_repair = ["mid", "may_claim", "claimed", "day"]
-    for_windows = ["seq", "ts", "channel", "version", "is_entry", "during_ms"]
-    pages = (
-        records.where("NOT is_start")
-        .withColumn("reason", timing())
-        .withColumn("value", F.when(~is_timely, F.col("value")))
-        .select(*for_repair, *for_windows, "arrived_at", "reason", "value")
+def _sighting_state(records: DataFrame, window_ms: int, zone: str) -> DataFrame:
+    """State: a device's first ``seq`` per ``scope``, which is a window, a flag and a claim's day.
+
+    The null scope holds the device's first claim. Repairing can merge the scopes of a window, so
+    a view touches, without changing them, all those that its own may be merged with.
+    """
+
+    def slot(claimed: Column, day: Column, seq: Column) -> Column:
+        scope = F.struct(*_WINDOW, claimed.alias("claimed"), day.alias("day"))
+        return F.struct(scope.alias("scope"), seq.alias("seq"))
+
+    start, seq, nothing = F.col("window_start"), F.col("seq"), F.lit(None)
+    days = F.sequence(date_of(start, zone), date_of(start + window_ms - 1, zone))
+    of_view = F.concat(
+        F.array(slot(F.col("claimed"), if_claim(F.col("day")), seq)),
+        F.array(slot(F.lit("0"), nothing, nothing)),
+        F.transform(days, lambda date: slot(F.lit("1"), format_day(date), nothing)),
     )
-    job.add_stage("repair", beside(pages, first_visit_state(records)), write)
-    return job.follow(timely)
+    of_device = F.array(F.struct(nothing.alias("scope"), if_claim(seq).alias("seq")))
+    slots = F.concat(of_device, F.when(F.col("reason") == "timely", of_view).otherwise(F.array()))
+    return (
+        records.select("mid", "day", F.inline(slots))
+        .groupBy("mid", "scope")
+        .agg(F.min("seq").alias("seq"), F.min_by("day", "seq").alias("first_day"))
+        .where("seq IS NOT NULL")
+    )
+
+
+def _first_views(sightings: DataFrame, visits: DataFrame) -> DataFrame:
+    """The ``seq`` of each device's first view per window and repaired flag."""
+    of_windows = sightings.where("scope IS NOT NULL")
+    scopes = of_windows.selectExpr("mid", "seq", "scope.*", "true AS may_claim")
+    merged = repair_flags(scopes, visits).groupBy(*_WINDOW, "is_new", "mid")
+    return merged.agg(F.min("seq").alias("seq"))
 
 
 def visitor_stats_window_stream(
-    spark: SparkSession, source: str, settings: StreamSettings = BACKLOG, window_minutes: int = 10
+    spark: SparkSession,
+    source: str,
+    settings: StreamSettings = BACKLOG,
+    window_minutes: int = 10,
+    zone: str = "UTC",
 ) -> DataFrame:
     """Sum up page traffic in event-time windows by channel, version and repaired flag.
 
     Records whose clock is over an hour from their arrival go to a side output. A window is visible
-    from its first record on and keeps growing; the devices it has seen are remembered until the
-    watermark shows that no timely record can reach it any more.
+    from its first record on and keeps growing, and it counts a device once however late that comes
+    back. First-visit days are cut in ``zone``.
     """
     job = StreamJob(spark, source, settings, "visitor_stats_window")
-    keys = ["window_start", "channel", "version", "is_new"]
+    keys = [*_WINDOW, "is_new"]
     measures = {
         "page_views": F.count("*"),
         "entries": F.count_if("is_entry"),
         "devices": F.count_if("is_first"),
         "dwell_ms": F.zeroifnull(F.sum("during_ms")),
     }
+    untimely = job.side_output("untimely", "is_new STRING")
     windows = job.result_table(
         "windows",
         "window_start BIGINT, channel STRING, version STRING, is_new STRING, "
@@ -79,23 +87,30 @@ def visitor_stats_window_stream(
         keys,
         combine={name: f"sum({name})" for name in measures},
     )
+    is_timely = F.col("reason") == "timely"
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        with apart(batch) as (rows, firsts):
-            if not rows.isEmpty():
-                added = (measure.alias(name) for name, measure in measures.items())
-                windows.upsert(marked_first(rows, firsts).groupBy(keys).agg(*added), batch_id)
-
-    ts = F.col("ts")
-    window_start = ts - ts % (window_minutes * MINUTE_MS)
-    views = _timely_page_views(job).withColumn("window_start", window_start)
-
-    # One timely record can be a full tolerance ahead, and the next a full tolerance behind.
-    delay = f"{2 * CLOCK_TOLERANCE_MS // MINUTE_MS + settings.clock_slack_minutes} minutes"
-    timed = views.withColumn("time", F.timestamp_millis(ts)).withWatermark("time", delay)
-    window = F.window("time", f"{window_minutes} minutes")
-    devices = first_arrivals(timed, window, "channel", "version", "is_new", "mid")
-    job.add_stage("windows", beside(views, devices), write)
+    def write(rows: DataFrame, sightings: DataFrame, batch_id: int) -> None:
+        visits = sightings.where("scope IS NULL")
+        views = repair_flags(rows, visits)
+        marked = marked_first(views.where(is_timely), _first_views(sightings, visits))
+        added = marked.groupBy(keys).agg(*(how.alias(name) for name, how in measures.items()))
+        writes = [
+            partial(windows.upsert, added, batch_id),
+            partial(untimely.append, views.where(~is_timely).hint("rebalance"), batch_id),
+        ]
+        run_together(spark, writes)
+
+    ts, window_ms = F.col("ts"), window_minutes * MINUTE_MS
+    for_repair = ["seq", "mid", "may_claim", "claimed", "day"]
+    records = read_once(
+        valid(parse_records(job.read(LOG_TOPIC), zone))
+        .where("NOT is_start OR claimed = '1'")
+        .withColumn("window_start", ts - ts % window_ms)
+        .withColumn("reason", F.when(~F.col("is_start"), timing()))
+        .withColumn("value", F.when(~is_timely, F.col("value")))
+        .select(*for_repair, *_WINDOW, "is_entry", "during_ms", "arrived_at", "reason", "value")
+    )
+    add_keyed_stage(job, "windows", records, _sighting_state(records, window_ms, zone), write)
     job.run()
     return windows.read()
 
@@ -104,30 +119,35 @@ def _slot(patience_ms: int) -> Column:
     return F.floor(F.col("ts") / patience_ms).alias("slot")
 
 
-def _follow_up_slots(follow_ups: DataFrame, earlier: DataFrame, patience_ms: int) -> DataFrame:
-    """Reduce follow-up pages to their first and last time per device and slot of the patience."""
+def _slot_state(pages: DataFrame, patience_ms: int) -> DataFrame:
+    """State: the first and last follow-up page per device and slot of the patience.
+
+    An entry's span covers the end of its own slot and the start of the next. Both note that they
+    are ``awaited``.
+    """
+    is_entry, slot = F.col("is_entry"), _slot(patience_ms)
+    slots = F.explode(F.sequence(slot, slot + is_entry.cast("int"))).alias("slot")
+    follow_up_ts = F.when(~is_entry, F.col("ts"))
     return (
-        follow_ups.select("mid", _slot(patience_ms), "ts", "ts")
-        .toDF(*earlier.columns)
-        .union(earlier)
+        pages.select("*", slots)
         .groupBy("mid", "slot")
-        .agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"))
+        .agg(
+            F.min(follow_up_ts).alias("first_ts"),
+            F.max(follow_up_ts).alias("last_ts"),
+            F.some(is_entry).alias("awaited"),
+        )
     )
 
 
-def _without_follow_up(entries: DataFrame, slots: DataFrame, patience_ms: int) -> DataFrame:
-    """The entries that no page follows within the patience.
-
-    An entry's span covers the end of its own slot and the start of the next, so two lookups decide
-    it, however busy the device is.
-    """
+def _judged(entries: DataFrame, slots: DataFrame, patience_ms: int) -> DataFrame:
+    """Add ``is_followed``. Two lookups decide it, however busy the device is."""
     own = slots.select("mid", "slot", "last_ts")
     after = slots.selectExpr("mid", "slot - 1 AS slot", "first_ts")
     slotted = entries.select("*", _slot(patience_ms))
     checked = lookup(lookup(slotted, own, "mid", "slot"), after, "mid", "slot")
     ts = F.col("ts")
     followed = (F.col("last_ts") >= ts) | (F.col("first_ts") <= ts + patience_ms)
-    return checked.where(~followed.eqNullSafe(True)).select(*entries.columns)
+    return checked.select(*entries.columns, followed.eqNullSafe(True).alias("is_followed"))
 
 
 def bounce_detect_stream(
@@ -136,43 +156,30 @@ def bounce_detect_stream(
     """List the entries after which the visitor went no further, to find weak landing pages.
 
     An entry bounces unless its device opens a follow-up page within ``patience_seconds``. Only
-    timely page records count. An entry is appended to ``bounces`` once no timely follow-up can
-    arrive any more, and stands in ``undecided`` until then. When the input ends, the undecided
-    entries are bounces too, and both are returned.
+    timely page records count. An entry stands in ``bounces`` from its arrival on, and is taken back
+    whenever its follow-up comes.
     """
     job = StreamJob(spark, source, settings, "bounce_detect")
     columns = f"seq {job.seq_type}, mid STRING, ts BIGINT, page_id STRING, channel STRING"
-    bounces = job.append_log("bounces", columns)
-    undecided = job.result_table("undecided", columns, ["seq"])
-    recent_slots = job.state_table(
-        "follow_ups", "mid STRING, slot BIGINT, first_ts BIGINT, last_ts BIGINT", ["mid", "slot"]
-    )
+    bounces = job.result_table("bounces", columns, ["seq", "mid", "ts"])
     patience_ms = patience_seconds * 1000
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            follow_ups = batch.where("NOT is_entry")
-            slots = _follow_up_slots(follow_ups, recent_slots.read(batch_id), patience_ms)
-            waiting = undecided.read(batch_id)
-            entries = batch.where("is_entry").select(*waiting.columns).union(waiting)
-
-            lowest_ts = earliest_future_arrival_us(batch, settings) // 1000 - CLOCK_TOLERANCE_MS
-            is_final = F.col("ts") + patience_ms < lowest_ts
-            still_needed = slots.where(F.col("last_ts") >= lowest_ts)
-            with cached(_without_follow_up(entries, slots, patience_ms)) as alone:
-                writes = [
-                    partial(bounces.append, alone.where(is_final), batch_id),
-                    partial(undecided.replace, alone.where(~is_final), batch_id),
-                    partial(recent_slots.replace, still_needed, batch_id),
-                ]
-                run_together(spark, writes)
-
-    pages = (
+    def write(rows: DataFrame, slots: DataFrame, batch_id: int) -> None:
+        arrived = _judged(rows.where("is_entry"), slots, patience_ms)
+        # The state tells which devices, and which stretch of time, may hold bounces to take back.
+        contested = slots.where("awaited AND first_ts IS NOT NULL")
+        since, until = contested.agg(F.min("first_ts") - patience_ms, F.max("last_ts")).first()
+        at_stake = F.col("ts").between(since, until)
+        standing = bounces.read(batch_id, contested.select("mid")).where(at_stake)
+        followed = _judged(standing, slots, patience_ms).where("is_followed")
+        bounces.upsert(arrived.where("NOT is_followed"), batch_id, retracted=followed)
+
+    pages = read_once(
         valid(parse_records(job.read(LOG_TOPIC)))
         .where("NOT is_start AND coalesce(page_id, last_page_id) IS NOT NULL")
         .where(timing() == "timely")
-        .select("seq", "mid", "ts", "page_id", "channel", "is_entry", arrival_us())
+        .select("seq", "mid", "ts", "page_id", "channel", "is_entry")
     )
-    job.add_stage("detect", pages, write)
+    add_keyed_stage(job, "detect", pages, _slot_state(pages, patience_ms), write, ordered=False)
     job.run()
-    return bounces.read().unionByName(undecided.read())
+    return bounces.read()

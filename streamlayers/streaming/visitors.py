@@ -1,81 +1,30 @@
-"""Streams built on each device's first visit: resuming it, expiring it, and daily uniques."""
+"""Streams built on each device's first visit: letting it expire, and daily uniques."""
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamlayers.functions.days import HOUR_US, arrival_us
 from streamlayers.operators.app_log import parse_records, valid
 from streamlayers.operators.sequences import Following, Previous, along
 from streamlayers.operators.skew import lookup
-from streamlayers.operators.visitors import if_claim, repaired_flag
-from streamlayers.sinks.append_log import AppendLog
-from streamlayers.sources.feeds import saved_first_days
-from streamlayers.sources.tables import LOG_TOPIC, SCHEMAS
+from streamlayers.operators.visitors import claim, if_claim, repair_as_of, repaired_flag
+from streamlayers.sources.tables import LOG_TOPIC
 from streamlayers.storage import cached, run_together
-from streamlayers.streaming.expiry import HOUR_US, arrival_us, earliest_future_arrival_us
+from streamlayers.streaming.memory import KeyMemory, Remember
 from streamlayers.streaming.runner import StreamJob
 from streamlayers.streaming.settings import BACKLOG, StreamSettings
-from streamlayers.streaming.state import apart, arrived_first, beside, read_once
-
-
-def _repaired_log(job: StreamJob) -> AppendLog:
-    columns = f"seq {job.seq_type}, mid STRING, is_new STRING, first_day STRING"
-    return job.append_log("repaired", columns)
-
-
-def _claim() -> Column:
-    """A claim's place and day. One without ``seq`` is older than all records."""
-    return if_claim(F.struct("seq", "day"))
-
-
-def _as_of_each_record(rows: DataFrame) -> DataFrame:
-    """Repair rows that carry their device's ``first`` claim, which counts from its arrival on."""
-    has_arrived = F.isnull("first.seq") | (F.col("first.seq") <= F.col("seq"))
-    first_day = F.when(has_arrived, F.col("first.day"))
-    is_new = repaired_flag(F.col("day"), first_day)
-    return rows.withColumns({"is_new": is_new, "first_day": first_day})
-
-
-def visitor_flag_resume_stream(
-    spark: SparkSession,
-    source: str,
-    settings: StreamSettings = BACKLOG,
-    zone: str = "UTC",
-    saved_days: str | None = None,
-) -> DataFrame:
-    """Take the flag repair over from an earlier deployment, without known devices turning new.
-
-    Its first-visit days come from ``visitor_state`` or from the published table ``saved_days``.
-    They enter the state once, with the first micro-batch, as claims that precede every record. Each
-    record is written with its flag and its device's first-visit day at that point.
-    """
-    job = StreamJob(spark, source, settings, "visitor_flag_resume")
-    output = _repaired_log(job)
-    saved = AppendLog(spark, f"{job.checkpoint}/saved_days", SCHEMAS["visitor_state"])
-    saved.append(saved_first_days(spark, source, saved_days), batch_id=0)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        with apart(batch) as (rows, visits):
-            output.append(_as_of_each_record(lookup(rows, visits, "mid")), batch_id)
-
-    parsed = valid(parse_records(job.read(LOG_TOPIC), zone))
-    records = read_once(parsed.select("seq", "mid", "claimed", "day"))
-    saved_claims = saved.read_stream().selectExpr("mid", "'1' AS claimed", "first_day AS day")
-    both = records.unionByName(saved_claims, allowMissingColumns=True)
-    state = both.groupBy("mid").agg(F.min(_claim()).alias("first"))
-    job.add_stage("repair", beside(records, state), write)
-    job.run()
-    return output.read()
+from streamlayers.streaming.state import add_keyed_stage, arrived_first, read_once
 
 
 def _with_first_claim_of_spell(rows: DataFrame, idle_us: int) -> DataFrame:
     """Add ``first``: the device's first claim since its last long silence, even one yet to come."""
-    arrival, claim = F.col("arrival_us"), _claim()
-    gaps = along(rows, ["mid"], ["seq"], previous_us=Previous(arrival), next_claim=Following(claim))
+    arrival, own = F.col("arrival_us"), claim()
+    gaps = along(rows, ["mid"], ["seq"], previous_us=Previous(arrival), next_claim=Following(own))
     starts_spell = F.isnull("previous_us") | (arrival - F.col("previous_us") > idle_us)
     # Inside a struct, a spell without any claim still replaces the one before it.
-    spell = F.when(starts_spell, F.struct(F.coalesce(claim, "next_claim").alias("first")))
+    spell = F.when(starts_spell, F.struct(F.coalesce(own, "next_claim").alias("first")))
     marked = gaps.select(*rows.columns, spell.alias("spell"))
     carried = along(marked, ["mid"], ["seq"], running_spell=Previous(F.col("spell")))
     first = F.coalesce("spell", "running_spell")["first"]
@@ -92,35 +41,29 @@ def visitor_flag_expiring_stream(
     """Run the flag repair with state that grows only with the recently active devices.
 
     The price is that a device which sends nothing for more than ``idle_hours`` of arrival time can
-    be new again. The wall clock plays no part, so replaying old input gives the same answer.
+    be new again. Only the device's own arrivals decide that, so neither the wall clock nor a
+    wrongly dated row of another device changes the answer.
     """
     job = StreamJob(spark, source, settings, "visitor_flag_expiring")
-    output = _repaired_log(job)
-    devices = job.state_table("devices", "mid STRING, arrival_us BIGINT, day STRING", ["mid"])
+    output = job.append_log(
+        "repaired", f"seq {job.seq_type}, mid STRING, is_new STRING, first_day STRING"
+    )
     idle_us = idle_hours * HOUR_US
 
-    def remember(spells: DataFrame, batch_id: int) -> None:
-        last = F.max_by(F.struct("arrival_us", "first.day"), "seq").alias("last")
-        latest = spells.groupBy("mid").agg(last).select("mid", "last.*")
-        oldest = earliest_future_arrival_us(spells, settings) - idle_us
-        devices.upsert(latest, batch_id, keep=F.col("arrival_us") >= oldest)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            # What is remembered of a device acts as one more row, ahead of its new ones.
-            remembered = devices.read(batch_id, batch.select("mid").distinct())
-            remembered = remembered.withColumn("claimed", F.when(F.isnotnull("day"), "1"))
-            rows = batch.unionByName(remembered, allowMissingColumns=True)
-            with cached(_with_first_claim_of_spell(rows, idle_us)) as spells:
-                repaired = _as_of_each_record(spells.where("seq IS NOT NULL"))
-                writes = [
-                    partial(output.append, repaired, batch_id),
-                    partial(remember, spells, batch_id),
-                ]
-                run_together(spark, writes)
+    def write(rows: DataFrame, remembered: DataFrame, remember: Remember, batch_id: int) -> None:
+        # What is remembered of a device acts as one more row, ahead of its new ones.
+        earlier = remembered.withColumn("claimed", F.when(F.isnotnull("day"), "1"))
+        both = rows.unionByName(earlier, allowMissingColumns=True)
+        with cached(_with_first_claim_of_spell(both, idle_us)) as spells:
+            writes = [
+                partial(output.append, repair_as_of(spells.where("seq IS NOT NULL")), batch_id),
+                partial(remember, spells.withColumn("day", F.col("first.day"))),
+            ]
+            run_together(spark, writes)
 
-    records = valid(parse_records(job.read(LOG_TOPIC), zone))
-    job.add_stage("repair", records.select("seq", arrival_us(), "mid", "claimed", "day"), write)
+    parsed = valid(parse_records(job.read(LOG_TOPIC), zone))
+    records = read_once(parsed.select("seq", arrival_us(), "mid", "claimed", "day"))
+    KeyMemory(job, "repair", "mid STRING, day STRING", idle_us).add_stage(records, write)
     job.run()
     return output.read()
 
@@ -140,12 +83,11 @@ def unique_visitor_stream(
         "is_new STRING",
     )
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        with apart(batch) as (rows, firsts):
-            passing = arrived_first(rows, firsts.where("scope != 'claims'"))
-            visits = firsts.where("scope = 'claims'").select("mid", "first_day")
-            is_new = repaired_flag(F.col("day"), F.col("first_day"))
-            output.append(lookup(passing, visits, "mid").withColumn("is_new", is_new), batch_id)
+    def write(rows: DataFrame, firsts: DataFrame, batch_id: int) -> None:
+        passing = arrived_first(rows.where("is_entry"), firsts.where("scope != 'claims'"))
+        visits = firsts.where("scope = 'claims'").select("mid", "first_day")
+        is_new = repaired_flag(F.col("day"), F.col("first_day"))
+        output.append(lookup(passing, visits, "mid").withColumn("is_new", is_new), batch_id)
 
     records = read_once(
         valid(parse_records(job.read(LOG_TOPIC), zone))
@@ -160,6 +102,6 @@ def unique_visitor_stream(
         .groupBy("mid", "scope")
         .agg(F.min("seq").alias("seq"), F.min_by("day", "seq").alias("first_day"))
     )
-    job.add_stage("filter", beside(records.where("is_entry"), state), write)
+    add_keyed_stage(job, "filter", records, state, write)
     job.run()
     return output.read()

@@ -170,6 +170,13 @@ class OddShop(random.Random):
         return [[str(id_), *self.choices(cells, k=len(DIMENSION_COLUMNS[name]) - 1)] for id_ in ids]
 
 
+def with_jumping_arrivals(rows: list[tuple]) -> list[tuple]:
+    """Date some messages minutes to days back, and a few far ahead."""
+    chance = random.Random(len(rows))
+    minutes = [0] * 25 + [-30, -61, -3 * 1440, -4 * 1440, 180, 400 * 1440]
+    return [(seq, at + timedelta(minutes=chance.choice(minutes)), value) for seq, at, value in rows]
+
+
 def odd_tables(seed: int) -> dict[str, list]:
     shop = OddShop(seed)
     log = shop.topic(shop.app_record, 700)

@@ -1,44 +1,64 @@
-"""Reports give the same results from the parsed layer, even if it began late and lags behind."""
+"""Reports give the same results from the parsed layer, even if it began late and has gaps."""
 
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
+from streamlayers.operators.app_log import parse_records
 from streamlayers.plans.dimensions import source_table_mirror
 from streamlayers.plans.log_detail import log_quarantine
 from streamlayers.plans.merchandising import item_daily_stats
 from streamlayers.plans.traffic import daily_visitors
 from streamlayers.plans.visitor_flags import visitor_flag_repair
+from streamlayers.sources import feeds
 from streamlayers.sources.feeds import PARSED_FOLDER_SETTING, all_records
 from streamlayers.sources.tables import CHANGE_TOPIC, LOG_TOPIC
 from streamlayers.streaming.parsed_layer import db_parse_stream, log_parse_stream
 from streamlayers.streaming.settings import BACKLOG
 from tests.odd_shop import odd_tables
-from tests.warehouse import assert_meets_spec, write_tables
+from tests.warehouse import add_file, assert_meets_spec, write_tables
 
 
 @pytest.fixture(scope="module")
-def lagging_layer(spark, tmp_path_factory) -> str:
+def source_and_layer(spark, tmp_path_factory) -> tuple[str, str]:
+    """A layer that began within a file, and lacks two later files, one from its middle."""
     tables = odd_tables(seed=1)
-    earlier = {topic: tables[topic][100:600] for topic in (LOG_TOPIC, CHANGE_TOPIC)}
-    source = write_tables(tmp_path_factory.mktemp("earlier"), **earlier)
-    settings = replace(BACKLOG, output=str(tmp_path_factory.mktemp("parsed")))
-    log_parse_stream(spark, source, settings)
-    db_parse_stream(spark, source, settings)
-    return settings.output
+    streams = {LOG_TOPIC: log_parse_stream, CHANGE_TOPIC: db_parse_stream}
+    earlier = {topic: tables[topic][:300] + tables[topic][400:600] for topic in streams}
+    source = write_tables(tmp_path_factory.mktemp("source"), **tables | earlier)
+    layer = str(tmp_path_factory.mktemp("parsed"))
+    for topic, stream in streams.items():
+        start = str(tables[topic][100][0])
+        stream(spark, source, replace(BACKLOG, output=layer, start_position=start))
+        add_file(source, topic, tables[topic][300:400])
+        add_file(source, topic, tables[topic][600:])
+    return source, layer
+
+
+@pytest.fixture
+def source(source_and_layer, set_conf) -> str:
+    set_conf(PARSED_FOLDER_SETTING, source_and_layer[1])
+    return source_and_layer[0]
 
 
 @pytest.mark.parametrize(
     "job",
     [daily_visitors, item_daily_stats, log_quarantine, source_table_mirror, visitor_flag_repair],
 )
-def test_results_are_the_same(spark, odd_shop, lagging_layer, set_conf, job):
-    set_conf(PARSED_FOLDER_SETTING, lagging_layer)
+def test_results_are_the_same(spark, source, job):
+    assert_meets_spec(job, job(spark, source), source)
+
+
+def test_stored_rows_are_not_parsed_again(spark, source, monkeypatch):
+    def marking_parser(messages, items):
+        return parse_records(messages, items=items).withColumn("fault", F.lit("parsed now"))
 
-    assert_meets_spec(job, job(spark, odd_shop), odd_shop)
+    monkeypatch.setattr(feeds, "parse_records", marking_parser)
 
+    assert all_records(spark, source).where("fault = 'parsed now'").count() == 300
 
-def test_stored_rows_do_not_come_from_the_topic(spark, tmp_path, lagging_layer, set_conf):
-    set_conf(PARSED_FOLDER_SETTING, lagging_layer)
 
-    assert all_records(spark, write_tables(tmp_path)).count() == 500
+def test_another_source_is_refused(spark, source, odd_shop):
+    with pytest.raises(ValueError, match="not those of"):
+        all_records(spark, odd_shop)

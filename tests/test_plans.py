@@ -1,19 +1,26 @@
 """Properties of the physical plans that decide the cost on a large cluster."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from streamlayers.operators.app_log import parse_records
 from streamlayers.operators.routing import route, rules_in_force
 from streamlayers.operators.skew import lookup
 from streamlayers.operators.visitors import claims
+from streamlayers.plans.log_detail import log_split_backfill, page_log_detail, start_log_detail
 from streamlayers.plans.traffic import app_release_health, daily_visitors, visit_sessions
+from streamlayers.plans.visitor_flags import visitor_flag_repair, visitor_flag_repair_local_day
 from streamlayers.sources.feeds import all_changes, valid_records
 from streamlayers.sources.rules import read_rules
 from streamlayers.sources.tables import LOG_TOPIC, read_table
+from streamlayers.streaming.counts import log_route_counts_stream
+from streamlayers.streaming.log_split import log_split_stream
 from streamlayers.streaming.runner import StreamJob
 from streamlayers.streaming.settings import BACKLOG
 from streamlayers.streaming.state import beside, first_arrivals, read_once
+from streamlayers.streaming.traffic import visitor_stats_window_stream
 
 
 @pytest.fixture
@@ -64,6 +71,65 @@ def test_records_and_their_state_can_share_one_read(spark, small_shop, plan_of):
     assert query.lastProgress.numInputRows == read_table(spark, small_shop, LOG_TOPIC).count()
 
 
+@pytest.mark.parametrize(
+    "job", [log_split_stream, log_route_counts_stream, visitor_stats_window_stream]
+)
+def test_log_streams_read_their_topic_once(spark, odd_shop, monkeypatch, job):
+    start, queries = DataStreamWriter.start, []
+
+    def start_and_note(writer):
+        queries.append(start(writer))
+        return queries[-1]
+
+    monkeypatch.setattr(DataStreamWriter, "start", start_and_note)
+    job(spark, odd_shop)
+
+    rows_read = sum(batch.numInputRows for query in queries for batch in query.recentProgress)
+    assert rows_read == read_table(spark, odd_shop, LOG_TOPIC).count()
+
+
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    parquet, plans = DataFrameWriter.parquet, []
+
+    def note_and_write(writer, path):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        parquet(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return plans
+
+
+@pytest.mark.parametrize(
+    "job", [visitor_flag_repair, visitor_flag_repair_local_day, start_log_detail, page_log_detail]
+)
+def test_batch_repairs_parse_claims_once_and_the_rest_once(
+    spark, odd_shop, plan_of, written_plans, job
+):
+    plans = [plan_of(job(spark, odd_shop)), *written_plans]
+
+    assert sum(plan.count("columnNameOfCorruptRecord") for plan in plans) == 2
+
+
+def test_the_backfill_shuffles_the_archive_once_and_caches_nothing(spark, odd_shop, written_plans):
+    log_split_backfill(spark, odd_shop)
+
+    (messages,) = (plan for plan in written_plans if "posexplode" in plan)
+    assert messages.count("Exchange hashpartitioning(file_day") == 1
+    assert "REBALANCE" not in messages
+    assert not any("InMemoryRelation" in plan for plan in written_plans)
+
+
+def test_the_callers_own_tuning_stays(spark, small_shop, set_conf):
+    set_conf("spark.sql.adaptive.enabled", "false")
+    set_conf("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+
+    read_table(spark, small_shop, LOG_TOPIC)
+
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "false"
+    assert spark.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "false"
+
+
 def test_routing_never_shuffles_the_changes_by_table(spark, small_shop, plan_of, nothing_is_small):
     rules = rules_in_force(read_rules(spark, small_shop))
 

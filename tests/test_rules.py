@@ -87,14 +87,14 @@ def test_routing_fills_every_kind_of_sink_and_setup_leaves_them_alone(
     dim_table_setup(spark, source, output, dimension_schema="shop_dims")
     assert "dim_coupon" in caplog.text
     assert not spark.catalog.tableExists("shop_dims.dim_coupon")
-    properties = dict(spark.sql("SHOW TBLPROPERTIES shop_dims.dim_user__versions").collect())
+    properties = dict(spark.sql("SHOW TBLPROPERTIES shop_dims.dim_user").collect())
     assert (properties["primary_key"], properties["table_options"]) == ("id", "SALT=2")
 
     settings = StreamSettings(output, until_caught_up=True, dimension_schema="shop_dims")
     db_change_route_stream(spark, source, settings)
     dim_table_setup(spark, source, output, dimension_schema="shop_dims")
 
-    facts = spark.read.parquet(f"{output}/routed/*/sink_type=kafka/sink=dwd_order")
+    facts = spark.read.parquet(f"{output}/routed/*/*/sink_type=kafka/sink=dwd_order")
     comments = spark.read.parquet(f"{output}/analytic/table-ads_comment")
     set_aside = spark.read.parquet(f"{output}/set_aside")
     assert tuples(spark.table("shop_dims.dim_user")) == [("7", "ann")]

@@ -7,12 +7,16 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from streamlayers.plans.lookups import dim_key_lookup
+from streamlayers.sinks import dimension_table
 from streamlayers.sinks.append_log import AppendLog
 from streamlayers.sinks.dimension_store import DimensionStore
+from streamlayers.sinks.dimension_table import open_dimension
 from streamlayers.sinks.keyed_table import KeyedTable, read_result_table
 from streamlayers.sinks.sink_tables import SinkTable
 from streamlayers.sinks.tables import publish, read_published
 from streamlayers.storage import materialize, shared_folder
+from streamlayers.streaming.handover import Relay
 from tests.warehouse import tuples
 
 COLUMNS = "key STRING, n INT"
@@ -80,23 +84,36 @@ def test_old_rows_are_rewritten_ever_more_rarely(spark, tmp_path):
     assert tuples(table.read()) == [("0", 20), ("1", 21), ("2", 22), ("3", 23), ("4", 19)]
 
 
-def test_a_fold_releases_keys_and_spares_the_files_of_other_runs(spark, tmp_path, rows):
+def test_a_fold_drops_retracted_rows_and_spares_the_files_of_other_runs(spark, tmp_path, rows):
     KeyedTable(spark, str(tmp_path), COLUMNS, ["key"]).upsert(rows(("old", 0)), 0)
     of_earlier_run = set(tmp_path.iterdir())
 
-    table = KeyedTable(spark, str(tmp_path), COLUMNS, ["key"], fold_every=1)
-    for batch_id in (1, 2, 3):
-        table.upsert(rows(("new", batch_id)), batch_id, keep=F.col("n") > 0)
+    table = KeyedTable(spark, str(tmp_path), COLUMNS, ["key"], fold_every=2)
+    table.upsert(rows(("new", 1)), 1, retracted=rows(("old", 0)))
+    assert tuples(table.read()) == [("new", 1)]
+    for batch_id in (2, 3):
+        table.upsert(rows(("new", batch_id)), batch_id)
 
     assert tuples(table.read()) == [("new", 3)]
+    assert tuples(spark.read.parquet(f"{tmp_path}/batches_0_2_*"), "key") == [("new",)]
     assert of_earlier_run <= set(tmp_path.iterdir())
 
 
-def test_dimension_views_follow_changes_in_change_order(spark, tmp_path):
-    def changes(*values):
-        columns = "row_key STRING, ts LONG, seq LONG, operate_type STRING, cells MAP<STRING,STRING>"
-        return spark.createDataFrame(list(values), columns).withColumn("sink_table", F.lit("users"))
+@pytest.fixture
+def changes(spark):
+    columns = "row_key STRING, ts LONG, seq LONG, operate_type STRING, cells MAP<STRING, STRING>"
+    table = F.lit("users").alias("sink_table")
+    return lambda *values: spark.createDataFrame(list(values), columns).select("*", table)
+
+
+def store_of_users(spark, folder, count: int) -> DimensionStore:
+    store = DimensionStore(spark, str(folder))
+    store.open([SinkTable("users", ("id", "name"), "id")])
+    store.load("users", spark.range(count).selectExpr("string(id)", "md5(string(id)) name"), "id")
+    return store
+
 
+def test_dimension_views_follow_changes_in_change_order(spark, tmp_path, changes):
     store = DimensionStore(spark, str(tmp_path))
     store.open([SinkTable("users", ("id", "name"), "id")])
     store.load("users", spark.createDataFrame([("1", "a"), ("2", "b")], ["id", "name"]), "id")
@@ -110,6 +127,51 @@ def test_dimension_views_follow_changes_in_change_order(spark, tmp_path):
     assert tuples(spark.table(f"{store.schema}.users")) == [("2", "b", None), ("3", None, "5")]
 
 
+def test_the_files_hold_one_row_per_key_and_a_key_touches_one_bucket(spark, tmp_path, changes):
+    def current_files() -> set[str]:
+        return set(open_dimension(spark.newSession(), str(tmp_path), "users").read().inputFiles())
+
+    for batch_id in range(3):
+        restarted = store_of_users(spark, tmp_path, 100)
+        before = current_files()
+        update = ("7", batch_id, batch_id, "update", {"id": "7", "name": f"name {batch_id}"})
+        restarted.merge(changes(update), batch_id)
+        assert (len(before), len(current_files() - before)) == (8, 1)
+
+    found = open_dimension(spark, str(tmp_path), "users").lookup(spark.sql("SELECT '7' AS _key"))
+    assert spark.read.parquet(*current_files()).count() == 100
+    assert (tuples(found, "name"), len(found.inputFiles())) == ([("name 2",)], 1)
+    assert tuples(dim_key_lookup(spark, "unused", str(tmp_path), "users", "7,,7")) == [
+        ("users", "", None, None, False, 1),
+        ("users", "7", "id", "7", True, 2),
+        ("users", "7", "name", "name 2", True, 2),
+    ]
+
+
+def test_a_growing_dimension_gets_more_buckets_and_drops_its_old_files(
+    spark, tmp_path, changes, monkeypatch
+):
+    monkeypatch.setattr(dimension_table, "MAX_BUCKET_BYTES", 10_000)
+    monkeypatch.setattr(dimension_table, "KEPT_SNAPSHOTS", 2)
+    store = store_of_users(spark, tmp_path, 3000)
+    store.merge(changes(("7", 1, 1, "delete", {"id": "7"})), 0)
+
+    assert open_dimension(spark, str(tmp_path), "users").snapshot.buckets == 16
+    assert spark.table(f"{store.schema}.users").count() == 2999
+    assert len(list(tmp_path.glob("table-users/rows-*/_bucket=*"))) == 17
+
+
+def test_a_relay_lists_only_what_its_reader_has_not_committed(spark, tmp_path, rows):
+    for batch_id in range(5):
+        restarted = Relay(spark, str(tmp_path), COLUMNS)
+        restarted.send(rows(("a", batch_id)), batch_id)
+        restarted.acknowledge(batch_id, batch_id)
+    restarted.send(rows(("replayed", 0)), 0)
+
+    assert [parcel.name for parcel in tmp_path.glob("inbox/*")] == ["4_"]
+    assert tuples(restarted.read(restarted.parcels(0))) == [("a", n, n) for n in range(5)]
+
+
 def test_a_schema_cannot_serve_two_folders(spark, tmp_path):
     users = SinkTable("users", ("id",), "id")
     DimensionStore(spark, f"{tmp_path}/first", "contested").open([users])

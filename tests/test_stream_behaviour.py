@@ -1,10 +1,9 @@
-"""What streams do from one delivery to the next: late matches, corrections and released state."""
+"""What streams do from one delivery to the next: late matches, corrections and alerts."""
 
 from dataclasses import replace
 
 import pytest
 
-from streamlayers.plans.visitor_flags import visitor_first_day_merge
 from streamlayers.sinks.keyed_table import read_result_table
 from streamlayers.sources.tables import CHANGE_TOPIC, LOG_TOPIC
 from streamlayers.streaming.anomalies import feed_volume_anomaly_stream
@@ -13,7 +12,7 @@ from streamlayers.streaming.orders import order_payment_timeout_stream, order_wi
 from streamlayers.streaming.resends import log_resend_dedup_stream
 from streamlayers.streaming.settings import BACKLOG
 from streamlayers.streaming.traffic import bounce_detect_stream, visitor_stats_window_stream
-from streamlayers.streaming.visitors import visitor_flag_expiring_stream, visitor_flag_resume_stream
+from streamlayers.streaming.visitors import visitor_flag_expiring_stream
 from tests.warehouse import add_file, change, message, record, tuples, write_tables
 
 
@@ -31,11 +30,6 @@ def run(spark, tmp_path):
     return run_job
 
 
-def state_rows(spark, output, table: str, batch_id: int) -> int:
-    (folded,) = output.glob(f"checkpoint/tables/{table}/batches_0_{batch_id}_*")
-    return spark.read.parquet(str(folded)).count()
-
-
 def test_only_the_first_claim_to_arrive_fixes_the_first_visit_day(run):
     result = run(
         log_split_stream,
@@ -52,20 +46,7 @@ def test_only_the_first_claim_to_arrive_fixes_the_first_visit_day(run):
     assert [flag for _, flag in tuples(result, "seq", "is_new")] == ["0", "1", "0", "1", "0", " 1"]
 
 
-def test_merged_first_days_can_seed_the_next_merge_and_the_stream(spark, tmp_path):
-    first = write_tables(tmp_path / "first", ods_base_log=[message(1, record("a", "1"))])
-    second = write_tables(tmp_path / "second", ods_base_log=[message(1, record("a", "1", day=5))])
-    saved_days = f"{tmp_path}/visitor_state"
-
-    visitor_first_day_merge(spark, first, str(tmp_path))
-    merged = visitor_first_day_merge(spark, second, str(tmp_path), saved_days=saved_days)
-    resumed = visitor_flag_resume_stream(spark, second, saved_days=saved_days)
-
-    assert tuples(merged) == [("a", "20240301", "saved", None)]
-    assert tuples(resumed) == [(1, "a", "0", "20240301")]
-
-
-def test_idle_devices_are_forgotten_and_their_state_released(spark, run, tmp_path):
+def test_idle_devices_are_forgotten(run):
     result = run(
         visitor_flag_expiring_stream,
         LOG_TOPIC,
@@ -81,10 +62,9 @@ def test_idle_devices_are_forgotten_and_their_state_released(spark, run, tmp_pat
         ("on time", "0", "20240301"),
         ("too late", "1", "20240304"),
     ]
-    assert state_rows(spark, tmp_path, "devices", batch_id=1) == 2
 
 
-def test_each_copy_restarts_the_horizon_and_old_state_is_released(spark, run, tmp_path):
+def test_each_copy_restarts_the_horizon(run):
     result = run(
         log_resend_dedup_stream,
         LOG_TOPIC,
@@ -93,7 +73,6 @@ def test_each_copy_restarts_the_horizon_and_old_state_is_released(spark, run, tm
     )
 
     assert tuples(result, "seq") == [(1,), (2,), (5,)]
-    assert state_rows(spark, tmp_path, "recent", batch_id=1) == 1
 
 
 def test_a_follow_up_prevents_a_bounce_whichever_arrives_first(spark, run, tmp_path):
@@ -116,7 +95,7 @@ def test_a_follow_up_prevents_a_bounce_whichever_arrives_first(spark, run, tmp_p
     )
 
     assert tuples(result, "mid") == [("open",), ("slow",)]
-    assert tuples(read_result_table(spark, f"{tmp_path}/undecided"), "mid") == [("open",)]
+    assert tuples(read_result_table(spark, f"{tmp_path}/bounces")) == tuples(result)
 
 
 def test_windows_count_a_device_once_and_set_bad_clocks_aside(spark, run, tmp_path):
@@ -156,13 +135,27 @@ def test_lines_wait_an_hour_for_their_order(spark, run, tmp_path):
         ],
     )
 
-    unmatched = spark.read.parquet(f"{tmp_path}/unmatched")
+    unmatched = read_result_table(spark, f"{tmp_path}/unmatched")
     assert tuples(result, "detail_id") == [("early",), ("late",)]
-    assert tuples(unmatched, "detail_id") == [("orphan",), ("too late",)]
-    assert tuples(read_result_table(spark, f"{tmp_path}/waiting"), "detail_id") == [("hopeful",)]
+    assert tuples(unmatched, "detail_id") == [("hopeful",), ("orphan",), ("too late",)]
+
+
+def test_a_line_too_large_for_its_column_is_reported(spark, run, tmp_path):
+    line = change("order_detail", "insert", id=7, order_id=1, sku_num=10**12, price_cents=10**12)
+
+    result = run(
+        order_wide_stream,
+        CHANGE_TOPIC,
+        [message(1, line)],
+        [message(2, change("order_info", "insert", id=1)), message(3, line)],
+    )
+
+    overflows = spark.read.parquet(f"{tmp_path}/overflows")
+    assert tuples(result, "detail_id", "amount_cents") == [("7", None)]
+    assert tuples(overflows, "detail_id", "exact_cents") == [("7", 10**24)]
 
 
-def test_payments_count_however_early_or_late_they_arrive(run):
+def test_payments_count_however_early_or_late_they_arrive(spark, run, tmp_path):
     def payment(name, order_id, ts):
         return change("payment_info", "insert", ts, id=name, order_id=order_id)
 
@@ -183,6 +176,7 @@ def test_payments_count_however_early_or_late_they_arrive(run):
         [
             message(8, change("order_info", "insert", 0, id=2), days=10),
             message(9, payment("late", 1, 1800), days=10),
+            message(10, payment("orphan", 4, 5), days=10),
         ],
     )
 
@@ -191,6 +185,7 @@ def test_payments_count_however_early_or_late_they_arrive(run):
         ("2", 0, "paid", 2, "sooner", 20),
         ("3", 0, "timed_out", 0, None, None),
     ]
+    assert tuples(read_result_table(spark, f"{tmp_path}/early_payments"), "row_id") == [("orphan",)]
 
 
 def test_an_outage_a_flood_and_a_wave_of_dirt_raise_alerts_and_the_daily_peak_does_not(run):
@@ -202,8 +197,9 @@ def test_an_outage_a_flood_and_a_wave_of_dirt_raise_alerts_and_the_daily_peak_do
         for n in range(incidents.get((day, hour), (80 if 10 <= hour < 16 else 10) + day % 3))
     ]
     log = [message(seq, value, days=d, hours=h) for seq, (value, d, h) in enumerate(values)]
+    misdated = message(-1, record("a"), days=400)
 
-    hours = run(feed_volume_anomaly_stream, LOG_TOPIC, log[:3000], log[3000:])
+    hours = run(feed_volume_anomaly_stream, LOG_TOPIC, [misdated, *log[:3000]], log[3000:])
 
     alerts = hours.where("route = '*' AND alert IS NOT NULL")
     assert tuples(alerts.selectExpr("alert", "unix_seconds(hour_start) DIV 3600 % 24")) == [

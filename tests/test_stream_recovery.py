@@ -11,10 +11,12 @@ from streamlayers.sources.tables import CHANGE_TOPIC, LOG_TOPIC
 from streamlayers.specs import has_spec
 from streamlayers.storage import cached
 from streamlayers.streaming import state
-from streamlayers.streaming.log_split import log_split_stream
+from streamlayers.streaming.change_routing import db_change_intake_stream
+from streamlayers.streaming.log_split import log_split_stream, raw_log_landing_stream
+from streamlayers.streaming.parsed_layer import db_parse_stream, log_parse_stream
 from streamlayers.streaming.runner import StreamJob
 from streamlayers.streaming.settings import BACKLOG
-from tests.odd_shop import odd_tables
+from tests.odd_shop import odd_tables, with_jumping_arrivals
 from tests.warehouse import add_file, assert_meets_spec, count_rows, write_tables
 
 CRASH = "simulated crash"
@@ -57,7 +59,7 @@ def test_result_survives_batches_crashes_and_a_stop(
     def check(job) -> None:
         folder = tmp_path / job.__name__
         tables = odd_tables(seed=2)
-        topics = {topic: tables[topic] for topic in (LOG_TOPIC, CHANGE_TOPIC)}
+        topics = {name: with_jumping_arrivals(tables[name]) for name in (LOG_TOPIC, CHANGE_TOPIC)}
         at_first = {topic: rows[:230] for topic, rows in topics.items()}
         source = write_tables(folder / "source", **tables | at_first)
 
@@ -74,6 +76,24 @@ def test_result_survives_batches_crashes_and_a_stop(
     side_by_side(check)
 
 
+@pytest.mark.parametrize(
+    "job", [raw_log_landing_stream, db_change_intake_stream, log_parse_stream, db_parse_stream]
+)
+def test_file_sinks_survive_a_crash_before_the_commit(spark, odd_shop, tmp_path, side_by_side, job):
+    def check(job) -> None:
+        output = tmp_path / job.__name__
+        run_to_the_end(job, spark, odd_shop, output)
+        # Such a crash leaves the batch written, but no trace of its commit.
+        commits = list(output.glob("checkpoint/*/commits/*"))
+        for commit in commits:
+            commit.unlink()
+
+        assert_meets_spec(job, run_to_the_end(job, spark, odd_shop, output), odd_shop)
+        assert commits and all(commit.exists() for commit in commits)
+
+    side_by_side(check)
+
+
 def test_a_batch_survives_losing_its_cache_and_its_shuffle_files(spark, tmp_path, monkeypatch):
     context, losses = spark.sparkContext._jsc, []
 

@@ -3,21 +3,26 @@
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
-from datetime import timedelta
+from datetime import datetime, timedelta, timezone
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from streamlayers.session import kafka_client_options
+from streamlayers.sinks.topics import kafka_records
+from streamlayers.sources.feeds import PARSED_FOLDER_SETTING, all_records
 from streamlayers.sources.tables import CHANGE_TOPIC, LOG_TOPIC
-from streamlayers.sources.topics import folder_stream, kafka_messages
-from streamlayers.streaming import runner
+from streamlayers.sources.topics import folder_stream, kafka_messages, kafka_options
+from streamlayers.streaming import attributes, runner
+from streamlayers.streaming.anomalies import feed_volume_anomaly_stream
 from streamlayers.streaming.change_routing import (
     db_change_intake_stream,
     db_change_route_stream,
     db_route_refresh_stream,
 )
 from streamlayers.streaming.log_split import log_split_stream, raw_log_landing_stream
+from streamlayers.streaming.parsed_layer import log_parse_stream
 from streamlayers.streaming.runner import StreamJob
 from streamlayers.streaming.settings import BACKLOG, StreamSettings
 from tests.warehouse import START, add_file, change, message, record, tuples, write_tables
@@ -54,7 +59,7 @@ def settings(tmp_path):
 @pytest.fixture
 def kafka(monkeypatch, source):
     """Stand in for the connector: serve the folder as Kafka records and note what is sent."""
-    seen = {"options": None, "sent": []}
+    seen = {"options": None, "sent": [], "ids": []}
 
     def read(spark, options):
         seen["options"] = options
@@ -65,6 +70,8 @@ def kafka(monkeypatch, source):
 
     def send(messages, brokers):
         seen["sent"] += tuples(messages, "topic", "value")
+        records = kafka_records(messages).collect()
+        seen["ids"] += [dict(each.headers)["message_id"] for each in records]
 
     monkeypatch.setattr(runner, "kafka_stream", read)
     monkeypatch.setattr(runner, "send_to_kafka", send)
@@ -120,17 +127,72 @@ def test_files_out_of_order_can_only_be_taken_all_at_once(spark, source):
     assert tuples(records, "seq", "is_new") == [(0, "1"), (1, "0"), (2, "1")]
 
 
+def test_a_later_file_with_an_earlier_message_stops_the_job(spark, source, settings):
+    log_split_stream(spark, source, settings)
+    add_file(source, LOG_TOPIC, [message(0, record("a", "1", day=1))])
+
+    with pytest.raises(StreamingQueryException, match="seq 0 came after 3"):
+        log_split_stream(spark, source, settings)
+    assert spark.read.parquet(f"{settings.output}/topics").where("seq = 0").isEmpty()
+    assert log_split_stream(spark, source, replace(settings, check_order=False)).count() == 4
+
+
+def test_a_large_backlog_is_worked_off_in_steps(spark, source, settings, monkeypatch):
+    monkeypatch.setattr(runner, "STEP_BYTES_PER_CORE", 1)
+    add_file(source, LOG_TOPIC, [message(4, record("b"))])
+    job, sizes = StreamJob(spark, source, settings, "steps"), []
+
+    job.add_stage("count", job.read(LOG_TOPIC), lambda batch, _: sizes.append(batch.count()))
+    job.run()
+
+    assert sizes == [3, 1]
+
+
+@pytest.mark.parametrize(
+    "position, first",
+    [("earliest", None), ("2", 2), ("2024-03-01T09:00:00+08:00", 5), ("2030-01-01", 8)],
+)
+def test_a_start_position_in_a_folder_is_a_seq(spark, source, settings, position, first):
+    add_file(source, LOG_TOPIC, [message(5, "", hours=2), message(6, ""), message(7, "", hours=1)])
+
+    job = StreamJob(spark, source, replace(settings, start_position=position), "positioned")
+
+    assert job.first_seq(LOG_TOPIC) == first
+
+
+def test_a_start_position_on_kafka_is_offsets_or_a_time():
+    offsets = '{"raw": {"0": 23}}'
+
+    assert kafka_options("", "raw", "", offsets)["startingOffsets"] == offsets
+    assert kafka_options("", "raw", "", "1970-01-01T00:00:02Z")["startingTimestamp"] == "2000"
+    with pytest.raises(ValueError, match="offsets or a time"):
+        kafka_options("", "raw", "", "17")
+
+
+def test_a_batch_reads_only_its_buckets_of_a_large_dimension(spark, source, settings, monkeypatch):
+    monkeypatch.setattr(attributes, "BUCKET_BYTES", 1000)
+    add_file(source, "dim_base_province", [(str(n), f"name {n}") for n in range(200)])
+    names = attributes.Attributes(StreamJob(spark, source, settings, "wide"), "province_name")
+
+    named = names.add_to(spark.sql("VALUES '7', NULL AS batch(province_id)"))
+
+    assert tuples(named) == [(None, None), ("7", "name 7")]
+    assert "PartitionFilters: [bucket" in named._jdf.queryExecution().executedPlan().toString()
+
+
 def test_an_unknown_start_position_is_refused():
     with pytest.raises(ValueError, match="start position"):
         StreamSettings(start_position="middle")
 
 
-def test_the_echo_labels_each_topic(spark, source, capsys):
+def test_the_echo_prints_every_message_behind_its_label(spark, source, capsys):
+    add_file(source, LOG_TOPIC, [message(seq, record("b")) for seq in range(4, 50)])
+
     log_split_stream(spark, source, replace(BACKLOG, echo=True))
     db_change_intake_stream(spark, source, replace(BACKLOG, echo=True))
 
     labels = [line.split("> ")[0] for line in capsys.readouterr().out.splitlines()]
-    assert labels == ["start", "page", "display"] + ["mysql"] * len(CHANGES)
+    assert labels == ["start"] + ["page"] * 47 + ["display"] + ["mysql"] * len(CHANGES)
 
 
 def test_the_landed_topic_feeds_the_log_job(spark, source, settings, tmp_path):
@@ -161,6 +223,26 @@ def test_the_log_job_reads_from_and_publishes_to_kafka(spark, source, settings,
     assert tuples(quarantine, "reason", "value") == [("not_json", "not a record")]
 
 
+def test_a_replay_of_a_finished_batch_sends_nothing(spark, source, settings, kafka, tmp_path):
+    settings = replace(settings, brokers="broker.invalid:9092")
+    log_split_stream(spark, source, settings)
+    for commit in tmp_path.glob("progress/split/commits/*"):
+        commit.unlink()
+
+    log_split_stream(spark, source, settings)
+
+    assert (tmp_path / "progress/split/commits/0").exists()
+    assert len(kafka["sent"]) == len(set(kafka["ids"])) == 3
+
+
+def test_a_layer_parsed_from_kafka_is_refused(spark, source, settings, kafka, set_conf):
+    log_parse_stream(spark, source, replace(settings, brokers="broker.invalid:9092"))
+    set_conf(PARSED_FOLDER_SETTING, settings.output)
+
+    with pytest.raises(ValueError, match="messages of Kafka"):
+        all_records(spark, source)
+
+
 def test_kafka_client_settings_come_from_the_session(spark, set_conf):
     set_conf("spark.streamlayers.kafka.security.protocol", "SASL_SSL")
 
@@ -176,33 +258,53 @@ def test_the_change_job_keeps_kafka_order_and_sends_only_facts(spark, source, se
     assert tuples(spark.table("from_kafka.dim_user")) == [("1", "second")]
 
 
-def test_a_running_job_picks_up_an_edit_and_creates_its_table(spark, source, settings, tmp_path):
-    settings = replace(
-        settings, until_caught_up=False, checkpoint_seconds=1, dimension_schema="edited_live"
-    )
-    edit = (1, START + timedelta(hours=1), "order_info", "insert", "hbase", "dim_order", "id")
-    next_order = message(20, change("order_info", "insert", id=6), hours=1)
+def run_live(spark, job, source: str, settings: StreamSettings, meanwhile):
+    """Keep a job running while ``meanwhile`` waits, with the function it gets, for its batches."""
+    settings = replace(settings, until_caught_up=False, checkpoint_seconds=1)
 
     def wait_for_batch(batch_id: int) -> None:
         deadline = time.monotonic() + 120
-        while not (tmp_path / f"progress/route/commits/{batch_id}").exists():
+        while not any(Path(settings.checkpoint).glob(f"*/commits/{batch_id}")):
             assert time.monotonic() < deadline and not running.done()
             time.sleep(0.1)
 
     with ThreadPoolExecutor() as pool:
-        running = pool.submit(db_route_refresh_stream, spark, source, settings)
+        running = pool.submit(job, spark, source, settings)
         try:
-            wait_for_batch(0)
-            add_file(source, "table_process_edits", [edit])
-            add_file(source, CHANGE_TOPIC, [next_order])
-            wait_for_batch(1)
+            meanwhile(wait_for_batch)
         finally:
             for query in spark.streams.active:
                 query.stop()
+    return running.result()
 
-    orders = running.result().where("seq > 10")
-    assert tuples(orders, "seq", "edit_no", "sink_table") == [
+
+def test_a_running_job_picks_up_an_edit_and_creates_its_table(spark, source, settings):
+    settings = replace(settings, dimension_schema="edited_live")
+    edit = (1, START + timedelta(hours=1), "order_info", "insert", "hbase", "dim_order", "id")
+
+    def edit_and_order(wait_for_batch) -> None:
+        wait_for_batch(0)
+        add_file(source, "table_process_edits", [edit])
+        add_file(source, CHANGE_TOPIC, [message(20, change("order_info", "insert", id=6), hours=1)])
+        wait_for_batch(1)
+
+    result = run_live(spark, db_route_refresh_stream, source, settings, edit_and_order)
+
+    assert tuples(result.where("seq > 10"), "seq", "edit_no", "sink_table") == [
         (11, None, "dwd_order"),
         (20, 1, "dim_order"),
     ]
     assert tuples(spark.table("edited_live.dim_order")) == [("6",)]
+
+
+def test_a_total_outage_raises_alerts_while_it_lasts(spark, settings, tmp_path):
+    last_heard = datetime.now(timezone.utc) - timedelta(hours=3)
+    hours = [last_heard - timedelta(hours=back) for back in reversed(range(100))]
+    log = [(seq, at, "{}") for seq, at in enumerate(sorted(hours * 30))]
+    source = write_tables(tmp_path / "source", ods_base_log=log)
+
+    result = run_live(spark, feed_volume_anomaly_stream, source, settings, lambda wait: wait(1))
+
+    # A third hour may have ended while the test ran.
+    alerts = tuples(result.where("alert IS NOT NULL"), "alert", "n_rows")
+    assert alerts in ([("volume_drop", 0)] * 2, [("volume_drop", 0)] * 3)

@@ -28,6 +28,7 @@ ARROW_TYPES = {
 # The columns that hold rewritten JSON, whose member order and null members are free.
 JSON_COLUMNS = {
     "log_split_stream": "value",
+    "log_takeover_stream": "value",
     "log_split_backfill": "value",
     "visitor_flag_repair": "value",
     "db_change_route_stream": "payload",
