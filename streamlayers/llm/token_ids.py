@@ -2,11 +2,12 @@
 
 import os
 import struct
-from collections.abc import Callable
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import lru_cache
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
@@ -14,8 +15,7 @@ from tokenizers import Tokenizer
 from streamlayers.llm.words import Words
 
 ID_BYTES = 4
-REMEMBERED_WORDS = 300_000
-LONGEST_REMEMBERED_WORD = 40
+REMEMBERED_BYTES = 80 << 20
 
 _SPACED_TEXT = " It's  two\twords,\r\nor 12 of them. "
 
@@ -32,18 +32,40 @@ def pack_ids(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-@lru_cache(maxsize=1)
-def _encoder(definition: str) -> Callable[[str], bytes]:
-    """Load a tokenizer once per process. It remembers the ids of recent short texts."""
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
+class _LoadedTokenizer:
+    """A tokenizer, and the ids of the words that it has met in this process."""
 
-    def encode(text: str) -> bytes:
-        return pack_ids(tokenizer.encode(text, add_special_tokens=False).ids)
+    def __init__(self, definition: str):
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._forget()
 
-    remembered = lru_cache(REMEMBERED_WORDS)(encode)
-    return lambda text: remembered(text) if len(text) <= LONGEST_REMEMBERED_WORD else encode(text)
+    def _forget(self) -> None:
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
+
+    def encode(self, texts: Iterable[str]) -> list[bytes]:
+        encode = self._tokenizer.encode
+        return [pack_ids(encode(text, add_special_tokens=False).ids) for text in texts]
+
+    def encode_words(self, vocabulary: pa.Array) -> pa.Array:
+        """The ids of distinct words, of which only the new ones go through the tokenizer."""
+        if self._words.nbytes + self._ids.nbytes > REMEMBERED_BYTES:
+            self._forget()
+        vocabulary = vocabulary.cast(pa.string())
+        # Asked this way round, Arrow builds its hash table from the far smaller side.
+        places = pc.index_in(self._words, vocabulary)
+        rows = np.full(len(vocabulary), -1)
+        rows[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
+        new = vocabulary.filter(rows < 0)
+        rows[rows < 0] = len(self._words) + np.arange(len(new))
+        new_ids = self.encode(new.to_numpy(zero_copy_only=False))
+        self._ids = pa.concat_arrays([self._ids, pa.array(new_ids, pa.binary())])
+        self._words = pa.concat_arrays([self._words, new])
+        return self._ids.take(rows)
+
+
+_loaded = lru_cache(maxsize=1)(_LoadedTokenizer)
 
 
 @dataclass(frozen=True)
@@ -61,16 +83,15 @@ class TokenEncoder:
     def from_file(cls, path: str, by_word: bool = False) -> "TokenEncoder":
         definition = Path(path).read_text(encoding="utf-8")
         if by_word:
-            encode = _encoder(definition)
-            if encode(_SPACED_TEXT) != b"".join(map(encode, _SPACED_TEXT.split())):
+            whole, *words = _loaded(definition).encode([_SPACED_TEXT, *_SPACED_TEXT.split()])
+            if whole != b"".join(words):
                 raise ValueError(f"{path} encodes white space, so it cannot be applied by word")
         return cls(definition, by_word)
 
     def encode(self, texts: pa.Array) -> list[bytes]:
-        encode = _encoder(self.definition)
+        tokenizer = _loaded(self.definition)
         if not self.by_word:
-            return list(map(encode, texts.to_pylist()))
+            return tokenizer.encode(texts.to_pylist())
         words = Words.of(texts)
-        spelled = words.vocabulary.to_numpy(zero_copy_only=False)
-        ids = pa.array(list(map(encode, spelled)), pa.binary()).take(words.codes)
+        ids = tokenizer.encode_words(words.vocabulary).take(words.codes)
         return pc.binary_join(pa.LargeListArray.from_arrays(words.offsets, ids), b"").to_pylist()
