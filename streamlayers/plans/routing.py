@@ -31,7 +31,7 @@ from streamlayers.sinks.tables import output_folder, publish
 from streamlayers.sources.feeds import all_changes
 from streamlayers.sources.rules import read_edits, read_rules, require_rules
 from streamlayers.sources.tables import RULE_COLUMNS
-from streamlayers.storage import run_together
+from streamlayers.storage import run_together, working_folder
 
 log = logging.getLogger(__name__)
 
@@ -137,7 +137,7 @@ def fact_tables_backfill(spark: SparkSession, source: str, output: str | None =
         .select("seq", arrival_day(), "rule.rule_no", "cells")
         .toDF(*bookkeeping, "cells")
     )
-    staged = publish(routed, None, "routed", ["_rule_no"])
+    staged = publish(routed, working_folder(spark, "staging"), "routed", ["_rule_no"])
 
     def rebuild(sink_type: str, table: SinkTable) -> DataFrame:
         sink = (sink_type, table.name)

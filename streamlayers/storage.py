@@ -39,6 +39,14 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def working_folder(spark: SparkSession, name: str) -> str:
+    """Make a new folder in the shared one, which is removed when the session's process ends."""
+    folder = Folder(spark, scratch_folder(spark, name))
+    folder.create()
+    folder.remove_on_exit()
+    return folder.path
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
@@ -49,10 +57,11 @@ def write_down(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, but as a Parquet table, so that Spark learns its true size.
 
     A checkpoint keeps the estimated size of the plan behind it. In a loop of self-joins that
-    estimate is squared each time, until computing it takes longer than the joins do.
+    estimate is squared each time, until computing it takes longer than the joins do. The table is
+    removed when the session's process ends.
     """
-    path = scratch_folder(rows.sparkSession, "rows")
-    rows.write.parquet(path)
+    path = working_folder(rows.sparkSession, "rows")
+    rows.write.mode("append").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -124,6 +133,10 @@ class Folder:
         if self.holds(new_name) or not self._files.rename(self._at(name), self._at(new_name)):
             raise OSError(f"Could not rename {name} to {new_name} in {self.path}")
 
+    def remove_on_exit(self) -> None:
+        """Have a working folder that the caller itself has just made removed after this run."""
+        self._files.deleteOnExit(self._at(""))
+
     def remove(self, name: str) -> None:
         """Remove a working folder that the caller itself wrote earlier in this run."""
         self._files.delete(self._at(name), True)
