@@ -7,13 +7,15 @@ has an empty set and is linked with nothing. Shingles are compared by 58-bit has
 1. Documents with equal sets collapse into one, so copies cost nothing further.
 2. All shingles are ordered rarest first. Most sets have only shingles of their own in their
    prefix, and drop out here.
-3. The other sets form *clusters* of bounded size, which keep near copies together. Clusters are
-   joined on their prefix shingles. A cluster with itself, and each two that meet, make a *tile*,
-   which receives just the sets that take part in it.
-4. A pair of sets lies in exactly one tile. There it passes the length, positional and suffix
+3. The other sets form *families*, which keep near copies together, and these are dealt into
+   *clusters* of bounded size. Families are joined on their prefix shingles. A cluster with itself,
+   and each two that meet, make a *tile*, which receives just the sets that take part in it.
+4. A pair of sets lies in at most one tile. There it passes the length, positional and suffix
    filters and is verified once.
 
-A huge family of near copies thus spreads over many tiles, and its pairs never become rows.
+A huge family of near copies thus spreads over many tiles, and its pairs never become rows. Counting
+its links still takes verifying each. Where only the classes are wanted, that work grows with the
+family and not with its square, as sets that are known to be connected are not compared.
 
 Every row is judged by its own text, and ids are only labels: repeated rows are copies of each
 other, and a null id is never the smallest. Other columns are ignored. No rows give no rows.
@@ -24,7 +26,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from streamlayers.llm.expressions import with_fields, working_name
@@ -43,45 +45,67 @@ BYTES_PER_WORD = 6
 
 # Names a row by its id and text, and sorts the smallest id first.
 _ROW_KEY = "struct(doc_id IS NULL AS unnamed, doc_id AS doc_id, xxhash64(text) AS text_hash)"
+_DESCRIBED = ("set_id", "node", "size", "copies")
 
 
 @dataclass(frozen=True)
 class _Join:
-    """The stored steps of a join, up to the tiles that are left to verify."""
+    """The stored steps of a join: all rows, their distinct sets, and those that may have links."""
 
     threshold: Threshold
+    cluster_sets: int
     members: DataFrame
     sets: DataFrame
-    tiles: GroupedData
+    ordered: DataFrame
 
 
-def _clustered(contenders: DataFrame, cluster_sets: int) -> DataFrame:
-    """Add ``cluster``: the sets of one anchor, dealt into as many parts as their size calls for."""
+def _clustered(sets: DataFrame, cluster_sets: int, connected_to: Column | None = None) -> DataFrame:
+    """Add the ``family`` and the ``part`` of it, which together name a set's cluster.
+
+    A family is the sets of one anchor, or those that are known to be ``connected_to`` one node.
+    """
+    node = F.lit(None) if connected_to is None else connected_to
+    family = F.struct(node.isNotNull().alias("connected"), F.coalesce(node, "anchor").alias("id"))
+    sets = sets.select(*_DESCRIBED, "anchor", "prefix", family.alias("family"))
     load = F.greatest(F.count("*") / cluster_sets, F.sum("size") / CLUSTER_SHINGLES)
-    parts = contenders.groupBy("anchor").agg(F.ceil(load).alias("parts"))
-    cluster = F.xxhash64("anchor", F.pmod(F.xxhash64("set_id"), F.col("parts")))
-    return lookup(contenders, parts, "anchor").withColumn("cluster", cluster)
+    sized = lookup(sets, sets.groupBy("family").agg(F.ceil(load).alias("parts")), "family")
+    return write_down(sized.withColumn("part", F.pmod(F.xxhash64("set_id", "parts"), "parts")))
 
 
-def _tile_places(clustered: DataFrame, threshold: Threshold) -> DataFrame:
-    """One row per set and tile, a tile being named by its ``low`` and ``high`` cluster."""
-    described = ["set_id", "node", "size", "copies", "cluster"]
+def _tiles(join: _Join, clustered: DataFrame, first_parts_only: bool = False) -> GroupedData:
+    """The sets of each tile, which is named by its ``low`` and its ``high`` cluster.
+
+    With ``first_parts_only``, one of the two must be part 0 of its family.
+    """
+    described, threshold = [*_DESCRIBED, "family", "part"], join.threshold
     postings = clustered.select(*described, F.explode("prefix").alias("shingle"))
-    holders = postings.groupBy("shingle", F.col("cluster").alias("other")).agg(
-        F.min("size").alias("smallest"), F.max("size").alias("largest")
+    holders = postings.groupBy("shingle", F.col("family").alias("other")).agg(
+        *(F.min("size").alias("smallest"), F.max("size").alias("largest")),
+        *(F.min("part").alias("first"), F.max("part").alias("last")),
     )
-    visits = (
+    meets_all = (F.col("part") == 0) | (not first_parts_only)
+    met = (
         postings.join(holders, "shingle")
-        .where(F.col("cluster") != F.col("other"))
+        .where(~F.col("family.connected") | (F.col("family") != F.col("other")))
         .where(F.col("size") * threshold.part <= F.col("largest") * threshold.whole)
         .where(F.col("smallest") * threshold.part <= F.col("size") * threshold.whole)
-        .select(*described, "other")
-        .distinct()
+        .where(meets_all | (F.col("first") == 0))
+        .groupBy(*described, "other")
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
     )
-    at_home = clustered.select(*described, F.col("cluster").alias("other"))
-    return at_home.unionByName(visits).selectExpr(
-        *described, "least(cluster, other) AS low", "greatest(cluster, other) AS high"
+    parts = F.sequence("first", F.when(meets_all, F.col("last")).otherwise(0))
+    places = met.withColumn("other_part", F.explode(parts)).selectExpr(
+        *_DESCRIBED,
+        "xxhash64(family, part) AS cluster",
+        "least(cluster, xxhash64(other, other_part)) AS low",
+        "greatest(cluster, xxhash64(other, other_part)) AS high",
     )
+    filled = places.join(join.ordered.select("set_id", "shared"), "set_id").drop("set_id")
+    return filled.groupBy("low", "high")
+
+
+def _contenders(join: _Join) -> DataFrame:
+    return _clustered(join.ordered.join(join.sets, "set_id"), join.cluster_sets)
 
 
 def _prepare(docs: DataFrame, width: int, similarity: float, cluster_sets: int) -> _Join:
@@ -104,9 +128,7 @@ def _prepare(docs: DataFrame, width: int, similarity: float, cluster_sets: int)
     )
     volume = (sets.agg(F.sum("bytes")).first()[0] or 0) // BYTES_PER_WORD
     ordered = write_down(ordered_sets(docs, width, threshold, volume))
-    clustered = write_down(_clustered(ordered.drop("shared").join(sets, "set_id"), cluster_sets))
-    places = _tile_places(clustered, threshold).join(ordered.select("set_id", "shared"), "set_id")
-    return _Join(threshold, members, sets, places.drop("set_id").groupBy("low", "high"))
+    return _Join(threshold, cluster_sets, members, sets, ordered)
 
 
 def _links(tile: pa.Table, threshold: Threshold) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -147,20 +169,39 @@ def _tile_forest(tile: pa.Table, threshold: Threshold) -> pa.Table:
     return pa.table({"node": nodes[linked], "root": roots[linked], "links": links[linked]})
 
 
-def _members_with_classes(join: _Join) -> DataFrame:
-    """Add to each row with a set the ``leader`` of its class and its number of ``links``."""
-    threshold = join.threshold
-    forest = write_down(
-        join.tiles.applyInArrow(
-            lambda tile: _tile_forest(tile, threshold), "node BIGINT, root BIGINT, links BIGINT"
-        )
-    )
+def _forest(join: _Join, tiles: GroupedData) -> DataFrame:
+    threshold, schema = join.threshold, "node BIGINT, root BIGINT, links BIGINT"
+    return write_down(tiles.applyInArrow(lambda tile: _tile_forest(tile, threshold), schema))
+
+
+def _linked_nodes(forest: DataFrame) -> DataFrame:
+    """Merge the tiles' forests into one row per node, with the lowest ``root`` that it reaches."""
     edges = forest.where("node != root").selectExpr("node AS high", "root AS low")
     roots = connected_components(edges).selectExpr("high AS node", "low AS root", "0L AS links")
-    linked = forest.unionByName(roots).groupBy("node")
-    sets = join.sets.join(
-        linked.agg(F.min("root").alias("root"), F.sum("links").alias("links")), "node", "left"
-    ).selectExpr(
+    by_node = forest.unionByName(roots).groupBy("node")
+    return by_node.agg(F.min("root").alias("root"), F.sum("links").alias("links"))
+
+
+def _spanning(join: _Join) -> DataFrame:
+    """A forest of enough links to connect all that is connected.
+
+    All sets first meet part 0 of each family, which for most families is the whole. That connects
+    the bulk of a large one, and of the pairs that are left, those within such a bulk are skipped.
+    """
+    contenders = _contenders(join)
+    forest = _forest(join, _tiles(join, contenders, first_parts_only=True))
+    if (rest := contenders.where("part > 0")).isEmpty():
+        return forest
+    rest = rest.join(_linked_nodes(forest), "node", "left")
+    bulks = rest.groupBy("root").count().where(F.col("count") > join.cluster_sets)
+    marked = lookup(rest, bulks.selectExpr("root", "root AS bulk"), "root")
+    regrouped = _clustered(marked, join.cluster_sets, connected_to=F.col("bulk"))
+    return forest.union(_forest(join, _tiles(join, regrouped)))
+
+
+def _members_with_classes(join: _Join, forest: DataFrame) -> DataFrame:
+    """Add to each row with a set the ``leader`` of its class, and its ``links`` that were found."""
+    sets = join.sets.join(_linked_nodes(forest), "node", "left").selectExpr(
         "set_id", "first", "ifnull(root, node) AS root", "ifnull(links, 0) + copies - 1 AS links"
     )
     leaders = sets.groupBy("root").agg(F.min("first").alias("leader"))
@@ -173,18 +214,23 @@ def similarity_classes(
     width: int = WIDTH,
     similarity: float = SIMILARITY,
     cluster_sets: int = CLUSTER_SETS,
+    count_links: bool = True,
 ) -> DataFrame:
     """Return, for every row, ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
 
     ``component_id`` is the smallest id that links lead to, the row's own included, and ``n_links``
-    the number of other rows that are similar to it. ``cluster_sets`` only divides the work.
+    the number of other rows that are similar to it; without ``count_links`` that column is left
+    out. ``cluster_sets`` only divides the work.
     """
-    return _members_with_classes(_prepare(docs, width, similarity, cluster_sets)).selectExpr(
+    join = _prepare(docs, width, similarity, cluster_sets)
+    forest = _forest(join, _tiles(join, _contenders(join))) if count_links else _spanning(join)
+    classes = _members_with_classes(join, forest).selectExpr(
         "key.doc_id",
         "size AS n_shingles",
         "ifnull(leader, key).doc_id AS component_id",
         "ifnull(links, 0) AS n_links",
     )
+    return classes if count_links else classes.drop("n_links")
 
 
 def similar_pairs(
@@ -201,7 +247,7 @@ def similar_pairs(
     """
     join = _prepare(docs, width, similarity, cluster_sets)
     threshold = join.threshold
-    links = join.tiles.applyInArrow(
+    links = _tiles(join, _contenders(join)).applyInArrow(
         lambda tile: _tile_pairs(tile, threshold), "node BIGINT, other BIGINT, overlap BIGINT"
     )
     named = join.sets.selectExpr("node", "first.doc_id AS a", "size AS size_a")
@@ -225,7 +271,8 @@ def drop_near_duplicates(
     Rows without words are linked with nothing, so all of them stay.
     """
     key, leads = working_name("key"), working_name("leads")
-    members = _members_with_classes(_prepare(docs, width, similarity, CLUSTER_SETS))
+    join = _prepare(docs, width, similarity, CLUSTER_SETS)
+    members = _members_with_classes(join, _spanning(join))
     linked = members.where("links > 0").selectExpr(f"key AS {key}", f"key = leader AS {leads}")
     verdicts = write_down(linked.distinct())
     keyed = docs.withColumn(key, F.expr(_ROW_KEY))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlayers.llm.tables import text_or_empty
-from streamlayers.storage import Folder, scratch_folder
+from streamlayers.storage import Folder, working_folder
 
 SLICE_BYTES = 4 << 20
 
@@ -33,7 +33,7 @@ def ship_library(spark: SparkSession) -> None:
         with ZipFile(content, "w", ZIP_DEFLATED, strict_timestamps=False) as archive:
             for module in _PACKAGE.rglob("*.py"):
                 archive.write(module, module.relative_to(_PACKAGE.parent))
-        folder = Folder(spark, scratch_folder(spark, "library"))
+        folder = Folder(spark, working_folder(spark, "library"))
         folder.write_bytes(_ARCHIVE, content.getvalue())
         spark.sparkContext.addPyFile(f"{folder.path}/{_ARCHIVE}")
 

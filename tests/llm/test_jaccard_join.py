@@ -8,9 +8,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from streamlayers.llm import jaccard_join
 from streamlayers.llm.jaccard_join import drop_near_duplicates, similar_pairs, similarity_classes
 from streamlayers.llm.set_matching import PrefixIndex, Threshold
-from tests.llm.corpus import ODD_TEXTS, documents, frame, prose
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, frame, prose
 
 
 def shingles(text: str | None, width: int) -> set[tuple]:
@@ -74,6 +75,29 @@ def test_classes_equal_brute_force(spark, width, similarity, cluster_sets):
     assert sorted(map(tuple, found.collect())) == expected
 
 
+@pytest.mark.parametrize("width, similarity, cluster_sets", [(3, 0.9, 3), (5, 0.8, 6)])
+def test_classes_are_the_same_without_counting_links(spark, width, similarity, cluster_sets):
+    texts = families()
+    links = links_by_brute_force([shingles(text, width) for text in texts], similarity)
+    found = similarity_classes(documents(spark, texts), width, similarity, cluster_sets, False)
+    assert by_id(found, "component_id") == components(len(texts), links)
+
+
+def test_a_huge_family_is_connected_without_comparing_all_its_pairs(spark, monkeypatch):
+    text, forest, found = prose(random.Random(5), 80), jaccard_join._forest, []
+
+    def counting_forest(*arguments):
+        rows = forest(*arguments)
+        found.extend(row.links for row in rows.collect())
+        return rows
+
+    monkeypatch.setattr(jaccard_join, "_forest", counting_forest)
+    docs = documents(spark, [f"{text} {number}" for number in range(2000)])
+    classes = similarity_classes(docs, cluster_sets=20, count_links=False)
+    assert set(by_id(classes, "component_id")) == {0}
+    assert sum(found) < 2000 * 100
+
+
 def test_each_link_between_different_sets_comes_once(spark):
     texts = families()
     sets = [shingles(text, 5) for text in texts]
