@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlayers.functions.names import sql_string, storage_name
-from streamlayers.sinks.dimension_table import BOOKKEEPING, DimensionTable, bucket_of
+from streamlayers.sinks.dimension_table import BOOKKEEPING, DimensionTable, Snapshot, bucket_of
 from streamlayers.sinks.sink_tables import SinkTable
 from streamlayers.storage import Folder, run_together
 
@@ -40,6 +40,7 @@ class DimensionStore:
         self._spark = spark
         self._folder = Folder(spark, path)
         self._tables: dict[str, DimensionTable] = {}
+        self._exposed: dict[str, Snapshot] = {}
         # A schema belongs to one folder, so the default name follows from the folder.
         self._id = f"dim_{sha256(self._folder.path.encode()).hexdigest()[:12]}"
         self.schema = storage_name((schema or self._id).lower())
@@ -110,9 +111,8 @@ class DimensionStore:
                 self._require_own(definition)
             self._tables[definition.name] = self._attach(definition)
         table = self._tables[definition.name]
-        if not set(definition.columns) <= set(table.definition.columns):
-            table.widen(definition.columns)
-            self._expose(table)
+        table.widen(definition.columns)
+        self._expose(table)
 
     def _require_own(self, table: SinkTable) -> None:
         """Refuse a table of another folder, whose readers would never see this store's changes."""
@@ -121,7 +121,10 @@ class DimensionStore:
             raise ValueError(f"{self._view(table)} is kept in another folder; use another schema")
 
     def _expose(self, table: DimensionTable) -> None:
+        """Point the table's view at its current files."""
         definition = table.definition
+        if self._exposed.get(definition.name) is table.snapshot:
+            return
         columns = [f"`{storage_name(column)}`" for column in definition.columns]
         if pattern := table.pattern():
             files = pattern.replace("`", "``")
@@ -137,3 +140,4 @@ class DimensionStore:
                 table_options = {sql_string(definition.options)})
             AS {rows}"""
         )
+        self._exposed[definition.name] = table.snapshot

@@ -3,6 +3,7 @@
 import json
 import uuid
 from collections.abc import Mapping, Sequence
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -100,15 +101,16 @@ class KeyedTable:
         is_whole = len(folded) == len(parts)
         self._write(merged.where("NOT _retracted") if is_whole else merged, first, batch_id)
 
+    @cached_property
+    def _parts(self) -> list[_Part]:
+        """The complete folders. They are listed once, since a table has only one writer."""
+        names = (marker.split("/")[0] for marker in self._folder.find(f"batches_*/{_COMPLETE}"))
+        return [_Part(*map(int, name.split("_")[1:3]), name) for name in names]
+
     def _live_parts(self, before: int | None = None) -> list[_Part]:
         """The complete folders, oldest first, whose batches no later folder covers."""
-        complete = []
-        for marker in self._folder.find(f"batches_*/{_COMPLETE}"):
-            name = marker.split("/")[0]
-            _, first, last, _ = name.split("_")
-            complete.append(_Part(int(first), int(last), name))
         live = []
-        for part in sorted(complete, key=lambda part: -part.last):
+        for part in sorted(self._parts, key=lambda part: -part.last):
             if before is None or part.last < before:
                 live.append(part)
                 before = part.first
@@ -116,11 +118,13 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, first: int, batch_id: int) -> None:
         # A replay of this batch still needs the parts that were live before it.
-        needed = {part.name for part in self._live_parts()}
+        live = self._live_parts()
+        needed = {part.name for part in live}
         name = f"batches_{first}_{batch_id}_{uuid.uuid4().hex}"
         writer = self._numbered(rows, batch_id).write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self._folder.path}/{name}")
+        self._parts = [*live, _Part(first, batch_id, name)]
         for superseded in self._own_parts - needed:
             self._folder.remove(superseded)
         self._own_parts = (self._own_parts & needed) | {name}

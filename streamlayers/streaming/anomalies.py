@@ -20,7 +20,7 @@ WHOLE_TOPIC = "*"
 WARM_UP_DAYS = 3
 # On a large feed even a slight change is unusual. It is no alert unless it is also this large.
 MIN_RELATIVE_CHANGE = 0.3
-# Messages tell the time only where so many fall within a day, so a few misdated ones cannot.
+# An hour has begun once so many messages fall within a day from it on, which misdated ones do not.
 CLOCK_WITNESSES = 20
 
 
@@ -54,8 +54,8 @@ def _hourly_counts(job: StreamJob, log_topic: str, change_topic: str) -> DataFra
 def _current_hour(counts: DataFrame) -> int | None:
     """The last hour that enough messages witness, or that has already been found silent."""
     totals = counts.where(F.col("route") == WHOLE_TOPIC)
-    past_day = Window.partitionBy("topic").orderBy("hour").rangeBetween(-23, 0)
-    credible = totals.withColumn("witnesses", F.sum("n_rows").over(past_day)).where(
+    next_day = Window.partitionBy("topic").orderBy("hour").rangeBetween(0, 23)
+    credible = totals.withColumn("witnesses", F.sum("n_rows").over(next_day)).where(
         (F.col("witnesses") >= CLOCK_WITNESSES) | (F.col("n_rows") == 0)
     )
     return credible.agg(F.max("hour")).first()[0]

@@ -1,6 +1,7 @@
 """Adding stored dimension attributes to the rows of a micro-batch."""
 
 from contextlib import suppress
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,33 +27,39 @@ ATTRIBUTES = {
 class _Attribute:
     """One column of a stored dimension.
 
-    A dimension can be far larger than a batch. Such a one is divided into buckets by key on the
-    job's first start, and a batch reads only the buckets of its own keys.
+    A dimension can be far larger than a batch. Such a one is divided into buckets by key once, and
+    a batch reads only the buckets of its own keys.
     """
 
     def __init__(self, job: StreamJob, name: str):
-        self.key, table, column = ATTRIBUTES[name]
-        self._buckets = Folder(job.spark, job.source).size(f"{table}.parquet") // BUCKET_BYTES + 1
-        stored = read_table(job.spark, job.source, table).select("id", column).toDF(self.key, name)
-        self._rows = stored.withColumn("bucket", bucket_of(self.key, self._buckets))
-        if self._buckets > 1:
-            self._rows = self._divided(f"{job.checkpoint}/attributes", f"{name}-{self._buckets}")
-
-    def _divided(self, folder: str, name: str) -> DataFrame:
+        self._job, self._name = job, name
+        self.key, self._table, self._column = ATTRIBUTES[name]
+        size = Folder(job.spark, job.source).size(f"{self._table}.parquet")
+        self._buckets = size // BUCKET_BYTES + 1
+
+    def _stored(self) -> DataFrame:
+        table = read_table(self._job.spark, self._job.source, self._table)
+        return table.select("id", self._column).toDF(self.key, self._name)
+
+    @cached_property
+    def _divided(self) -> DataFrame:
+        folder, name = f"{self._job.checkpoint}/attributes", f"{self._name}-{self._buckets}"
         with suppress(FileNotFoundError):
-            return read_published(self._rows.sparkSession, f"{folder}/{name}")
-        return publish(self._rows, folder, name, ["bucket"])
+            return read_published(self._job.spark, f"{folder}/{name}")
+        rows = self._stored().withColumn("bucket", bucket_of(self.key, self._buckets))
+        return publish(rows, folder, name, ["bucket"])
 
     def of(self, rows: DataFrame) -> DataFrame:
-        keys, wanted = rows.select(self.key).distinct(), self._rows
-        if self._buckets > 1:
-            touched = keys.agg(F.collect_set(bucket_of(self.key, self._buckets))).first()[0]
-            wanted = wanted.where(F.col("bucket").isin(touched))
-        return wanted.drop("bucket").join(keys, self.key, "left_semi")
+        keys = rows.select(self.key).distinct()
+        if self._buckets == 1:
+            return self._stored().join(keys, self.key, "left_semi")
+        touched = keys.agg(F.collect_set(bucket_of(self.key, self._buckets))).first()[0]
+        nearby = self._divided.where(F.col("bucket").isin(touched)).drop("bucket")
+        return nearby.join(keys, self.key, "left_semi")
 
 
 class Attributes:
-    """The named attributes, as they are stored when the job starts."""
+    """Some of ``ATTRIBUTES``, for the batches of one job."""
 
     def __init__(self, job: StreamJob, *names: str):
         self._attributes = [_Attribute(job, name) for name in names]

@@ -72,8 +72,8 @@ class Relay:
         parcel, draft = f"{batch_id}_{label}", f"_draft-{uuid.uuid4().hex}"
         if self._folder.find(f"inbox/{batch_id}_*") or self._folder.holds(self._place(parcel)):
             return
-        stamped = rows.withColumn("sent_in", F.lit(batch_id)).to(self._schema)
-        stamped.write.parquet(f"{self._folder.path}/{draft}")
+        stamped = rows.withColumn("sent_in", F.lit(batch_id)).select(*self._schema.names)
+        stamped.to(self._schema).write.parquet(f"{self._folder.path}/{draft}")
         self._folder.rename(draft, f"inbox/{parcel}")
 
     def stream(self) -> DataFrame:

@@ -77,7 +77,10 @@ class DetailTopics:
             partial(self._quarantine.append, set_aside.hint("rebalance"), batch_id),
         ]
         run_together(self._job.spark, writes)
-        written = self._topics.read(batch_id)
+        if self._job.settings.brokers or self._job.settings.echo:
+            self._pass_on(self._topics.read(batch_id), batch_id)
+
+    def _pass_on(self, written: DataFrame, batch_id: int) -> None:
         message_id = F.concat_ws("/", "seq", "pos")
         self._job.forward(written.withColumn("message_id", message_id), batch_id)
         if self._job.settings.echo:

@@ -19,12 +19,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from streamlayers.functions.days import DAY_US, MINUTE_US
+from streamlayers.storage import Folder
 from streamlayers.streaming.handover import Relay
 from streamlayers.streaming.runner import StreamJob
 from streamlayers.streaming.state import add_keyed_stage
 
 Remember = Callable[[DataFrame], None]
 
+_GENERATION_US = "generation_us"
+
 
 def batch_time() -> Column:
     """When a micro-batch first ran. Spark saves it in the checkpoint, so a replay gets the same."""
@@ -58,8 +61,14 @@ class KeyMemory:
     def __init__(self, job: StreamJob, name: str, columns: str, horizon_us: int):
         self._job, self._name, self._horizon_us = job, name, horizon_us
         self._key, *self._values = StructType.fromDDL(f"{columns}, arrival_us BIGINT").names
-        entry = f"{columns}, arrival_us BIGINT, reach_us BIGINT"
-        self._relay = Relay(job.spark, f"{job.checkpoint}/memory/{name}", entry, _shelf_of)
+        folder = Folder(job.spark, f"{job.checkpoint}/memory/{name}")
+        entry = f"{columns}, arrival_us BIGINT, reach_us BIGINT, generation BIGINT"
+        self._relay = Relay(job.spark, folder.path, entry, _shelf_of)
+        # Generations keep the length of the first start, or their numbers would lose their order.
+        if not folder.holds(_GENERATION_US):
+            length_us = horizon_us + job.settings.state_margin_minutes * MINUTE_US
+            folder.write_text(_GENERATION_US, str(max(length_us, MINUTE_US)))
+        self._generation_us = int(folder.read_text(_GENERATION_US))
 
     def add_stage(
         self, records: DataFrame, write: Callable[[DataFrame, DataFrame, Remember, int], None]
@@ -68,8 +77,7 @@ class KeyMemory:
 
         ``write`` must call that function with the rows and those entries in one table.
         """
-        length_us = self._horizon_us + self._job.settings.state_margin_minutes * MINUTE_US
-        now = F.floor(F.unix_micros(batch_time()) / max(length_us, 1))
+        now = F.floor(F.unix_micros(batch_time()) / self._generation_us)
         records = records.withColumn("generation", now)
 
         def write_batch(rows: DataFrame, state: DataFrame, batch_id: int) -> None:
@@ -110,7 +118,7 @@ class KeyMemory:
             progress = F.struct(now.alias("generation"), F.lit(None).alias(self._key))
             return F.inline(F.array(*keyed, progress))
 
-        own = F.regexp_extract("_metadata.file_path", r"/\d+_(\d+)_[^/]+/[^/]+$", 1).cast("long")
+        own = F.col("generation")
         entries = self._relay.stream().select(
             slots(own, own + 1), *self._values, "reach_us", "sent_in"
         )
@@ -132,4 +140,5 @@ class KeyMemory:
         reach = F.max(F.greatest("arrival_us", "reach_us")).alias("reach_us")
         last = (F.max_by(name, "seq").alias(name) for name in self._values)
         label = f"{generation}_{sightings.agg(reach).first().reach_us}"
-        self._relay.send(sightings.groupBy(self._key).agg(*last, reach), batch_id, label)
+        entries = sightings.groupBy(self._key).agg(*last, reach)
+        self._relay.send(entries.withColumn("generation", F.lit(generation)), batch_id, label)

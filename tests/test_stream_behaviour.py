@@ -197,9 +197,9 @@ def test_an_outage_a_flood_and_a_wave_of_dirt_raise_alerts_and_the_daily_peak_do
         for n in range(incidents.get((day, hour), (80 if 10 <= hour < 16 else 10) + day % 3))
     ]
     log = [message(seq, value, days=d, hours=h) for seq, (value, d, h) in enumerate(values)]
-    misdated = message(-1, record("a"), days=400)
+    misdated = [message(-2, record("a"), days=400), message(-1, record("a"), days=6, hours=15)]
 
-    hours = run(feed_volume_anomaly_stream, LOG_TOPIC, [misdated, *log[:3000]], log[3000:])
+    hours = run(feed_volume_anomaly_stream, LOG_TOPIC, misdated + log[:3000], log[3000:])
 
     alerts = hours.where("route = '*' AND alert IS NOT NULL")
     assert tuples(alerts.selectExpr("alert", "unix_seconds(hour_start) DIV 3600 % 24")) == [

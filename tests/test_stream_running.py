@@ -23,6 +23,7 @@ from streamlayers.streaming.change_routing import (
 )
 from streamlayers.streaming.log_split import log_split_stream, raw_log_landing_stream
 from streamlayers.streaming.parsed_layer import log_parse_stream
+from streamlayers.streaming.resends import log_resend_dedup_stream
 from streamlayers.streaming.runner import StreamJob
 from streamlayers.streaming.settings import BACKLOG, StreamSettings
 from tests.warehouse import START, add_file, change, message, record, tuples, write_tables
@@ -297,6 +298,20 @@ def test_a_running_job_picks_up_an_edit_and_creates_its_table(spark, source, set
     assert tuples(spark.table("edited_live.dim_order")) == [("6",)]
 
 
+def test_a_running_job_takes_its_own_entries_into_state(spark, source, settings, tmp_path):
+    def resend(wait_for_batch) -> None:
+        # Each delivery takes one batch, and its entries another.
+        for delivery, minutes in enumerate([60, 400 * 1440, 30]):
+            wait_for_batch(2 * delivery + 1)
+            add_file(source, LOG_TOPIC, [message(10 + delivery, LOG[0][2], minutes=minutes)])
+        wait_for_batch(7)
+
+    result = run_live(spark, log_resend_dedup_stream, source, settings, resend)
+
+    assert tuples(result, "seq") == [(1,), (2,), (11,)]
+    assert len(list(tmp_path.glob("progress/memory/dedup/inbox/*"))) == 1
+
+
 def test_a_total_outage_raises_alerts_while_it_lasts(spark, settings, tmp_path):
     last_heard = datetime.now(timezone.utc) - timedelta(hours=3)
     hours = [last_heard - timedelta(hours=back) for back in reversed(range(100))]
