@@ -98,12 +98,24 @@ def _with_targets(cells: DataFrame, mix: Mix) -> DataFrame:
     return aimed.groupBy("cell", "tokens").agg(targets.alias("targets"))
 
 
-def _sweep(cells: DataFrame, mix: Mix) -> DataFrame:
+def _with_drawn(cells: DataFrame, mix: Mix, axis: int, few: bool) -> DataFrame:
+    """Add the tokens that the present rates have ``drawn`` from each cell's level on one axis.
+
+    Few cells are raked in one task, which spares every step its shuffle.
+    """
+    level, drawn = F.col("cell")[axis], F.sum(F.col("tokens") * mix.rate())
+    if few:
+        return cells.coalesce(1).withColumn("drawn", drawn.over(Window.partitionBy(level)))
+    cells = write_down(cells.drop("drawn").withColumn("level", F.struct(level)))
+    return lookup(cells, cells.groupBy("level").agg(drawn.alias("drawn")), "level")
+
+
+def _sweep(cells: DataFrame, mix: Mix, few: bool) -> DataFrame:
     """Scale the weights to each marginal once, noting the rates that they had ``before``."""
     cells = cells.withColumn("before", mix.rate())
     for axis in range(len(mix.marginals)):
-        drawn = F.sum(F.col("tokens") * mix.rate()).over(Window.partitionBy(F.col("cell")[axis]))
-        scaled = F.col("weight") * F.col("targets")[axis] / drawn
+        cells = _with_drawn(cells, mix, axis, few)
+        scaled = F.col("weight") * F.col("targets")[axis] / F.col("drawn")
         bounded = F.least(F.greatest(scaled, F.lit(1 / WEIGHT_RANGE)), F.lit(WEIGHT_RANGE))
         cells = cells.withColumn("weight", bounded)
     return cells
@@ -121,16 +133,12 @@ def mixing_rates(docs: DataFrame, mix: Mix, tokens: str = "n_tokens") -> DataFra
     cells = write_down(cells)
     few = cells.count() <= MAX_CELLS_IN_ONE_TASK
 
-    def gathered(cells: DataFrame) -> DataFrame:
-        """Few cells are raked in one task, which spares every step its shuffle."""
-        return cells.coalesce(1) if few else cells
-
-    cells = _with_targets(gathered(cells), mix).withColumn("weight", F.lit(float(mix.volume)))
+    cells = _with_targets(cells.coalesce(1) if few else cells, mix)
+    cells = cells.withColumn("weight", F.lit(float(mix.volume)))
     moved = F.sum(F.col("tokens") * F.abs(mix.rate() - F.col("before"))) / F.sum("tokens")
     for _ in range(0, mix.max_sweeps, SWEEPS_PER_JOB):
-        cells = gathered(cells)
         for _ in range(SWEEPS_PER_JOB):
-            cells = _sweep(cells, mix)
+            cells = _sweep(cells, mix, few)
         cells = write_down(cells)
         if (cells.agg(moved).first()[0] or 0) < mix.tolerance:
             break
