@@ -32,8 +32,9 @@ log = logging.getLogger(__name__)
 
 BatchWriter = Callable[[DataFrame, int], None]
 
-# Without a batch limit, a backlog in files is worked off in steps of this size.
+# Without a batch limit, a backlog is worked off in steps of so many file bytes or Kafka records.
 STEP_BYTES_PER_CORE = 64 << 20
+STEP_RECORDS_PER_CORE = 500_000
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 _CHECKPOINT_ID, _OWNER = "_checkpoint_id", "_owner"
@@ -50,6 +51,7 @@ class StreamJob:
         self.output = settings.output or scratch_folder(spark, name)
         self.checkpoint = settings.checkpoint or f"{self.output}/checkpoint"
         self.seq_type = "STRING" if settings.brokers else "BIGINT"
+        self._cores = spark.sparkContext.defaultParallelism
         # Each layer of stages reads what the layer before it wrote.
         self._layers: list[list[DataStreamWriter]] = [[]]
         self._claim_output()
@@ -71,7 +73,8 @@ class StreamJob:
         settings = self.settings
         if settings.brokers:
             start = settings.start_position or "latest"
-            options = kafka_options(settings.brokers, topic, self.name, start, settings.batch_limit)
+            limit = settings.batch_limit or STEP_RECORDS_PER_CORE * self._cores
+            options = kafka_options(settings.brokers, topic, self.name, start, limit)
             return kafka_stream(self.spark, options)
         messages = self.read_folder(topic)
         # Only a run that ends with the files at hand knows that its input stays small.
@@ -97,7 +100,7 @@ class StreamJob:
                     "work off this backlog without a batch limit"
                 )
             return {"maxFilesPerTrigger": limit}
-        step = STEP_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
+        step = STEP_BYTES_PER_CORE * self._cores
         is_large = Folder(self.spark, self.source).size(f"{topic}.parquet") > step
         return {"maxBytesPerTrigger": step} if is_large and not file_out_of_order(present) else {}
 

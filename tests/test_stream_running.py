@@ -213,6 +213,7 @@ def test_the_log_job_reads_from_and_publishes_to_kafka(spark, source, settings,
         "subscribe": LOG_TOPIC,
         "groupIdPrefix": "log_split",
         "startingOffsets": "latest",
+        "maxOffsetsPerTrigger": "1000000",
     }
     assert kafka["sent"] == tuples(result, "topic", "value")
     assert tuples(result, "topic", "is_new") == [
