@@ -24,8 +24,6 @@ from streamlayers.streaming.handover import Relay
 from streamlayers.streaming.runner import StreamJob
 from streamlayers.streaming.state import add_keyed_stage
 
-Remember = Callable[[DataFrame], None]
-
 _GENERATION_US = "generation_us"
 
 
@@ -34,6 +32,26 @@ def batch_time() -> Column:
     return F.current_timestamp()
 
 
+class RecalledBatch(NamedTuple):
+    """A micro-batch with what is known of its keys.
+
+    ``sightings`` are its ``rows`` and, with a null ``seq``, the entries of their keys. They must be
+    passed to ``remember``, which keeps the last of each key. The batch ``is_brief`` if no two of
+    its own rows arrived more than the horizon apart, as is usual in a live feed.
+    """
+
+    id: int
+    rows: DataFrame
+    sightings: DataFrame
+    is_brief: bool
+    remember: Callable[[DataFrame], None]
+
+
+def gap_to_entry() -> Column:
+    """An aggregate of a key's sightings: how long after its entry its first new row arrived."""
+    return F.min_by("arrival_us", "seq") - F.max(F.when(F.isnull("seq"), F.col("arrival_us")))
+
+
 class _Label(NamedTuple):
     """What the name of a parcel tells about its entries."""
 
@@ -70,20 +88,16 @@ class KeyMemory:
             folder.write_text(_GENERATION_US, str(max(length_us, MINUTE_US)))
         self._generation_us = int(folder.read_text(_GENERATION_US))
 
-    def add_stage(
-        self, records: DataFrame, write: Callable[[DataFrame, DataFrame, Remember, int], None]
-    ) -> None:
-        """Hand ``write`` each micro-batch, the entries of its keys, a function and the batch id.
-
-        ``write`` must call that function with the rows and those entries in one table.
-        """
+    def add_stage(self, records: DataFrame, write: Callable[[RecalledBatch], None]) -> None:
+        """Hand each micro-batch of ``records`` that has rows to ``write``."""
         now = F.floor(F.unix_micros(batch_time()) / self._generation_us)
         records = records.withColumn("generation", now)
 
         def write_batch(rows: DataFrame, state: DataFrame, batch_id: int) -> None:
             progress = state.where(F.isnull(self._key)).first()
             absorbed = self._relay.acknowledge(progress and progress.sent_in, batch_id)
-            generation, earliest_us = rows.agg(F.max("generation"), F.min("arrival_us")).first()
+            extent = rows.agg(F.max("generation"), F.min("arrival_us"), F.max("arrival_us"))
+            generation, earliest_us, latest_us = extent.first()
             if generation is None:
                 return
 
@@ -102,7 +116,10 @@ class KeyMemory:
                 if (label := _Label.of(parcel)).reach_us >= since_us
                 if label.batch_id < batch_id and not in_state(label)
             ]
-            write(rows, self._recall(rows, state, stored, since_us), remember, batch_id)
+            entries = self._recall(rows, state, stored, since_us)
+            sightings = rows.unionByName(entries, allowMissingColumns=True)
+            is_brief = latest_us - earliest_us <= self._horizon_us
+            write(RecalledBatch(batch_id, rows, sightings, is_brief, remember))
 
         add_keyed_stage(self._job, self._name, records, self._state(records, now), write_batch)
 
@@ -131,8 +148,9 @@ class KeyMemory:
     def _recall(
         self, rows: DataFrame, state: DataFrame, parcels: list[str], since_us: int
     ) -> DataFrame:
-        entries = state.unionByName(self._relay.read(parcels)) if parcels else state
-        entries = entries.where(F.col("reach_us") >= since_us)
+        if parcels:
+            state = state.unionByName(self._relay.read(parcels).drop("generation"))
+        entries = state.where(F.col("reach_us") >= since_us)
         wanted = entries.join(rows.select(self._key).distinct(), self._key, "left_semi")
         return wanted.groupBy(self._key).agg(*self._latest()).drop("sent_in")
 

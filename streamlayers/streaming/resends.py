@@ -13,7 +13,7 @@ from streamlayers.operators.skew import value_digest
 from streamlayers.sinks.append_log import AppendLog
 from streamlayers.sources.tables import CHANGE_TOPIC, LOG_TOPIC
 from streamlayers.storage import cached, run_together
-from streamlayers.streaming.memory import KeyMemory, Remember
+from streamlayers.streaming.memory import KeyMemory, RecalledBatch, gap_to_entry
 from streamlayers.streaming.runner import StreamJob
 from streamlayers.streaming.settings import BACKLOG, StreamSettings
 from streamlayers.streaming.state import add_keyed_stage, first_arrivals, read_once
@@ -25,6 +25,18 @@ def _append_all_but(output: AppendLog, rows: DataFrame, resent: DataFrame, batch
         output.append(rows.join(dropped, "seq", "left_anti"), batch_id)
 
 
+def _resent(sightings: DataFrame, horizon_us: int, is_brief: bool) -> DataFrame:
+    """The rows that follow a copy within the horizon. In a brief batch only a first can escape."""
+    if is_brief:
+        by_text = sightings.groupBy("digest")
+        texts = by_text.agg(F.min("seq").alias("seq"), gap_to_entry().alias("gap"))
+        passing = texts.where(F.isnull("gap") | (F.col("gap") > horizon_us))
+        return sightings.where("seq IS NOT NULL").join(passing, "seq", "left_anti")
+    arrival = F.col("arrival_us")
+    gaps = along(sightings, ["digest"], ["seq"], previous_us=Previous(arrival))
+    return gaps.where(arrival - F.col("previous_us") <= horizon_us)
+
+
 def log_resend_dedup_stream(
     spark: SparkSession, source: str, settings: StreamSettings = BACKLOG, horizon_minutes: int = 60
 ) -> DataFrame:
@@ -36,17 +48,15 @@ def log_resend_dedup_stream(
     """
     job = StreamJob(spark, source, settings, "log_resend_dedup")
     output = job.append_log("records", f"seq {job.seq_type}, mid STRING, ts BIGINT, value STRING")
-    arrival, horizon_us = F.col("arrival_us"), horizon_minutes * MINUTE_US
+    horizon_us = horizon_minutes * MINUTE_US
 
-    def write(rows: DataFrame, remembered: DataFrame, remember: Remember, batch_id: int) -> None:
+    def write(batch: RecalledBatch) -> None:
         def pass_on(sightings: DataFrame) -> None:
-            gaps = along(sightings, ["digest"], ["seq"], previous_us=Previous(arrival))
-            resent = gaps.where(arrival - F.col("previous_us") <= horizon_us)
-            _append_all_but(output, rows, resent, batch_id)
+            resent = _resent(sightings, horizon_us, batch.is_brief)
+            _append_all_but(output, batch.rows, resent, batch.id)
 
-        both = rows.select("digest", "seq", "arrival_us").unionByName(remembered, True)
-        with cached(both) as sightings:
-            run_together(spark, [partial(step, sightings) for step in (pass_on, remember)])
+        with cached(batch.sightings.drop("mid", "ts", "value")) as sightings:
+            run_together(spark, [partial(step, sightings) for step in (pass_on, batch.remember)])
 
     records = valid(parse_records(job.read(LOG_TOPIC))).select(
         "seq", "mid", "ts", "value", arrival_us(), value_digest().alias("digest")

@@ -12,7 +12,7 @@ from streamlayers.operators.skew import lookup
 from streamlayers.operators.visitors import claim, if_claim, repair_as_of, repaired_flag
 from streamlayers.sources.tables import LOG_TOPIC
 from streamlayers.storage import cached, run_together
-from streamlayers.streaming.memory import KeyMemory, Remember
+from streamlayers.streaming.memory import KeyMemory, RecalledBatch, gap_to_entry
 from streamlayers.streaming.runner import StreamJob
 from streamlayers.streaming.settings import BACKLOG, StreamSettings
 from streamlayers.streaming.state import add_keyed_stage, arrived_first, read_once
@@ -31,6 +31,14 @@ def _with_first_claim_of_spell(rows: DataFrame, idle_us: int) -> DataFrame:
     return carried.select(*rows.columns, first.alias("first"))
 
 
+def _with_first_claim_of_batch(rows: DataFrame, idle_us: int) -> DataFrame:
+    """The same without sorting, for a batch too brief to hold a long silence of its own."""
+    remembered = F.min(F.when(F.isnull("seq"), claim()))
+    newly_made = F.min(F.when(F.isnotnull("seq"), claim()))
+    first = F.coalesce(F.when(gap_to_entry() <= idle_us, remembered), newly_made)
+    return lookup(rows, rows.groupBy("mid").agg(first.alias("first")), "mid")
+
+
 def visitor_flag_expiring_stream(
     spark: SparkSession,
     source: str,
@@ -50,14 +58,16 @@ def visitor_flag_expiring_stream(
     )
     idle_us = idle_hours * HOUR_US
 
-    def write(rows: DataFrame, remembered: DataFrame, remember: Remember, batch_id: int) -> None:
-        # What is remembered of a device acts as one more row, ahead of its new ones.
-        earlier = remembered.withColumn("claimed", F.when(F.isnotnull("day"), "1"))
-        both = rows.unionByName(earlier, allowMissingColumns=True)
-        with cached(_with_first_claim_of_spell(both, idle_us)) as spells:
+    def write(batch: RecalledBatch) -> None:
+        # A remembered first-visit day acts as one more claim, ahead of the device's new rows.
+        is_remembered = F.isnull("seq") & F.isnotnull("day")
+        claimed = F.when(is_remembered, "1").otherwise(F.col("claimed"))
+        rows = batch.sightings.withColumn("claimed", claimed)
+        add_first = _with_first_claim_of_batch if batch.is_brief else _with_first_claim_of_spell
+        with cached(add_first(rows, idle_us)) as spells:
             writes = [
-                partial(output.append, repair_as_of(spells.where("seq IS NOT NULL")), batch_id),
-                partial(remember, spells.withColumn("day", F.col("first.day"))),
+                partial(output.append, repair_as_of(spells.where("seq IS NOT NULL")), batch.id),
+                partial(batch.remember, spells.withColumn("day", F.col("first.day"))),
             ]
             run_together(spark, writes)
 

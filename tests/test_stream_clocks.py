@@ -1,5 +1,6 @@
 """No clock changes a result: neither arrival times that jump, nor the time at which batches run."""
 
+import random
 from dataclasses import replace
 
 import pytest
@@ -13,7 +14,15 @@ from streamlayers.streaming.resends import log_resend_dedup_stream
 from streamlayers.streaming.settings import BACKLOG
 from streamlayers.streaming.traffic import bounce_detect_stream, visitor_stats_window_stream
 from streamlayers.streaming.visitors import visitor_flag_expiring_stream
-from tests.warehouse import add_file, change, message, record, tuples, write_tables
+from tests.warehouse import (
+    add_file,
+    assert_meets_spec,
+    change,
+    message,
+    record,
+    tuples,
+    write_tables,
+)
 
 ENTRY, ONWARD = {"page_id": "home"}, {"page_id": "cart", "last_page_id": "home"}
 
@@ -58,6 +67,21 @@ def test_a_row_from_days_ahead_in_a_batch_of_its_own(spark, tmp_path, side_by_si
     side_by_side(lambda job: check_pair(spark, tmp_path, job, batch_limit=1))
 
 
+@pytest.mark.parametrize("job", [log_resend_dedup_stream, visitor_flag_expiring_stream])
+def test_brief_batches_that_jump_ahead_and_back(spark, tmp_path, side_by_side, job):
+    def check(job) -> None:
+        chance, source = random.Random(1), write_tables(tmp_path / job.__name__)
+        for batch, hours in enumerate([0, 1, 73, 0, 146, 73]):
+            values = [record(*map(chance.choice, ("abcdefgh", "01", [0, 1]))) for _ in range(20)]
+            rows = enumerate(values, 20 * batch)
+            late = [message(*row, hours=hours, minutes=chance.choice([0, 60])) for row in rows]
+            add_file(source, LOG_TOPIC, late)
+
+        assert_meets_spec(job, job(spark, source, replace(BACKLOG, batch_limit=1)), source)
+
+    side_by_side(check)
+
+
 def test_state_is_released_and_the_archive_read_only_for_rows_from_behind(
     spark, tmp_path, monkeypatch
 ):
