@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from streamlayers.llm import jaccard_join
 from streamlayers.llm.jaccard_join import drop_near_duplicates, similar_pairs, similarity_classes
 from streamlayers.llm.set_matching import PrefixIndex, Threshold
+from streamlayers.operators import skew
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, frame, prose
 
 
@@ -118,7 +119,9 @@ def test_a_pair_exactly_at_the_threshold_is_linked(spark):
     assert [row.component_id for row in sorted(classes.collect())] == [0, 0, 2, 3]
 
 
-def test_one_row_of_each_class_stays(spark):
+@pytest.mark.parametrize("broadcast_rows", [0, 100])
+def test_one_row_of_each_class_stays(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", broadcast_rows)
     chance = random.Random(4)
     one, two, three = (prose(chance, 100) for _ in range(3))
     rows = [(7, one), (3, f"{one} more"), (3, f"{one} more"), (None, one), (3, two), (None, three)]
