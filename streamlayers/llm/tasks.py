@@ -38,20 +38,25 @@ def ship_library(spark: SparkSession) -> None:
         spark.sparkContext.addPyFile(f"{folder.path}/{_ARCHIVE}")
 
 
-def text_slices(texts: pa.Array) -> Iterator[slice]:
-    """Cut rows into runs of about ``SLICE_BYTES`` of text. A text is never divided."""
+def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
+    """Cut rows into runs of about ``slice_bytes`` of text. A text is never divided."""
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64)
-    run = (np.cumsum(sizes) - sizes) // SLICE_BYTES
+    run = (np.cumsum(sizes) - sizes) // slice_bytes
     starts = np.flatnonzero(np.diff(run, prepend=-1)).tolist()
     return map(slice, starts, [*starts[1:], len(texts)])
 
 
-def from_text(docs: DataFrame, compute: Callable[[pa.Array], pa.Array], returns: str) -> Column:
+def from_text(
+    docs: DataFrame,
+    compute: Callable[[pa.Array], pa.Array],
+    returns: str,
+    slice_bytes: int = SLICE_BYTES,
+) -> Column:
     """A column that ``compute`` derives from slices of ``text``, in which null reads as empty."""
     ship_library(docs.sparkSession)
 
     def in_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[rows]) for rows in text_slices(texts)])
+        return pa.concat_arrays([compute(texts[rows]) for rows in text_slices(texts, slice_bytes)])
 
     return F.arrow_udf(in_slices, returns)(text_or_empty())
 

@@ -14,7 +14,7 @@ import math
 import re
 from array import array
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
 
 import ahocorasick
@@ -24,15 +24,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
-from streamlayers.llm.tasks import from_text
-from streamlayers.llm.words import offsets_of
+from streamlayers.llm.tasks import from_text, text_slices
+from streamlayers.llm.words import WordMemo, offsets_of
 
 SPACE_MARK = "▁"
 UNKNOWN_PENALTY = 10.0
 RESCALE_AT = 100_000.0
 # One step of many texts side by side takes about as long as so many steps of a single text.
-STEP_COST = 12
-FRAME_STEPS = 64
+STEP_COST = 20
+SIDE_BY_SIDE_BYTES = 24 << 20
+FRAME_STEPS = 32
 
 # The first code points that take two, three and four bytes in UTF-8.
 _UTF8_STEPS = (0x80, 0x800, 0x10000)
@@ -72,16 +73,18 @@ class UnigramCounter:
             self._unknown_bytes.append(0 if piece[0] in scores else len(piece[0].encode()))
         self._automaton.make_automaton()
 
-        self._lengths = np.array([steps[-1][0] for steps in self._steps])
-        self._scores = np.full((len(self._steps), self._lengths.max()), -np.inf, np.float32)
+        self._lengths = np.array([steps[-1][0] for steps in self._steps], np.int32)
+        self._scores = np.full((self._lengths.max(), len(self._steps)), -np.inf, np.float32)
         for row, steps in enumerate(self._steps):
             for length, score in steps:
-                self._scores[row, length - 1] = score
+                self._scores[length - 1, row] = score
+        self._row_type = np.min_scalar_type(len(self._steps))
+        self._words = WordMemo(self._rows_of_words)
 
     def count(self, texts: pa.Array) -> pa.Array:
-        normalized = [self._processor.normalize(text) for text in texts.to_pylist()]
-        lengths = np.array([len(text) for text in normalized])
-        rows, starts = self._rows_of(normalized), offsets_of(lengths)
+        searched = (self._rows_of(texts[part]) for part in text_slices(texts))
+        rows, lengths = map(np.concatenate, zip(*searched))
+        starts = offsets_of(lengths)
 
         # The few longest texts go one by one, if that is cheaper than waiting for them.
         order = np.argsort(-lengths)
@@ -99,25 +102,34 @@ class UnigramCounter:
         matches = np.fromiter(chain.from_iterable(self._automaton.iter(text)), np.int32)
         lasts, found = matches.reshape(-1, 2).T
         np.maximum.at(rows, lasts + 1 - self._lengths[found], found)
-        return rows
+        return rows.astype(self._row_type)
+
+    def _rows_of_words(self, words: pa.Array) -> pa.Array:
+        packed = self._longest_matches(" ".join(words.to_numpy(zero_copy_only=False))).tobytes()
+        size = self._row_type.itemsize
+        bounds = pairwise((offsets_of(pc.utf8_length(words).to_numpy() + 1) * size).tolist())
+        return pa.array([packed[start : end - size] for start, end in bounds], pa.binary())
+
+    def _rows_of(self, texts: pa.Array) -> tuple[np.ndarray, list[int]]:
+        """The row of every character of the normalised texts, and their lengths.
 
-    def _rows_of(self, texts: list[str]) -> np.ndarray:
-        """The row of every character. If no piece spans words, each word is searched only once."""
+        If no piece spans words, a word is searched only once.
+        """
+        normalized = [self._processor.normalize(text) for text in texts.to_pylist()]
+        lengths, mark = list(map(len, normalized)), SPACE_MARK
         if not self._by_word:
-            return np.concatenate([self._longest_matches(text) for text in texts])
-        mark = SPACE_MARK
-        spaced = [text.replace(mark, f" {mark}").replace(f"{mark} ", mark) for text in texts]
+            return np.concatenate(list(map(self._longest_matches, normalized))), lengths
+        spaced = [text.replace(mark, f" {mark}").replace(f"{mark} ", mark) for text in normalized]
         words = pc.split_pattern(pa.array(spaced), " ").flatten().dictionary_encode()
-        offsets = offsets_of(pc.utf8_length(words.dictionary).to_numpy())
-        rows = self._longest_matches(" ".join(words.dictionary.to_numpy(zero_copy_only=False)))
-        rows = np.delete(rows, offsets[1:-1] + np.arange(len(offsets) - 2))
-        return pa.LargeListArray.from_arrays(offsets, rows).take(words.indices).flatten().to_numpy()
+        of_words = self._words.of(words.dictionary).take(words.indices)
+        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], of_words), b"")
+        return np.frombuffer(joined[0].as_py(), self._row_type), lengths
 
     def _after_unknown(self, tally, size):
         return tally + 2 * size if self._has_bytes else tally + 3 * (1 - tally % 2)
 
     def _tally_one(self, rows: np.ndarray) -> int:
-        reach = self._scores.shape[1]
+        reach = len(self._scores)
         # Storing a number in these arrays is what rounds it to single precision.
         best = array("f", [0]) + array("f", [-math.inf]) * (len(rows) + reach)
         tallies = array("q", [0]) * len(best)
@@ -144,7 +156,7 @@ class UnigramCounter:
 
         Only a frame of positions is held, which moves on every ``FRAME_STEPS`` steps.
         """
-        reach, unknown_bytes = self._scores.shape[1], np.array(self._unknown_bytes)
+        reach, unknown_bytes = len(self._scores), np.array(self._unknown_bytes)
         result = np.zeros(len(lengths), np.int64)
         # For each position, the number of texts that reach beyond it.
         running = np.searchsorted(-lengths, -np.arange(lengths.max(initial=0) + 1)).tolist()
@@ -159,11 +171,12 @@ class UnigramCounter:
             scores, counts = best[at : at + reach + 1, :texts], tallies[at : at + reach + 1, :texts]
             if len(large := np.flatnonzero(np.abs(scores[0]) > RESCALE_AT)):
                 scores[:, large] -= scores[0, large]
-            row = rows[starts[:texts] + position]
-            offered = np.add(self._scores.take(row, axis=0).T, scores[0], order="C")
-            better = offered > scores[1:]
-            np.maximum(scores[1:], offered, out=scores[1:])
-            np.copyto(counts[1:], (counts[0] | 1) + 1, where=better)
+            row = rows[starts[:texts] + position].astype(np.intp)
+            ahead = slice(1, self._lengths[row].max() + 1)
+            offered = self._scores[: ahead.stop - 1].take(row, axis=1) + scores[0]
+            better = offered > scores[ahead]
+            np.maximum(scores[ahead], offered, out=scores[ahead])
+            counts[ahead] += better * ((counts[0] | 1) + 1 - counts[ahead])
             if len(unknown := np.flatnonzero(unknown_bytes[row] * better[0])):
                 sizes = unknown_bytes[row[unknown]]
                 counts[1, unknown] = self._after_unknown(counts[0, unknown], sizes)
@@ -186,6 +199,5 @@ def count_tokens(docs: DataFrame, model_file: str) -> DataFrame:
     are always combined as a unigram model's, also if it was trained to be applied by merges.
     """
     model = docs.sparkSession.sparkContext.broadcast(Path(model_file).read_bytes())
-    return docs.withColumn(
-        "n_tokens", from_text(docs, lambda texts: _count(model.value, texts), "BIGINT")
-    )
+    counts = from_text(docs, lambda texts: _count(model.value, texts), "BIGINT", SIDE_BY_SIDE_BYTES)
+    return docs.withColumn("n_tokens", counts)

@@ -7,15 +7,13 @@ from dataclasses import dataclass
 from functools import lru_cache
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from streamlayers.llm.words import Words
+from streamlayers.llm.words import WordMemo, Words
 
 ID_BYTES = 4
-REMEMBERED_BYTES = 80 << 20
 
 _SPACED_TEXT = " It's  two\twords,\r\nor 12 of them. "
 
@@ -39,31 +37,12 @@ class _LoadedTokenizer:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._forget()
-
-    def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
+        self.words = WordMemo(lambda words: pa.array(self.encode(words.to_pylist()), pa.binary()))
 
     def encode(self, texts: Iterable[str]) -> list[bytes]:
         encode = self._tokenizer.encode
         return [pack_ids(encode(text, add_special_tokens=False).ids) for text in texts]
 
-    def encode_words(self, vocabulary: pa.Array) -> pa.Array:
-        """The ids of distinct words, of which only the new ones go through the tokenizer."""
-        if self._words.nbytes + self._ids.nbytes > REMEMBERED_BYTES:
-            self._forget()
-        vocabulary = vocabulary.cast(pa.string())
-        # Asked this way round, Arrow builds its hash table from the far smaller side.
-        places = pc.index_in(self._words, vocabulary)
-        rows = np.full(len(vocabulary), -1)
-        rows[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
-        new = vocabulary.filter(rows < 0)
-        rows[rows < 0] = len(self._words) + np.arange(len(new))
-        new_ids = self.encode(new.to_numpy(zero_copy_only=False))
-        self._ids = pa.concat_arrays([self._ids, pa.array(new_ids, pa.binary())])
-        self._words = pa.concat_arrays([self._words, new])
-        return self._ids.take(rows)
-
 
 _loaded = lru_cache(maxsize=1)(_LoadedTokenizer)
 
@@ -93,5 +72,5 @@ class TokenEncoder:
         if not self.by_word:
             return tokenizer.encode(texts.to_pylist())
         words = Words.of(texts)
-        ids = tokenizer.encode_words(words.vocabulary).take(words.codes)
+        ids = tokenizer.words.of(words.vocabulary).take(words.codes)
         return pc.binary_join(pa.LargeListArray.from_arrays(words.offsets, ids), b"").to_pylist()

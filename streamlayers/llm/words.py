@@ -1,5 +1,6 @@
 """The words and word n-grams of a slice of texts, as flat numpy arrays."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -10,6 +11,7 @@ import xxhash
 
 # The bits above these stay free for a rank, so that one integer can both order and name a shingle.
 SHINGLE_BITS = 58
+REMEMBERED_BYTES = 80 << 20
 
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
@@ -63,6 +65,32 @@ class Words:
         return np.repeat(np.arange(len(self.counts)), self.counts)
 
 
+class WordMemo:
+    """Remembers the bytes that a costly function gives for words, up to ``REMEMBERED_BYTES``."""
+
+    def __init__(self, compute: Callable[[pa.Array], pa.Array]):
+        self._compute = compute
+        self._forget()
+
+    def _forget(self) -> None:
+        self._words, self._results = pa.array([], pa.string()), pa.array([], pa.binary())
+
+    def of(self, vocabulary: pa.Array) -> pa.Array:
+        """The results for distinct words, of which only the new ones are computed."""
+        if self._words.nbytes + self._results.nbytes > REMEMBERED_BYTES:
+            self._forget()
+        vocabulary = vocabulary.cast(pa.string())
+        # Asked in this direction, Arrow builds its hash table from the far smaller side.
+        places = pc.index_in(self._words, vocabulary)
+        rows = np.full(len(vocabulary), -1)
+        rows[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
+        if len(new := vocabulary.filter(rows < 0)):
+            rows[rows < 0] = len(self._words) + np.arange(len(new))
+            self._results = pa.concat_arrays([self._results, self._compute(new)])
+            self._words = pa.concat_arrays([self._words, new])
+        return self._results.take(rows)
+
+
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     """For each text, the sorted distinct hashes of its runs of ``width`` words.
 

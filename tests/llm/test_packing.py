@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from streamlayers.llm import token_ids
+from streamlayers.llm import words
 from streamlayers.llm.bin_plan import BinPlan
 from streamlayers.llm.jobs import PACKING_VOCABULARY, packing_encoder, sequence_layout
 from streamlayers.llm.packing import assemble_sequences, cut_pieces, pack_pieces
@@ -73,7 +73,7 @@ def test_lengths_that_cannot_be_packed_are_refused(length):
 
 @pytest.mark.parametrize("remembered_bytes", [0, 10**6])
 def test_encoding_by_word_gives_the_ids_of_the_whole_text(encode, monkeypatch, remembered_bytes):
-    monkeypatch.setattr(token_ids, "REMEMBERED_BYTES", remembered_bytes)
+    monkeypatch.setattr(words, "REMEMBERED_BYTES", remembered_bytes)
     chance = random.Random(5)
     alphabet = [*"aB's1 \n\t.é\u0301\u00a0\u2028Σ東\x1f\x85", "<|endoftext|>"]
     texts = ["".join(chance.choices(alphabet, k=chance.randint(0, 30))) for _ in range(500)]
