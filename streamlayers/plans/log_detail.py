@@ -15,12 +15,8 @@ from streamlayers.operators.app_log import (
     split_messages,
     valid,
 )
-from streamlayers.operators.visitors import (
-    first_visits,
-    repair_flags,
-    with_first_visit,
-    write_flag_back,
-)
+from streamlayers.operators.skew import lookup
+from streamlayers.operators.visitors import first_visits, with_first_visit, write_flag_back
 from streamlayers.sinks.tables import output_folder, publish
 from streamlayers.sources.feeds import all_records, valid_records
 from streamlayers.sources.log_files import line_order, read_archive
@@ -99,15 +95,17 @@ def log_split_backfill(
             *position, *for_repair, F.when(F.isnotnull("fault"), F.col("value")).alias("value")
         )
     )
-    repaired = repair_flags(valid(notable), first_visits(notable, line_order(), zone))
-    false_claims = repaired.where("is_new = '0'").select(*position, "is_new")
+    dated = lookup(valid(notable), first_visits(notable, line_order(), zone), "mid")
+    false_claims = dated.where("day != first_day").select(*position, F.lit("0").alias("is_new"))
 
     # One shuffle drops repeated lines, brings each verdict to its line, and gathers the files.
     stretch = F.floor(F.col("line_no") / LINES_PER_STRETCH)
+    # Parsing costs far more than the bytes suggest, so Spark must not merge these tasks.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     distinct = (
         lines.unionByName(false_claims, allowMissingColumns=True)
         .withColumn("stretch", stretch)
-        .repartition("file_day", "collector", "stretch")
+        .repartition(tasks, "file_day", "collector", "stretch")
         .groupBy(*position, "stretch")
         .agg(F.max("value").alias("value"), F.max("is_new").alias("verdict"))
     )

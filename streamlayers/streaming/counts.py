@@ -51,8 +51,9 @@ def log_route_counts_stream(
 
     parsed = valid(parse_records(job.read(LOG_TOPIC), zone))
     # Only a claim's device matters, so all other records add up to a few rows per task.
-    for_repair = ["seq", if_claim(F.col("mid")).alias("mid"), "fault", "may_claim", "claimed"]
-    records = read_once(parsed.select(*for_repair, "day", "is_start", "n_displays"))
+    claimant = if_claim(F.col("mid"))
+    for_repair = [claimant.alias("mid"), claimant.isNotNull().alias("may_claim"), "claimed", "day"]
+    records = read_once(parsed.select("seq", "fault", *for_repair, "is_start", "n_displays"))
     add_keyed_stage(job, "count", records, first_visit_state(records), write)
     job.run()
     return counts.read()
