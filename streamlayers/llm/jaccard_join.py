@@ -7,15 +7,17 @@ has an empty set and is linked with nothing. Shingles are compared by 58-bit has
 1. Documents with equal sets collapse into one, so copies cost nothing further.
 2. All shingles are ordered rarest first. Most sets have only shingles of their own in their
    prefix, and drop out here.
-3. The other sets form *families*, which keep near copies together, and these are dealt into
+3. Sets of one size that differ only in shingles which no other set has are *twins*, like the pages
+   of a template with serial numbers. They overlap alike with every set, so one speaks for all.
+4. The speakers form *families*, which keep near copies together, and these are dealt into
    *clusters* of bounded size. Families are joined on their prefix shingles. A cluster with itself,
    and each two that meet, make a *tile*, which receives just the sets that take part in it.
-4. A pair of sets lies in at most one tile. There it passes the length, positional and suffix
+5. A pair of sets lies in at most one tile. There it passes the length, positional and suffix
    filters and is verified once.
 
 A huge family of near copies thus spreads over many tiles, and its pairs never become rows. Counting
-its links still takes verifying each. Where only the classes are wanted, that work grows with the
-family and not with its square, as sets that are known to be connected are not compared.
+its links takes verifying each pair of its speakers. Where only the classes are wanted, that work
+grows with them and not with their square, as sets that are known to be connected are not compared.
 
 Every row is judged by its own text, and ids are only labels: repeated rows are copies of each
 other, and a null id is never the smallest. Other columns are ignored. No rows give no rows.
@@ -104,8 +106,20 @@ def _tiles(join: _Join, clustered: DataFrame, first_parts_only: bool = False) ->
     return filled.groupBy("low", "high")
 
 
-def _contenders(join: _Join) -> DataFrame:
-    return _clustered(join.ordered.join(join.sets, "set_id"), join.cluster_sets)
+def _speakers(join: _Join) -> DataFrame:
+    """Of each group of twins that may have links, the lowest node, with the ``copies`` of all."""
+    twins = join.ordered.join(join.sets, "set_id").groupBy("twin_id", "twins_link", "size")
+    return write_down(
+        twins.agg(
+            F.min_by("set_id", "node").alias("set_id"),
+            F.min("node").alias("node"),
+            F.sum("copies").alias("copies"),
+        )
+    )
+
+
+def _contenders(join: _Join, sets: DataFrame) -> DataFrame:
+    return _clustered(join.ordered.join(sets, "set_id"), join.cluster_sets)
 
 
 def _prepare(docs: DataFrame, width: int, similarity: float, cluster_sets: int) -> _Join:
@@ -182,13 +196,12 @@ def _linked_nodes(forest: DataFrame) -> DataFrame:
     return by_node.agg(F.min("root").alias("root"), F.sum("links").alias("links"))
 
 
-def _spanning(join: _Join) -> DataFrame:
+def _spanning(join: _Join, contenders: DataFrame) -> DataFrame:
     """A forest of enough links to connect all that is connected.
 
     All sets first meet part 0 of each family, which for most families is the whole. That connects
     the bulk of a large one, and of the pairs that are left, those within such a bulk are skipped.
     """
-    contenders = _contenders(join)
     forest = _forest(join, _tiles(join, contenders, first_parts_only=True))
     if (rest := contenders.where("part > 0")).isEmpty():
         return forest
@@ -199,10 +212,31 @@ def _spanning(join: _Join) -> DataFrame:
     return forest.union(_forest(join, _tiles(join, regrouped)))
 
 
-def _members_with_classes(join: _Join, forest: DataFrame) -> DataFrame:
+def _outcomes(join: _Join, count_links: bool) -> DataFrame:
+    """For each set that may have links, what its speaker found.
+
+    ``root`` is null where twins are similar neither to each other nor to another set. ``links``
+    counts the similar documents outside the twins, and ``within`` those among them if they link.
+    """
+    speakers = _speakers(join)
+    contenders = _contenders(join, speakers)
+    forest = _forest(join, _tiles(join, contenders)) if count_links else _spanning(join, contenders)
+    found = speakers.join(_linked_nodes(forest), "node", "left").selectExpr(
+        "twin_id",
+        "ifnull(root, IF(twins_link, node, NULL)) AS root",
+        "links",
+        "IF(twins_link, copies, NULL) AS within",
+    )
+    return lookup(join.ordered.select("set_id", "twin_id"), found, "twin_id")
+
+
+def _members_with_classes(join: _Join, count_links: bool) -> DataFrame:
     """Add to each row with a set the ``leader`` of its class, and its ``links`` that were found."""
-    sets = join.sets.join(_linked_nodes(forest), "node", "left").selectExpr(
-        "set_id", "first", "ifnull(root, node) AS root", "ifnull(links, 0) + copies - 1 AS links"
+    sets = join.sets.join(_outcomes(join, count_links), "set_id", "left").selectExpr(
+        "set_id",
+        "first",
+        "ifnull(root, node) AS root",
+        "ifnull(links, 0) + ifnull(within, copies) - 1 AS links",
     )
     leaders = sets.groupBy("root").agg(F.min("first").alias("leader"))
     classes = lookup(sets, leaders, "root").select("set_id", "leader", "links")
@@ -223,8 +257,7 @@ def similarity_classes(
     out. ``cluster_sets`` only divides the work.
     """
     join = _prepare(docs, width, similarity, cluster_sets)
-    forest = _forest(join, _tiles(join, _contenders(join))) if count_links else _spanning(join)
-    classes = _members_with_classes(join, forest).selectExpr(
+    classes = _members_with_classes(join, count_links).selectExpr(
         "key.doc_id",
         "size AS n_shingles",
         "ifnull(leader, key).doc_id AS component_id",
@@ -247,7 +280,7 @@ def similar_pairs(
     """
     join = _prepare(docs, width, similarity, cluster_sets)
     threshold = join.threshold
-    links = _tiles(join, _contenders(join)).applyInArrow(
+    links = _tiles(join, _contenders(join, join.sets)).applyInArrow(
         lambda tile: _tile_pairs(tile, threshold), "node BIGINT, other BIGINT, overlap BIGINT"
     )
     named = join.sets.selectExpr("node", "first.doc_id AS a", "size AS size_a")
@@ -272,7 +305,7 @@ def drop_near_duplicates(
     """
     key, leads = working_name("key"), working_name("leads")
     join = _prepare(docs, width, similarity, CLUSTER_SETS)
-    members = _members_with_classes(join, _spanning(join))
+    members = _members_with_classes(join, count_links=False)
     linked = members.where("links > 0").selectExpr(f"key AS {key}", f"key = leader AS {leads}")
     verdicts = write_down(linked.distinct())
     keyed = docs.withColumn(key, F.expr(_ROW_KEY))

@@ -18,6 +18,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from streamlayers.llm.set_matching import Threshold
 from streamlayers.llm.tables import text_or_empty
@@ -34,6 +35,8 @@ _ORDERED_SET = pa.schema(
         "shared": pa.binary(),
         "prefix": pa.list_(pa.int64()),
         "anchor": pa.int64(),
+        "twin_id": pa.binary(),
+        "twins_link": pa.bool_(),
     }
 )
 
@@ -122,7 +125,9 @@ def _order_block(block: pa.Table, answers: pa.Table, width: int, threshold: Thre
             shared.sort()
             level_start = np.searchsorted(shared, shared[prefix_size - 1] >> shift << shift)
             prefix = shared[:prefix_size].view(np.int64)
-            values = set_id, shared.tobytes(), prefix, prefix[level_start]
+            twin_id = _set_id(np.append(shared, np.uint64(len(elements))))
+            twins_link = len(shared) >= threshold.least_overlap(len(elements), len(elements))
+            values = set_id, shared.tobytes(), prefix, prefix[level_start], twin_id, twins_link
             rows.append(dict(zip(_ORDERED_SET.names, values)))
     return pa.Table.from_pylist(rows, _ORDERED_SET)
 
@@ -133,7 +138,8 @@ def ordered_sets(docs: DataFrame, width: int, threshold: Threshold, volume: int)
     ``volume``, about the number of words behind all distinct sets, only sizes the work. Returns
     ``set_id``, ``shared`` (the ordered shingles that other sets have too, packed), ``prefix``
     (those of them in the probing prefix) and ``anchor``. The anchor is the smallest hash of the
-    level in which the prefix ends, so near copies mostly have the same.
+    level in which the prefix ends, so near copies mostly have the same. Sets of equal size and
+    equal ``shared`` have one ``twin_id``, and ``twins_link`` tells whether two such are similar.
     """
     cores = docs.sparkSession.sparkContext.defaultParallelism
     blocks, shards = (max(cores, volume // most) for most in (BLOCK_SHINGLES, SHARD_SHINGLES))
@@ -154,5 +160,5 @@ def ordered_sets(docs: DataFrame, width: int, threshold: Threshold, volume: int)
     )
     return by_block.cogroup(answers.groupBy("asker")).applyInArrow(
         lambda block, levels: _order_block(block, levels, width, threshold),
-        "set_id BINARY, shared BINARY, prefix ARRAY<BIGINT>, anchor BIGINT",
+        from_arrow_schema(_ORDERED_SET),
     )

@@ -84,8 +84,10 @@ def test_classes_are_the_same_without_counting_links(spark, width, similarity, c
     assert by_id(found, "component_id") == components(len(texts), links)
 
 
-def test_a_huge_family_is_connected_without_comparing_all_its_pairs(spark, monkeypatch):
-    text, forest, found = prose(random.Random(5), 80), jaccard_join._forest, []
+@pytest.fixture
+def verified(monkeypatch) -> list[int]:
+    """For each set that has links in a tile, their number."""
+    forest, found = jaccard_join._forest, []
 
     def counting_forest(*arguments):
         rows = forest(*arguments)
@@ -93,10 +95,31 @@ def test_a_huge_family_is_connected_without_comparing_all_its_pairs(spark, monke
         return rows
 
     monkeypatch.setattr(jaccard_join, "_forest", counting_forest)
-    docs = documents(spark, [f"{text} {number}" for number in range(2000)])
-    classes = similarity_classes(docs, cluster_sets=20, count_links=False)
+    return found
+
+
+@pytest.mark.parametrize("form", ["{text} {high}-{low}", "{high} {text} {low}"])
+def test_a_huge_family_is_connected_without_comparing_all_its_pairs(spark, verified, form):
+    text = prose(random.Random(5), 80)
+    texts = [form.format(text=text, high=high, low=low) for high in range(40) for low in range(50)]
+    classes = similarity_classes(documents(spark, texts), cluster_sets=20, count_links=False)
     assert set(by_id(classes, "component_id")) == {0}
-    assert sum(found) < 2000 * 100
+    assert sum(verified) < 2000 * 100
+
+
+def test_the_links_of_a_template_are_counted_without_verifying_them(spark, verified):
+    text = prose(random.Random(5), 80)
+    texts = [text, *(f"{text} {number}" for number in range(3000))]
+    classes = similarity_classes(documents(spark, texts), cluster_sets=20)
+    assert {(row.component_id, row.n_links) for row in classes.collect()} == {(0, 3000)}
+    assert sorted(verified) == [1, 3000]
+
+
+def test_twins_that_are_not_similar_meet_only_through_a_third_text(spark):
+    texts = ["a b c d 1", "a b c d 2", "a b c d", "e f g h 3", "e f g h 4", "e f g h 4"]
+    classes = similarity_classes(documents(spark, texts), width=1, similarity=0.8)
+    found = [(row.component_id, row.n_links) for row in sorted(classes.collect())]
+    assert found == [(0, 1), (0, 1), (0, 2), (3, 0), (4, 1), (4, 1)]
 
 
 def test_each_link_between_different_sets_comes_once(spark):
