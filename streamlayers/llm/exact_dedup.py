@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from streamlayers.llm.expressions import ASCII_WHITESPACE, working_name
 from streamlayers.llm.tables import text_or_empty
-from streamlayers.llm.tasks import ship_library
+from streamlayers.llm.tasks import prepare_tasks
 from streamlayers.storage import write_down
 
 COUNTERS = 10_000
@@ -68,7 +68,7 @@ def _frequent_groups(keys: DataFrame, counters: int) -> DataFrame:
     """The exact ``winner`` and ``group_size`` of at most ``counters`` frequent digests."""
     if counters < 1:
         raise ValueError("counters must be at least 1")
-    ship_library(keys.sparkSession)
+    prepare_tasks(keys.sparkSession)
     summaries = keys.select("digest").mapInArrow(
         partial(misra_gries, counters=counters), "digest BINARY, rows BIGINT"
     )

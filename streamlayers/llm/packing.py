@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from streamlayers.llm.bin_plan import BinPlan
 from streamlayers.llm.expressions import with_fields, working_name
 from streamlayers.llm.tables import text_or_empty
-from streamlayers.llm.tasks import map_slices, ship_library, struct_of
+from streamlayers.llm.tasks import map_slices, prepare_tasks, struct_of
 from streamlayers.llm.token_ids import ID_BYTES, TokenEncoder, pack_ids
 from streamlayers.storage import write_down
 
@@ -77,7 +77,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     length, repeated rows included, are interchangeable and each get a place of their own. Any other
     length, or a null one, is refused. No rows give no rows.
     """
-    ship_library(pieces.sparkSession)
+    prepare_tasks(pieces.sparkSession)
     rank = working_name("rank")
     # Once written, the row numbers give a task that is run again the same order.
     stored = write_down(pieces.withColumn(rank, F.monotonically_increasing_id()))

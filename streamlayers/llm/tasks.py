@@ -17,12 +17,24 @@ from streamlayers.storage import Folder, working_folder
 
 SLICE_BYTES = 4 << 20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = Path(__file__).parents[1]
 _ARCHIVE = f"{_PACKAGE.name}-modules.zip"
 _shipping = threading.Lock()
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_tasks(spark: SparkSession) -> None:
+    """Get the executors ready to run this library's code.
+
+    Unless the session has chosen otherwise, Spark hands over one slice at a time. A larger batch
+    would only wait in buffers outside the heap, several times over for every running task.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, str(SLICE_BYTES))
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Make this library importable on the executors, also on those that join later."""
     with _shipping:
         shipped = any(name.endswith(_ARCHIVE) for name in spark.sparkContext.listFiles)
@@ -53,7 +65,7 @@ def from_text(
     slice_bytes: int = SLICE_BYTES,
 ) -> Column:
     """A column that ``compute`` derives from slices of ``text``, in which null reads as empty."""
-    ship_library(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
 
     def in_slices(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(texts[rows]) for rows in text_slices(texts, slice_bytes)])
@@ -65,7 +77,7 @@ def map_slices(
     rows: DataFrame, compute: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
 ) -> DataFrame:
     """Turn slices of ``rows``, whose ``text`` must not be null, into any number of new rows."""
-    ship_library(rows.sparkSession)
+    prepare_tasks(rows.sparkSession)
 
     def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

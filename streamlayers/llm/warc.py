@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from streamlayers.llm.tasks import SLICE_BYTES, ship_library
+from streamlayers.llm.tasks import SLICE_BYTES, prepare_tasks
 from streamlayers.llm.warc_records import (
     BLANK_LINE,
     DamagedArchive,
@@ -113,7 +113,7 @@ def write_warc(
     no rows leave it empty.
     """
     spark = pages.sparkSession
-    ship_library(spark)
+    prepare_tasks(spark)
     target = Folder(spark, folder)
     if target.find("*.warc.gz"):
         raise FileExistsError(f"{folder} already holds archives")
@@ -179,7 +179,7 @@ def read_warc(spark: SparkSession, path: str, range_bytes: int = RANGE_BYTES) ->
     for any range size. Empty files and folders give no rows. A damaged or cut-off file fails the
     job with its name and the place.
     """
-    ship_library(spark)
+    prepare_tasks(spark)
     listing = spark.read.format("binaryFile").options(
         pathGlobFilter="*.warc.gz", recursiveFileLookup="true"
     )
