@@ -18,19 +18,22 @@ from streamlayers.storage import Folder, working_folder
 SLICE_BYTES = 4 << 20
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_OWN_BATCH_BYTES = "spark.streamlayers.llm.lastBatchBytes"
 _PACKAGE = Path(__file__).parents[1]
 _ARCHIVE = f"{_PACKAGE.name}-modules.zip"
 _shipping = threading.Lock()
 
 
-def prepare_tasks(spark: SparkSession) -> None:
+def prepare_tasks(spark: SparkSession, slice_bytes: int = SLICE_BYTES) -> None:
     """Get the executors ready to run this library's code.
 
     Unless the session has chosen otherwise, Spark hands over one slice at a time. A larger batch
-    would only wait in buffers outside the heap, several times over for every running task.
+    would only wait in buffers outside the heap, several times over for every running task. The
+    size holds for the session, so the operator that was applied last decides; no result changes.
     """
-    if spark.conf.get(_BATCH_BYTES, None) is None:
-        spark.conf.set(_BATCH_BYTES, str(SLICE_BYTES))
+    if spark.conf.get(_BATCH_BYTES, None) in (None, spark.conf.get(_OWN_BATCH_BYTES, None)):
+        for setting in (_BATCH_BYTES, _OWN_BATCH_BYTES):
+            spark.conf.set(setting, str(slice_bytes))
     _ship_library(spark)
 
 
@@ -65,7 +68,7 @@ def from_text(
     slice_bytes: int = SLICE_BYTES,
 ) -> Column:
     """A column that ``compute`` derives from slices of ``text``, in which null reads as empty."""
-    prepare_tasks(docs.sparkSession)
+    prepare_tasks(docs.sparkSession, slice_bytes)
 
     def in_slices(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(texts[rows]) for rows in text_slices(texts, slice_bytes)])

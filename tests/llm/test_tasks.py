@@ -17,6 +17,12 @@ def test_long_texts_reach_python_a_slice_at_a_time(spark):
     assert max(batch.bytes for batch in batches) < 1.1 * SLICE_BYTES
 
 
+def test_the_batch_size_follows_each_operator(spark):
+    for slice_bytes in (SLICE_BYTES, 6 * SLICE_BYTES, SLICE_BYTES):
+        prepare_tasks(spark, slice_bytes)
+        assert spark.conf.get(BATCH_BYTES) == str(slice_bytes)
+
+
 def test_a_chosen_batch_size_stays(spark, set_conf):
     set_conf(BATCH_BYTES, "12345678b")
     prepare_tasks(spark)
