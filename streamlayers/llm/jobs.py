@@ -81,6 +81,7 @@ def secret_findings(spark: SparkSession, source: str) -> DataFrame:
 
     Returns the number of spans per rule, ``spans`` (all as ``kind:start:end``) and ``base_sha256``,
     a digest of the rules' spans alone, which stays the same when the model is trained anew.
+    A rule's span is its whole match, so that of an assignment begins at the name.
     """
 
     def of_kinds(*kinds: str) -> Column:
@@ -92,7 +93,8 @@ def secret_findings(spark: SparkSession, source: str) -> DataFrame:
 
     docs = read_corpus_table(spark, source, "documents")
     kinds = [rule.kind for rule in RULES]
-    return scan_secrets(docs, train_character_model(labelled_samples(docs))).select(
+    model = train_character_model(labelled_samples(docs))
+    return scan_secrets(docs, model, whole_matches=True).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
         F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),

@@ -44,7 +44,9 @@ _END_BITS = 32
 
 
 def _extents(text: Column, rule: Rule, accept=lambda secret: F.lit(True)) -> Column:
-    """The start and end of a rule's secrets in one integer each, which Spark compares quickly.
+    """Where each ``secret`` of a rule lies, and the whole ``match`` that holds it.
+
+    A start and its end share one integer, which Spark compares quickly.
 
     Spark cannot tell where a match lies, so that is added up from the lengths of the matches and
     of the gaps between them. Only texts with a secret are read this second time.
@@ -58,7 +60,10 @@ def _extents(text: Column, rule: Rule, accept=lambda secret: F.lit(True)) -> Col
         return F.struct(F.length(match).alias("match"), secret_length.alias("secret"))
 
     def extent(lengths: Column, end: Column) -> Column:
-        return F.shiftleft((end - lengths["secret"]).cast("long"), _END_BITS) + end
+        def of(part: str) -> Column:
+            return (F.shiftleft((end - lengths[part]).cast("long"), _END_BITS) + end).alias(part)
+
+        return F.when(lengths["secret"].isNotNull(), F.struct(of("match"), of("secret")))
 
     def locate(found: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(found))
@@ -70,21 +75,30 @@ def _extents(text: Column, rule: Rule, accept=lambda secret: F.lit(True)) -> Col
     return bind(F.transform(F.regexp_extract_all(text, pattern, 0), measure), locate)
 
 
-def secret_spans(text: Column, model: CharacterModel, least_ratio: float = LEAST_RATIO) -> Column:
+def secret_spans(
+    text: Column,
+    model: CharacterModel,
+    least_ratio: float = LEAST_RATIO,
+    whole_matches: bool = False,
+) -> Column:
     """An array of ``kind``, ``start`` and ``end``, in code points from 0 with the end excluded.
 
     It is ordered by start, then by kind as in ``RULES``, with ``random`` last. A token is
-    ``random`` if its log-likelihood ratio reaches ``least_ratio`` and no rule found that very span.
-    Spans of different kinds may overlap.
+    ``random`` if its log-likelihood ratio reaches ``least_ratio`` and it is no rule's secret.
+    Spans of different kinds may overlap. An assignment's span is the value alone; with
+    ``whole_matches`` it begins at the name.
     """
     kinds = F.lit([rule.kind for rule in (*RULES, RANDOM_TOKEN)])
     random = _extents(
         text, RANDOM_TOKEN, lambda token: model.log_likelihood_ratio(token) >= least_ratio
     )
-    by_kind = bind(
-        F.array(*(_extents(text, rule) for rule in RULES)),
-        lambda known: F.concat(known, F.array(F.array_except(random, F.flatten(known)))),
-    )
+
+    def with_random(known: Column) -> Column:
+        reported = F.transform(known, lambda found: found["match" if whole_matches else "secret"])
+        added = F.array_except(random["secret"], F.flatten(known)["secret"])
+        return F.concat(reported, F.array(added))
+
+    by_kind = bind(F.array(*(_extents(text, rule) for rule in RULES)), with_random)
 
     def sortable(extents: Column, kind: Column) -> Column:
         return F.transform(
@@ -107,7 +121,11 @@ def secret_spans(text: Column, model: CharacterModel, least_ratio: float = LEAST
 
 
 def scan_secrets(
-    docs: DataFrame, model: CharacterModel, least_ratio: float = LEAST_RATIO
+    docs: DataFrame,
+    model: CharacterModel,
+    least_ratio: float = LEAST_RATIO,
+    whole_matches: bool = False,
 ) -> DataFrame:
     """Add to every row ``secrets``, the spans in its whole text; none if that is null or empty."""
-    return docs.withColumn("secrets", secret_spans(text_or_empty(), model, least_ratio))
+    spans = secret_spans(text_or_empty(), model, least_ratio, whole_matches)
+    return docs.withColumn("secrets", spans)

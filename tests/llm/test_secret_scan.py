@@ -18,9 +18,9 @@ ASSIGNMENT = (
 )
 
 
-def rule_spans(text: str | None) -> list[tuple[str, int, int]]:
+def rule_spans(text: str | None, whole_matches: bool = False) -> list[tuple[str, int, int]]:
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, least in (
             ("assign", f"(?ai){ASSIGNMENT}", 2, 6),
             ("access", "AKIA[A-Z0-9]+", 0, 20),
@@ -84,8 +84,29 @@ def test_findings_in_the_sample_corpus(spark, small_shop):
     docs = spark.read.parquet(f"{small_shop}/documents.parquet")
     rows = findings.join(docs, "doc_id").collect()
     for row in rows:
-        listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in rule_spans(row.text))
+        spans = rule_spans(row.text, whole_matches=True)
+        listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
         counts = [listed.count(kind) for kind in ("assign", "access", "hex")]
         assert [row.n_assign, row.n_access, row.n_hex] == counts
     assert sum("random" in row.spans for row in rows) <= len(rows) / 100
+
+
+def test_findings_span_whole_assignments(spark, tmp_path):
+    # The credentials are made up for the test.
+    key = "q7ZxK2vRw9LpT4mYb8NcJ3hF"
+    cases = [
+        ("😀 PassWord : 'hunter2'", (1, 0, 0), "assign:2:21", ""),
+        (f'token = "{"0a" * 12}"', (1, 0, 1), "assign:0:33,hex:9:33", ""),
+        (f"apikey=AKIA{'B' * 16}", (1, 1, 0), "assign:0:27,access:7:27", ""),
+        (f"{'f' * 23}api_key=abcdef", (1, 0, 1), "hex:0:24,assign:23:37", ""),
+        ("password=12345 secret=123456", (1, 0, 0), "assign:15:28", ""),
+        (f"secret: {key} {key}", (1, 0, 0), "assign:0:32", ",random:33:57"),
+        ("token: token: abcdefgh", (0, 0, 0), "", ""),
+        (None, (0, 0, 0), "", ""),
+    ]
+    documents(spark, [text for text, *_ in cases]).write.parquet(f"{tmp_path}/documents.parquet")
+    assert sorted(secret_findings(spark, str(tmp_path)).collect()) == [
+        (doc_id, *counts, hashlib.sha256(base.encode()).hexdigest(), base + added)
+        for doc_id, (_, counts, base, added) in enumerate(cases)
+    ]
